@@ -1,0 +1,17 @@
+"""Literals of nested types."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """Nested lists and dicts as a single literal.
+
+    ``lit`` builds one expression per element, which takes seconds for a few thousand of them.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type)
