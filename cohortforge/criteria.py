@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,24 @@ class Criteria:
     screen_lab: tuple[str, ...] = ()
     lab_limits: tuple[LabLimit, ...] = ()
 
+    def __post_init__(self) -> None:
+        """Accept any collection as a set, and keep it as a tuple so that criteria can be hashed."""
+        for field in fields(self):
+            entries = getattr(self, field.name)
+            if isinstance(entries, str):
+                raise TypeError(f"{field.name} takes a collection of entries, not the text {entries!r}.")
+            object.__setattr__(self, field.name, tuple(entries))
+
+    @property
+    def sets(self) -> dict[str, tuple[str, ...]]:
+        """The entries of each code, drug and test set, by its name."""
+        return {field.name: getattr(self, field.name) for field in fields(self) if field.name != "lab_limits"}
+
+    @property
+    def codes(self) -> tuple[str, ...]:
+        """The entries of all three code sets. The rules treat all other codes alike."""
+        return (*self.include_dx, *self.exclude_dx, *self.related_dx)
+
 
 # ICD-9 diabetes codes: the digit after the point is the complication, the last one the type.
 TYPE1_CODES = tuple(f"250.{complication}{kind}" for complication in range(10) for kind in (1, 3))

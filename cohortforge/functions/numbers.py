@@ -11,13 +11,28 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortforge.functions.text import strip
+
 # Possessive quantifiers keep matching linear in the length of the text.
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_PADDING = r"\p{IsWhite_Space}*+"
+# The shape of nearly all values, which are known to be finite without being converted.
+_EVERYDAY_DECIMAL = r"\A[0-9]{1,20}+(?:\.[0-9]*+)?+\z"
+
+
+def is_decimal(text: Column, padded: bool = False) -> Column:
+    """Whether the text is a finite decimal number, with optional sign, point and exponent.
+
+    With ``padded``, white space may surround it.
+    """
+    padding = _PADDING if padded else ""
+    is_finite = text.rlike(rf"\A{padding}{_DECIMAL}{padding}\z") & (F.abs(decimal_value(text)) < math.inf)
+    return text.rlike(_EVERYDAY_DECIMAL) | is_finite
 
 
-def is_decimal(text: Column) -> Column:
-    """Whether the text is a finite decimal number, with optional sign, point and exponent."""
-    return text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < math.inf)
+def decimal_value(text: Column) -> Column:
+    """The value of a text that `is_decimal`. A cast ignores only ASCII white space by itself."""
+    return F.coalesce(text.try_cast("double"), strip(text).try_cast("double"))
 
 
 def is_integer(text: Column, max_digits: int) -> Column:

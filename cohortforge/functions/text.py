@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -29,9 +29,17 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def normalize_name(text: Column | str) -> Column:
-    """The spelling under which drug and test names are compared: stripped and lower-cased."""
-    return F.lower(strip(text))
+@cache
+def normalize_name(column: str) -> Column:
+    """The spelling under which drug and test names are compared: stripped and lower-cased.
+
+    Stripping costs several times as much as the rest of loading a name, so it is skipped for the
+    many that start and end with a visible ASCII character.
+    """
+    text = F.col(column)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.lower(F.when(is_bare, text).otherwise(strip(text)))
 
 
 def in_set(text: Column, entries: Collection[str]) -> Column:

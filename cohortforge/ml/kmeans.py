@@ -9,6 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def squared_length(point: Column | str = "point") -> Column:
 def fit_centres(points: DataFrame, settings: Settings = DEFAULTS) -> Centres:
     """Fit k-means to the ``point`` column, starting from parallel k-means++."""
     estimator = KMeans(featuresCol="point", k=settings.clusters, maxIter=settings.kmeans_iterations, seed=settings.seed)
-    model = estimator.fit(points.select("point"))
+    model = estimator.fit(points.select(array_to_vector("point").alias("point")))
     return Centres(np.array(model.clusterCenters()), model.summary.numIter)
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import GaussianMixture
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def fit_mixture(points: DataFrame, settings: Settings = DEFAULTS) -> Mixture:
         tol=settings.mixture_tolerance,
         seed=settings.seed,
     )
-    model = estimator.fit(points.select("point"))
+    model = estimator.fit(points.select(array_to_vector("point").alias("point")))
     return Mixture(
         weights=np.array(model.weights),
         means=np.array([gaussian.mean.toArray() for gaussian in model.gaussians]),

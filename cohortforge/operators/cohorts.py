@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION
-from cohortforge.operators.joins import look_up
+from cohortforge.operators.joins import by_patient, look_up
 from cohortforge.operators.phenotype import COHORTS, Evidence, cohort_name
+from cohortforge.sources.storage import materialize
 from cohortforge.sources.tables import small_table
 
 LIST_SEPARATOR = "|"
@@ -62,8 +63,8 @@ def lab_means(events: DataFrame, result_name: str, criteria: Criteria = DIABETES
 
 
 def feature_profile(profiles: DataFrame) -> DataFrame:
-    """Per label and feature of labelled profiles: how common the feature is, and its mean value."""
-    per_feature = (
+    """How common each feature is per label, and its mean value. Runs jobs when called."""
+    per_feature = materialize(
         profiles.select("label", F.posexplode("entries"))
         .groupBy("label", "col.feature")
         .agg(
@@ -90,17 +91,12 @@ def histories(events: DataFrame) -> DataFrame:
     most one item per distinct name.
     """
     is_code, is_drug = F.col("family") == DIAGNOSIS, F.col("family") == MEDICATION
-    per_patient = (
-        events.where(is_code | is_drug)
-        .groupBy("patient_id", "family", "name")
-        .agg(F.sum("copies").alias("copies"))
-        .groupBy("patient_id")
-        .agg(
-            F.sort_array(F.collect_list(F.when(is_code, F.struct("name", "copies")))).alias("codes"),
-            F.sum(F.when(is_code, F.col("copies")).otherwise(0)).alias("code_count"),
-            F.sort_array(F.collect_list(F.when(is_drug, F.col("name")))).alias("drugs"),
-            F.count_if(is_drug).alias("drug_count"),
-        )
+    per_name = events.where(is_code | is_drug).groupBy("patient_id", "family", "name").agg(F.sum("copies").alias("copies"))
+    per_patient = by_patient(per_name).agg(
+        F.sort_array(F.collect_list(F.when(is_code, F.struct("name", "copies")))).alias("codes"),
+        F.sum(F.when(is_code, F.col("copies")).otherwise(0)).alias("code_count"),
+        F.sort_array(F.collect_list(F.when(is_drug, F.col("name")))).alias("drugs"),
+        F.count_if(is_drug).alias("drug_count"),
     )
     runs = F.transform(
         "codes",

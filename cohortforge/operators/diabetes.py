@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.functions.text import in_set
 from cohortforge.functions.times import seconds_between, utc_date
+from cohortforge.operators.events import DIAGNOSIS
 from cohortforge.operators.phenotype import OTHER, Evidence, breaks_limit, gather_evidence, limit_of
 
 TYPE1, TYPE2, RELATED = "type1", "type2", "related"
@@ -25,8 +26,7 @@ def classify_diagnoses(diagnoses: DataFrame, criteria: Criteria = DIABETES) -> D
         .when(in_set(code, criteria.include_dx), TYPE2)
         .otherwise(RELATED)
     )
-    relevant = in_set(code, (*criteria.exclude_dx, *criteria.include_dx, *criteria.related_dx))
-    return diagnoses.where(relevant).withColumn("code_class", code_class)
+    return diagnoses.where(in_set(code, criteria.codes)).withColumn("code_class", code_class)
 
 
 def classify_orders(medications: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
@@ -119,7 +119,7 @@ def evidence_sheet(events: DataFrame, criteria: Criteria = DIABETES) -> DataFram
 def cases(events: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
     """The cases, each with the ``case_path`` by which it qualifies. Labs are not needed."""
     facts = Evidence.of_columns()
-    qualifying = gather_evidence(events, criteria).where(facts.is_case())
+    qualifying = gather_evidence(_without_other_codes(events, criteria), criteria).where(facts.is_case())
     return qualifying.select("patient_id", _drug_path(facts).alias("case_path"))
 
 
@@ -127,7 +127,8 @@ def controls(events: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
     """The controls, each with the number of its ``glucose_results``. Orders are not needed."""
     facts = Evidence.of_columns()
     return (
-        events.select("patient_id", "copies", *Evidence.of_event(criteria).columns())
+        _without_other_codes(events, criteria)
+        .select("patient_id", "copies", *Evidence.of_event(criteria).columns())
         .groupBy("patient_id")
         .agg(
             facts.merged().is_control().alias("is_control"),
@@ -169,5 +170,10 @@ def attrition(events: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
     )
 
 
+def _without_other_codes(events: DataFrame, criteria: Criteria) -> DataFrame:
+    """Drop the diagnoses that no rule asks about; Spark does so before it joins them to encounters."""
+    return events.where((F.col("family") != DIAGNOSIS) | in_set(F.col("name"), criteria.codes))
+
+
 def _drug_path(facts: Evidence) -> Column:
     return F.when(~facts.second_rx, NO_INSULIN).when(~facts.first_rx, INSULIN_ONLY).otherwise(TYPE2_FIRST)

@@ -6,16 +6,16 @@ rows and rows without a time are kept. The loaders work on batch and streaming D
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Collection, Iterable
+from functools import cache, reduce
 from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.functions.numbers import is_decimal
-from cohortforge.functions.text import is_present, normalize_name, strip
+from cohortforge.functions.numbers import decimal_value, is_decimal
+from cohortforge.functions.text import in_set, is_present, normalize_name
 from cohortforge.sources.feeds import Feeds
 
 DIAGNOSIS, MEDICATION, LAB = FAMILIES = ("diagnosis", "medication", "lab")
@@ -39,10 +39,11 @@ def row_checks(feed: str) -> dict[str, Column]:
     """What a raw row must satisfy, by priority, under the reason for rejecting it otherwise."""
     checks = {reason: is_present(column) for reason, column in _NEEDED_VALUES[feed].items()}
     if feed == "lab_results":
-        checks["bad_number"] = is_decimal(_result_text())
+        checks["bad_number"] = is_decimal(_result_text(), padded=True)
     return checks
 
 
+@cache
 def is_usable(feed: str) -> Column:
     """Whether a raw row passes all checks of its feed."""
     return reduce(and_, row_checks(feed).values())
@@ -54,7 +55,7 @@ def clean_labs(lab_results: DataFrame) -> DataFrame:
         F.col("member_id").alias("patient_id"),
         F.col("date_resulted").alias("event_ts"),
         normalize_name("result_name").alias("result_name"),
-        _result_text().try_cast("double").alias("value"),
+        decimal_value(_result_text()).alias("value"),
     )
 
 
@@ -83,13 +84,18 @@ def clean_codes(encounter_dx: DataFrame, *keep: Column | str) -> DataFrame:
     return usable.select("encounter_id", F.col("code_id").alias("code"), *keep)
 
 
-def count_codes(encounter_dx: DataFrame) -> DataFrame:
+def count_codes(encounter_dx: DataFrame, told_apart: Collection[str] | None = None) -> DataFrame:
     """The usable code rows, with identical ones folded into one row that has their ``copies``.
 
     However many rows a placeholder id carries, at most one per distinct code is left to be
     joined, and an id repeated in both feeds cannot multiply into all pairs.
+
+    A job that asks about a few codes names them in ``told_apart``. All other codes then become
+    null and fold into one row per encounter, which still shows that there was a diagnosis.
     """
-    return clean_codes(encounter_dx).groupBy("encounter_id", "code").agg(F.count("*").alias("copies"))
+    code = F.col("code")
+    kept = code if told_apart is None else F.when(in_set(code, told_apart), code).alias("code")
+    return clean_codes(encounter_dx).groupBy("encounter_id", kept).agg(F.count("*").alias("copies"))
 
 
 def link_diagnoses(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
@@ -101,9 +107,11 @@ def link_diagnoses(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
     return pairs.select("patient_id", "event_ts", "code")
 
 
-def count_diagnoses(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
-    """The events of `link_diagnoses` in counted form, for jobs that go on to aggregate them."""
-    pairs = count_codes(encounter_dx).join(clean_visits(encounters), "encounter_id")
+def count_diagnoses(
+    encounters: DataFrame, encounter_dx: DataFrame, told_apart: Collection[str] | None = None
+) -> DataFrame:
+    """The events of `link_diagnoses` folded as by `count_codes`, for jobs that go on to aggregate them."""
+    pairs = count_codes(encounter_dx, told_apart).join(clean_visits(encounters), "encounter_id")
     return pairs.select("patient_id", "event_ts", "code", "copies")
 
 
@@ -147,15 +155,32 @@ def stack_events(
     return reduce(DataFrame.union, parts)
 
 
-def feed_events(feeds: Feeds) -> DataFrame:
-    """All events of the raw feeds, stacked, with diagnoses in counted form."""
+def feed_events(feeds: Feeds, told_apart: Collection[str] | None = None) -> DataFrame:
+    """All events of the raw feeds, stacked, with diagnoses folded as by `count_codes`."""
     return stack_events(
-        diagnoses=count_diagnoses(feeds.encounters, feeds.encounter_dx),
+        diagnoses=count_diagnoses(feeds.encounters, feeds.encounter_dx, told_apart),
         medications=clean_medications(feeds.medication_orders),
         labs=clean_labs(feeds.lab_results),
     )
 
 
+def feed_names(feeds: Feeds) -> DataFrame:
+    """Each ``(family, name)`` that is written anywhere in the feeds, on a usable row or not.
+
+    Reads one column per feed, joins nothing, and normalises each spelling only once.
+    """
+
+    def names(family: str, rows: DataFrame, column: str) -> DataFrame:
+        name = F.col(column) if family == DIAGNOSIS else normalize_name(column)
+        spellings = rows.where(is_present(column)).select(column).distinct()
+        return spellings.select(F.lit(family).alias("family"), name.alias("name"))
+
+    codes = names(DIAGNOSIS, feeds.encounter_dx, "code_id")
+    drugs = names(MEDICATION, feeds.medication_orders, "drug_name")
+    tests = names(LAB, feeds.lab_results, "result_name")
+    return codes.union(drugs).union(tests).distinct()
+
+
 def condense(events: DataFrame) -> DataFrame:
     """Stacked events folded into one row per patient and name, for storing what is read again.
 
@@ -172,4 +197,4 @@ def condense(events: DataFrame) -> DataFrame:
 
 def _result_text() -> Column:
     """A lab result without its commas, which are taken for thousands separators."""
-    return strip(F.replace("numeric_result", F.lit(","), F.lit("")))
+    return F.replace("numeric_result", F.lit(","), F.lit(""))

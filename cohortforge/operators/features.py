@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.functions.text import normalize_name
 from cohortforge.operators.events import DIAGNOSIS, FAMILIES, LAB, MEDICATION
-from cohortforge.operators.joins import look_up
+from cohortforge.operators.joins import by_patient, look_up
 from cohortforge.operators.phenotype import Evidence
 
-TALLY_KEY = ("family", "patient_id", "feature")
+TALLY_KEY = ("patient_id", "family", "feature")
 SAMPLE_ID_DIGITS = 9
 SAMPLE_ONE_IN = 17
 
@@ -65,7 +65,7 @@ def qualify_names(events: DataFrame) -> DataFrame:
 
 def to_profiles(features: DataFrame) -> DataFrame:
     """One profile per patient of a long feature table that has no feature twice."""
-    return features.groupBy("patient_id").agg(_entries().alias("entries"))
+    return by_patient(features).agg(_entries().alias("entries"))
 
 
 def labelled_profiles(
@@ -81,14 +81,13 @@ def labelled_profiles(
         events = look_up(events, listed, ["family", "name"], "left")
         events = events.withColumn("copies", F.when(F.col("listed"), F.col("copies")))
     evidence = Evidence.of_columns().merged()
-    return (
+    per_name = (
         events.select("*", *Evidence.of_event(criteria).columns())
         .groupBy("patient_id", F.col("name").alias("feature"))
         .agg(_feature_value().alias("value"), *evidence.columns())
-        .groupBy("patient_id")
-        .agg(evidence.label().alias("label"), _entries().alias("entries"))
-        .where(F.size("entries") > 0)
     )
+    profiles = by_patient(per_name).agg(evidence.label().alias("label"), _entries().alias("entries"))
+    return profiles.where(F.size("entries") > 0)
 
 
 def sample_by_id(rows: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:

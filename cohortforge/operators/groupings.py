@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.operators.joins import look_up
+from cohortforge.operators.joins import by_patient, look_up
 from cohortforge.sources.storage import materialize
 
 TOP_FEATURES = 5
@@ -59,7 +59,7 @@ def _count_patients(groupings: DataFrame, features: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    names = features.groupBy("patient_id").agg(F.collect_list("feature").alias("names"))
+    names = by_patient(features).agg(F.collect_list("feature").alias("names"))
     any_feature = F.lit(None).cast("string")
     return (
         look_up(members, names, "patient_id")

@@ -1,8 +1,11 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins and groupings that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+
+# Coalescing to more partitions than there are moves no row.
+_ALL_PARTITIONS = 2**31 - 1
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -11,7 +14,16 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, ho
     Adaptive execution broadcasts the lookup if it measures it to be small, and otherwise cuts an
     oversized partition of ``rows`` into pieces for many tasks. It can only do that when both
     sides come straight out of a shuffle, and an aggregate by the join key does not: Spark would
-    reuse its partitioning and leave the hot key in one task. Rebalancing the lookup, the smaller
-    side, restores the split. Unlike a salt, this needs no guess at which keys are hot or how hot.
+    reuse its partitioning and leave the hot key in one task. Coalescing makes Spark forget that
+    partitioning. Unlike a salt, this needs no guess at which keys are hot or how hot.
+    """
+    return rows.join(lookup.coalesce(_ALL_PARTITIONS), on, how)
+
+
+def by_patient(rows: DataFrame) -> GroupedData:
+    """Group rows that are already reduced to one per patient and name, to gather them into lists.
+
+    A group is then no longer than the vocabulary, however many events the patient has. Lists do
+    not shrink when they are combined before a shuffle, so the plain rows are shuffled instead.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.repartition("patient_id").groupBy("patient_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from cohortforge.criteria import DIABETES, Criteria, LabLimit
 from cohortforge.functions.literals import constant
 from cohortforge.functions.text import contains_any, in_set
-from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION
+from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION, feed_events
+from cohortforge.sources.feeds import Feeds
 
 CASE, CONTROL, OTHER = 1, 2, 3
 COHORTS = {CASE: "case", CONTROL: "control", OTHER: "other"}
@@ -42,6 +44,7 @@ class Evidence(NamedTuple):
     abnormal: Column
 
     @classmethod
+    @lru_cache
     def of_event(cls, criteria: Criteria) -> Evidence:
         """What a single row of stacked events shows."""
         is_code, is_drug, is_lab = (F.col("family") == family for family in (DIAGNOSIS, MEDICATION, LAB))
@@ -147,6 +150,11 @@ def label_patients(events: DataFrame, criteria: Criteria = DIABETES) -> DataFram
     return with_label(gather_evidence(events, criteria)).select("patient_id", "label")
 
 
+def label_feeds(feeds: Feeds, criteria: Criteria = DIABETES) -> DataFrame:
+    """The same for the patients of the raw feeds."""
+    return label_patients(feed_events(feeds, criteria.codes), criteria)
+
+
 def label_under_each(events: DataFrame, criteria_by_column: Mapping[str, Criteria]) -> DataFrame:
     """One row per patient with a label column for each of several criteria, in one pass."""
     labels = [

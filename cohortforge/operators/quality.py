@@ -123,7 +123,7 @@ def members_without_events(feeds: Feeds) -> DataFrame:
         .groupBy("member_id")
         .agg(F.count("*").alias("encounter_rows"), F.max("encounter_datetime").alias("last_ts"))
     )
-    patients = feed_events(feeds).select(F.col("patient_id").alias("member_id")).distinct()
+    patients = feed_events(feeds, told_apart=()).select(F.col("patient_id").alias("member_id")).distinct()
     return seen.join(patients, "member_id", "left_anti")
 
 

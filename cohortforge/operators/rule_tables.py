@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
-from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION, condense
-from cohortforge.operators.joins import look_up
-from cohortforge.operators.phenotype import CASE, CONTROL, OTHER, Evidence, breaks_limit, label_patients
-from cohortforge.session import run_together
+from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION, feed_events, feed_names
+from cohortforge.operators.joins import by_patient
+from cohortforge.operators.phenotype import CASE, CONTROL, OTHER, Evidence, breaks_limit
+from cohortforge.sources.feeds import Feeds
 from cohortforge.sources.lists import LIMIT_SET
 from cohortforge.sources.storage import materialize
 
@@ -31,105 +31,120 @@ SET_FAMILIES = {
 }
 
 
-def label_by_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
+def label_by_rules(feeds: Feeds, rules: DataFrame) -> DataFrame:
     """One ``(phenotype, patient_id, label)`` row per phenotype and patient. Runs jobs when called."""
-    events, rules = _prepare(events, rules)
-    phenotypes = rules.agg(F.collect_set("phenotype")).scalar()
-    found = _cohort_members(events, rules).select("patient_id", F.struct("phenotype", "label").alias("found"))
-    per_patient = (
-        events.select("patient_id")
-        .distinct()
-        .join(found, "patient_id", "left")
-        .groupBy("patient_id")
-        .agg(F.map_from_entries(F.collect_list("found")).alias("labels"))
-    )
-    label = F.coalesce(F.try_element_at("labels", "phenotype"), F.lit(OTHER))
+    labelled = _matched_events(feeds, rules).groupBy("patient_id", "phenotype").agg(_rule_label())
+    label = F.coalesce(F.try_element_at("cohorts", "phenotype"), F.lit(OTHER))
     return (
-        per_patient.withColumn("phenotypes", phenotypes)
+        by_patient(labelled)
+        .agg(F.map_from_entries(_cohorts()).alias("cohorts"))
+        .withColumn("phenotypes", rules.agg(F.collect_set("phenotype")).scalar())
         .withColumn("phenotype", F.explode("phenotypes"))
         .select("phenotype", "patient_id", label.alias("label"))
     )
 
 
-def overlap_with(events: DataFrame, rules: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
+def overlap_with(feeds: Feeds, rules: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
     """Compare each phenotype's cases and controls with those under ``criteria``. Runs jobs when called.
 
     Gives ``in_both``, ``criteria_only`` and ``phenotype_only`` patients per phenotype and label,
     and their ``overlap``: the size of the intersection over that of the union.
     """
-    events, rules = _prepare(events, rules)
-    base = label_patients(events, criteria).withColumnRenamed("label", "base_label")
-    members = _cohort_members(events, rules).join(base, "patient_id")
-    cohorts = rules.select("phenotype", F.explode(F.array(F.lit(CASE), F.lit(CONTROL))).alias("label"))
-    counts = (
-        cohorts.unionByName(members, allowMissingColumns=True)
+    counts = materialize(_count_memberships(feeds, rules, criteria))
+    base_sizes = counts.where(F.col("phenotype").isNull()).select(
+        F.col("base_label").alias("label"), F.col("patients").alias("base_size")
+    )
+    every_cohort = rules.select("phenotype", F.explode(F.array(F.lit(CASE), F.lit(CONTROL))).alias("label"))
+    agree = F.col("label") == F.col("base_label")
+    base_size = F.zeroifnull("base_size")
+    return (
+        counts.where(F.col("phenotype").isNotNull())
+        .unionByName(every_cohort, allowMissingColumns=True)
         .groupBy("phenotype", "label")
         .agg(
-            F.count_if(F.col("label") == F.col("base_label")).alias("in_both"),
-            F.count_if(F.col("label") != F.col("base_label")).alias("phenotype_only"),
+            F.sum(F.when(agree, F.col("patients")).otherwise(0)).alias("in_both"),
+            F.sum(F.when(~agree, F.col("patients")).otherwise(0)).alias("phenotype_only"),
+        )
+        .join(base_sizes, "label", "left")
+        .select(
+            "phenotype",
+            "label",
+            "in_both",
+            (base_size - F.col("in_both")).alias("criteria_only"),
+            "phenotype_only",
+            F.try_divide("in_both", base_size + F.col("phenotype_only")).alias("overlap"),
         )
-    )
-    base_sizes = base.groupBy(F.col("base_label").alias("label")).agg(F.count("*").alias("base_size"))
-    base_size = F.coalesce("base_size", F.lit(0))
-    return counts.join(base_sizes, "label", "left").select(
-        "phenotype",
-        "label",
-        "in_both",
-        (base_size - F.col("in_both")).alias("criteria_only"),
-        "phenotype_only",
-        F.try_divide("in_both", base_size + F.col("phenotype_only")).alias("overlap"),
     )
 
 
 def match_names(names: DataFrame, rules: DataFrame) -> DataFrame:
     """For distinct ``(family, name)`` pairs, what each means to each phenotype that it matters to.
 
-    There is a flag per set that the name is in, and the strictest ``limit`` on it. A name is cut
+    There is an ``in_<set>`` flag per set, and the strictest ``limit`` on the name. A name is cut
     into the pieces that a rule could equal: one per entry length that occurs in the rules, taken
     from the name's start for codes and drugs and from every position for tests.
     """
-    family = F.coalesce(*(F.when(F.col("set_name") == name, family) for name, family in SET_FAMILIES.items()))
-    rules = rules.withColumn("family", family)
-    lengths = rules.groupBy("family").agg(F.collect_set(F.length("entry")).alias("lengths"))
+    set_name = F.col("set_name")
+    rules = rules.withColumn("family", F.coalesce(*(F.when(set_name == name, of) for name, of in SET_FAMILIES.items())))
+    # One row per family.
+    lengths = F.broadcast(rules.groupBy("family").agg(F.collect_set(F.length("entry")).alias("lengths")))
     last_start = F.when(F.col("family") == LAB, F.length("name") - F.col("length") + 1).otherwise(1)
     pieces = (
-        names.join(F.broadcast(lengths), "family")
+        names.join(lengths, "family")
         .withColumn("length", F.explode(F.filter("lengths", lambda length: length <= F.length("name"))))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .select("family", "name", F.substring("name", "start", "length").alias("entry"))
     )
-    set_name = F.col("set_name")
     limit = F.struct("threshold", "is_inclusive")
-    strictness = F.when(set_name == LIMIT_SET, F.struct("threshold", ~F.col("is_inclusive")))
+    is_limit = (set_name == LIMIT_SET) & F.col("threshold").isNotNull()
+    strictness = F.when(is_limit, F.struct("threshold", ~F.col("is_inclusive")))
     return (
         pieces.join(rules, ["family", "entry"])
         .where((set_name == SCREEN_SET) | F.col("is_prefix") | (F.col("entry") == F.col("name")))
-        .where((set_name != LIMIT_SET) | F.col("threshold").isNotNull())
         .groupBy("family", "name", "phenotype")
         .agg(
-            *(F.bool_or(set_name == name).alias(name) for name in SET_FAMILIES if name != LIMIT_SET),
+            *(F.bool_or(set_name == name).alias(f"in_{name}") for name in SET_FAMILIES if name != LIMIT_SET),
             F.min_by(limit, strictness).alias("limit"),
         )
     )
 
 
-def _prepare(events: DataFrame, rules: DataFrame) -> list[DataFrame]:
-    """Store the condensed events and the rules, both of which are read several times."""
-    return run_together(events.sparkSession, lambda: materialize(condense(events)), lambda: materialize(rules))
+def _matched_events(feeds: Feeds, rules: DataFrame) -> DataFrame:
+    """Each event once per phenotype that it matters to, or once with a null phenotype.
 
+    The matches are stored so that Spark knows their size: it broadcasts them if they are few, and
+    otherwise splits the join's hot names.
+    """
+    matches = materialize(match_names(feed_names(feeds), rules))
+    return feed_events(feeds).join(matches, ["family", "name"], "left")
 
-def _cohort_members(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """The cases and controls of every phenotype."""
-    matches = match_names(events.select("family", "name").distinct(), rules)
-    return (
-        look_up(events, matches, ["family", "name"])
+
+def _count_memberships(feeds: Feeds, rules: DataFrame, criteria: Criteria) -> DataFrame:
+    """Patients per phenotype, label and ``base_label``; a null phenotype stands for everyone."""
+    base = Evidence.of_columns().merged()
+    labelled = (
+        _matched_events(feeds, rules)
+        .select("*", *Evidence.of_event(criteria).columns())
         .groupBy("patient_id", "phenotype")
-        .agg(_matched_evidence().merged().label().alias("label"))
-        .where(F.col("label") != OTHER)
+        .agg(_rule_label(), *base.columns())
+    )
+    return (
+        by_patient(labelled)
+        .agg(base.label().alias("base_label"), _cohorts().alias("cohorts"))
+        .select("base_label", F.inline(F.array_append("cohorts", F.lit(None))))
+        .groupBy("phenotype", "label", "base_label")
+        .agg(F.count("*").alias("patients"))
     )
 
 
-def _matched_evidence() -> Evidence:
-    sets: dict[str, Column] = {name: F.col(name) for name, family in SET_FAMILIES.items() if family != LAB}
+def _rule_label() -> Column:
+    """The label that a group of matched events leads to."""
+    sets = {name: F.col(f"in_{name}") for name, family in SET_FAMILIES.items() if family != LAB}
     abnormal = breaks_limit(F.col("value"), F.col("limit"))
-    return Evidence.of_flags(**sets, screened=F.col(SCREEN_SET), abnormal=abnormal)
+    evidence = Evidence.of_flags(**sets, screened=F.col(f"in_{SCREEN_SET}"), abnormal=abnormal)
+    return evidence.merged().label().alias("label")
+
+
+def _cohorts() -> Column:
+    """The phenotypes, with their labels, of which a patient is a case or a control."""
+    return F.collect_list(F.when(F.col("label") != OTHER, F.struct("phenotype", "label")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.vectors import sparse_parts, sparse_vector
+from cohortforge.operators.joins import by_patient
 from cohortforge.operators.numbering import number_rows
 
 
@@ -25,8 +26,7 @@ def build_vectors(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     size = vocabulary.agg(F.count("*").cast("int")).scalar()
     vector = sparse_vector(F.col("size"), F.col("entries.idx"), F.col("entries.value"))
     return (
-        features.join(vocabulary, "feature")
-        .groupBy("patient_id")
+        by_patient(features.join(vocabulary, "feature"))
         .agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("entries"))
         .withColumn("size", size)
         .select("patient_id", vector.alias("features"))

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.operators.cohorts import cohort_events, cohort_sizes
 from cohortforge.operators.events import clean_labs, clean_medications, feed_events, link_diagnoses, stack_events
-from cohortforge.operators.phenotype import OTHER, cohort_name, gather_evidence, label_patients, with_label
-from cohortforge.sources.feeds import Feeds, read_csv_feeds
+from cohortforge.operators.phenotype import OTHER, cohort_name, gather_evidence, label_feeds, with_label
+from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, Feeds, read_csv_feeds
 from cohortforge.sources.storage import materialize, write_table
 
 
@@ -24,14 +22,14 @@ def label_files(
     source: str,
     output: str,
     criteria: Criteria = DIABETES,
-    file_names: Mapping[str, str] | None = None,
+    layout: CsvLayout = USUAL_LAYOUT,
 ) -> DataFrame:
     """Label every patient of the CSV feeds in ``source``, and return the cohort sizes.
 
     Writes to ``output`` each patient's ``evidence``, the ``labels`` with a folder per cohort, and,
     once the labels are checked, the ``cohort_report``.
     """
-    events = feed_events(read_csv_feeds(spark, source, file_names))
+    events = feed_events(read_csv_feeds(spark, source, layout), criteria.codes)
     evidence = write_table(gather_evidence(events, criteria), output, "evidence")
     labels = with_label(evidence).select("patient_id", "label", cohort_name(F.col("label")).alias("cohort"))
     stored = write_table(labels, output, "labels", partition_by=["cohort"])
@@ -58,7 +56,7 @@ def export_cohorts(feeds: Feeds, output: str, criteria: Criteria = DIABETES) ->
 
     Every task writes its own file in each folder, so nothing is shuffled by cohort.
     """
-    studied = materialize(label_patients(feed_events(feeds), criteria).where(F.col("label") != OTHER))
+    studied = materialize(label_feeds(feeds, criteria).where(F.col("label") != OTHER))
     events = stack_events(
         diagnoses=link_diagnoses(feeds.encounters, feeds.encounter_dx),
         medications=clean_medications(feeds.medication_orders),

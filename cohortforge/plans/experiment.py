@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 from itertools import product
 
@@ -27,7 +26,7 @@ from cohortforge.operators.phenotype import COHORTS
 from cohortforge.operators.purity import class_balance, count_cells, purity
 from cohortforge.session import run_together
 from cohortforge.sources.exports import parse_features, parse_labels, read_lines
-from cohortforge.sources.feeds import Feeds, read_csv_feeds
+from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, Feeds, read_csv_feeds
 from cohortforge.sources.lists import read_candidates
 from cohortforge.sources.storage import materialize, write_table
 from cohortforge.sources.tables import small_table
@@ -42,7 +41,7 @@ def compare_feature_sets(
     output: str,
     criteria: Criteria = DIABETES,
     settings: Settings = DEFAULTS,
-    file_names: Mapping[str, str] | None = None,
+    layout: CsvLayout = USUAL_LAYOUT,
     candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Cluster the patients of CSV feeds on ``all`` and on ``filtered`` features, and compare purities.
@@ -53,7 +52,7 @@ def compare_feature_sets(
     """
     if candidates is None:
         candidates = read_candidates(spark, {family: f"{source}/candidates/{family}.txt" for family in FAMILIES})
-    events = materialize(condense(feed_events(read_csv_feeds(spark, source, file_names))))
+    events = materialize(condense(feed_events(read_csv_feeds(spark, source, layout))))
 
     def run(feature_set: str, keep: DataFrame | None) -> DataFrame:
         report = purity_report(materialize(labelled_profiles(events, criteria, keep)), settings=settings)
@@ -148,7 +147,7 @@ def train(feeds: Feeds, folder: str, settings: Settings = DEFAULTS) -> DataFrame
 
 def score(feeds: Feeds, folder: str) -> DataFrame:
     """Score every patient of the feeds with the model that was saved to a folder."""
-    model = ClusterModel.load(feeds.encounters.sparkSession, folder)
+    model = ClusterModel.load(feeds.spark, folder)
     return model.score(to_profiles(build_features(feed_events(feeds)))).drop("entries")
 
 

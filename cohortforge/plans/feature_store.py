@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +9,13 @@ from cohortforge.functions.vectors import sparse_parts
 from cohortforge.operators.events import FAMILIES, feed_events
 from cohortforge.operators.features import merge_features, tally_events
 from cohortforge.operators.vectors import build_vectors, build_vocabulary
-from cohortforge.sources.feeds import read_csv_feeds
+from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, read_csv_feeds
 from cohortforge.sources.storage import write_table
 from cohortforge.sources.tables import small_table
 
 
 def build_from_files(
-    spark: SparkSession, source: str, output: str, file_names: Mapping[str, str] | None = None
+    spark: SparkSession, source: str, output: str, layout: CsvLayout = USUAL_LAYOUT
 ) -> DataFrame:
     """Turn the CSV feeds in ``source`` into a feature store, and return a description of it.
 
@@ -25,7 +23,7 @@ def build_from_files(
     vector per patient in ``vectors``, and the ``feature_report``. Each step reads the stored
     result of the one before, so the CSV files are parsed once.
     """
-    tallies = tally_events(feed_events(read_csv_feeds(spark, source, file_names)))
+    tallies = tally_events(feed_events(read_csv_feeds(spark, source, layout)))
     features = write_table(tallies.drop("events", "total"), output, "features", partition_by=["family"])
     vocabulary = write_table(build_vocabulary(features), output, "vocabulary")
     vectors = write_table(build_vectors(merge_features(features), vocabulary), output, "vectors")

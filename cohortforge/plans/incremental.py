@@ -6,7 +6,7 @@ Numbers must rise; the date of the load, such as 20140101, serves well.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,17 @@ class FeatureTable:
     """Each family's features, with the counts and totals from which they can be updated."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/features", TALLY_SCHEMA, TALLY_KEY)
 
     def apply(self, delivery: int, feeds: Feeds) -> None:
         """Update the features that a delivery touches, and insert those that are new."""
         if self.table.accepts(delivery):
-            events = delivered_events(feeds, f"{self.folder}/features", delivery, self.table.batches())
+            events = delivered_events(feeds, self.table, delivery)
             self.table.merge(delivery, tally_events(events), merge_tallies)
 
     def compared_with(self, delivery: int) -> DataFrame:
         """The current features, with the ``old_events`` that each had after an earlier delivery."""
-        old = self.table.read(as_of=delivery).select(*TALLY_KEY, F.col("events").alias("old_events"))
-        return self.table.read().drop("total").join(old, list(TALLY_KEY), "left").fillna({"old_events": 0})
+        return self.table.read_with_old("events", delivery).drop("total").fillna({"old_events": 0})
 
 
 class LabelTable:
@@ -53,8 +51,7 @@ class LabelTable:
     def apply(self, delivery: int, feeds: Feeds) -> None:
         """Upsert the labels of the patients whom a delivery touches."""
         if self.table.accepts(delivery):
-            events = delivered_events(feeds, f"{self.folder}/labels", delivery, self.table.batches())
-            self.apply_events(delivery, events)
+            self.apply_events(delivery, delivered_events(feeds, self.table, delivery, self.criteria.codes))
 
     def apply_events(self, delivery: int, events: DataFrame) -> None:
         """The same for a delivery of stacked events."""
@@ -67,20 +64,22 @@ class LabelTable:
 
     def compared_with(self, delivery: int) -> DataFrame:
         """The current labels, with the ``old_label`` after an earlier delivery and a ``status``."""
-        old = self.labels(as_of=delivery).withColumnRenamed("label", "old_label")
         status = (
             F.when(F.col("old_label").isNull(), "new")
             .when(F.col("old_label") != F.col("label"), "changed")
             .otherwise("same")
         )
-        return self.labels().join(old, "patient_id", "left").withColumn("status", status)
+        labels = self.table.read_with_old("label", delivery)
+        return labels.select("patient_id", "label", "old_label", status.alias("status"))
 
 
-def delivered_events(feeds: Feeds, folder: str, delivery: int, earlier: Sequence[int]) -> DataFrame:
-    """The stacked events that a delivery adds to those of the earlier ones."""
-    visits, codes = clean_visits(feeds.encounters), count_codes(feeds.encounter_dx)
+def delivered_events(
+    feeds: Feeds, table: KeyedTable, delivery: int, told_apart: Collection[str] | None = None
+) -> DataFrame:
+    """The stacked events that a delivery adds to those which a table has taken in."""
+    visits, codes = clean_visits(feeds.encounters), count_codes(feeds.encounter_dx, told_apart)
     return stack_events(
-        diagnoses=pair_arrivals(visits, codes, folder, delivery, earlier),
+        diagnoses=pair_arrivals(visits, codes, table.path, delivery, table.batches()),
         medications=clean_medications(feeds.medication_orders),
         labs=clean_labs(feeds.lab_results),
     )

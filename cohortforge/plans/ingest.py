@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortforge.operators.events import clean_labs, clean_medications, link_diagnoses
 from cohortforge.operators.quality import ORPHAN, count_feed_rows, count_rejects, rejected_rows
 from cohortforge.session import run_together
-from cohortforge.sources.feeds import Feeds, read_csv_feeds
+from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, Feeds, read_csv_feeds
 from cohortforge.sources.storage import write_table
 
 # A pending result and a code whose encounter has not arrived are normal, even in strict mode.
@@ -22,16 +21,39 @@ class InvalidRowsError(ValueError):
     """Strict mode found rows with a missing id, name or code, or a bad number."""
 
 
+def ingest_files(
+    spark: SparkSession, source: str, output: str, layout: CsvLayout = USUAL_LAYOUT, strict: bool = False
+) -> DataFrame:
+    """Load the CSV feeds in ``source`` into ``diagnoses``, ``labs`` and ``medications`` in ``output``.
+
+    The files are parsed once, into Parquet copies under ``output/feeds`` that the later steps and
+    the ready-made queries can read. Also writes the ``quarantine``, and an ``ingest_report`` with
+    a row of counts per event table, which it returns. In strict mode no event table is touched if
+    there are invalid rows.
+    """
+    parsed = read_csv_feeds(spark, source, layout)
+    feeds = parsed.run_each(lambda feed, rows: write_table(rows, f"{output}/feeds", f"{feed}.parquet"))
+    rejects = quarantine(feeds, output, strict)
+    diagnoses, labs, medications = run_together(
+        spark,
+        lambda: write_table(link_diagnoses(feeds.encounters, feeds.encounter_dx), output, "diagnoses"),
+        lambda: write_table(clean_labs(feeds.lab_results), output, "labs"),
+        lambda: write_table(clean_medications(feeds.medication_orders), output, "medications"),
+    )
+    report = (
+        _describe("diagnoses", feeds.encounter_dx, rejects.encounter_dx, diagnoses),
+        _describe("labs", feeds.lab_results, rejects.lab_results, labs),
+        _describe("medications", feeds.medication_orders, rejects.medication_orders, medications),
+    )
+    return write_table(reduce(DataFrame.union, report), output, "ingest_report")
+
+
 def quarantine(feeds: Feeds, output: str, strict: bool = False) -> Feeds:
     """Store each feed's rejected rows in ``output/quarantine/<feed>`` and return them.
 
     In strict mode, any reason but the `ROUTINE_REASONS` then raises `InvalidRowsError`.
     """
-    writes = (
-        partial(write_table, rows, f"{output}/quarantine", feed)
-        for feed, rows in rejected_rows(feeds)._asdict().items()
-    )
-    rejects = Feeds(*run_together(feeds.encounters.sparkSession, *writes))
+    rejects = rejected_rows(feeds).run_each(lambda feed, rows: write_table(rows, f"{output}/quarantine", feed))
     if strict:
         faults = sorted(count_rejects(rejects).where(~F.col("reason").isin(*ROUTINE_REASONS)).collect())
         if faults:
@@ -46,40 +68,16 @@ def validate_feeds(feeds: Feeds, output: str, strict: bool = False) -> DataFrame
     return counts.join(count_feed_rows(feeds), "feed")
 
 
-def ingest_files(
-    spark: SparkSession, source: str, output: str, file_names: Mapping[str, str] | None = None, strict: bool = False
-) -> DataFrame:
-    """Load the CSV feeds in ``source`` into ``diagnoses``, ``labs`` and ``medications`` in ``output``.
-
-    Also writes the ``quarantine``, and an ``ingest_report`` with a row of counts per event table,
-    which it returns. In strict mode no event table is touched if there are invalid rows.
-    """
-    feeds = read_csv_feeds(spark, source, file_names)
-    rejects = quarantine(feeds, output, strict)
-    diagnoses, labs, medications, code_rows = run_together(
-        spark,
-        lambda: write_table(link_diagnoses(feeds.encounters, feeds.encounter_dx), output, "diagnoses"),
-        lambda: write_table(clean_labs(feeds.lab_results), output, "labs"),
-        lambda: write_table(clean_medications(feeds.medication_orders), output, "medications"),
-        feeds.encounter_dx.count,
-    )
-    report = (
-        _describe("diagnoses", diagnoses, rejects.encounter_dx, code_rows),
-        _describe("labs", labs, rejects.lab_results),
-        _describe("medications", medications, rejects.medication_orders),
-    )
-    return write_table(reduce(DataFrame.union, report), output, "ingest_report")
-
-
-def _describe(name: str, events: DataFrame, rejects: DataFrame, raw_rows: int | None = None) -> DataFrame:
-    """A report row. Where a raw row gives at most one event, the raw rows need no pass of their own."""
+def _describe(name: str, raw: DataFrame, rejects: DataFrame, events: DataFrame) -> DataFrame:
     stored = events.agg(
         F.count("*").alias("loaded_rows"),
         F.count_distinct("patient_id").alias("patients"),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
-    raw = F.col("rejected_rows") + F.col("loaded_rows") if raw_rows is None else F.lit(raw_rows).cast("bigint")
-    return stored.withColumn("rejected_rows", rejects.agg(F.count("*")).scalar()).select(
-        F.lit(name).alias("event_table"), raw.alias("raw_rows"), "rejected_rows", *stored.columns
+    return stored.select(
+        F.lit(name).alias("event_table"),
+        raw.agg(F.count("*")).scalar().alias("raw_rows"),
+        rejects.agg(F.count("*")).scalar().alias("rejected_rows"),
+        *stored.columns,
     )

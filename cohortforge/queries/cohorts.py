@@ -9,7 +9,7 @@ from cohortforge.operators.events import stack_events
 from cohortforge.operators.features import labelled_profiles
 from cohortforge.plans.cohorts import export_cohorts
 from cohortforge.queries.features import PATIENT_FEATURES_SQL
-from cohortforge.queries.inputs import all_events, counted_diagnoses
+from cohortforge.queries.inputs import all_events, counted_diagnoses, diabetes_events
 from cohortforge.queries.loading import ALL_EVENTS_SQL, DIAGNOSIS_EVENTS_SQL, MEDICATION_EVENTS_SQL, load_medications
 from cohortforge.queries.phenotyping import LABELS_SQL, NAMED_LABS_SQL, phenotype_labels
 from cohortforge.sources.feeds import read_feeds
@@ -57,7 +57,7 @@ FROM ({ALL_EVENTS_SQL}) JOIN ({LABELS_SQL}) USING (patient_id) WHERE label <> 3
 
 def cohort_glucose_means(spark: SparkSession, folder: str) -> DataFrame:
     """The mean result of the test named ``glucose`` among cases, controls and others."""
-    return cohorts.lab_means(all_events(spark, folder), "glucose").withColumnRenamed("mean", "mean_glucose")
+    return cohorts.lab_means(diabetes_events(spark, folder), "glucose").withColumnRenamed("mean", "mean_glucose")
 
 
 GLUCOSE_MEANS_SQL = f"""

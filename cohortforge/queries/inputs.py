@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortforge.criteria import DIABETES
 from cohortforge.operators.events import count_diagnoses, feed_events
 from cohortforge.sources.feeds import read_feeds
 from cohortforge.sources.tables import read_table
@@ -19,6 +20,11 @@ def all_events(spark: SparkSession, folder: str) -> DataFrame:
     return feed_events(read_feeds(spark, folder))
 
 
+def diabetes_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The stacked events, with only those codes told apart that the diabetes rules ask about."""
+    return feed_events(read_feeds(spark, folder), DIABETES.codes)
+
+
 def counted_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     """The diagnosis events in counted form."""
     return count_diagnoses(read_table(spark, folder, "encounters"), read_table(spark, folder, "encounter_dx"))

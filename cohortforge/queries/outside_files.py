@@ -55,11 +55,13 @@ SELECT * EXCLUDE (part, minutes),
             THEN epoch_us(try_cast(part.clock AS TIMESTAMP)) - if(part.sign = '-', -minutes, minutes) * 60000000
        END AS micros
 FROM (
-    SELECT *,
-           regexp_extract(text, '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
-                                || '(?:Z|([+-])(\d\d)(?::?([0-5]\d))?)$', ['clock', 'sign', 'hh', 'mm']) AS part,
-           coalesce(try_cast(part.hh AS BIGINT), 0) * 60 + coalesce(try_cast(part.mm AS BIGINT), 0) AS minutes
-    FROM texts
+    SELECT *, coalesce(try_cast(part.hh AS BIGINT), 0) * 60 + coalesce(try_cast(part.mm AS BIGINT), 0) AS minutes
+    FROM (
+        SELECT *,
+               regexp_extract(text, '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)'
+                                    || '(?:Z|([+-])(\d\d)(?::?([0-5]\d))?)$', ['clock', 'sign', 'hh', 'mm']) AS part
+        FROM texts
+    )
 )
 """
 

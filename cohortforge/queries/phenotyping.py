@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, DIABETES_PUBLISHED
 from cohortforge.operators import diabetes, phenotype, rule_tables
-from cohortforge.operators.events import stack_events
-from cohortforge.queries.inputs import all_events, counted_diagnoses
+from cohortforge.operators.events import feed_events, stack_events
+from cohortforge.queries.inputs import counted_diagnoses, diabetes_events
 from cohortforge.queries.loading import (
     ALL_EVENTS_SQL,
     DIAGNOSIS_EVENTS_SQL,
@@ -19,6 +19,7 @@ from cohortforge.queries.loading import (
     load_medications,
 )
 from cohortforge.queries.outside_files import RULES_SQL, load_criteria
+from cohortforge.sources.feeds import read_feeds
 
 FIRST_YEAR, LAST_YEAR = 2010, 2014
 
@@ -111,7 +112,7 @@ WHERE one.drug_class = 'type1' AND two.drug_class = 'type2'
 
 def phenotype_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Per patient, all the facts on which the diabetes label rests."""
-    return diabetes.evidence_sheet(all_events(spark, folder))
+    return diabetes.evidence_sheet(diabetes_events(spark, folder))
 
 
 FLAGGED_EVENTS_SQL = f"""
@@ -137,7 +138,7 @@ FROM ({FLAGGED_EVENTS_SQL}) GROUP BY patient_id
 
 def phenotype_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly one type 2 diabetes label per patient: 1 for a case, 2 for a control, 3 for the rest."""
-    return phenotype.label_patients(all_events(spark, folder))
+    return phenotype.label_feeds(read_feeds(spark, folder))
 
 
 # The rules as set algebra: labels each ``subject`` of a relation ``flagged`` of flagged events.
@@ -194,7 +195,7 @@ GROUP BY patient_id
 
 def other_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The patients who are neither case nor control, with the rule that excluded them from each."""
-    return diabetes.others(all_events(spark, folder))
+    return diabetes.others(diabetes_events(spark, folder))
 
 
 OTHERS_SQL = f"""
@@ -207,7 +208,7 @@ FROM ({EVIDENCE_SQL}) JOIN ({LABELS_SQL}) USING (patient_id) WHERE label = 3
 
 def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """The patients left after each step of the case and control rules, for a study's flow chart."""
-    return diabetes.attrition(all_events(spark, folder))
+    return diabetes.attrition(diabetes_events(spark, folder))
 
 
 ATTRITION_SQL = f"""
@@ -228,7 +229,8 @@ FROM steps LEFT JOIN reached USING (step) GROUP BY step
 def published_criteria_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's label under the default and the published criteria, and whether they differ."""
     profiles = {"coded_label": DIABETES, "published_label": DIABETES_PUBLISHED}
-    labels = phenotype.label_under_each(all_events(spark, folder), profiles)
+    events = feed_events(read_feeds(spark, folder), DIABETES.codes + DIABETES_PUBLISHED.codes)
+    labels = phenotype.label_under_each(events, profiles)
     return labels.withColumn("changed", F.col("coded_label") != F.col("published_label"))
 
 
@@ -252,7 +254,7 @@ def yearly_phenotype_labels(
     spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """The diabetes label as it stood at each year's end, to follow patients between cohorts."""
-    return phenotype.label_by_year(all_events(spark, folder), first_year, last_year)
+    return phenotype.label_by_year(diabetes_events(spark, folder), first_year, last_year)
 
 
 YEARLY_LABELS_SQL = f"""
@@ -269,7 +271,7 @@ FROM ({SUBJECT_LABELS_SQL})
 
 def phenotypes_from_criteria(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient's label for every phenotype that the criteria tables define."""
-    return rule_tables.label_by_rules(all_events(spark, folder), load_criteria(spark, folder))
+    return rule_tables.label_by_rules(read_feeds(spark, folder), load_criteria(spark, folder))
 
 
 RULE_LABELS_SQL = f"""
@@ -299,7 +301,7 @@ SELECT subject.phenotype AS phenotype, subject.patient_id AS patient_id, label F
 
 def cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How far the cases and controls of each user-defined phenotype are also those of diabetes."""
-    overlap = rule_tables.overlap_with(all_events(spark, folder), load_criteria(spark, folder), DIABETES)
+    overlap = rule_tables.overlap_with(read_feeds(spark, folder), load_criteria(spark, folder), DIABETES)
     return overlap.withColumnRenamed("criteria_only", "diabetes_only")
 
 

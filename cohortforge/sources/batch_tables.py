@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.sources import files
@@ -67,6 +67,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self.path = path
         self.key = list(key)
         self._changes = AppendTable(spark, f"{path}/changes", schema)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
@@ -94,8 +95,13 @@ class KeyedTable:
             self._snapshots.append(batch, self.read())
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of new rows together with the stored rows of their keys."""
-        if self.accepts(batch):
+        """Upsert what ``combine`` makes of new rows together with the stored rows of their keys.
+
+        The keys of a small batch are broadcast, so the table is scanned but not shuffled.
+        """
+        if not self.batches():
+            self.upsert(batch, combine(rows))
+        elif self.accepts(batch):
             with cached(rows):
                 stored = self.read(matching=rows.select(*self.key)).select(*rows.columns)
                 self.upsert(batch, combine(rows.union(stored)))
@@ -105,22 +111,32 @@ class KeyedTable:
 
         ``matching`` holds some or all of the key columns, and limits the rows to its values.
         """
-        snapshot, changes = self._parts(as_of)
-        rows = self._changes.read_numbered(changes)
-        if snapshot:
-            rows = rows.union(self._snapshots.read_numbered(snapshot))
-        columns = [column for column in rows.columns if column != "batch"]
+        snapshots, changes = self._parts(as_of)
+        rows = self._versions(snapshots, changes)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            newest = [F.max_by(column, "batch").alias(column) for column in columns if column not in self.key]
-            rows = rows.groupBy(*self.key).agg(*newest)
-        return rows.select(*columns)
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return self._newest(rows) if len(snapshots) + len(changes) > 1 else rows.drop("batch")
+
+    def read_with_old(self, column: str, as_of: int) -> DataFrame:
+        """The current rows, with ``old_<column>`` as it was after an earlier batch; null for a newer key."""
+        snapshots, changes = (sorted({*now, *then}) for now, then in zip(self._parts(None), self._parts(as_of)))
+        old = F.max_by(column, F.when(F.col("batch") <= as_of, F.col("batch")))
+        return self._newest(self._versions(snapshots, changes), **{f"old_{column}": old})
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one upsert wrote."""
         return self._changes.read([batch])
 
+    def _versions(self, snapshots: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        rows = self._changes.read_numbered(changes)
+        return rows.union(self._snapshots.read_numbered(snapshots)) if snapshots else rows
+
+    def _newest(self, versions: DataFrame, **extra: Column) -> DataFrame:
+        columns = versions.drop("batch").columns
+        values = {column: F.max_by(column, "batch") for column in columns if column not in self.key} | extra
+        newest = versions.groupBy(*self.key).agg(*(value.alias(name) for name, value in values.items()))
+        return newest.select(*columns, *extra)
+
     def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot up to a batch, if any, and the upserts since."""
         snapshot = [batch for batch in self._snapshots.batches() if as_of is None or batch <= as_of][-1:]

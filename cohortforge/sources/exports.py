@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.functions.numbers import is_decimal, is_integer
+from cohortforge.functions.numbers import decimal_value, is_decimal, is_integer
 from cohortforge.functions.text import strip
 
 INT_DIGITS = 9
@@ -41,14 +41,15 @@ def parse_labels(lines: DataFrame) -> ParsedLines:
 
 def parse_features(lines: DataFrame) -> ParsedLines:
     """Parse lines of a patient id, a feature name and a finite decimal value."""
-    patient_id, feature, value = _field(1), _field(2), strip(_field(3))
-    well_formed = (patient_id != "") & (feature != "") & is_decimal(value)
-    return _separate(lines, well_formed, patient_id=patient_id, feature=feature, value=value.try_cast("double"))
+    patient_id, feature, value = _field(1), _field(2), _field(3)
+    well_formed = (patient_id != "") & (feature != "") & is_decimal(value, padded=True)
+    return _separate(lines, well_formed, patient_id=patient_id, feature=feature, value=decimal_value(value))
 
 
 def _field(number: int) -> Column:
-    """A line's field, counted from 1; empty if the line is too short."""
-    return F.split_part("line_text", F.lit("\t"), F.lit(number))
+    """A line's field, counted from 1; empty if the line is too short. Cheaper than splitting the line."""
+    long_enough = F.concat("line_text", F.lit("\t" * number))
+    return F.substring_index(F.substring_index(long_enough, "\t", number), "\t", -1)
 
 
 def _separate(lines: DataFrame, well_formed: Column, **fields: Column) -> ParsedLines:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 from pathlib import PurePosixPath
@@ -28,7 +29,6 @@ NEEDED_COLUMNS = {
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
@@ -39,6 +39,23 @@ class MissingColumnError(ValueError):
     """A feed's header lacks a column that loading needs."""
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """How a sender lays out the CSV extracts.
+
+    Attributes:
+        file_names: The file, or folder of files, of each feed that is not in ``<feed>.csv``.
+        line_breaks: Whether fields may hold line breaks. If so, a file cannot be split between
+            tasks, and a large feed should come as many files.
+    """
+
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    line_breaks: bool = True
+
+
+USUAL_LAYOUT = CsvLayout()
+
+
 class Feeds(NamedTuple):
     """The raw feeds, as delivered."""
 
@@ -47,6 +64,15 @@ class Feeds(NamedTuple):
     lab_results: DataFrame
     medication_orders: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the feeds belong to."""
+        return self.encounters.sparkSession
+
+    def run_each(self, action: Callable[[str, DataFrame], DataFrame]) -> Feeds:
+        """Run ``action(feed, rows)`` for the four feeds side by side."""
+        return Feeds(*run_together(self.spark, *(partial(action, *item) for item in self._asdict().items())))
+
     def where(self, condition: Column) -> Feeds:
         """The rows of every feed that meet a condition."""
         return Feeds(*(feed.where(condition) for feed in self))
@@ -60,7 +86,7 @@ class Feeds(NamedTuple):
         """Make each feed a temporary view under its own name, and answer a question in SQL."""
         for name, feed in self._asdict().items():
             feed.createOrReplaceTempView(name)
-        return self.encounters.sparkSession.sql(question)
+        return self.spark.sql(question)
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
@@ -68,15 +94,12 @@ def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(*(read_table(spark, folder, feed) for feed in Feeds._fields))
 
 
-def read_csv_feeds(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> Feeds:
-    """Read the feeds from CSV extracts, and make each a view under its file's base name.
-
-    A feed is in ``<feed>.csv`` unless ``file_names`` names another file for it.
-    """
+def read_csv_feeds(spark: SparkSession, folder: str, layout: CsvLayout = USUAL_LAYOUT) -> Feeds:
+    """Read the feeds from CSV extracts, and make each a view under its file's base name."""
 
     def read(feed: str) -> DataFrame:
-        file_name = (file_names or {}).get(feed, f"{feed}.csv")
-        rows = read_csv_feed(spark, f"{folder}/{file_name}", feed)
+        file_name = layout.file_names.get(feed, f"{feed}.csv")
+        rows = read_csv_feed(spark, f"{folder}/{file_name}", feed, layout.line_breaks)
         base_name = PurePosixPath(file_name).name.partition(".")[0]
         rows.createOrReplaceTempView(f"`{base_name}`")
         return rows
@@ -84,17 +107,17 @@ def read_csv_feeds(spark: SparkSession, folder: str, file_names: Mapping[str, st
     return Feeds(*run_together(spark, *(partial(read, feed) for feed in Feeds._fields)))
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, feed: str, line_breaks: bool = True) -> DataFrame:
     """Read one feed from a CSV file, or from a folder of files that share a header.
 
     Columns are found by header name, in any order and case, and extra columns are kept as text.
     Types are stated, since inference would turn the code ``250.00`` into 250.0 and the id ``007``
-    into 7. A time that cannot be read becomes null. Fields may hold line breaks, so a file is
-    never split between tasks: deliver a large feed as many files.
+    into 7. A time that cannot be read becomes null.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The {feed} feed is missing: there is nothing at {path}.")
-    header = [name.lower() for name in spark.read.options(**CSV_DIALECT).csv(path).columns]
+    options = {**CSV_DIALECT, "multiLine": line_breaks}
+    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
     missing = [column for column in NEEDED_COLUMNS[feed] if column not in header]
     if missing:
         raise MissingColumnError(f"The {feed} feed at {path} lacks the columns {missing}.")
@@ -102,15 +125,4 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
     for column in header:
         schema.add(column, SCHEMAS[feed].get(column, "string"))
     # Spark binds a schema by position; without enforceSchema it checks each file's header first.
-    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, enforceSchema=False)
-
-
-def write_csv_feeds(feeds: Feeds, folder: str) -> None:
-    """Export the feeds to a new folder as CSV extracts that `read_csv_feeds` reads back."""
-
-    def write(feed: str, rows: DataFrame) -> None:
-        writer = rows.write.options(**CSV_DIALECT)
-        writer.csv(f"{folder}/{feed}.csv", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-
-    spark = feeds.encounters.sparkSession
-    run_together(spark, *(partial(write, feed, rows) for feed, rows in feeds._asdict().items()))
+    return spark.read.options(**options).csv(path, schema=schema, enforceSchema=False)

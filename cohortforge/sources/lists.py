@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.criteria import Criteria
 from cohortforge.functions.csv_text import first_field
-from cohortforge.functions.text import PREFIX_MARK, normalize_name
-from cohortforge.sources.tables import small_table
+from cohortforge.functions.text import PREFIX_MARK, normalize_name, strip
+from cohortforge.sources import files
+from cohortforge.sources.tables import schema_of, small_table
 
 LIMIT_SET = "lab_limit"
+RULE_SCHEMA = "phenotype string, set_name string, entry string, is_prefix boolean, threshold double, is_inclusive boolean"
 
 
 def parse_candidates(lines: DataFrame) -> DataFrame:
@@ -45,17 +48,6 @@ def candidates_from(spark: SparkSession, lists: Mapping[str, Iterable[str]]) ->
     return small_table(spark, rows, "list_name string, entry string")
 
 
-def read_criteria_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the headerless criteria files ``folder/<phenotype>/<set_name>.csv``."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    layout = r"([^/]+)/([^/]+)\.csv\z"
-    return spark.read.text(f"{folder}/*/*.csv").select(
-        F.regexp_extract(path, layout, 1).alias("phenotype"),
-        F.regexp_extract(path, layout, 2).alias("set_name"),
-        F.col("value").alias("line_text"),
-    )
-
-
 def parse_rules(criteria_lines: DataFrame, lab_limits: DataFrame) -> DataFrame:
     """One table of distinct rules from the lines of criteria files and a table of lab limits.
 
@@ -65,7 +57,7 @@ def parse_rules(criteria_lines: DataFrame, lab_limits: DataFrame) -> DataFrame:
     thresholds that are not finite give no rule.
     """
     field = first_field(F.regexp_replace("line_text", r"\r\z", ""))
-    written = F.when(F.col("set_name").endswith("_dx"), field).otherwise(normalize_name(field))
+    written = F.when(F.col("set_name").endswith("_dx"), field).otherwise(F.lower(strip(field)))
     sets = criteria_lines.withColumn("written", written).select(
         "phenotype",
         "set_name",
@@ -81,3 +73,39 @@ def parse_rules(criteria_lines: DataFrame, lab_limits: DataFrame) -> DataFrame:
         "is_inclusive",
     )
     return sets.unionByName(limits, allowMissingColumns=True).where(F.col("entry") != "").distinct()
+
+
+def read_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the rule table from the headerless criteria files ``folder/<phenotype>/<set_name>.csv``.
+
+    Limits, if there are any, are in ``folder/lab_limits.csv`` under the header
+    ``phenotype,result_name,threshold,is_inclusive``.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    layout = r"([^/]+)/([^/]+)\.csv\z"
+    lines = spark.read.text(f"{folder}/*/*.csv").select(
+        F.regexp_extract(path, layout, 1).alias("phenotype"),
+        F.regexp_extract(path, layout, 2).alias("set_name"),
+        F.col("value").alias("line_text"),
+    )
+    limits_file, schema = f"{folder}/lab_limits.csv", schema_of("lab_limits")
+    if not files.exists(spark, limits_file):
+        return parse_rules(lines, small_table(spark, [], schema))
+    limits = spark.read.csv(limits_file, schema, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    return parse_rules(lines, limits)
+
+
+def rules_from(spark: SparkSession, phenotypes: Mapping[str, Criteria]) -> DataFrame:
+    """The rule table of in-memory criteria, given by the name of their phenotype."""
+    rows = set()
+    for phenotype, criteria in phenotypes.items():
+        for set_name, entries in criteria.sets.items():
+            rows.update(
+                (phenotype, set_name, entry.removesuffix(PREFIX_MARK), entry.endswith(PREFIX_MARK), None, None)
+                for entry in entries
+            )
+        rows.update(
+            (phenotype, LIMIT_SET, limit.result_name, False, limit.threshold, limit.is_inclusive)
+            for limit in criteria.lab_limits
+        )
+    return small_table(spark, rows, RULE_SCHEMA)
