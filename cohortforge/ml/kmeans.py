@@ -13,7 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.ml.kernels import ScaledBatch, Scaler, distances, to_matrix, to_structs
+from cohortforge.functions.literals import constant
+from cohortforge.ml.kernels import ScaledBatch, Scaler, distances, to_structs
 from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
 from cohortforge.ml.sums import sum_matrix
 from cohortforge.operators.purity import class_balance, purity
@@ -33,31 +34,34 @@ class Centres:
     coordinates: np.ndarray
     iterations: int = 0
 
-    def nearest(self, point: Column | str = "point") -> Column:
-        """A struct of the nearest ``cluster_id``, its ``distance`` and the ``next_distance``.
+    def ranked(self, point: Column) -> Column:
+        """The ``distance`` and ``cluster_id`` of every centre, nearest first; a tie goes to the lower number."""
 
-        A tie goes to the lower number. ``next_distance`` is null if there is only one centre.
-        """
-        centres = self.coordinates
+        def measure(centre: Column, cluster_id: Column) -> Column:
+            distance = F.sqrt(squared_length(F.zip_with(point, centre, lambda here, there: here - there)))
+            return F.struct(distance.alias("distance"), cluster_id.alias("cluster_id"))
+
+        return F.sort_array(F.transform(constant(self.coordinates.tolist(), "array<array<double>>"), measure))
 
-        @F.arrow_udf("cluster_id int, distance double, next_distance double")
-        def nearest_centre(points: pa.Array) -> pa.Array:
-            apart = distances(to_matrix(points, centres.shape[1]), centres)
-            ordered = np.sort(apart, axis=1)
-            return to_structs(
-                cluster_id=apart.argmin(axis=1).astype(np.int32),
-                distance=ordered[:, 0],
-                next_distance=ordered[:, 1] if len(centres) > 1 else pa.nulls(len(points), pa.float64()),
-            )
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add each point's nearest ``cluster_id``, the ``distance`` to it and the ``next_distance``.
 
-        return nearest_centre(point)
+        ``next_distance`` is null if there is only one centre.
+        """
+        nearest, second = F.get("ranked", 0), F.get("ranked", 1)
+        return points.withColumn("ranked", self.ranked(F.col("point"))).select(
+            *points.columns,
+            nearest["cluster_id"].alias("cluster_id"),
+            nearest["distance"].alias("distance"),
+            second["distance"].alias("next_distance"),
+        )
 
     def describe(self, points: DataFrame) -> DataFrame:
         """Each centre's coordinates with the size and cost of its cluster. Runs a job when called."""
         clusters = (
-            points.select(self.nearest().alias("nearest"), squared_length().alias("to_origin"))
-            .groupBy("nearest.cluster_id")
-            .agg(F.count("*"), F.sum(F.col("nearest.distance") ** 2), F.sum("to_origin"))
+            self.assign(points)
+            .groupBy("cluster_id")
+            .agg(F.count("*"), F.sum(F.col("distance") ** 2), F.sum(squared_length()))
             .collect()
         )
         sizes = {cluster_id: (patients, cost) for cluster_id, patients, cost, _ in clusters}
@@ -91,9 +95,11 @@ def sweep_cluster_counts(points: DataFrame, counts: Iterable[int], settings: Set
     fits = run_together(
         points.sparkSession, *(partial(fit_centres, points, replace(settings, clusters=k)) for k in counts)
     )
-    placed = F.array(*(F.struct(F.lit(k).alias("k"), fit.nearest().alias("nearest")) for k, fit in zip(counts, fits)))
+    placed = [
+        F.struct(F.lit(k).alias("k"), fit.ranked(F.col("point"))[0].alias("nearest")) for k, fit in zip(counts, fits)
+    ]
     samples = (
-        points.select("label", squared_length().alias("total_cost"), placed.alias("placed"))
+        points.select("label", squared_length().alias("total_cost"), F.array(*placed).alias("placed"))
         .select("label", "total_cost", F.inline_outer("placed"))
         .select("k", "label", "total_cost", "nearest.cluster_id", (F.col("nearest.distance") ** 2).alias("cost"))
     )

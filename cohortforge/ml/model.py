@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.errors import MissingInputError
 from cohortforge.ml.kernels import Scaler
 from cohortforge.ml.kmeans import Centres, fit_centres, squared_length
 from cohortforge.ml.mixture import Mixture, fit_mixture
@@ -73,11 +74,10 @@ class ClusterModel:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``kmeans_cluster`` and ``distance``, and ``gmm_cluster`` if there is a mixture."""
-        nearest = self.centres.nearest()
-        columns = {"kmeans_cluster": nearest["cluster_id"], "distance": nearest["distance"]}
-        if self.mixture is not None:
-            columns["gmm_cluster"] = self.mixture.membership()["cluster_id"]
-        return points.withColumns(columns)
+        assigned = self.centres.assign(points).withColumnRenamed("cluster_id", "kmeans_cluster").drop("next_distance")
+        if self.mixture is None:
+            return assigned
+        return assigned.withColumn("gmm_cluster", self.mixture.membership()["cluster_id"])
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Project and assign any profiles, without refitting.
@@ -121,7 +121,7 @@ class ClusterModel:
         versions = AppendTable(spark, folder, _SAVED_SCHEMA)
         saved = versions.read(versions.batches()[-1:]).first()
         if saved is None:
-            raise FileNotFoundError(f"No model has been saved to {folder}.")
+            raise MissingInputError(f"No model has been saved to {folder}.")
         scaler = Scaler(
             pa.array(saved.features), np.array(saved.feature_means), np.array(saved.feature_stds), saved.patients
         )

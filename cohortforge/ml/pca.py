@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.errors import FitError
 from cohortforge.ml.kernels import BLOCK_CELLS, ScaledBatch, Scaler, to_arrays, to_structs
 from cohortforge.ml.scaling import fit_scaler
 from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
@@ -115,7 +116,7 @@ def search_projection(
         search = _new_directions(residuals[:, errors > EXACT / 100], basis)
         if not search.size or (passes >= min_passes and errors[:wanted].max() <= tolerance):
             return _leading(scaler, variances, basis, wanted)
-    raise ArithmeticError(f"The components did not converge in {MAX_PASSES} passes.")
+    raise FitError(f"The components did not converge in {MAX_PASSES} passes.")
 
 
 def _covariance_product(profiles: DataFrame, scaler: Scaler) -> Callable[[np.ndarray], np.ndarray]:

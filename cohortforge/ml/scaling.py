@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.errors import FitError
 from cohortforge.functions.literals import constant
 from cohortforge.ml.kernels import Scaler
 
@@ -13,25 +14,21 @@ from cohortforge.ml.kernels import Scaler
 MAX_MODEL_FEATURES = 250_000
 
 
-class VocabularyTooWideError(ValueError):
-    """The vocabulary is too wide for a model that every task holds."""
-
-
-def feature_stats(profiles: DataFrame) -> DataFrame:
+def feature_stats(features: DataFrame, everyone: DataFrame) -> DataFrame:
     """Each feature's ``mean``, sample ``std`` and ``absent_score`` over all ``patients``.
 
-    Only entries that exist are read. The variance among the patients who have a feature is pooled
-    with the zeros of the rest, which never subtracts large numbers. Reads ``profiles`` twice.
+    ``features`` is a long table, and ``everyone`` has a row per patient. The variance among the
+    patients who have a feature is pooled with the zeros of the rest, so the zeros are never
+    spelled out and no large numbers are subtracted.
     """
     held = (
-        profiles.select(F.inline("entries"))
-        .groupBy("feature")
+        features.groupBy("feature")
         .agg(
             F.count("*").alias("patients_with"),
             F.avg("value").alias("held_mean"),
             F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0).alias("held_variance"),
         )
-        .withColumn("patients", profiles.agg(F.count("*")).scalar())
+        .withColumn("patients", everyone.agg(F.count("*")).scalar())
     )
     patients, patients_with, held_mean = F.col("patients"), F.col("patients_with"), F.col("held_mean")
     share_without = (patients - patients_with) / patients
@@ -47,12 +44,10 @@ def feature_stats(profiles: DataFrame) -> DataFrame:
 
 def fit_scaler(profiles: DataFrame) -> Scaler:
     """Fit the vocabulary and scaling of stored profiles."""
-    stats = feature_stats(profiles).select("feature", "mean", "std", "patients")
+    stats = feature_stats(profiles.select(F.inline("entries")), profiles).select("feature", "mean", "std", "patients")
     table = stats.limit(MAX_MODEL_FEATURES + 1).toArrow().sort_by("feature")
     if len(table) > MAX_MODEL_FEATURES:
-        raise VocabularyTooWideError(
-            f"A model can hold {MAX_MODEL_FEATURES} features; restrict them with candidate lists."
-        )
+        raise FitError(f"A model can hold {MAX_MODEL_FEATURES} features; restrict them with candidate lists.")
     scaler = Scaler(
         features=table["feature"].combine_chunks(),
         mean=table["mean"].to_numpy(),
@@ -61,7 +56,7 @@ def fit_scaler(profiles: DataFrame) -> Scaler:
     )
     overflowing = scaler.features.filter(~np.isfinite(scaler.mean + scaler.std))
     if len(overflowing):
-        raise OverflowError(f"The values of {overflowing.to_pylist()} are too large to standardise.")
+        raise FitError(f"The values of {overflowing.to_pylist()} are too large to standardise.")
     return scaler
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from cohortforge.errors import TooFewPatientsError
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -20,10 +22,6 @@ class Settings:
 DEFAULTS = Settings()
 
 
-class TooFewPatientsError(ValueError):
-    """There are not enough patients to fit a model."""
-
-
 def require_patients(patients: int, needed: int) -> None:
     """Raise `TooFewPatientsError` unless there are enough patients."""
     if patients < needed:

@@ -91,7 +91,8 @@ def histories(events: DataFrame) -> DataFrame:
     most one item per distinct name.
     """
     is_code, is_drug = F.col("family") == DIAGNOSIS, F.col("family") == MEDICATION
-    per_name = events.where(is_code | is_drug).groupBy("patient_id", "family", "name").agg(F.sum("copies").alias("copies"))
+    listed = events.where(is_code | is_drug)
+    per_name = listed.groupBy("patient_id", "family", "name").agg(F.sum("copies").alias("copies"))
     per_patient = by_patient(per_name).agg(
         F.sort_array(F.collect_list(F.when(is_code, F.struct("name", "copies")))).alias("codes"),
         F.sum(F.when(is_code, F.col("copies")).otherwise(0)).alias("code_count"),

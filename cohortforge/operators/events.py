@@ -49,13 +49,14 @@ def is_usable(feed: str) -> Column:
     return reduce(and_, row_checks(feed).values())
 
 
-def clean_labs(lab_results: DataFrame) -> DataFrame:
-    """Lab events with a normalised test name and a numeric value."""
+def clean_labs(lab_results: DataFrame, *keep: Column | str) -> DataFrame:
+    """Lab events with a normalised test name and a numeric value, plus any columns to keep."""
     return lab_results.where(is_usable("lab_results")).select(
         F.col("member_id").alias("patient_id"),
         F.col("date_resulted").alias("event_ts"),
         normalize_name("result_name").alias("result_name"),
         decimal_value(_result_text()).alias("value"),
+        *keep,
     )
 
 
@@ -126,9 +127,9 @@ def stack_events(
     """The given families as one table, which is what the phenotype and feature operators take.
 
     One table means one aggregation, and no joins between families. Its columns are ``family,
-    patient_id, event_ts, name, value, copies, total``. ``name`` is the code, drug or test, and
-    ``value`` is null except for labs. A row stands for ``copies`` events whose values add up to
-    ``total``.
+    patient_id, event_ts, name, value, copies``. ``name`` is the code, drug or test, and ``value``
+    is null except for labs. A row stands for ``copies`` events, which is 1 unless the diagnoses
+    come from `count_diagnoses`.
     """
     no_value, one = F.lit(None).cast("double"), F.lit(1).cast("bigint")
     counted = diagnoses is not None and "copies" in diagnoses.columns
@@ -145,7 +146,6 @@ def stack_events(
             F.col(name).alias("name"),
             value.alias("value"),
             copies.alias("copies"),
-            value.alias("total"),
         )
         for family, events, name, value, copies in families
         if events is not None
@@ -181,20 +181,6 @@ def feed_names(feeds: Feeds) -> DataFrame:
     return codes.union(drugs).union(tests).distinct()
 
 
-def condense(events: DataFrame) -> DataFrame:
-    """Stacked events folded into one row per patient and name, for storing what is read again.
-
-    The row has the earliest time and the highest value. Labels and features depend on nothing
-    else, so they come out the same as from the events themselves.
-    """
-    return events.groupBy("family", "patient_id", "name").agg(
-        F.min("event_ts").alias("event_ts"),
-        F.max("value").alias("value"),
-        F.sum("copies").alias("copies"),
-        F.sum("total").alias("total"),
-    )
-
-
 def _result_text() -> Column:
     """A lab result without its commas, which are taken for thousands separators."""
     return F.replace("numeric_result", F.lit(","), F.lit(""))

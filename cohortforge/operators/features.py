@@ -28,7 +28,7 @@ def tally_events(events: DataFrame) -> DataFrame:
     Takes stacked events, batch or streaming. Tallies of different deliveries can be added with
     `merge_tallies`.
     """
-    return merge_tallies(events.withColumnsRenamed({"name": "feature", "copies": "events"}))
+    return merge_tallies(events.withColumnsRenamed({"name": "feature", "copies": "events", "value": "total"}))
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def build_features(events: DataFrame, candidates: DataFrame | None = None) -> Da
     With ``candidates``, each family keeps only the names on its own list.
     """
     kept = events if candidates is None else keep_candidates(events, candidates)
-    return kept.groupBy("patient_id", F.col("name").alias("feature")).agg(_feature_value().alias("value"))
+    return kept.groupBy("patient_id", F.col("name").alias("feature")).agg(_feature_value(F.lit(True)).alias("value"))
 
 
 def merge_features(features: DataFrame) -> DataFrame:
@@ -65,29 +65,26 @@ def qualify_names(events: DataFrame) -> DataFrame:
 
 def to_profiles(features: DataFrame) -> DataFrame:
     """One profile per patient of a long feature table that has no feature twice."""
-    return by_patient(features).agg(_entries().alias("entries"))
+    return by_patient(features).agg(_entries("value").alias("entries"))
 
 
-def labelled_profiles(
-    events: DataFrame, criteria: Criteria = DIABETES, candidates: DataFrame | None = None
-) -> DataFrame:
-    """Each patient's profile together with their ``label``, from one pass over stacked events.
+def labelled_profiles(events: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
+    """Each patient's profile together with their ``label``, from one pass over stacked events."""
+    return _gather(events, criteria, entries=F.lit(True))
 
-    ``candidates`` restricts the profiles, and patients who are left without a feature drop out.
-    The label always rests on all events.
+
+def candidate_profiles(events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
+    """Labelled profiles of the candidate features only; patients who have none drop out.
+
+    The label still rests on all of a patient's events.
     """
-    if candidates is not None:
-        listed = _listed_names(candidates).distinct().withColumn("listed", F.lit(True))
-        events = look_up(events, listed, ["family", "name"], "left")
-        events = events.withColumn("copies", F.when(F.col("listed"), F.col("copies")))
-    evidence = Evidence.of_columns().merged()
-    per_name = (
-        events.select("*", *Evidence.of_event(criteria).columns())
-        .groupBy("patient_id", F.col("name").alias("feature"))
-        .agg(_feature_value().alias("value"), *evidence.columns())
-    )
-    profiles = by_patient(per_name).agg(evidence.label().alias("label"), _entries().alias("entries"))
-    return profiles.where(F.size("entries") > 0)
+    needed = _mark_listed(events, candidates).where(F.col("listed") | Evidence.of_event(criteria).any_flag())
+    return _gather(needed, criteria, entries=F.col("listed")).where(F.size("entries") > 0)
+
+
+def paired_profiles(events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
+    """Labelled profiles that also have the, possibly empty, ``candidate_entries``, from the same pass."""
+    return _gather(_mark_listed(events, candidates), criteria, entries=F.lit(True), candidate_entries=F.col("listed"))
 
 
 def sample_by_id(rows: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
@@ -99,6 +96,15 @@ def sample_by_id(rows: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     return rows.where(number % one_in == 0)
 
 
+def family_sizes(events: DataFrame) -> DataFrame:
+    """Per family with any event: its ``events``, its ``feature_rows`` and its distinct ``features``."""
+    tallies = tally_events(events)
+    per_name = tallies.groupBy("family", "feature").agg(F.sum("events").alias("events"), F.count("*").alias("rows"))
+    return per_name.groupBy("family").agg(
+        F.sum("events").alias("events"), F.sum("rows").alias("feature_rows"), F.count("*").alias("features")
+    )
+
+
 def name_collisions(events: DataFrame) -> DataFrame:
     """The names that several families use, with the patients who have them in each and in several."""
     has = {family: F.col(family).cast("int") for family in FAMILIES}
@@ -146,15 +152,32 @@ def list_coverage(events: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _feature_value() -> Column:
-    """Over one patient's events of one name: the code count, order count or lab mean."""
-    count = {family: F.sum(F.when(F.col("family") == family, F.col("copies"))) for family in FAMILIES}
-    return F.greatest(count[DIAGNOSIS], count[MEDICATION], F.sum("total") / count[LAB])
+def _gather(events: DataFrame, criteria: Criteria, **profiles: Column) -> DataFrame:
+    """Each patient's label, and under each given name a profile of the events that meet its condition."""
+    evidence = Evidence.of_columns().merged()
+    per_name = (
+        events.select("*", *Evidence.of_event(criteria).columns())
+        .groupBy("patient_id", F.col("name").alias("feature"))
+        .agg(*evidence.columns(), *(_feature_value(counts).alias(name) for name, counts in profiles.items()))
+    )
+    return by_patient(per_name).agg(evidence.label().alias("label"), *(_entries(name).alias(name) for name in profiles))
+
+
+def _feature_value(counts: Column) -> Column:
+    """Over those of one patient's events of one name that count: the code count, order count or lab mean."""
+    count = {family: F.sum(F.when(counts & (F.col("family") == family), F.col("copies"))) for family in FAMILIES}
+    return F.greatest(count[DIAGNOSIS], count[MEDICATION], F.sum("value") / count[LAB])
 
 
-def _entries() -> Column:
-    return F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("feature", "value"))))
+def _entries(value: str) -> Column:
+    entry = F.struct("feature", F.col(value).alias("value"))
+    return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), entry)))
 
 
 def _listed_names(candidates: DataFrame) -> DataFrame:
     return candidates.select(F.col("list_name").alias("family"), F.col("entry").alias("name"))
+
+
+def _mark_listed(events: DataFrame, candidates: DataFrame) -> DataFrame:
+    listed = _listed_names(candidates).distinct().withColumn("listed", F.lit(True))
+    return look_up(events, listed, ["family", "name"], "left")

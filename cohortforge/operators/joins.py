@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 
 # Coalescing to more partitions than there are moves no row.
-_ALL_PARTITIONS = 2**31 - 1
+ALL_PARTITIONS = 2**31 - 1
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -17,7 +17,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, ho
     reuse its partitioning and leave the hot key in one task. Coalescing makes Spark forget that
     partitioning. Unlike a salt, this needs no guess at which keys are hot or how hot.
     """
-    return rows.join(lookup.coalesce(_ALL_PARTITIONS), on, how)
+    return rows.join(lookup.coalesce(ALL_PARTITIONS), on, how)
 
 
 def by_patient(rows: DataFrame) -> GroupedData:

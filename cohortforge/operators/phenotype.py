@@ -9,11 +9,11 @@ reason stored evidence can be brought up to date from new events alone.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria, LabLimit
@@ -80,6 +80,14 @@ class Evidence(NamedTuple):
         """The expressions, each under its field's name."""
         return [fact.alias(name) for name, fact in self._asdict().items()]
 
+    def flags(self) -> dict[str, Column]:
+        """The seven flags, by name."""
+        return {name: fact for name, fact in self._asdict().items() if not _is_time(name)}
+
+    def any_flag(self) -> Column:
+        """Whether this is evidence of anything."""
+        return reduce(or_, self.flags().values())
+
     def merged(self) -> Evidence:
         """Aggregates that merge the evidence of a group of rows."""
         return Evidence(*(F.min(fact) if _is_time(name) else F.max(fact) for name, fact in self._asdict().items()))
@@ -172,7 +180,7 @@ def label_by_year(events: DataFrame, first_year: int, last_year: int, criteria:
     no year.
     """
     time = F.col("event_ts")
-    flags = {name: fact for name, fact in Evidence.of_event(criteria)._asdict().items() if not _is_time(name)}
+    flags = Evidence.of_event(criteria).flags()
     raised_at = (
         events.where(time.isNotNull())
         .select("patient_id", time, *(F.when(flag, time).alias(name) for name, flag in flags.items()))
@@ -188,7 +196,7 @@ def label_by_year(events: DataFrame, first_year: int, last_year: int, criteria:
         )
         return F.when(F.col("first_seen") < end, known.label())
 
-    ends = {year: datetime(year + 1, 1, 1, tzinfo=timezone.utc).isoformat() for year in range(first_year, last_year + 1)}
+    ends = {year: f"{year + 1:04}-01-01T00:00:00Z" for year in range(first_year, last_year + 1)}
     years = constant(
         [{"as_of_year": year, "end": end, "previous_end": ends.get(year - 1)} for year, end in ends.items()],
         "array<struct<as_of_year: int, end: timestamp_ltz, previous_end: timestamp_ltz>>",
@@ -205,5 +213,15 @@ def label_by_year(events: DataFrame, first_year: int, last_year: int, criteria:
     )
 
 
+def label_transitions(yearly_labels: DataFrame) -> DataFrame:
+    """The ``patients`` who went from each ``previous_label`` to each ``label`` in each year.
+
+    ``share`` is their part of all who had that previous label, which is null for newcomers.
+    """
+    moves = yearly_labels.groupBy("as_of_year", "previous_label", "label").agg(F.count("*").alias("patients"))
+    origin = Window.partitionBy("as_of_year", "previous_label")
+    return moves.withColumn("share", F.col("patients") / F.sum("patients").over(origin))
+
+
 def _is_time(field: str) -> bool:
     return field.endswith("_ts")

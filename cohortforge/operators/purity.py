@@ -80,6 +80,39 @@ def purity(
     )
 
 
+def agreement(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``adjusted_rand`` index and normalised ``mutual_information`` of clusters and labels.
+
+    Purity rises towards 1 as clusters get smaller, whatever is in them. These two stay near 0
+    for clusters that say nothing about the labels, so they can compare clusterings of different
+    sizes. Each is null where there is nothing to tell apart. The index is that of Hubert and
+    Arabie (1985), and the information is divided by the mean of the two entropies.
+    """
+    margins = {"cell": ["cluster_id", "label"], "cluster": ["cluster_id"], "label": ["label"]}
+    sizes = (
+        count_cells(samples, by)
+        .groupingSets([[*by, *margin] for margin in margins.values()], *by, "cluster_id", "label")
+        .agg(F.sum("samples").alias("size"))
+    )
+    margin = F.when(F.col("label").isNull(), "cluster").when(F.col("cluster_id").isNull(), "label").otherwise("cell")
+    size = {name: F.when(margin == name, F.col("size")) for name in margins}
+    total = F.sum(size["cell"])
+    pairs = {name: F.sum(n * (n - 1.0)) for name, n in size.items()}
+    entropy = {
+        name: F.when(F.count(n) > 1, F.log(total) - F.sum(n * F.log(n)) / total).otherwise(0.0)
+        for name, n in size.items()
+    }
+    by_chance = pairs["cluster"] * F.try_divide(pairs["label"], total * (total - 1.0))
+    at_best = (pairs["cluster"] + pairs["label"]) / 2
+    entropies = entropy["cluster"] + entropy["label"]
+    return sizes.groupBy(*by).agg(
+        total.alias("samples"),
+        F.count(size["cluster"]).alias("clusters"),
+        F.try_divide(pairs["cell"] - by_chance, at_best - by_chance).alias("adjusted_rand"),
+        F.try_divide(entropies - entropy["cell"], entropies / 2).alias("mutual_information"),
+    )
+
+
 def class_balance(samples: DataFrame) -> DataFrame:
     """One row with the labelled ``samples`` and the ``largest_class``, the floor of any purity."""
     classes = samples.where(F.col("label").isNotNull()).groupBy("label").count()

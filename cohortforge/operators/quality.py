@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.functions.text import is_present
-from cohortforge.operators.events import clean_visits, feed_events, is_usable, row_checks
-from cohortforge.operators.joins import look_up
+from cohortforge.functions.text import is_present, strip
+from cohortforge.operators.events import clean_labs, clean_visits, feed_events, is_usable, row_checks
+from cohortforge.operators.joins import ALL_PARTITIONS, look_up
 from cohortforge.sources.feeds import Feeds
 
 ORPHAN = "orphan"
 
 # Each feed is reduced to one row per member before the three meet. The hint serves the same end
 # as in `look_up`: a placeholder encounter id shared by many members is split over tasks.
-MEMBER_ACTIVITY_QUESTION = """
+MEMBER_ACTIVITY_QUESTION = f"""
 WITH codes AS (
-    SELECT /*+ REBALANCE */ encounter_id, count(*) AS code_rows
+    SELECT /*+ COALESCE({ALL_PARTITIONS}) */ encounter_id, count(*) AS code_rows
     FROM encounter_dx WHERE encounter_id <> '' GROUP BY encounter_id
 ), visits AS (
     SELECT member_id, encounter_id, count(*) AS encounter_rows,
@@ -127,5 +127,21 @@ def members_without_events(feeds: Feeds) -> DataFrame:
     return seen.join(patients, "member_id", "left_anti")
 
 
+def audit_lab_units(lab_results: DataFrame) -> DataFrame:
+    """The loaded ``results`` of each test per unit as written, with their ``share`` and ``mean_value``.
+
+    Limits and features ignore units, so a test that comes in several needs a look before use.
+    """
+    units = F.nullif(strip("units"), F.lit("")).alias("units")
+    per_unit = (
+        clean_labs(lab_results, "units")
+        .groupBy("result_name", "units")
+        .agg(F.count("*").alias("results"), F.sum("value").alias("total"))
+        .groupBy("result_name", units)
+        .agg(F.sum("results").alias("results"), (F.sum("total") / F.sum("results")).alias("mean_value"))
+    )
+    return per_unit.withColumn("share", F.col("results") / F.sum("results").over(Window.partitionBy("result_name")))
+
+
 def _first_failure(feed: str) -> Column:
     return F.coalesce(*(F.when(~passed, reason) for reason, passed in row_checks(feed).items()))

@@ -41,6 +41,11 @@ def vector_entries(vectors: DataFrame) -> DataFrame:
     )
 
 
+def vector_features(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The long feature table that sparse vectors hold, from which they can be clustered."""
+    return vector_entries(vectors).join(vocabulary, "idx").select("patient_id", "feature", "value")
+
+
 def index_patients(features: DataFrame) -> DataFrame:
     """Each patient's ``row_no`` in the matrix sorted by id, and its ``entries``. Runs jobs when called."""
     patients = features.groupBy("patient_id").agg(F.count("*").cast("int").alias("entries"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
+from cohortforge.errors import LabelCheckError
 from cohortforge.operators.cohorts import cohort_events, cohort_sizes
 from cohortforge.operators.events import clean_labs, clean_medications, feed_events, link_diagnoses, stack_events
 from cohortforge.operators.phenotype import OTHER, cohort_name, gather_evidence, label_feeds, with_label
@@ -13,10 +14,6 @@ from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, Feeds, read_csv_f
 from cohortforge.sources.storage import materialize, write_table
 
 
-class LabelCheckError(RuntimeError):
-    """The stored labels do not give every patient exactly one label."""
-
-
 def label_files(
     spark: SparkSession,
     source: str,

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
+from cohortforge.errors import TooFewPatientsError
 from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.scaling import fit_scaler
-from cohortforge.ml.settings import DEFAULTS, Settings, TooFewPatientsError
-from cohortforge.operators.events import FAMILIES, condense, feed_events
+from cohortforge.ml.settings import DEFAULTS, Settings
+from cohortforge.operators.events import FAMILIES, feed_events
 from cohortforge.operators.features import (
     SAMPLE_ONE_IN,
     build_features,
     labelled_profiles,
     merge_features,
+    paired_profiles,
     sample_by_id,
     to_profiles,
 )
@@ -52,13 +54,16 @@ def compare_feature_sets(
     """
     if candidates is None:
         candidates = read_candidates(spark, {family: f"{source}/candidates/{family}.txt" for family in FAMILIES})
-    events = materialize(condense(feed_events(read_csv_feeds(spark, source, layout))))
+    profiles = materialize(paired_profiles(feed_events(read_csv_feeds(spark, source, layout)), candidates, criteria))
 
-    def run(feature_set: str, keep: DataFrame | None) -> DataFrame:
-        report = purity_report(materialize(labelled_profiles(events, criteria, keep)), settings=settings)
+    def run(feature_set: str, entries: str) -> DataFrame:
+        kept = profiles.select("patient_id", "label", F.col(entries).alias("entries")).where(F.size("entries") > 0)
+        report = purity_report(kept, settings=settings)
         return report.select(F.lit(feature_set).alias("feature_set"), *report.drop("samples").columns)
 
-    everything, filtered = run_together(spark, partial(run, "all", None), partial(run, "filtered", candidates))
+    everything, filtered = run_together(
+        spark, partial(run, "all", "entries"), partial(run, "filtered", "candidate_entries")
+    )
     return write_table(everything.union(filtered), output, "purity_report")
 
 
@@ -100,12 +105,12 @@ def purity_report(profiles: DataFrame, labels: DataFrame | None = None, settings
     samples = assigned if labels is None else look_up(labels, assigned, "patient_id")
     every_algorithm = small_table(profiles.sparkSession, [(name,) for name in ALGORITHMS], "algorithm string")
     scores = purity(_by_algorithm(samples).unionByName(every_algorithm, allowMissingColumns=True), by=["algorithm"])
-    return scores.select(
+    balance = class_balance(samples).select(F.struct("samples", "largest_class")).scalar()
+    return scores.withColumn("balance", balance).select(
         "algorithm",
         F.lit(scaler.patients).cast("bigint").alias("patients"),
         F.lit(len(scaler.features)).alias("features"),
-        "samples",
-        class_balance(samples).select("largest_class").scalar().alias("largest_class"),
+        "balance.*",
         F.nullifzero("majority_total").alias("majority_total"),
         F.round("purity", PURITY_DECIMALS).alias("purity"),
     )

@@ -43,7 +43,6 @@ class LabelTable:
     """Each patient's label, with the evidence from which it can be updated."""
 
     def __init__(self, spark: SparkSession, folder: str, criteria: Criteria = DIABETES):
-        self.folder = folder
         self.criteria = criteria
         schema = f"patient_id string, {Evidence.schema()}, label int"
         self.table = KeyedTable(spark, f"{folder}/labels", schema, ["patient_id"])

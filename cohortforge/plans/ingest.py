@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.errors import InvalidRowsError
 from cohortforge.operators.events import clean_labs, clean_medications, link_diagnoses
 from cohortforge.operators.quality import ORPHAN, count_feed_rows, count_rejects, rejected_rows
 from cohortforge.session import run_together
@@ -17,10 +18,6 @@ from cohortforge.sources.storage import write_table
 ROUTINE_REASONS = ("no_result", ORPHAN)
 
 
-class InvalidRowsError(ValueError):
-    """Strict mode found rows with a missing id, name or code, or a bad number."""
-
-
 def ingest_files(
     spark: SparkSession, source: str, output: str, layout: CsvLayout = USUAL_LAYOUT, strict: bool = False
 ) -> DataFrame:

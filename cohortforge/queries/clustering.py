@@ -9,12 +9,13 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.errors import TooFewPatientsError
 from cohortforge.ml import kmeans, pca, scaling
 from cohortforge.ml.correlation import correlations
 from cohortforge.ml.mixture import MIXTURE_SCHEMA, fit_mixture
 from cohortforge.ml.model import embed
-from cohortforge.ml.settings import DEFAULTS, TooFewPatientsError, require_patients
-from cohortforge.operators.features import labelled_profiles, to_profiles
+from cohortforge.ml.settings import DEFAULTS, require_patients
+from cohortforge.operators.features import candidate_profiles, labelled_profiles, to_profiles
 from cohortforge.operators.phenotype import COHORTS
 from cohortforge.plans import experiment
 from cohortforge.queries.features import (
@@ -54,13 +55,14 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(to_profiles(patient_features(spark, folder)))
 
 
-def _labelled_profiles(spark: SparkSession, folder: str, candidates: DataFrame | None = None) -> DataFrame:
-    return materialize(labelled_profiles(all_events(spark, folder), candidates=candidates))
+def _labelled_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(labelled_profiles(all_events(spark, folder)))
 
 
 def feature_scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's mean and standard deviation over all patients, with 0 where one lacks it."""
-    return scaling.feature_stats(_profiles(spark, folder)).drop("patients")
+    features = materialize(patient_features(spark, folder))
+    return scaling.feature_stats(features, features.select("patient_id").distinct()).drop("patients")
 
 
 # The ``raw_value`` of every patient and feature of a relation ``sparse``, with 0 where it is absent.
@@ -148,8 +150,7 @@ def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient's nearest k-means centre, beside the patient's diabetes label."""
     points = embed(_labelled_profiles(spark, folder)).points
-    nearest = kmeans.fit_centres(points).nearest()
-    return points.withColumn("nearest", nearest).select("patient_id", "label", "nearest.*")
+    return kmeans.fit_centres(points).assign(points).drop("point")
 
 
 @_empty_if_too_few(f"{MIXTURE_SCHEMA}, all_patients bigint")
@@ -188,7 +189,7 @@ def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
 @_empty_if_too_few("patient_id string, label int, cluster_id int, distance double")
 def kmeans_from_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable clusters grown from the cohort means, showing who resembles another cohort more."""
-    profiles = _labelled_profiles(spark, folder, load_candidates(spark, folder))
+    profiles = materialize(candidate_profiles(all_events(spark, folder), load_candidates(spark, folder)))
     return kmeans.refine_cohorts(profiles, scaling.fit_scaler(profiles), list(COHORTS))
 
 

@@ -65,6 +65,17 @@ SELECT patient_id, feature, max(value) AS value FROM ({FAMILY_FEATURES_SQL}) GRO
 """
 
 
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many events, feature rows and feature names each family has, to check a load and size a run."""
+    return features.family_sizes(all_events(spark, folder))
+
+
+FAMILY_SIZES_SQL = f"""
+SELECT family, sum(events)::BIGINT AS events, count(*) AS feature_rows, count(DISTINCT feature) AS features
+FROM ({FAMILY_FEATURES_SQL}) GROUP BY family
+"""
+
+
 def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
     """The combined feature table, with each family restricted to its candidate list."""
     return features.build_features(all_events(spark, folder), load_candidates(spark, folder))

@@ -164,3 +164,18 @@ FROM encounters
 WHERE member_id <> '' AND member_id NOT IN (SELECT patient_id FROM ({ALL_EVENTS_SQL}))
 GROUP BY member_id
 """
+
+
+def lab_unit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The units in which each test is reported, since the limits and lab means assume there is just one."""
+    return quality.audit_lab_units(read_table(spark, folder, "lab_results"))
+
+
+LAB_UNITS_SQL = f"""
+SELECT name AS result_name, unit AS units, count(*) AS results, avg(value) AS mean_value,
+       count(*) / sum(count(*)) OVER (PARTITION BY name) AS share
+FROM (SELECT lower(regexp_replace(result_name, {PADDING}, '', 'g')) AS name,
+             nullif(regexp_replace(units, {PADDING}, '', 'g'), '') AS unit, value
+      FROM ({PARSED_RESULTS_SQL}) WHERE member_id <> '' AND result_name <> '' AND value IS NOT NULL)
+GROUP BY name, unit
+"""

@@ -115,7 +115,8 @@ def phenotype_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return diabetes.evidence_sheet(diabetes_events(spark, folder))
 
 
-FLAGGED_EVENTS_SQL = f"""
+# What each row of a relation ``stacked`` of stacked events shows.
+EVENT_FLAGS_SQL = f"""
 SELECT patient_id, event_ts, family, name,
        family = 'diagnosis' AND {IS_TYPE1_CODE} AS t1_dx,
        family = 'diagnosis' AND {IS_TYPE2_CODE} AS t2_dx,
@@ -123,10 +124,12 @@ SELECT patient_id, event_ts, family, name,
        family = 'medication' AND {IS_TYPE1_DRUG} AS t1_rx,
        family = 'medication' AND {IS_TYPE2_DRUG} AS t2_rx,
        family = 'lab' AND contains(name, 'glucose') AS glucose,
-       coalesce({IS_ABNORMAL}, false) AS abnormal
-FROM ({ALL_EVENTS_SQL})
+       family = 'lab' AND coalesce({IS_ABNORMAL}, false) AS abnormal
+FROM stacked
 """
 
+FLAGGED_EVENTS_SQL = f"WITH stacked AS ({ALL_EVENTS_SQL}) {EVENT_FLAGS_SQL}"
+
 EVIDENCE_SQL = f"""
 SELECT patient_id, bool_or(t1_dx) AS t1_dx, bool_or(t2_dx) AS t2_dx, bool_or(related_dx) AS related_dx,
        bool_or(t1_rx) AS t1_rx, bool_or(t2_rx) AS t2_rx,
@@ -269,6 +272,18 @@ FROM ({SUBJECT_LABELS_SQL})
 """
 
 
+def cohort_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many patients moved between the cohorts each year, and so how far a control stays one."""
+    return phenotype.label_transitions(yearly_phenotype_labels(spark, folder))
+
+
+TRANSITIONS_SQL = f"""
+SELECT as_of_year, previous_label, label, count(*) AS patients,
+       count(*) / sum(count(*)) OVER (PARTITION BY as_of_year, previous_label) AS share
+FROM ({YEARLY_LABELS_SQL}) GROUP BY as_of_year, previous_label, label
+"""
+
+
 def phenotypes_from_criteria(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient's label for every phenotype that the criteria tables define."""
     return rule_tables.label_by_rules(read_feeds(spark, folder), load_criteria(spark, folder))

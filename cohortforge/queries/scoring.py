@@ -53,6 +53,30 @@ GROUP BY run_id
 """
 
 
+def cluster_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of each submitted grouping that, unlike purity, do not reward having many small clusters."""
+    return purity.agreement(_labelled_groupings(spark, folder), by=["run_id"])
+
+
+RUN_AGREEMENT_SQL = f"""
+WITH cells AS (
+    SELECT run_id, cluster_id, samples AS n, sum(n) OVER (PARTITION BY run_id, cluster_id) AS a,
+           sum(n) OVER (PARTITION BY run_id, label) AS b, sum(n) OVER (PARTITION BY run_id) AS total
+    FROM ({CONTINGENCY_SQL})
+), runs AS (
+    SELECT run_id, total, count(DISTINCT cluster_id) AS clusters,
+           sum(n * (n - 1)) AS same_cell, sum(n * (a - 1)) AS same_cluster, sum(n * (b - 1)) AS same_label,
+           same_cluster * same_label / nullif(total * (total - 1), 0) AS expected,
+           sum(n * ln(n * total / (a * b))) AS shared, sum(n * ln(total / a)) + sum(n * ln(total / b)) AS entropies
+    FROM cells GROUP BY run_id, total
+)
+SELECT run_id, total::BIGINT AS samples, clusters,
+       (same_cell - expected) / nullif((same_cluster + same_label) / 2 - expected, 0) AS adjusted_rand,
+       2 * shared / nullif(entropies, 0) AS mutual_information
+FROM runs
+"""
+
+
 def weighted_purity(spark: SparkSession, folder: str) -> DataFrame:
     """Each study's purity from pre-counted cells, pooled over its sites."""
     tallies = read_table(spark, folder, "site_tallies").withColumnRenamed("class_id", "label")
@@ -92,8 +116,10 @@ WITH held AS (
     FROM held
 )
 SELECT run_id, cluster_id,
-       (row_number() OVER (PARTITION BY run_id, cluster_id
-                           ORDER BY patients_with * run_size - run_with * cluster_size DESC, feature))::INTEGER AS place,
+       (row_number() OVER ranking)::INTEGER AS place,
        feature, patients_with, patients_with / cluster_size - run_with / run_size AS excess
-FROM counted QUALIFY place <= 5
+FROM counted
+WINDOW ranking AS (PARTITION BY run_id, cluster_id
+                   ORDER BY patients_with * run_size - run_with * cluster_size DESC, feature)
+QUALIFY place <= 5
 """

@@ -11,10 +11,24 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-# Results are the same under any session; these settings only make the jobs faster.
+# Results are the same under any session; these settings only make the jobs faster and leaner.
 RECOMMENDED_SETTINGS = {
+    # Joins rely on these two to broadcast what is small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small micro-batch is cached and written as few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task keeps a sketch for this many features before it falls back to sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams and iterations run the same code again and again: keep it, and the Python workers, warm.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Streaming state grows with the patients, so it is kept off the heap and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }

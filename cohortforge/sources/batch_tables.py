@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.errors import BatchOrderError
 from cohortforge.sources import files
 from cohortforge.sources.storage import cached, write_table
 from cohortforge.sources.tables import small_table
@@ -82,7 +83,7 @@ class KeyedTable:
         if batch in applied:
             return False
         if applied and batch < applied[-1]:
-            raise ValueError(f"Batch {batch} is new, but batch {applied[-1]} is applied already.")
+            raise BatchOrderError(f"Batch {batch} is new, but batch {applied[-1]} is applied already.")
         return True
 
     def upsert(self, batch: int, rows: DataFrame) -> None:

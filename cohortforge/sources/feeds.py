@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortforge.errors import MissingColumnError, MissingInputError
 from cohortforge.session import run_together
 from cohortforge.sources import files
 from cohortforge.sources.tables import SCHEMAS, read_table
@@ -35,10 +36,6 @@ CSV_DIALECT = {
 }
 
 
-class MissingColumnError(ValueError):
-    """A feed's header lacks a column that loading needs."""
-
-
 @dataclass(frozen=True)
 class CsvLayout:
     """How a sender lays out the CSV extracts.
@@ -115,7 +112,7 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, line_breaks: bool =
     into 7. A time that cannot be read becomes null.
     """
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"The {feed} feed is missing: there is nothing at {path}.")
+        raise MissingInputError(f"The {feed} feed is missing: there is nothing at {path}.")
     options = {**CSV_DIALECT, "multiLine": line_breaks}
     header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
     missing = [column for column in NEEDED_COLUMNS[feed] if column not in header]

@@ -15,7 +15,9 @@ from cohortforge.sources import files
 from cohortforge.sources.tables import schema_of, small_table
 
 LIMIT_SET = "lab_limit"
-RULE_SCHEMA = "phenotype string, set_name string, entry string, is_prefix boolean, threshold double, is_inclusive boolean"
+RULE_SCHEMA = (
+    "phenotype string, set_name string, entry string, is_prefix boolean, threshold double, is_inclusive boolean"
+)
 
 
 def parse_candidates(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortforge.errors import NoSharedFolderError
 from cohortforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,4 +68,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] == "local":
         return f"file:{tempfile.gettempdir()}"
-    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    raise NoSharedFolderError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")

@@ -27,7 +27,9 @@ class FeatureStream:
         self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/features", TALLY_SCHEMA, TALLY_KEY)
 
-    def start(self, lab_results: DataFrame, medication_orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, lab_results: DataFrame, medication_orders: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Start tallying the two streams."""
         events = stack_events(medications=clean_medications(medication_orders), labs=clean_labs(lab_results))
         return start(upserts_into(tally_events(events), self.table), f"{self.folder}/checkpoints/features", interval)

@@ -23,19 +23,10 @@ SCORE_SCHEMA = (
     "patient_id string, entries array<struct<feature: string, value: double>>, known_features int,"
     " unknown_features int, scaled_length double, cluster_id int, distance double"
 )
-PLACE_SCHEMA = "patient_id string, cluster_id int, point array<double>, old_cluster_id int, old_point array<double>"
+PLACE_SCHEMA = "patient_id string, cluster_id int, point array<double>"
 CENTRE_SCHEMA = "cluster_id int, patients bigint, centre array<double>"
 
 
-def pinned_model(features: DataFrame, folder: str, settings: Settings = DEFAULTS) -> ClusterModel:
-    """The k-means model in a folder; the first call fits it to a long feature table and saves it."""
-    spark = features.sparkSession
-    if not ClusterModel.is_saved(spark, folder):
-        embedding = embed(materialize(to_profiles(features)), settings)
-        ClusterModel(embedding.projection, fit_centres(embedding.points, settings)).save(spark, folder)
-    return ClusterModel.load(spark, folder)
-
-
 class ClusterScoring:
     """Scores patients against a fixed model as their tab-separated feature lines arrive.
 
@@ -44,20 +35,24 @@ class ClusterScoring:
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+        self.spark = spark
         self.folder = folder
         self.settings = settings
         self.table = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, ["patient_id"])
 
     def start(self, training: DataFrame, feature_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start scoring. The ``training`` features are read only on the first start, to fit the model."""
-        model = pinned_model(training, f"{self.folder}/model", self.settings)
+        if not ClusterModel.is_saved(self.spark, f"{self.folder}/model"):
+            _save_kmeans_model(materialize(to_profiles(training)), f"{self.folder}/model", self.settings)
+        model = ClusterModel.load(self.spark, f"{self.folder}/model")
 
         def rescore(pieces: DataFrame) -> DataFrame:
-            profiles = to_profiles(merge_features(pieces.select("patient_id", F.inline("entries"))))
-            return model.score(profiles).withColumnRenamed("kmeans_cluster", "cluster_id").drop("point", "projected_length")
+            scored = model.score(_merged_profiles(pieces.select("patient_id", F.inline("entries"))))
+            return scored.withColumnRenamed("kmeans_cluster", "cluster_id").drop("point", "projected_length")
 
         def apply(features: DataFrame, batch: int) -> None:
-            self.table.merge(batch, to_profiles(merge_features(features)), rescore)
+            piece = F.array(F.struct("feature", "value")).alias("entries")
+            self.table.merge(batch, merge_features(features).select("patient_id", piece), rescore)
 
         writer = parse_features(feature_lines).records.writeStream.foreachBatch(apply)
         return start(writer, f"{self.folder}/checkpoints/scores", interval)
@@ -74,6 +69,10 @@ class OnlineKMeans:
     meaning. A batch projects the patients it touches again and puts each in the nearest cluster.
     Their old points are taken out of the centres and the new ones put in. Every centre is thus
     always the exact mean of its members, and a patient counts once however often they are seen.
+
+    The first fit is step 0 and each batch is a further step. A step updates the ``features``, the
+    patients' ``places`` and the ``history`` of the centres in turn. Each takes it only once, so a
+    step that was stopped can be repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
@@ -86,14 +85,13 @@ class OnlineKMeans:
 
     def start(self, past: Feeds, arriving: Feeds, interval: str | None = None) -> StreamingQuery:
         """Follow the ``arriving`` streams. The ``past`` is read only on the first start, to fit the model."""
-        self.features.apply(0, past)
-        training = merge_features(self.features.table.read(as_of=0))
-        model = pinned_model(training, f"{self.folder}/model", self.settings)
-        self._follow(0, model)
+        if not self.history.has(0):
+            self._fit(past)
+        model = ClusterModel.load(self.spark, f"{self.folder}/model")
 
         def apply(batch: int, *feeds: DataFrame) -> None:
-            self.features.apply(batch + 1, Feeds(*feeds))
-            self._follow(batch + 1, model)
+            if not self.history.has(batch + 1):
+                self._follow(batch + 1, Feeds(*feeds), model)
 
         streams = [rows.select(*NEEDED_COLUMNS[feed]) for feed, rows in arriving._asdict().items()]
         return start(batches_of(streams, apply), f"{self.folder}/checkpoints/centres", interval)
@@ -113,40 +111,45 @@ class OnlineKMeans:
 
         return at(steps[-1:], "").join(at(steps[:1], "initial_"), ["cluster_id", "component"])
 
-    def _follow(self, step: int, model: ClusterModel) -> None:
-        """Bring places and centres up to a step of the feature table; each table takes it only once."""
-        if self.history.has(step):
-            return
-        if step == 0:
-            centres = model.centres.coordinates
-            sizes = np.zeros(len(centres), dtype=np.int64)
-        else:
-            before = sorted(self.history.read([step - 1]).collect())
-            centres, sizes = np.array([row.centre for row in before]), np.array([row.patients for row in before])
-        self.places.upsert(step, self._place_touched(step, model, Centres(centres)))
-
-        sums = centres * sizes[:, None]
-        for cluster_id, component, shift, growth in _net_moves(self.places.changes(step)).collect():
-            sums[cluster_id, component] += shift
-            sizes[cluster_id] += growth if component == 0 else 0
+    def _fit(self, past: Feeds) -> None:
+        self.features.apply(0, past)
+        profiles = materialize(_merged_profiles(self.features.table.read(as_of=0)))
+        if not ClusterModel.is_saved(self.spark, f"{self.folder}/model"):
+            _save_kmeans_model(profiles, f"{self.folder}/model", self.settings)
+        model = ClusterModel.load(self.spark, f"{self.folder}/model")
+        empty = np.zeros(len(model.centres.coordinates), dtype=np.int64)
+        self._move(0, model.projection.apply(profiles), model.centres.coordinates, empty)
+
+    def _follow(self, step: int, feeds: Feeds, model: ClusterModel) -> None:
+        self.features.apply(step, feeds)
+        touched = self.features.table.changes(step).select("patient_id").distinct()
+        profiles = _merged_profiles(self.features.table.read(as_of=step, matching=touched))
+        before = sorted(self.history.read([step - 1]).collect())
+        centres, sizes = np.array([row.centre for row in before]), np.array([row.patients for row in before])
+        self._move(step, model.projection.apply(profiles), centres, sizes)
+
+    def _move(self, step: int, points: DataFrame, centres: np.ndarray, sizes: np.ndarray) -> None:
+        """Put the points in their nearest clusters, and store the centres that result."""
+        self.places.upsert(step, Centres(centres).assign(points).select("patient_id", "cluster_id", "point"))
+        arrived = self.places.changes(step)
+        left = self.places.read(as_of=step - 1, matching=arrived.select("patient_id"))
+        signed = arrived.withColumn("sign", F.lit(1)).union(left.withColumn("sign", F.lit(-1)))
+        shifts = [F.sum(F.col("sign") * F.col("point")[component]) for component in range(centres.shape[1])]
+
+        sums, sizes = centres * sizes[:, None], sizes.copy()
+        for cluster_id, growth, *shift in signed.groupBy("cluster_id").agg(F.sum("sign"), *shifts).collect():
+            sums[cluster_id] += shift
+            sizes[cluster_id] += growth
         moved = np.where(sizes[:, None] > 0, sums / np.maximum(sizes[:, None], 1), centres)
         rows = zip(range(len(moved)), sizes.tolist(), moved.tolist())
         self.history.append(step, small_table(self.spark, rows, CENTRE_SCHEMA))
 
-    def _place_touched(self, step: int, model: ClusterModel, centres: Centres) -> DataFrame:
-        touched = self.features.table.changes(step).select("patient_id").distinct()
-        profiles = to_profiles(merge_features(self.features.table.read(as_of=step, matching=touched)))
-        new = model.projection.apply(profiles).select(
-            "patient_id", centres.nearest()["cluster_id"].alias("cluster_id"), "point"
-        )
-        old = self.places.read(as_of=step - 1, matching=touched).select(
-            "patient_id", F.col("cluster_id").alias("old_cluster_id"), F.col("point").alias("old_point")
-        )
-        return new.join(old, "patient_id", "left")
-
-
-def _net_moves(places: DataFrame) -> DataFrame:
-    """Per cluster and component, the coordinates and patients that came in less those that left."""
-    arrived = places.select("cluster_id", F.lit(1).alias("sign"), F.posexplode("point"))
-    left = places.select("old_cluster_id", F.lit(-1), F.posexplode("old_point"))
-    return arrived.union(left).groupBy("cluster_id", "pos").agg(F.sum(F.col("sign") * F.col("col")), F.sum("sign"))
+
+def _save_kmeans_model(profiles: DataFrame, folder: str, settings: Settings) -> None:
+    projection, points = embed(profiles, settings)
+    ClusterModel(projection, fit_centres(points, settings)).save(profiles.sparkSession, folder)
+
+
+def _merged_profiles(features: DataFrame) -> DataFrame:
+    """Profiles from a few rows per patient and feature, merged and gathered after a single shuffle."""
+    return to_profiles(merge_features(features.repartition("patient_id")))

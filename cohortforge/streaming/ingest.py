@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortforge.operators.events import DIAGNOSIS, EVENT_SCHEMAS, LAB, clean_codes, clean_labs, clean_visits
 from cohortforge.operators.quality import invalid_rows
 from cohortforge.plans.incremental import pair_arrivals
+from cohortforge.session import run_together
 from cohortforge.sources import files
 from cohortforge.sources.batch_tables import AppendTable
 from cohortforge.sources.tables import schema_of
@@ -23,29 +24,30 @@ class LabIngest:
     """Appends each arriving lab row, exactly once, to either the lab events or the quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.folder = folder
-
-    def start(self, lab_results: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start one query for the events and one for the quarantine."""
-        outputs = {"labs": clean_labs(lab_results), "quarantine": invalid_rows(lab_results, "lab_results")}
-        return [
-            start(
-                rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"),
-                f"{self.folder}/checkpoints/{name}",
-                interval,
+        self.table = AppendTable(spark, f"{folder}/labs", EVENT_SCHEMAS[LAB])
+        rejected_schema = f"{schema_of('lab_results')}, feed string, reason string"
+        self.rejected = AppendTable(spark, f"{folder}/quarantine", rejected_schema)
+
+    def start(self, lab_results: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start sorting the stream's rows into the two tables."""
+
+        def apply(rows: DataFrame, batch: int) -> None:
+            run_together(
+                rows.sparkSession,
+                lambda: self.table.append(batch, clean_labs(rows)),
+                lambda: self.rejected.append(batch, invalid_rows(rows, "lab_results")),
             )
-            for name, rows in outputs.items()
-        ]
+
+        return start(lab_results.writeStream.foreachBatch(apply), f"{self.folder}/checkpoints/labs", interval)
 
     def events(self) -> DataFrame:
         """The stored lab events."""
-        return self.spark.read.schema(EVENT_SCHEMAS[LAB]).parquet(f"{self.folder}/labs")
+        return self.table.read()
 
     def quarantine(self) -> DataFrame:
         """The rejected rows, whole, with their reason."""
-        schema = f"{schema_of('lab_results')}, feed string, reason string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/quarantine")
+        return self.rejected.read()
 
 
 class DiagnosisIngest:

@@ -2,35 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.operators.events import clean_labs, clean_medications, count_diagnoses, stack_events
 from cohortforge.plans.incremental import LabelTable
 from cohortforge.streaming.runner import batches_of, start
 
 
-def keep_labels_current(
-    labels: LabelTable,
-    encounters: DataFrame,
-    encounter_dx: DataFrame,
-    lab_results: DataFrame,
-    medication_orders: DataFrame,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Upsert labels from streams of codes, results and orders; ``encounters`` is a static table.
+class LabelStream:
+    """Upserts the labels of the patients whom each batch of codes, results and orders touches.
 
     The evidence lives in the label table and never expires, so a later event can take a label
     back. The query itself holds no state, which leaves adaptive execution on for the encounter join.
     """
 
-    def apply(batch: int, codes: DataFrame, labs: DataFrame, medications: DataFrame) -> None:
-        diagnoses = count_diagnoses(encounters, codes)
-        labels.apply_events(batch, stack_events(diagnoses=diagnoses, medications=medications, labs=labs))
-
-    streams = (
-        encounter_dx.select("encounter_id", "code_id"),
-        clean_labs(lab_results),
-        clean_medications(medication_orders),
-    )
-    return start(batches_of(streams, apply), f"{labels.folder}/checkpoints/labels", interval)
+    def __init__(self, spark: SparkSession, folder: str, criteria: Criteria = DIABETES):
+        self.folder = folder
+        self.table = LabelTable(spark, folder, criteria)
+
+    def start(
+        self,
+        encounters: DataFrame,
+        encounter_dx: DataFrame,
+        lab_results: DataFrame,
+        medication_orders: DataFrame,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Start following the three streams; ``encounters`` is a table that is known in full."""
+
+        def apply(batch: int, codes: DataFrame, labs: DataFrame, medications: DataFrame) -> None:
+            diagnoses = count_diagnoses(encounters, codes, self.table.criteria.codes)
+            self.table.apply_events(batch, stack_events(diagnoses=diagnoses, medications=medications, labs=labs))
+
+        streams = (
+            encounter_dx.select("encounter_id", "code_id"),
+            clean_labs(lab_results),
+            clean_medications(medication_orders),
+        )
+        return start(batches_of(streams, apply), f"{self.folder}/checkpoints/labels", interval)
+
+    def labels(self) -> DataFrame:
+        """Each patient's current label."""
+        return self.table.labels()

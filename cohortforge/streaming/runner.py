@@ -33,6 +33,14 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a query ends, raising its failure if any. An interrupted wait stops the query."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def upserts_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A writer that upserts the changed rows of a streaming aggregation, once per batch."""
 

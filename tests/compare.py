@@ -1,7 +1,9 @@
-"""Comparing a DataFrame with what DuckDB computes from the same Parquet tables."""
+"""Comparing results with each other, and with what DuckDB computes from the same Parquet tables."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in left.column_names:
         assert left[name].is_null().equals(right[name].is_null()), name
         if pa.types.is_floating(left[name].type):
-            np.testing.assert_allclose(left[name].to_numpy(), right[name].to_numpy(), rtol=1e-9, atol=1e-10, err_msg=name)
+            values = left[name].to_numpy(), right[name].to_numpy()
+            np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-10, err_msg=name)
         else:
             assert left[name].equals(right[name]), _first_difference(name, left, right)
 
 
+def rows_of(table: DataFrame) -> Counter:
+    """The rows as tuples, each with how often it occurs."""
+    return Counter(tuple(row.values()) for row in table.toArrow().to_pylist())
+
+
 def _ordered(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [
