@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortforge.functions.building import built_once
+
 # The characters with the Unicode White_Space property. Spark's own trim() removes only spaces.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -29,7 +31,7 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-@cache
+@built_once
 def normalize_name(column: str) -> Column:
     """The spelling under which drug and test names are compared: stripped and lower-cased.
 

@@ -122,8 +122,12 @@ def to_matrix(arrays: pa.Array, width: int) -> np.ndarray:
 
 def to_arrays(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return to_lists(matrix.ravel(), matrix.shape[1])
+
+
+def to_lists(items: np.ndarray | pa.Array, length: int) -> pa.Array:
+    """Consecutive items as a column of arrays of one length."""
+    return pa.ListArray.from_arrays(np.arange(0, len(items) + 1, length, dtype=np.int32), items)
 
 
 def to_structs(**fields: np.ndarray | pa.Array) -> pa.Array:

@@ -13,8 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.literals import constant
-from cohortforge.ml.kernels import ScaledBatch, Scaler, distances, to_structs
+from cohortforge.functions.building import constant
+from cohortforge.ml.kernels import ScaledBatch, Scaler, distances, to_lists, to_matrix, to_structs
 from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
 from cohortforge.ml.sums import sum_matrix
 from cohortforge.operators.purity import class_balance, purity
@@ -95,13 +95,21 @@ def sweep_cluster_counts(points: DataFrame, counts: Iterable[int], settings: Set
     fits = run_together(
         points.sparkSession, *(partial(fit_centres, points, replace(settings, clusters=k)) for k in counts)
     )
-    placed = [
-        F.struct(F.lit(k).alias("k"), fit.ranked(F.col("point"))[0].alias("nearest")) for k, fit in zip(counts, fits)
-    ]
-    samples = (
-        points.select("label", squared_length().alias("total_cost"), F.array(*placed).alias("placed"))
-        .select("label", "total_cost", F.inline_outer("placed"))
-        .select("k", "label", "total_cost", "nearest.cluster_id", (F.col("nearest.distance") ** 2).alias("cost"))
+    centres = [fit.coordinates for fit in fits]
+
+    @F.arrow_udf("array<struct<k: int, cluster_id: int, cost: double>>")
+    def place(column: pa.Array) -> pa.Array:
+        matrix = to_matrix(column, centres[0].shape[1])
+        apart = [distances(matrix, coordinates) for coordinates in centres]
+        places = to_structs(
+            k=np.tile(np.int32(counts), len(matrix)),
+            cluster_id=np.column_stack([fit.argmin(axis=1) for fit in apart]).astype(np.int32).ravel(),
+            cost=np.column_stack([fit.min(axis=1) ** 2 for fit in apart]).ravel(),
+        )
+        return to_lists(places, len(counts))
+
+    samples = points.select("label", squared_length().alias("total_cost"), place("point").alias("places")).select(
+        "label", "total_cost", F.inline_outer("places")
     )
     return purity(samples, by=["k"], totals=["cost", "total_cost"]).select(
         "k",

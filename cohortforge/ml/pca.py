@@ -86,7 +86,7 @@ def fit_projection(profiles: DataFrame, settings: Settings = DEFAULTS) -> Projec
         return sum(block.T @ block for block in ScaledBatch(batch["entries"], scaler).dense_blocks())
 
     covariance = sum_matrix(profiles.select("entries"), scatter) / (scaler.patients - 1)
-    return _leading(scaler, *_eigenpairs(covariance), settings.components)
+    return _leading(scaler, *eigenpairs(covariance), settings.components)
 
 
 def search_projection(
@@ -108,7 +108,7 @@ def search_projection(
     search = _new_directions(np.random.default_rng(settings.seed).standard_normal((width, block)), basis)
     for passes in range(1, MAX_PASSES + 1):
         basis, images = np.hstack([basis, search]), np.hstack([images, multiply(search)])
-        variances, mix = _eigenpairs(basis.T @ images)
+        variances, mix = eigenpairs(basis.T @ images)
         kept = mix[:, : KEPT_PASSES * block]
         basis, images = basis @ kept, images @ kept
         residuals = images[:, :block] - basis[:, :block] * variances[:block]
@@ -139,7 +139,8 @@ def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return directions
 
 
-def _eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues in falling order, and their eigenvectors as columns."""
     values, vectors = np.linalg.eigh(symmetric)
     return values[::-1], vectors[:, ::-1]
 

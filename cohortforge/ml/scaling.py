@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.errors import FitError
-from cohortforge.functions.literals import constant
+from cohortforge.errors import FitError, VocabularyTooWideError
+from cohortforge.functions.building import constant
 from cohortforge.ml.kernels import Scaler
 
 # A fitted model holds a few numbers per feature and is sent to every task, so its size is bounded.
@@ -47,7 +47,7 @@ def fit_scaler(profiles: DataFrame) -> Scaler:
     stats = feature_stats(profiles.select(F.inline("entries")), profiles).select("feature", "mean", "std", "patients")
     table = stats.limit(MAX_MODEL_FEATURES + 1).toArrow().sort_by("feature")
     if len(table) > MAX_MODEL_FEATURES:
-        raise FitError(f"A model can hold {MAX_MODEL_FEATURES} features; restrict them with candidate lists.")
+        raise VocabularyTooWideError(f"A model holds up to {MAX_MODEL_FEATURES} features; use candidate lists.")
     scaler = Scaler(
         features=table["feature"].combine_chunks(),
         mean=table["mean"].to_numpy(),

@@ -1,0 +1,115 @@
+"""Approximate principal components for a vocabulary of any width."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortforge.errors import FitError, VocabularyTooWideError
+from cohortforge.ml.kernels import to_arrays, to_matrix
+from cohortforge.ml.pca import MAX_PASSES, OVERSAMPLING, ROUGH, eigenpairs, search_projection
+from cohortforge.ml.scaling import feature_stats, fit_scaler
+from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
+from cohortforge.ml.sums import sum_matrix
+from cohortforge.sources.storage import materialize
+
+# Added to every variance, so that a direction along which no patient varies does not vanish.
+RIDGE = 1e-6
+
+
+def approximate_components(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``loading`` per component and feature of stored profiles, with the true ``variance`` along each.
+
+    No feature-by-feature matrix is built. The directions go to every task while the vocabulary is
+    small enough for that, and are kept in a table otherwise.
+    """
+    try:
+        scaler = fit_scaler(profiles)
+    except VocabularyTooWideError:
+        return _search_by_joins(profiles, settings)
+    return search_projection(profiles, scaler, settings).describe(profiles.sparkSession).drop("variance_share")
+
+
+def _search_by_joins(profiles: DataFrame, settings: Settings) -> DataFrame:
+    """Subspace iteration (Halko, Martinsson and Tropp, 2011) in which only products of directions are collected."""
+    features = profiles.select("patient_id", F.inline("entries"))
+    stats = materialize(feature_stats(features, profiles))
+    width, patients = stats.agg(F.count("*"), F.max("patients")).first()
+    require_patients(patients, 2)
+    block = min(width, OVERSAMPLING * settings.components)
+    varying = features.join(stats.where(F.col("std") > 0), "feature")
+    cells = materialize(varying.select("patient_id", "feature", (F.col("value") / F.col("std")).alias("scaled")))
+
+    at_random = [F.hash("feature", F.lit(settings.seed + number)) / 2**31 for number in range(block)]
+    table = stats.select("feature", "absent_score", F.array(*at_random).alias("directions"))
+    for passes in range(1, MAX_PASSES + 1):
+        table = materialize(_append_images(table, cells, block, patients))
+        variances, mix, errors = _best_directions(table, block)
+        if passes >= math.log(width) and errors[: settings.components].max() <= ROUGH:
+            break
+        to_images = np.vstack([RIDGE * mix, mix]) / (variances + RIDGE)
+        table = table.withColumn("directions", _times(to_images))
+    else:
+        raise FitError(f"The components did not converge in {MAX_PASSES} passes.")
+
+    loadings = _times(np.vstack([mix, np.zeros_like(mix)])[:, : settings.components])
+    return table.select("feature", F.posexplode_outer(loadings)).select(
+        (F.col("pos") + 1).alias("component"),
+        "feature",
+        F.col("col").alias("loading"),
+        F.get(F.lit(variances.tolist()), "pos").alias("variance"),
+    )
+
+
+def _append_images(table: DataFrame, cells: DataFrame, block: int, patients: int) -> DataFrame:
+    """Extend each feature's ``directions`` by their images under the covariance.
+
+    A patient's score is that of someone without any feature, plus a term for each one held. The
+    scores add up to 0, so in the second product the features need no centring.
+    """
+
+    def weighted_sums(weight: Column, arrays: str) -> Column:
+        return F.array(*(F.sum(weight * F.col(arrays)[number]) for number in range(block)))
+
+    scaled = F.col("scaled")
+    scores = (
+        cells.join(table, "feature")
+        .groupBy("patient_id")
+        .agg(weighted_sums(scaled, "directions").alias("held"))
+        .withColumn("baseline", table.agg(weighted_sums(F.col("absent_score"), "directions")).scalar())
+        .select("patient_id", F.zip_with("baseline", "held", lambda baseline, held: baseline + held).alias("scores"))
+    )
+    images = (
+        cells.join(scores, "patient_id")
+        .groupBy("feature")
+        .agg(weighted_sums(scaled / (patients - 1), "scores").alias("images"))
+    )
+    extended = F.concat("directions", F.coalesce("images", F.array_repeat(F.lit(0.0), block)))
+    return table.join(images, "feature", "left").select("feature", "absent_score", extended.alias("directions"))
+
+
+def _best_directions(table: DataFrame, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The falling variances of the best orthonormal mixes of the directions, the mixes, and their residuals."""
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        rows = to_matrix(batch["directions"], 2 * block)
+        return rows.T @ rows
+
+    gram = sum_matrix(table.select("directions"), products)
+    orthonormal = np.linalg.inv(np.linalg.cholesky(gram[:block, :block])).T
+    variances, rotation = eigenpairs(orthonormal.T @ gram[:block, block:] @ orthonormal)
+    mix = orthonormal @ rotation
+    squared_residuals = np.diag(mix.T @ gram[block:, block:] @ mix) - variances**2
+    return np.maximum(variances, 0.0), mix, np.sqrt(np.abs(squared_residuals)) / np.maximum(variances, 1.0)
+
+
+def _times(matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def times_matrix(arrays: pa.Array) -> pa.Array:
+        return to_arrays(to_matrix(arrays, len(matrix)) @ matrix)
+
+    return times_matrix("directions")

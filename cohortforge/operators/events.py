@@ -7,13 +7,14 @@ rows and rows without a time are kept. The loaders work on batch and streaming D
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.functions.building import built_once
 from cohortforge.functions.numbers import decimal_value, is_decimal
 from cohortforge.functions.text import in_set, is_present, normalize_name
 from cohortforge.sources.feeds import Feeds
@@ -43,7 +44,7 @@ def row_checks(feed: str) -> dict[str, Column]:
     return checks
 
 
-@cache
+@built_once
 def is_usable(feed: str) -> Column:
     """Whether a raw row passes all checks of its feed."""
     return reduce(and_, row_checks(feed).values())

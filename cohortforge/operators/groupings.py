@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.operators.joins import by_patient, look_up
+from cohortforge.operators.joins import by_patient, look_up, salted_join
 from cohortforge.sources.storage import materialize
 
 TOP_FEATURES = 5
@@ -62,7 +62,7 @@ def _count_patients(groupings: DataFrame, features: DataFrame) -> DataFrame:
     names = by_patient(features).agg(F.collect_list("feature").alias("names"))
     any_feature = F.lit(None).cast("string")
     return (
-        look_up(members, names, "patient_id")
+        salted_join(members, names, "patient_id")
         .select("run_id", "cluster_id", F.explode(F.array_append("names", any_feature)).alias("feature"))
         .groupBy("run_id", "cluster_id", "feature")
         .agg(F.count("*").alias("patients_with"))

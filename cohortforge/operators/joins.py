@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 # Coalescing to more partitions than there are moves no row.
 ALL_PARTITIONS = 2**31 - 1
+ROWS_PER_SALT = 1_000
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -20,6 +22,20 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, ho
     return rows.join(lookup.coalesce(ALL_PARTITIONS), on, how)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner-join distinct rows to a lookup, spreading each key over tasks by its number of rows.
+
+    This is for joins whose every match is a lot of work, where a key is too hot for one task long
+    before adaptive execution finds its partition large. Only the lookup rows of hot keys are copied.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = sizes.where(F.col("_salts") > 1)
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = look_up(rows, hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = look_up(lookup, hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
 def by_patient(rows: DataFrame) -> GroupedData:
     """Group rows that are already reduced to one per patient and name, to gather them into lists.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.literals import constant
+from cohortforge.functions.building import constant
 from cohortforge.sources.storage import materialize
 
 

@@ -9,7 +9,7 @@ reason stored evidence can be brought up to date from new events alone.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria, LabLimit
-from cohortforge.functions.literals import constant
+from cohortforge.functions.building import built_once, constant
 from cohortforge.functions.text import contains_any, in_set
 from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION, feed_events
 from cohortforge.sources.feeds import Feeds
@@ -44,7 +44,7 @@ class Evidence(NamedTuple):
     abnormal: Column
 
     @classmethod
-    @lru_cache
+    @built_once
     def of_event(cls, criteria: Criteria) -> Evidence:
         """What a single row of stacked events shows."""
         is_code, is_drug, is_lab = (F.col("family") == family for family in (DIAGNOSIS, MEDICATION, LAB))

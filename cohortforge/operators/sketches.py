@@ -1,4 +1,7 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of its rows."""
+"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of its rows.
+
+A task with too many groups sorts its rows by key, so the most varied key column comes first.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +20,10 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def feature_prevalence(events: DataFrame) -> DataFrame:
     """Exact ``events`` and estimated distinct ``patients`` per family and feature."""
-    return events.groupBy("family", F.col("name").alias("feature")).agg(
+    estimates = events.groupBy(F.col("name").alias("feature"), "family").agg(
         F.sum("copies").alias("events"), F.hll_sketch_estimate(_patient_sketch()).alias("patients")
     )
+    return estimates.select("family", "feature", "events", "patients")
 
 
 def patient_counts(events: DataFrame) -> DataFrame:
@@ -46,13 +50,14 @@ def lab_quantiles(labs: DataFrame, labels: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("value", list(QUANTILES.values()), RANK_ACCURACY)
     return (
         look_up(labs, labels, "patient_id")
-        .groupBy("label", "result_name")
+        .groupBy("result_name", "label")
         .agg(
             F.count("*").alias("results"),
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
             *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
         )
+        .select("label", "result_name", "results", "lowest", "highest", *QUANTILES)
     )
 
 

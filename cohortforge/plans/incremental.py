@@ -50,11 +50,11 @@ class LabelTable:
     def apply(self, delivery: int, feeds: Feeds) -> None:
         """Upsert the labels of the patients whom a delivery touches."""
         if self.table.accepts(delivery):
-            self.apply_events(delivery, delivered_events(feeds, self.table, delivery, self.criteria.codes))
+            events = delivered_events(feeds, self.table, delivery, self.criteria.codes)
+            self.add_evidence(delivery, gather_evidence(events, self.criteria))
 
-    def apply_events(self, delivery: int, events: DataFrame) -> None:
-        """The same for a delivery of stacked events."""
-        evidence = gather_evidence(events, self.criteria)
+    def add_evidence(self, delivery: int, evidence: DataFrame) -> None:
+        """The same for a delivery that is already gathered into one evidence row per patient."""
         self.table.merge(delivery, evidence, lambda rows: with_label(merge_evidence(rows)))
 
     def labels(self, as_of: int | None = None) -> DataFrame:

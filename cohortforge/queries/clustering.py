@@ -15,6 +15,7 @@ from cohortforge.ml.correlation import correlations
 from cohortforge.ml.mixture import MIXTURE_SCHEMA, fit_mixture
 from cohortforge.ml.model import embed
 from cohortforge.ml.settings import DEFAULTS, require_patients
+from cohortforge.ml.wide_pca import approximate_components
 from cohortforge.operators.features import candidate_profiles, labelled_profiles, to_profiles
 from cohortforge.operators.phenotype import COHORTS
 from cohortforge.plans import experiment
@@ -126,8 +127,7 @@ def pca_components(spark: SparkSession, folder: str) -> DataFrame:
 @_empty_if_too_few("component int, feature string, loading double, variance double")
 def approx_wide_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate principal components, found without ever holding a feature-by-feature matrix."""
-    profiles = _profiles(spark, folder)
-    return pca.search_projection(profiles, scaling.fit_scaler(profiles)).describe(spark).drop("variance_share")
+    return approximate_components(_profiles(spark, folder))
 
 
 @_empty_if_too_few("patient_id string, component int, score double")

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.criteria import DIABETES, Criteria
-from cohortforge.operators.events import clean_labs, clean_medications, count_diagnoses, stack_events
+from cohortforge.operators.events import (
+    DIAGNOSIS,
+    clean_codes,
+    clean_labs,
+    clean_medications,
+    clean_visits,
+    stack_events,
+)
+from cohortforge.operators.phenotype import Evidence, merge_evidence
 from cohortforge.plans.incremental import LabelTable
-from cohortforge.streaming.runner import batches_of, start
+from cohortforge.sources.storage import cached
+from cohortforge.streaming.runner import start
 
 
 class LabelStream:
@@ -31,18 +43,30 @@ class LabelStream:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Start following the three streams; ``encounters`` is a table that is known in full."""
-
-        def apply(batch: int, codes: DataFrame, labs: DataFrame, medications: DataFrame) -> None:
-            diagnoses = count_diagnoses(encounters, codes, self.table.criteria.codes)
-            self.table.apply_events(batch, stack_events(diagnoses=diagnoses, medications=medications, labs=labs))
-
-        streams = (
-            encounter_dx.select("encounter_id", "code_id"),
-            clean_labs(lab_results),
-            clean_medications(medication_orders),
+        visits = clean_visits(encounters).select("encounter_id", "patient_id")
+        # Until it meets its encounter, a code is filed under the encounter's id.
+        codes = clean_codes(encounter_dx).select(
+            F.col("encounter_id").alias("patient_id"), F.lit(None).cast("timestamp").alias("event_ts"), "code"
         )
-        return start(batches_of(streams, apply), f"{self.folder}/checkpoints/labels", interval)
+        events = stack_events(
+            diagnoses=codes, medications=clean_medications(medication_orders), labs=clean_labs(lab_results)
+        )
+        evidence = events.select(
+            F.col("patient_id").alias("filed_under"),
+            (F.col("family") == DIAGNOSIS).alias("is_encounter"),
+            *Evidence.of_event(self.table.criteria).columns(),
+        )
+        writer = evidence.writeStream.foreachBatch(partial(self._apply, visits))
+        return start(writer, f"{self.folder}/checkpoints/labels", interval)
 
     def labels(self) -> DataFrame:
         """Each patient's current label."""
         return self.table.labels()
+
+    def _apply(self, visits: DataFrame, evidence: DataFrame, batch: int) -> None:
+        merged = evidence.groupBy("filed_under", "is_encounter").agg(*Evidence.of_columns().merged().columns())
+        with cached(merged):
+            of_patients = merged.where(~F.col("is_encounter")).withColumnRenamed("filed_under", "patient_id")
+            of_encounters = merged.where("is_encounter").withColumnRenamed("filed_under", "encounter_id")
+            of_visitors = of_encounters.join(visits, "encounter_id").drop("encounter_id")
+            self.table.add_evidence(batch, merge_evidence(of_patients.unionByName(of_visitors)))

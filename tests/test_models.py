@@ -13,6 +13,7 @@ from cohortforge.ml.correlation import correlations
 from cohortforge.ml.kmeans import Centres, refine_cohorts
 from cohortforge.ml.mixture import Mixture
 from cohortforge.ml.model import ClusterModel, embed
+from cohortforge.ml.wide_pca import approximate_components
 from cohortforge.plans.experiment import purity_report
 from cohortforge.sources.storage import materialize
 from cohortforge.sources.tables import small_table
@@ -86,6 +87,26 @@ def test_approximate_components_cope_with_pure_noise(spark):
     assert found.sum() >= 0.98 * exact.sum() and found[0] >= 0.98 * exact[0]
 
 
+@pytest.mark.parametrize(
+    "matrix",
+    [
+        np.column_stack([sparse_counts(300, 240, 0.1), np.ones(300)]),
+        np.vstack([np.full((1, 120), 1e6), sparse_counts(100, 120, 0.2)]),
+        DEGENERATE["more features than patients"],
+    ],
+    ids=["groups and a constant", "one far outlier", "too few patients for ten components"],
+)
+def test_components_are_found_by_joins_when_no_task_can_hold_the_vocabulary(spark, monkeypatch, matrix):
+    monkeypatch.setattr(scaling, "MAX_MODEL_FEATURES", 5)
+    result = approximate_components(profiles_of(spark, matrix)).toPandas()
+    loadings = result.pivot(index="feature", columns="component", values="loading").to_numpy()
+    scaled = standardized(pd.DataFrame(matrix[:, matrix.any(axis=0)]))
+    found, exact = result.groupby("component").variance.first(), components(scaled)[0]
+    assert_allclose(loadings.T @ loadings, np.eye(10), atol=1e-9)
+    assert_allclose(found, (scaled @ loadings).var(), atol=1e-9)
+    assert found.sum() >= 0.98 * exact.sum() and found[1] >= 0.98 * exact[0]
+
+
 @pytest.mark.parametrize("case", DEGENERATE)
 def test_degenerate_patients_give_a_sound_model(spark, case):
     embedding = embed(profiles_of(spark, DEGENERATE[case]))

@@ -8,7 +8,9 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortforge.operators.joins import salted_join
 from cohortforge.queries import features, loading, patient_lists, phenotyping, scoring
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables, write_tables
@@ -93,3 +95,12 @@ def test_join_splits_a_hot_key_between_tasks(as_if_large, tmp_path, query, table
     result = query(as_if_large, folder)
     assert_same_rows(result, run_sql(SQL_OF[query], folder))
     assert "skew=true" in plan_of(result)
+
+
+def test_salted_join_spreads_a_hot_key_and_loses_no_row(as_if_large):
+    rows = as_if_large.range(60_000).select("id", F.greatest("id", F.lit(40_000)).alias("key"))
+    lookup = as_if_large.range(0, 70_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    joined = salted_join(rows, lookup, "key")
+    assert_same_rows(joined, rows.join(lookup, "key"))
+    per_task = joined.select(F.spark_partition_id()).toPandas().value_counts()
+    assert per_task.max() < per_task.sum() / 3
