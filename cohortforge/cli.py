@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -139,7 +140,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
-    return write_table(QUERIES[args.name](spark, args.source), args.output, args.name)
+    query = QUERIES[args.name]
+    by_products = {"output": args.output} if "output" in signature(query).parameters else {}
+    return write_table(query(spark, args.source, **by_products), args.output, args.name)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:

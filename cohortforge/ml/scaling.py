@@ -45,6 +45,7 @@ def feature_stats(features: DataFrame, everyone: DataFrame) -> DataFrame:
 def fit_scaler(profiles: DataFrame) -> Scaler:
     """Fit the vocabulary and scaling of stored profiles."""
     stats = feature_stats(profiles.select(F.inline("entries")), profiles).select("feature", "mean", "std", "patients")
+    # One row more than is allowed shows that there are too many, without collecting them all.
     table = stats.limit(MAX_MODEL_FEATURES + 1).toArrow().sort_by("feature")
     if len(table) > MAX_MODEL_FEATURES:
         raise VocabularyTooWideError(f"A model holds up to {MAX_MODEL_FEATURES} features; use candidate lists.")

@@ -1,9 +1,6 @@
 """Patient features: how often each code and drug occurs, and the mean of each lab test.
 
-Features come in two shapes. The long one has a row per ``(patient_id, feature, value)``. A
-*profile* is one row per patient, whose ``entries`` hold the same pairs sorted by name. Events are
-always reduced to one row per patient and name first, so a profile is never longer than the
-vocabulary, however many events the patient has.
+A *long* feature table has a row per ``(patient_id, feature, value)``.
 """
 
 from __future__ import annotations
@@ -11,11 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.criteria import DIABETES, Criteria
-from cohortforge.functions.text import normalize_name
 from cohortforge.operators.events import DIAGNOSIS, FAMILIES, LAB, MEDICATION
-from cohortforge.operators.joins import by_patient, look_up
-from cohortforge.operators.phenotype import Evidence
+from cohortforge.operators.joins import look_up
 
 TALLY_KEY = ("patient_id", "family", "feature")
 SAMPLE_ID_DIGITS = 9
@@ -45,7 +39,13 @@ def build_features(events: DataFrame, candidates: DataFrame | None = None) -> Da
     With ``candidates``, each family keeps only the names on its own list.
     """
     kept = events if candidates is None else keep_candidates(events, candidates)
-    return kept.groupBy("patient_id", F.col("name").alias("feature")).agg(_feature_value(F.lit(True)).alias("value"))
+    return kept.groupBy("patient_id", F.col("name").alias("feature")).agg(feature_value(F.lit(True)).alias("value"))
+
+
+def feature_value(counts: Column) -> Column:
+    """Over those of one patient's events of one name that count: the code count, order count or lab mean."""
+    count = {family: F.sum(F.when(counts & (F.col("family") == family), F.col("copies"))) for family in FAMILIES}
+    return F.greatest(count[DIAGNOSIS], count[MEDICATION], F.sum("value") / count[LAB])
 
 
 def merge_features(features: DataFrame) -> DataFrame:
@@ -58,35 +58,17 @@ def keep_candidates(events: DataFrame, candidates: DataFrame) -> DataFrame:
     return look_up(events, _listed_names(candidates), ["family", "name"], "left_semi")
 
 
+def mark_candidates(events: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add ``listed``, which is true for the events that `keep_candidates` keeps and null for the rest."""
+    listed = _listed_names(candidates).distinct().withColumn("listed", F.lit(True))
+    return look_up(events, listed, ["family", "name"], "left")
+
+
 def qualify_names(events: DataFrame) -> DataFrame:
     """Put each name's family in front of it, to keep a drug apart from a test of the same name."""
     return events.withColumn("name", F.concat_ws(":", "family", "name"))
 
 
-def to_profiles(features: DataFrame) -> DataFrame:
-    """One profile per patient of a long feature table that has no feature twice."""
-    return by_patient(features).agg(_entries("value").alias("entries"))
-
-
-def labelled_profiles(events: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
-    """Each patient's profile together with their ``label``, from one pass over stacked events."""
-    return _gather(events, criteria, entries=F.lit(True))
-
-
-def candidate_profiles(events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
-    """Labelled profiles of the candidate features only; patients who have none drop out.
-
-    The label still rests on all of a patient's events.
-    """
-    needed = _mark_listed(events, candidates).where(F.col("listed") | Evidence.of_event(criteria).any_flag())
-    return _gather(needed, criteria, entries=F.col("listed")).where(F.size("entries") > 0)
-
-
-def paired_profiles(events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
-    """Labelled profiles that also have the, possibly empty, ``candidate_entries``, from the same pass."""
-    return _gather(_mark_listed(events, candidates), criteria, entries=F.lit(True), candidate_entries=F.col("listed"))
-
-
 def sample_by_id(rows: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """All rows of the patients whose id starts with nine digits that ``one_in`` divides.
 
@@ -96,88 +78,5 @@ def sample_by_id(rows: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     return rows.where(number % one_in == 0)
 
 
-def family_sizes(events: DataFrame) -> DataFrame:
-    """Per family with any event: its ``events``, its ``feature_rows`` and its distinct ``features``."""
-    tallies = tally_events(events)
-    per_name = tallies.groupBy("family", "feature").agg(F.sum("events").alias("events"), F.count("*").alias("rows"))
-    return per_name.groupBy("family").agg(
-        F.sum("events").alias("events"), F.sum("rows").alias("feature_rows"), F.count("*").alias("features")
-    )
-
-
-def name_collisions(events: DataFrame) -> DataFrame:
-    """The names that several families use, with the patients who have them in each and in several."""
-    has = {family: F.col(family).cast("int") for family in FAMILIES}
-    per_patient = events.groupBy("patient_id", F.col("name").alias("feature")).agg(
-        *(F.bool_or(F.col("family") == family).alias(family) for family in FAMILIES)
-    )
-    return (
-        per_patient.groupBy("feature")
-        .agg(
-            *(F.count_if(family).alias(f"{family}_patients") for family in FAMILIES),
-            F.count_if(sum(has.values()) > 1).alias("clashing_patients"),
-            sum(map(F.max, has.values())).alias("families"),
-        )
-        .where(F.col("families") > 1)
-        .drop("families")
-    )
-
-
-def list_coverage(events: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The events and patients that each list entry catches, and the events it only just misses.
-
-    A near miss differs from the entry in nothing but case or surrounding white space.
-    """
-    names = (
-        events.groupBy("family", "name", "patient_id")
-        .agg(F.sum("copies").alias("copies"))
-        .groupBy(F.col("family").alias("list_name"), "name")
-        .agg(F.sum("copies").alias("name_events"), F.count("*").alias("name_patients"))
-        .withColumn("spelling", normalize_name("name"))
-    )
-    exact = F.col("name") == F.col("entry")
-
-    def total(condition: Column, column: str) -> Column:
-        return F.sum(F.when(condition, F.col(column)).otherwise(0))
-
-    return (
-        candidates.withColumn("spelling", normalize_name("entry"))
-        .join(names, ["list_name", "spelling"], "left")
-        .groupBy("list_name", "entry")
-        .agg(
-            total(exact, "name_events").alias("events"),
-            total(exact, "name_patients").alias("patients"),
-            total(~exact, "name_events").alias("near_misses"),
-        )
-    )
-
-
-def _gather(events: DataFrame, criteria: Criteria, **profiles: Column) -> DataFrame:
-    """Each patient's label, and under each given name a profile of the events that meet its condition."""
-    evidence = Evidence.of_columns().merged()
-    per_name = (
-        events.select("*", *Evidence.of_event(criteria).columns())
-        .groupBy("patient_id", F.col("name").alias("feature"))
-        .agg(*evidence.columns(), *(_feature_value(counts).alias(name) for name, counts in profiles.items()))
-    )
-    return by_patient(per_name).agg(evidence.label().alias("label"), *(_entries(name).alias(name) for name in profiles))
-
-
-def _feature_value(counts: Column) -> Column:
-    """Over those of one patient's events of one name that count: the code count, order count or lab mean."""
-    count = {family: F.sum(F.when(counts & (F.col("family") == family), F.col("copies"))) for family in FAMILIES}
-    return F.greatest(count[DIAGNOSIS], count[MEDICATION], F.sum("value") / count[LAB])
-
-
-def _entries(value: str) -> Column:
-    entry = F.struct("feature", F.col(value).alias("value"))
-    return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), entry)))
-
-
 def _listed_names(candidates: DataFrame) -> DataFrame:
     return candidates.select(F.col("list_name").alias("family"), F.col("entry").alias("name"))
-
-
-def _mark_listed(events: DataFrame, candidates: DataFrame) -> DataFrame:
-    listed = _listed_names(candidates).distinct().withColumn("listed", F.lit(True))
-    return look_up(events, listed, ["family", "name"], "left")

@@ -14,17 +14,10 @@ from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.scaling import fit_scaler
 from cohortforge.ml.settings import DEFAULTS, Settings
 from cohortforge.operators.events import FAMILIES, feed_events
-from cohortforge.operators.features import (
-    SAMPLE_ONE_IN,
-    build_features,
-    labelled_profiles,
-    merge_features,
-    paired_profiles,
-    sample_by_id,
-    to_profiles,
-)
+from cohortforge.operators.features import SAMPLE_ONE_IN, build_features, merge_features, sample_by_id
 from cohortforge.operators.joins import look_up
 from cohortforge.operators.phenotype import COHORTS
+from cohortforge.operators.profiles import labelled_profiles, paired_profiles, to_profiles
 from cohortforge.operators.purity import class_balance, count_cells, purity
 from cohortforge.session import run_together
 from cohortforge.sources.exports import parse_features, parse_labels, read_lines

@@ -16,8 +16,8 @@ from cohortforge.ml.mixture import MIXTURE_SCHEMA, fit_mixture
 from cohortforge.ml.model import embed
 from cohortforge.ml.settings import DEFAULTS, require_patients
 from cohortforge.ml.wide_pca import approximate_components
-from cohortforge.operators.features import candidate_profiles, labelled_profiles, to_profiles
 from cohortforge.operators.phenotype import COHORTS
+from cohortforge.operators.profiles import candidate_profiles, labelled_profiles, to_profiles
 from cohortforge.plans import experiment
 from cohortforge.queries.features import (
     CANDIDATE_FEATURES_SQL,
@@ -171,9 +171,9 @@ def gmm_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @_empty_if_too_few("algorithm string, cluster_id int, label int, patients bigint, label_patients bigint, purity double")
-def cluster_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_and_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How k-means and the Gaussian mixture each split the cases, controls and others."""
-    return experiment.cluster_cohorts(read_feeds(spark, folder), scratch_folder(spark, "clusters"))
+    return experiment.cluster_cohorts(read_feeds(spark, folder), output or scratch_folder(spark, "clusters"))
 
 
 @_empty_if_too_few(
@@ -197,9 +197,11 @@ def kmeans_from_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     "patient_id string, is_new boolean, known_features int, unknown_features int,"
     " scaled_length double, projected_length double, kmeans_cluster int, gmm_cluster int"
 )
-def score_with_saved_models(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def score_with_saved_models(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """All patients scored by a model that was fitted on the rows received before a cutoff, and saved."""
-    feeds, model_folder = read_feeds(spark, folder), scratch_folder(spark, "model")
+    feeds, model_folder = read_feeds(spark, folder), output or scratch_folder(spark, "model")
     past, _ = feeds.split_at(cutoff)
     trained_on = experiment.train(past, model_folder).select("patient_id", F.lit(True).alias("trained"))
     return (

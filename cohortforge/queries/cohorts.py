@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.operators import cohorts
 from cohortforge.operators.events import stack_events
-from cohortforge.operators.features import labelled_profiles
+from cohortforge.operators.profiles import labelled_profiles
 from cohortforge.plans.cohorts import export_cohorts
 from cohortforge.queries.features import PATIENT_FEATURES_SQL
 from cohortforge.queries.inputs import all_events, counted_diagnoses, diabetes_events
@@ -44,9 +44,9 @@ USING (patient_id)
 """
 
 
-def cohort_event_extract(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_event_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """All events of the cases and controls, exported to a folder per cohort and read back."""
-    return export_cohorts(read_feeds(spark, folder), scratch_folder(spark, "extract"))
+    return export_cohorts(read_feeds(spark, folder), output or scratch_folder(spark, "extract"))
 
 
 COHORT_EVENTS_SQL = f"""

@@ -19,9 +19,11 @@ EARLY_FEEDS_SQL = "WITH " + ", ".join(
 )
 
 
-def merge_feature_increments(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def merge_feature_increments(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Store the features as of a cutoff, merge in the later rows, and show each count before and after."""
-    table = FeatureTable(spark, scratch_folder(spark, "features"))
+    table = FeatureTable(spark, output or scratch_folder(spark, "features"))
     for delivery, feeds in enumerate(read_feeds(spark, folder).split_at(cutoff)):
         table.apply(delivery, feeds)
     return table.compared_with(0)
@@ -34,9 +36,11 @@ LEFT JOIN ({EARLY_FEEDS_SQL} SELECT * FROM ({FAMILY_FEATURES_SQL})) early USING
 """
 
 
-def refresh_phenotype_labels(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def refresh_phenotype_labels(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Store the labels as of a cutoff, upsert from the later rows, and show who is new or changed."""
-    table = LabelTable(spark, scratch_folder(spark, "labels"))
+    table = LabelTable(spark, output or scratch_folder(spark, "labels"))
     for delivery, feeds in enumerate(read_feeds(spark, folder).split_at(cutoff)):
         table.apply(delivery, feeds)
     return table.compared_with(0)

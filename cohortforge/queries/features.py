@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortforge.operators import features, vectors
+from cohortforge.operators import feature_audits, features, vectors
 from cohortforge.operators.events import stack_events
 from cohortforge.queries.inputs import all_events, counted_diagnoses
 from cohortforge.queries.loading import (
@@ -17,6 +17,7 @@ from cohortforge.queries.loading import (
     load_medications,
 )
 from cohortforge.queries.outside_files import CANDIDATES_SQL, load_candidates
+from cohortforge.sources.feeds import read_feeds
 from cohortforge.sources.storage import materialize
 
 
@@ -67,7 +68,7 @@ SELECT patient_id, feature, max(value) AS value FROM ({FAMILY_FEATURES_SQL}) GRO
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many events, feature rows and feature names each family has, to check a load and size a run."""
-    return features.family_sizes(all_events(spark, folder))
+    return feature_audits.family_sizes(all_events(spark, folder))
 
 
 FAMILY_SIZES_SQL = f"""
@@ -90,7 +91,7 @@ GROUP BY patient_id, feature
 
 def candidate_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """What each candidate list entry catches, and what it misses only through case or spaces."""
-    return features.list_coverage(all_events(spark, folder), load_candidates(spark, folder))
+    return feature_audits.list_coverage(read_feeds(spark, folder), load_candidates(spark, folder))
 
 
 CANDIDATE_COVERAGE_SQL = f"""
@@ -104,7 +105,7 @@ GROUP BY list_name, entry
 
 def feature_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """The names that several families share, and how many patients lose a value when they merge."""
-    return features.name_collisions(all_events(spark, folder))
+    return feature_audits.name_collisions(read_feeds(spark, folder))
 
 
 NAME_COLLISIONS_SQL = f"""

@@ -69,9 +69,9 @@ UNION ALL SELECT 'lab', patient_id, event_ts, result_name, value FROM ({LAB_EVEN
 """
 
 
-def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Store every row that the loaders cannot use, and count those rows by feed and reason."""
-    return validate_feeds(read_feeds(spark, folder), scratch_folder(spark, "quarantine"))
+    return validate_feeds(read_feeds(spark, folder), output or scratch_folder(spark, "quarantine"), strict)
 
 
 REJECT_COUNTS_SQL = f"""

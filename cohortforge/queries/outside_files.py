@@ -134,9 +134,11 @@ SELECT * FROM (
 """
 
 
-def load_label_tsv(spark: SparkSession, folder: str) -> DataFrame:
+def load_label_tsv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Precomputed patient labels from tab-separated lines; malformed lines are set aside."""
-    return _set_malformed_aside(exports.parse_labels(read_table(spark, folder, "label_lines")))
+    labels, malformed = exports.parse_labels(read_table(spark, folder, "label_lines"))
+    write_table(malformed, output or scratch_folder(spark, "export"), "malformed/labels")
+    return labels
 
 
 EXPORTED_LABELS_SQL = f"""
@@ -148,9 +150,11 @@ WHERE patient_id <> '' AND regexp_full_match(digits, '[+-]?[0-9]{{1,9}}')
 """
 
 
-def load_feature_tsv(spark: SparkSession, folder: str) -> DataFrame:
+def load_feature_tsv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Precomputed patient features from tab-separated lines; malformed lines are set aside."""
-    return _set_malformed_aside(exports.parse_features(read_table(spark, folder, "feature_lines")))
+    features, malformed = exports.parse_features(read_table(spark, folder, "feature_lines"))
+    write_table(malformed, output or scratch_folder(spark, "export"), "malformed/features")
+    return features
 
 
 EXPORTED_FEATURES_SQL = f"""
@@ -171,8 +175,3 @@ SAMPLED_FEATURES_SQL = f"""
 SELECT * FROM ({EXPORTED_FEATURES_SQL})
 WHERE regexp_matches(patient_id, '^[0-9]{{9}}') AND try_cast(patient_id[1:9] AS BIGINT) % 17 = 0
 """
-
-
-def _set_malformed_aside(parsed: exports.ParsedLines) -> DataFrame:
-    write_table(parsed.malformed, scratch_folder(parsed.malformed.sparkSession, "export"), "malformed")
-    return parsed.records

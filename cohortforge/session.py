@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 # Results are the same under any session; these settings only make the jobs faster and leaner.
 RECOMMENDED_SETTINGS = {

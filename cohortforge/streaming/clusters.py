@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortforge.ml.kmeans import Centres, fit_centres
 from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.settings import DEFAULTS, Settings
-from cohortforge.operators.features import merge_features, to_profiles
+from cohortforge.operators.features import merge_features
+from cohortforge.operators.profiles import to_profiles
 from cohortforge.plans.incremental import FeatureTable
 from cohortforge.sources.batch_tables import AppendTable, KeyedTable
 from cohortforge.sources.exports import parse_features

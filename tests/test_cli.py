@@ -33,6 +33,12 @@ def test_queries_run_on_the_feeds_that_ingest_stores(spark, source, odd, tmp_pat
     assert_same_rows(spark.read.parquet(f"{tmp_path}/phenotype_labels"), run_sql(LABELS_SQL, odd))
 
 
+def test_query_keeps_its_malformed_lines_in_the_output_folder(spark, odd, tmp_path):
+    assert main(["query", "load_label_tsv", odd, str(tmp_path)], spark) == 0
+    numbers = spark.read.parquet(f"{tmp_path}/load_label_tsv", f"{tmp_path}/malformed/labels").select("line_no")
+    assert sorted(numbers.collect()) == [(line_no,) for line_no, _ in odd_tables()["label_lines"]]
+
+
 def test_label_takes_a_profile(spark, source, odd, tmp_path):
     assert main(["label", source, str(tmp_path), "--profile", "published"], spark) == 0
     expected = run_sql(f"SELECT patient_id, published_label AS label FROM ({LABELS_BY_PROFILE_SQL})", odd)

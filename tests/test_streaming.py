@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from cohortforge.ml.model import ClusterModel
 from cohortforge.operators.diabetes import daily_abnormal_counts
-from cohortforge.operators.features import merge_features, to_profiles
+from cohortforge.operators.features import merge_features
+from cohortforge.operators.profiles import to_profiles
 from cohortforge.operators.quality import invalid_rows
 from cohortforge.queries import loading
 from cohortforge.queries.features import FAMILY_FEATURES_SQL, patient_features
