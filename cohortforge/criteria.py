@@ -58,12 +58,50 @@ class Criteria:
         return (*self.include_dx, *self.exclude_dx, *self.related_dx)
 
 
-# ICD-9 diabetes codes: the digit after the point is the complication, the last one the type.
-TYPE1_CODES = tuple(f"250.{complication}{kind}" for complication in range(10) for kind in (1, 3))
+# ICD-9 codes of type 1 diabetes.
+TYPE1_CODES = (
+    "250.01",
+    "250.03",
+    "250.11",
+    "250.13",
+    "250.21",
+    "250.23",
+    "250.31",
+    "250.33",
+    "250.41",
+    "250.43",
+    "250.51",
+    "250.53",
+    "250.61",
+    "250.63",
+    "250.71",
+    "250.73",
+    "250.81",
+    "250.83",
+    "250.91",
+    "250.93",
+)
+
+# ICD-9 codes of type 2 diabetes.
 TYPE2_CODES = (
     "250.00",
     "250.02",
-    *(f"250.{complication}{kind}" for complication in range(2, 10) for kind in ("", "2")),
+    "250.2",
+    "250.22",
+    "250.3",
+    "250.32",
+    "250.4",
+    "250.42",
+    "250.5",
+    "250.52",
+    "250.6",
+    "250.62",
+    "250.7",
+    "250.72",
+    "250.8",
+    "250.82",
+    "250.9",
+    "250.92",
 )
 
 # ICD-9 codes for any diabetes, its risk factors, diabetes in pregnancy, abnormal glucose and
@@ -146,7 +184,7 @@ GLUCOSE_LIMITS = (
     LabLimit("hemoglobin a1c", 6.0, is_inclusive=True),
 )
 
-# The criteria as they are coded in established use, and the default everywhere.
+# The default criteria, known as the coded profile.
 DIABETES = Criteria(
     include_dx=TYPE2_CODES,
     exclude_dx=TYPE1_CODES,

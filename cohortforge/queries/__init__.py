@@ -4,6 +4,6 @@ A query that stores something on its way, such as a quarantine or a model, also
 folder for it. Without one it uses a scratch folder, which lasts until the application ends.
 
 Where SQL can state a query's result, a ``*_SQL`` constant beside it does so in DuckDB's dialect,
-over views named after the tables. It is written for plainness rather than scale, shares no code
+over views named after the tables. It is written for plainness rather than scale, shares no logic
 with the Spark version, and is what the tests compare that version with.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.operators import sketches
 from cohortforge.queries.inputs import all_events
-from cohortforge.queries.loading import load_labs
+from cohortforge.queries.loading import ALL_EVENTS_SQL, load_labs
 from cohortforge.queries.phenotyping import phenotype_labels
 from cohortforge.sources.storage import materialize
 
@@ -16,11 +16,26 @@ def approx_feature_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.feature_prevalence(all_events(spark, folder))
 
 
+EXACT_PREVALENCE_SQL = f"""
+SELECT family, name AS feature, count(*) AS events, count(DISTINCT patient_id) AS patients
+FROM ({ALL_EVENTS_SQL}) GROUP BY ALL
+"""
+
+
 def approx_patient_counts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many distinct patients had events per month, per year and overall, by family."""
     return sketches.patient_counts(all_events(spark, folder))
 
 
+EXACT_PATIENT_COUNTS_SQL = f"""
+SELECT family, period, count(*) AS events, count(DISTINCT patient_id) AS patients
+FROM (SELECT family, patient_id, unnest([strftime(clock, '%Y-%m'), strftime(clock, '%Y'), 'all']) AS period
+      FROM (SELECT unnest([family, 'any']) AS family, patient_id, make_timestamp(epoch_us(event_ts)) AS clock
+            FROM ({ALL_EVENTS_SQL})))
+WHERE period IS NOT NULL GROUP BY ALL
+"""
+
+
 def approx_cohort_lab_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of every lab test in each cohort, to check the lab limits against the data."""
     return sketches.lab_quantiles(load_labs(spark, folder), materialize(phenotype_labels(spark, folder)))

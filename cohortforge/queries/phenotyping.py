@@ -26,12 +26,12 @@ FIRST_YEAR, LAST_YEAR = 2010, 2014
 # The default diabetes criteria as SQL conditions on an event's name and value.
 IS_TYPE1_CODE = r"regexp_full_match(name, '250\.[0-9][13]')"
 IS_TYPE2_CODE = r"regexp_full_match(name, '250\.(0[02]|[2-9]2?)')"
-IS_RELATED_CODE = r"""(name LIKE '250.%' OR name IN ('256.4', '277.7', '791.5', 'V77.1')
-    OR regexp_full_match(name, '648(\.[08][1-4])?|790\.2[129]?'))"""
-IS_TYPE1_DRUG = "regexp_full_match(name, 'insulin( (aspart|detemir|glargine|lente|nph|reg)|,ultralente)|lantus')"
+IS_RELATED_CODE = f"(name LIKE '250.%' OR name IN {DIABETES.related_dx})"
+IS_TYPE1_DRUG = f"name IN {DIABETES.second_rx}"
 IS_TYPE2_DRUG = f"name IN {DIABETES.first_rx}"
 LIMIT = """CASE WHEN name IN ('hba1c', 'hemoglobin a1c') THEN 6.0::DOUBLE
-    WHEN regexp_full_match(name, '(fasting (blood |plasma )?)?glucose|glucose, serum') THEN 110.0 END"""
+    WHEN name IN ('fasting blood glucose', 'fasting glucose', 'fasting plasma glucose', 'glucose', 'glucose, serum')
+    THEN 110.0 END"""
 IS_ABNORMAL = f"(value > {LIMIT} OR (value = {LIMIT} AND name NOT LIKE 'glucose%'))"
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import DataFrame
 
 from cohortforge.queries import clustering
 from cohortforge.queries.deliveries import EARLY_FEEDS_SQL
 from cohortforge.queries.features import CANDIDATE_FEATURES_SQL, PATIENT_FEATURES_SQL
 from cohortforge.queries.phenotyping import LABELS_SQL
+from cohortforge.session import run_together
 from tests.compare import run_sql
 from tests.matrices import components, feature_matrix, standardized
 from tests.odd_tables import utc, write_tables
@@ -46,39 +50,40 @@ def truth(request) -> Truth:
 
 
 @pytest.fixture(scope="module")
-def points(spark, truth) -> pd.DataFrame:
-    scores = clustering.pca_projection(spark, truth.folder).toPandas()
-    return scores.pivot(index="patient_id", columns="component", values="score")
+def results(spark, truth) -> dict[Callable, pd.DataFrame]:
+    return {query: result.toPandas() for query, result in fit_all(spark, truth.folder).items()}
 
 
 @pytest.fixture(scope="module")
-def kmeans(spark, truth) -> pd.DataFrame:
-    return by_patient(clustering.kmeans_assignments(spark, truth.folder))
+def points(results) -> pd.DataFrame:
+    return results[clustering.pca_projection].pivot(index="patient_id", columns="component", values="score")
 
 
 @pytest.fixture(scope="module")
-def gmm(spark, truth) -> pd.DataFrame:
-    return by_patient(clustering.gmm_assignments(spark, truth.folder))
+def kmeans(results) -> pd.DataFrame:
+    return by_patient(results[clustering.kmeans_assignments])
 
 
 @pytest.fixture(scope="module")
-def alike(tmp_path_factory) -> str:
-    """Ten patients who cannot be told apart."""
-    orders = [(f"p{number}", None, "Lantus", utc(2012, 1, 1)) for number in range(10)]
-    tables = {"medication_orders": orders, "candidate_lines": [("medication", "lantus")]}
-    return write_tables(tmp_path_factory.mktemp("alike"), tables)
+def gmm(results) -> pd.DataFrame:
+    return by_patient(results[clustering.gmm_assignments])
+
 
+def fit_all(spark, folder: str) -> dict[Callable, DataFrame]:
+    fits = (partial(query, spark, folder) for query in FITTING_QUERIES)
+    return dict(zip(FITTING_QUERIES, run_together(spark, *fits)))
 
-def by_patient(result) -> pd.DataFrame:
-    return result.toPandas().set_index("patient_id").sort_index()
+
+def by_patient(result: pd.DataFrame) -> pd.DataFrame:
+    return result.set_index("patient_id").sort_index()
 
 
 def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.linalg.norm(points[:, None] - centres, axis=2)
 
 
-def test_components_are_the_leading_eigenvectors(spark, truth):
-    result = clustering.pca_components(spark, truth.folder).toPandas()
+def test_components_are_the_leading_eigenvectors(results, truth):
+    result = results[clustering.pca_components]
     loadings = result.pivot(index="feature", columns="component", values="loading")
     found = result.groupby("component")[["variance", "variance_share"]].first()
     covariance, variances = truth.scaled.cov(), components(truth.scaled)[0]
@@ -88,8 +93,8 @@ def test_components_are_the_leading_eigenvectors(spark, truth):
     assert_allclose(covariance @ loadings, loadings * variances, atol=1e-9)
 
 
-def test_approximate_components_capture_nearly_all_the_variance(spark, truth):
-    result = clustering.approx_wide_pca(spark, truth.folder).toPandas()
+def test_approximate_components_capture_nearly_all_the_variance(results, truth):
+    result = results[clustering.approx_wide_pca]
     loadings = result.pivot(index="feature", columns="component", values="loading")
     found, exact = result.groupby("component").variance.first(), components(truth.scaled)[0]
     assert_allclose(loadings.T @ loadings, np.eye(10), atol=1e-9)
@@ -104,8 +109,8 @@ def test_projection_equals_the_dense_one_up_to_signs(truth, points):
     assert_allclose(points * np.sign((points * expected).sum()), expected, atol=1e-8)
 
 
-def test_kmeans_assigns_each_patient_to_the_nearest_reported_centre(spark, truth, points, kmeans):
-    result = clustering.kmeans_centres(spark, truth.folder).toPandas()
+def test_kmeans_assigns_each_patient_to_the_nearest_reported_centre(results, truth, points, kmeans):
+    result = results[clustering.kmeans_centres]
     centres = result.pivot(index="cluster_id", columns="component", values="coordinate").to_numpy()
     apart = distances(points.to_numpy(), centres)
     assert kmeans.label.equals(truth.labels)
@@ -121,8 +126,8 @@ def test_kmeans_assigns_each_patient_to_the_nearest_reported_centre(spark, truth
         assert_allclose(centres, points.groupby(kmeans.cluster_id).mean(), atol=0.01)
 
 
-def test_mixture_keeps_the_moments_and_gives_its_own_posteriors(spark, truth, points, gmm):
-    result = clustering.gmm_components(spark, truth.folder).toPandas()
+def test_mixture_keeps_the_moments_and_gives_its_own_posteriors(results, truth, points, gmm):
+    result = results[clustering.gmm_components]
     cells = result.sort_values(["cluster_id", "component", "other_component"])
     weights, means, covariances = cells[["weight", "mean", "covariance"]].to_numpy().T.reshape(3, 3, 10, 10)
     weights, means = weights[:, 0, 0], means[:, :, 0]
@@ -141,8 +146,8 @@ def test_mixture_keeps_the_moments_and_gives_its_own_posteriors(spark, truth, po
     assert gmm.label.equals(truth.labels)
 
 
-def test_cross_table_counts_the_assignments(spark, truth, kmeans, gmm):
-    result = clustering.cluster_and_score(spark, truth.folder).toPandas()
+def test_cross_table_counts_the_assignments(results, truth, kmeans, gmm):
+    result = results[clustering.cluster_and_score]
     assert len(result) == 18
     for cell in result.itertuples():
         assigned = {"kmeans": kmeans, "gmm": gmm}[cell.algorithm]
@@ -152,8 +157,8 @@ def test_cross_table_counts_the_assignments(spark, truth, kmeans, gmm):
         assert cell.purity == majorities.sum() / len(assigned)
 
 
-def test_sweep_agrees_with_the_single_fit_at_three_clusters(spark, truth, points, kmeans):
-    result = clustering.cluster_count_sweep(spark, truth.folder).toPandas().set_index("k").sort_index()
+def test_sweep_agrees_with_the_single_fit_at_three_clusters(results, truth, points, kmeans):
+    result = results[clustering.cluster_count_sweep].set_index("k").sort_index()
     assert result.index.tolist() == result.clusters.tolist() == list(range(2, 11))
     assert set(result.patients) == {len(points)}
     assert set(result.largest_class) == {truth.labels.value_counts().max()}
@@ -164,7 +169,7 @@ def test_sweep_agrees_with_the_single_fit_at_three_clusters(spark, truth, points
     assert result.purity[3] == pd.crosstab(kmeans.cluster_id, kmeans.label).max(axis=1).sum() / len(kmeans)
 
 
-def test_kmeans_from_cohort_means_equals_plain_iteration(spark, truth):
+def test_kmeans_from_cohort_means_equals_plain_iteration(results, truth):
     scaled = standardized(feature_matrix(CANDIDATE_FEATURES_SQL, truth.folder))
     centres = scaled.groupby(truth.labels).mean()
     for _ in range(20):
@@ -172,18 +177,18 @@ def test_kmeans_from_cohort_means_equals_plain_iteration(spark, truth):
         centres.update(scaled.groupby(nearest).mean())
     apart = distances(scaled.to_numpy(), centres.to_numpy())
 
-    result = by_patient(clustering.kmeans_from_cohorts(spark, truth.folder))
+    result = by_patient(results[clustering.kmeans_from_cohorts])
     assert result.label.equals(truth.labels[scaled.index])
     assert result.cluster_id.tolist() == centres.index[apart.argmin(axis=1)].tolist()
     assert_allclose(result.distance, apart.min(axis=1), rtol=0, atol=1e-10)
 
 
-def test_saved_model_scores_later_patients_by_the_early_statistics(spark, truth):
+def test_saved_model_scores_later_patients_by_the_early_statistics(results, truth):
     early = feature_matrix(f"{EARLY_FEEDS_SQL} SELECT * FROM ({PATIENT_FEATURES_SQL})", truth.folder)
     current = feature_matrix(PATIENT_FEATURES_SQL, truth.folder)
     scaled, known = standardized(current, fitted_on=early), current.columns.isin(early.columns)
 
-    result = by_patient(clustering.score_with_saved_models(spark, truth.folder))
+    result = by_patient(results[clustering.score_with_saved_models])
     assert result.index.equals(current.index)
     assert result.is_new.tolist() == (~current.index.isin(early.index)).tolist()
     assert result.known_features.tolist() == current.loc[:, known].count(axis=1).tolist()
@@ -193,10 +198,12 @@ def test_saved_model_scores_later_patients_by_the_early_statistics(spark, truth)
     assert {*result.kmeans_cluster, *result.gmm_cluster} <= {0, 1, 2}
 
 
-@pytest.mark.parametrize("query", FITTING_QUERIES, ids=lambda query: query.__name__)
-def test_no_patients_give_no_rows_and_identical_ones_give_finite_numbers(spark, empty, alike, query):
-    nothing, something = query(spark, empty), query(spark, alike)
-    assert nothing.isEmpty()
-    assert nothing.dtypes == something.dtypes
-    numbers = something.drop("next_distance", "variance_share").toPandas().select_dtypes("number")
-    assert len(numbers) and np.isfinite(numbers).all(axis=None)
+def test_no_patients_give_no_rows_and_identical_ones_give_finite_numbers(spark, empty, tmp_path):
+    orders = [(f"p{number}", None, "Lantus", utc(2012, 1, 1)) for number in range(10)]
+    alike = write_tables(tmp_path, {"medication_orders": orders, "candidate_lines": [("medication", "lantus")]})
+    nothing, something = fit_all(spark, empty), fit_all(spark, alike)
+    for query in FITTING_QUERIES:
+        assert nothing[query].isEmpty(), query
+        assert nothing[query].dtypes == something[query].dtypes, query
+        numbers = something[query].drop("next_distance", "variance_share").toPandas().select_dtypes("number")
+        assert len(numbers) and np.isfinite(numbers).all(axis=None), query

@@ -16,6 +16,7 @@ from cohortforge.queries import (
     scoring,
     validation,
 )
+from cohortforge.session import run_together
 from tests.compare import assert_same_rows, run_sql
 
 SQL_OF = {
@@ -91,10 +92,11 @@ SQL_OF = {
 }
 
 
-@pytest.mark.parametrize("tables", ["usual", "odd", "empty"])
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(SQL_OF[query], folder)
-    assert expected.num_rows or tables == "empty"
-    assert_same_rows(query(spark, folder), expected)
+def test_query_equals_its_sql(spark, usual, odd, empty, query):
+    def check(folder: str) -> None:
+        expected = run_sql(SQL_OF[query], folder)
+        assert expected.num_rows or folder == empty
+        assert_same_rows(query(spark.newSession(), folder), expected)
+
+    run_together(spark, lambda: check(usual), lambda: check(odd), lambda: check(empty))

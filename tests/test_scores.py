@@ -12,23 +12,11 @@ from cohortforge.operators import sketches
 from cohortforge.operators.events import stack_events
 from cohortforge.operators.purity import agreement, purity
 from cohortforge.queries import estimates
-from cohortforge.queries.loading import ALL_EVENTS_SQL, LAB_EVENTS_SQL
+from cohortforge.queries.loading import LAB_EVENTS_SQL
 from cohortforge.queries.phenotyping import LABELS_SQL
 from cohortforge.sources.tables import small_table
 from tests.compare import run_sql
 
-EXACT_PREVALENCE = f"""
-SELECT family, name AS feature, count(*) AS events, count(DISTINCT patient_id) AS patients
-FROM ({ALL_EVENTS_SQL}) GROUP BY ALL
-"""
-EXACT_PATIENT_COUNTS = f"""
-SELECT family, period, count(*) AS events, count(DISTINCT patient_id) AS patients
-FROM (SELECT family, patient_id, unnest([strftime(clock, '%Y-%m'), strftime(clock, '%Y'), 'all']) AS period
-      FROM (SELECT unnest([family, 'any']) AS family, patient_id, make_timestamp(epoch_us(event_ts)) AS clock
-            FROM ({ALL_EVENTS_SQL})))
-WHERE period IS NOT NULL GROUP BY ALL
-"""
-
 
 def samples_of(spark, cells: list[list[int]]):
     rows = [cell for cell, count in np.ndenumerate(cells) for _ in range(count)]
@@ -67,7 +55,10 @@ def test_agreement_does_not_reward_chance(spark, cells, adjusted_rand, mutual_in
 @pytest.mark.parametrize("tables", ["usual", "odd", "empty"])
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(estimates.approx_feature_prevalence, EXACT_PREVALENCE), (estimates.approx_patient_counts, EXACT_PATIENT_COUNTS)],
+    [
+        (estimates.approx_feature_prevalence, estimates.EXACT_PREVALENCE_SQL),
+        (estimates.approx_patient_counts, estimates.EXACT_PATIENT_COUNTS_SQL),
+    ],
     ids=["features", "periods"],
 )
 def test_patient_estimates_are_close(spark, request, tables, query, sql):

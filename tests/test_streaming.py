@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -27,15 +29,10 @@ from cohortforge.streaming.clusters import ClusterScoring, OnlineKMeans
 from cohortforge.streaming.ingest import DiagnosisIngest, LabIngest
 from cohortforge.streaming.labels import LabelStream
 from cohortforge.streaming.runner import read_arrivals, wait_for
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stop_at
 from tests.odd_tables import odd_tables, write_parquet, write_tables
 
-TIMELY_DIAGNOSES = f"""
-SELECT encounter_id, patient_id, event_ts, code FROM ({loading.LINKED_CODES_SQL})
-WHERE code_received_at BETWEEN visit_received_at - INTERVAL 720 HOURS AND visit_received_at + INTERVAL 720 HOURS
-"""
-
 either_side_of_the_marker = pytest.mark.parametrize("finished", [False, True], ids=["unfinished", "finished"])
 
 
@@ -49,6 +46,17 @@ def arriving(spark, tmp_path_factory) -> Callable[[str], DataFrame]:
     return partial(read_arrivals, spark, str(folder), files_per_batch=1)
 
 
+def timely_diagnoses() -> Counter:
+    tables = odd_tables()
+    return Counter(
+        (visit, member, time, code)
+        for visit, member, time, visit_arrival in tables["encounters"]
+        for coded_visit, code, code_arrival in tables["encounter_dx"]
+        if visit and member and code and visit == coded_visit
+        if abs(code_arrival - visit_arrival) <= timedelta(days=30)
+    )
+
+
 def stop_and_resume(job, *inputs, table: str, finished: bool) -> None:
     with stop_at(table, batch=1, finished=finished), pytest.raises(StreamingQueryException, match="on purpose"):
         wait_for(job.start(*inputs))
@@ -65,20 +73,20 @@ def test_each_lab_row_is_stored_or_quarantined_once(spark, arriving, odd, tmp_pa
 
 
 @either_side_of_the_marker
-def test_codes_meet_encounters_whichever_comes_first(spark, arriving, odd, tmp_path, finished):
+def test_codes_meet_encounters_whichever_comes_first(spark, arriving, tmp_path, finished):
     job = DiagnosisIngest(spark, str(tmp_path))
     stop_and_resume(job, arriving("encounters"), arriving("encounter_dx"), table="diagnoses", finished=finished)
-    assert_same_rows(job.diagnoses(), run_sql(TIMELY_DIAGNOSES, odd))
+    assert rows_of(job.diagnoses()) == timely_diagnoses()
 
 
-def test_nightly_runs_match_up_to_thirty_days_apart(spark, odd, tmp_path):
+def test_nightly_runs_match_up_to_thirty_days_apart(spark, tmp_path):
     job, tables, feeds = DiagnosisIngest(spark, str(tmp_path / "out")), odd_tables(), ("encounters", "encounter_dx")
     for night, load_time in enumerate(sorted({row[-1] for row in tables["encounter_dx"]})):
         for feed in feeds:
             rows = [row for row in tables[feed] if row[-1] == load_time]
             write_parquet(tmp_path / feed / f"{night}.parquet", feed, rows)
         wait_for(job.start(*(read_arrivals(spark, str(tmp_path), feed) for feed in feeds)))
-    assert_same_rows(job.diagnoses(), run_sql(TIMELY_DIAGNOSES, odd))
+    assert rows_of(job.diagnoses()) == timely_diagnoses()
 
 
 @either_side_of_the_marker
