@@ -15,7 +15,7 @@ from cohortforge.errors import JobError
 from cohortforge.ml.settings import DEFAULTS, Settings
 from cohortforge.operators.cohorts import cohort_sizes
 from cohortforge.operators.rule_tables import label_by_rules
-from cohortforge.plans import cohorts, experiment, feature_store, ingest
+from cohortforge.plans import cohorts, experiment, feature_store, ingest, outside_orders
 from cohortforge.plans.incremental import FeatureTable, LabelTable
 from cohortforge.queries.catalog import QUERIES
 from cohortforge.queries.features import patient_features
@@ -59,6 +59,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest_files(spark, args.source, args.output, _layout(args), args.strict)
 
 
+def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load outside clinics' order files, whose headers differ, and profile their columns."""
+    return outside_orders.ingest_order_files(spark, args.source, args.output)
+
+
 def _label(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label the patients of CSV feeds as diabetes cases, controls and others."""
     return cohorts.label_files(spark, args.source, args.output, PROFILES[args.profile], _layout(args))
@@ -193,6 +198,7 @@ def _parser() -> ArgumentParser:
         return command
 
     add("ingest", _ingest, csv).add_argument("--strict", action="store_true", help="fail on invalid rows")
+    add("orders", _orders)
     add("label", _label, csv, rules)
     add("phenotypes", _phenotypes, csv).add_argument("--rules", required=True, help="the folder of criteria files")
     add("export", _export, csv, rules)

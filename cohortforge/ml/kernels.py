@@ -79,6 +79,10 @@ class ScaledBatch:
         sums = [np.bincount(self.columns, self.steps * weights[self.rows], self.width) for weights in matrix.T]
         return np.column_stack(sums) + np.outer(self.baseline, matrix.sum(axis=0))
 
+    def distances_to(self, centres: np.ndarray) -> np.ndarray:
+        """The Euclidean distance of every row to every centre."""
+        return np.vstack([distances(block, centres) for block in self.dense_blocks()])
+
     def dense_blocks(self) -> Iterator[np.ndarray]:
         """The rows in order, as dense blocks of bounded size."""
         return (block + self.baseline for block in self._blocks(self.rows, self.columns, self.steps))

@@ -1,8 +1,9 @@
-"""k-means on projected points, and from given cohorts on the standardised features."""
+"""k-means on projected points."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.building import constant
-from cohortforge.ml.kernels import ScaledBatch, Scaler, distances, to_lists, to_matrix, to_structs
-from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
-from cohortforge.ml.sums import sum_matrix
+from cohortforge.ml.kernels import distances, to_lists, to_matrix, to_structs
+from cohortforge.ml.settings import DEFAULTS, Settings
 from cohortforge.operators.purity import class_balance, purity
 from cohortforge.session import run_together
 from cohortforge.sources.tables import small_table
@@ -34,22 +34,19 @@ class Centres:
     coordinates: np.ndarray
     iterations: int = 0
 
-    def ranked(self, point: Column) -> Column:
-        """The ``distance`` and ``cluster_id`` of every centre, nearest first; a tie goes to the lower number."""
-
-        def measure(centre: Column, cluster_id: Column) -> Column:
-            distance = F.sqrt(squared_length(F.zip_with(point, centre, lambda here, there: here - there)))
-            return F.struct(distance.alias("distance"), cluster_id.alias("cluster_id"))
-
-        return F.sort_array(F.transform(constant(self.coordinates.tolist(), "array<array<double>>"), measure))
-
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's nearest ``cluster_id``, the ``distance`` to it and the ``next_distance``.
 
-        ``next_distance`` is null if there is only one centre.
+        A tie goes to the lower number. ``next_distance`` is null if there is only one centre.
         """
+
+        def measure(centre: Column, cluster_id: Column) -> Column:
+            distance = F.sqrt(squared_length(F.zip_with("point", centre, lambda here, there: here - there)))
+            return F.struct(distance.alias("distance"), cluster_id.alias("cluster_id"))
+
+        centres = constant(self.coordinates.tolist(), "array<array<double>>")
         nearest, second = F.get("ranked", 0), F.get("ranked", 1)
-        return points.withColumn("ranked", self.ranked(F.col("point"))).select(
+        return points.withColumn("ranked", F.sort_array(F.transform(centres, measure))).select(
             *points.columns,
             nearest["cluster_id"].alias("cluster_id"),
             nearest["distance"].alias("distance"),
@@ -58,18 +55,16 @@ class Centres:
 
     def describe(self, points: DataFrame) -> DataFrame:
         """Each centre's coordinates with the size and cost of its cluster. Runs a job when called."""
-        clusters = (
-            self.assign(points)
-            .groupBy("cluster_id")
-            .agg(F.count("*"), F.sum(F.col("distance") ** 2), F.sum(squared_length()))
-            .collect()
-        )
-        sizes = {cluster_id: (patients, cost) for cluster_id, patients, cost, _ in clusters}
-        overall = (self.iterations, sum(row[1] for row in clusters), float(sum(row[3] for row in clusters)))
+        clusters = self.assign(points).groupBy("cluster_id")
+        totals = clusters.agg(F.count("*"), F.sum(F.col("distance") ** 2), F.sum(squared_length()))
+        patients, costs, total_cost = Counter(), Counter(), 0.0
+        for cluster_id, size, cost, cost_from_origin in totals.collect():
+            patients[cluster_id], costs[cluster_id] = size, cost
+            total_cost += cost_from_origin
+        overall = (self.iterations, patients.total(), total_cost)
         rows = [
-            (cluster_id, component, coordinate, *sizes.get(cluster_id, (0, 0.0)), *overall)
-            for cluster_id, centre in enumerate(self.coordinates.tolist())
-            for component, coordinate in enumerate(centre, start=1)
+            (cluster_id, component + 1, coordinate, patients[cluster_id], costs[cluster_id], *overall)
+            for (cluster_id, component), coordinate in np.ndenumerate(self.coordinates)
         ]
         return small_table(points.sparkSession, rows, CENTRES_SCHEMA)
 
@@ -81,11 +76,17 @@ def squared_length(point: Column | str = "point") -> Column:
 
 def fit_centres(points: DataFrame, settings: Settings = DEFAULTS) -> Centres:
     """Fit k-means to the ``point`` column, starting from parallel k-means++."""
-    estimator = KMeans(featuresCol="point", k=settings.clusters, maxIter=settings.kmeans_iterations, seed=settings.seed)
-    model = estimator.fit(points.select(array_to_vector("point").alias("point")))
+    # The block solver, which Spark may otherwise pick, fails on fewer distinct points than centres.
+    estimator = KMeans(k=settings.clusters, maxIter=settings.kmeans_iterations, seed=settings.seed, solver="row")
+    model = estimator.fit(points.select(array_to_vector("point").alias("features")))
     return Centres(np.array(model.clusterCenters()), model.summary.numIter)
 
 
+def moved_centres(centres: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each centre at the mean of its points, given their sum and number; one without points stays."""
+    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes[:, None], 1), centres)
+
+
 def sweep_cluster_counts(points: DataFrame, counts: Iterable[int], settings: Settings = DEFAULTS) -> DataFrame:
     """Fit k-means to labelled points for each ``k``, and compare the fits by cost and purity.
 
@@ -120,44 +121,3 @@ def sweep_cluster_counts(points: DataFrame, counts: Iterable[int], settings: Set
         "cost",
         "purity",
     )
-
-
-def refine_cohorts(
-    profiles: DataFrame, scaler: Scaler, labels: Sequence[int], settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Run k-means on stored, labelled profiles, starting at the mean of each label's patients.
-
-    Nothing is random. Each patient gets the ``cluster_id`` of the nearest final centre, which is
-    the label that centre started from, and the ``distance`` to it. Spark ML's estimator takes no
-    starting centres, so each iteration is one pass that sums the patients by nearest centre.
-    """
-    require_patients(scaler.patients, 1)
-
-    def to_centres(scaled: ScaledBatch, centres: np.ndarray) -> np.ndarray:
-        return np.vstack([distances(block, centres) for block in scaled.dense_blocks()])
-
-    def group_sums(group_of: Callable, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        def sums_and_sizes(batch: pa.RecordBatch) -> np.ndarray:
-            scaled = ScaledBatch(batch["entries"], scaler)
-            member = (group_of(batch, scaled)[:, None] == groups).astype(float)
-            return np.column_stack([scaled.transposed_times(member).T, member.sum(axis=0)])
-
-        totals = sum_matrix(profiles.select("label", "entries"), sums_and_sizes)
-        return totals[:, :-1], totals[:, -1:].round()
-
-    names = np.array(sorted(labels), dtype=np.int32)
-    sums, sizes = group_sums(lambda batch, _: batch["label"].to_numpy(), names)
-    present = sizes[:, 0] > 0
-    names, centres = names[present], sums[present] / sizes[present]
-    for _ in range(settings.kmeans_iterations):
-        sums, sizes = group_sums(lambda _, scaled, at=centres: names[to_centres(scaled, at).argmin(axis=1)], names)
-        previous, centres = centres, np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        if np.allclose(centres, previous, rtol=0, atol=1e-13):
-            break
-
-    @F.arrow_udf("cluster_id int, distance double")
-    def nearest_centre(entries: pa.Array) -> pa.Array:
-        apart = to_centres(ScaledBatch(entries, scaler), centres)
-        return to_structs(cluster_id=names[apart.argmin(axis=1)], distance=apart.min(axis=1))
-
-    return profiles.withColumn("nearest", nearest_centre("entries")).select("patient_id", "label", "nearest.*")

@@ -16,6 +16,7 @@ from cohortforge.ml.settings import DEFAULTS, Settings
 from cohortforge.sources.tables import small_table
 
 MIXTURE_SCHEMA = "cluster_id int, component int, other_component int, weight double, mean double, covariance double"
+SMALLEST_SCORE = 1e-10
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,15 +52,16 @@ class Mixture:
 
 
 def fit_mixture(points: DataFrame, settings: Settings = DEFAULTS) -> Mixture:
-    """Fit the mixture to the ``point`` column by expectation-maximisation."""
+    """Fit the mixture to the ``point`` column by expectation-maximisation.
+
+    With few distinct patients, the last components hold nothing but rounding noise. Spark's
+    eigensolver can fail on the covariances of such scores, so they are set to 0.
+    """
     estimator = GaussianMixture(
-        featuresCol="point",
-        k=settings.clusters,
-        maxIter=settings.mixture_iterations,
-        tol=settings.mixture_tolerance,
-        seed=settings.seed,
+        k=settings.clusters, maxIter=settings.mixture_iterations, tol=settings.mixture_tolerance, seed=settings.seed
     )
-    model = estimator.fit(points.select(array_to_vector("point").alias("point")))
+    denoised = F.transform("point", lambda score: F.when(F.abs(score) < SMALLEST_SCORE, 0.0).otherwise(score))
+    model = estimator.fit(points.select(array_to_vector(denoised).alias("features")))
     return Mixture(
         weights=np.array(model.weights),
         means=np.array([gaussian.mean.toArray() for gaussian in model.gaussians]),

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from cohortforge.errors import TooFewPatientsError
 from cohortforge.ml import kmeans, pca, scaling
+from cohortforge.ml.cohort_kmeans import refine_cohorts
 from cohortforge.ml.correlation import correlations
 from cohortforge.ml.mixture import MIXTURE_SCHEMA, fit_mixture
 from cohortforge.ml.model import embed
 from cohortforge.ml.settings import DEFAULTS, require_patients
 from cohortforge.ml.wide_pca import approximate_components
-from cohortforge.operators.phenotype import COHORTS
 from cohortforge.operators.profiles import candidate_profiles, labelled_profiles, to_profiles
 from cohortforge.plans import experiment
 from cohortforge.queries.features import (
@@ -189,8 +189,7 @@ def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
 @_empty_if_too_few("patient_id string, label int, cluster_id int, distance double")
 def kmeans_from_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable clusters grown from the cohort means, showing who resembles another cohort more."""
-    profiles = materialize(candidate_profiles(all_events(spark, folder), load_candidates(spark, folder)))
-    return kmeans.refine_cohorts(profiles, scaling.fit_scaler(profiles), list(COHORTS))
+    return refine_cohorts(materialize(candidate_profiles(all_events(spark, folder), load_candidates(spark, folder))))
 
 
 @_empty_if_too_few(

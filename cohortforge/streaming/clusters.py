@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortforge.ml.kmeans import Centres, fit_centres
+from cohortforge.ml.kmeans import Centres, fit_centres, moved_centres
 from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.settings import DEFAULTS, Settings
 from cohortforge.operators.features import merge_features
@@ -141,8 +141,7 @@ class OnlineKMeans:
         for cluster_id, growth, *shift in signed.groupBy("cluster_id").agg(F.sum("sign"), *shifts).collect():
             sums[cluster_id] += shift
             sizes[cluster_id] += growth
-        moved = np.where(sizes[:, None] > 0, sums / np.maximum(sizes[:, None], 1), centres)
-        rows = zip(range(len(moved)), sizes.tolist(), moved.tolist())
+        rows = zip(range(len(centres)), sizes.tolist(), moved_centres(centres, sums, sizes).tolist())
         self.history.append(step, small_table(self.spark, rows, CENTRE_SCHEMA))
 
 

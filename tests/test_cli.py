@@ -9,6 +9,7 @@ import pytest
 
 from cohortforge.cli import STREAMS, main
 from cohortforge.queries.catalog import QUERIES
+from cohortforge.queries.outside_files import COLUMN_TYPES_SQL, ORDER_TIMES_SQL
 from cohortforge.queries.phenotyping import LABELS_BY_PROFILE_SQL, LABELS_SQL
 from cohortforge.sources.feeds import Feeds
 from tests.compare import assert_same_rows, run_sql
@@ -39,6 +40,16 @@ def test_query_keeps_its_malformed_lines_in_the_output_folder(spark, odd, tmp_pa
     assert sorted(numbers.collect()) == [(line_no,) for line_no, _ in odd_tables()["label_lines"]]
 
 
+def test_order_files_read_like_their_table(spark, odd, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in odd_tables()["order_files"]:
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    assert main(["orders", f"{tmp_path}/in", str(tmp_path)], spark) == 0
+    lines = spark.read.parquet(f"{tmp_path}/order_lines")
+    assert_same_rows(lines.drop("drug_name", "ragged"), run_sql(ORDER_TIMES_SQL, odd))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/column_types"), run_sql(COLUMN_TYPES_SQL, odd))
+
+
 def test_label_takes_a_profile(spark, source, odd, tmp_path):
     assert main(["label", source, str(tmp_path), "--profile", "published"], spark) == 0
     expected = run_sql(f"SELECT patient_id, published_label AS label FROM ({LABELS_BY_PROFILE_SQL})", odd)

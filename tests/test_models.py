@@ -9,8 +9,9 @@ from numpy.testing import assert_allclose
 
 from cohortforge.errors import FitError, MissingInputError, TooFewPatientsError
 from cohortforge.ml import pca, scaling
+from cohortforge.ml.cohort_kmeans import refine_cohorts
 from cohortforge.ml.correlation import correlations
-from cohortforge.ml.kmeans import Centres, refine_cohorts
+from cohortforge.ml.kmeans import Centres
 from cohortforge.ml.mixture import Mixture
 from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.wide_pca import approximate_components
@@ -24,6 +25,7 @@ DEGENERATE = {
     "three patients": np.array([[1.0, 0, 2, 5], [0, 1, 2, 1], [3, 3, 2, 0]]),
     "more features than patients": np.random.default_rng(0).poisson(1.0, (5, 30)).astype(float),
     "two distinct patients": np.array([[1.0, 2], [2, 1]] * 4),
+    "two distinct patients with many features": np.random.default_rng(6).poisson(3.0, (2, 25))[[0, 1, 1, 0, 1]] + 1.0,
     "one feature": np.arange(1.0, 21)[:, None],
     "a third are copies": np.vstack([np.ones((30, 12)), np.random.default_rng(1).poisson(2.0, (60, 12))]),
     "one far outlier": np.vstack([np.full((1, 40), 1e6), np.random.default_rng(2).poisson(1.0, (200, 40))]),
@@ -168,6 +170,5 @@ def test_outlier_belongs_to_the_widest_gaussian(spark):
 
 def test_cohort_centre_that_loses_all_its_patients_stays_and_stays_empty(spark):
     values, labels = np.array([[1.0], [1], [2], [10], [11], [11]]), np.array([1, 1, 2, 2, 3, 3])
-    profiles = profiles_of(spark, values, labels)
-    result = refine_cohorts(profiles, scaling.fit_scaler(profiles), [1, 2, 3]).orderBy("patient_id")
+    result = refine_cohorts(profiles_of(spark, values, labels)).orderBy("patient_id")
     assert [row.cluster_id for row in result.collect()] == [1, 1, 1, 3, 3, 3]
