@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.text import normalize_name
 from cohortforge.operators.events import FAMILIES, feed_events, feed_names
 from cohortforge.operators.features import tally_events
+from cohortforge.operators.joins import look_up_names
 from cohortforge.sources.feeds import Feeds
 from cohortforge.sources.storage import materialize
 
@@ -73,5 +74,5 @@ def list_coverage(feeds: Feeds, candidates: DataFrame) -> DataFrame:
 
 
 def _events_named(feeds: Feeds, names: DataFrame) -> DataFrame:
-    """The events with given names. Stored, a few are known to be few, and filter the feeds as they are read."""
-    return feed_events(feeds).join(materialize(names), names.columns, "left_semi")
+    """The events with the given names. A few names filter the feeds as they are read."""
+    return look_up_names(feed_events(feeds), materialize(names), names.columns, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.operators.events import DIAGNOSIS, FAMILIES, LAB, MEDICATION
-from cohortforge.operators.joins import look_up
+from cohortforge.operators.joins import look_up_names
 
 TALLY_KEY = ("patient_id", "family", "feature")
 SAMPLE_ID_DIGITS = 9
@@ -55,13 +55,13 @@ def merge_features(features: DataFrame) -> DataFrame:
 
 def keep_candidates(events: DataFrame, candidates: DataFrame) -> DataFrame:
     """The stacked events whose name is, exactly, on the candidate list named after their family."""
-    return look_up(events, _listed_names(candidates), ["family", "name"], "left_semi")
+    return look_up_names(events, _listed_names(candidates), ["family", "name"], "left_semi")
 
 
 def mark_candidates(events: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add ``listed``, which is true for the events that `keep_candidates` keeps and null for the rest."""
     listed = _listed_names(candidates).distinct().withColumn("listed", F.lit(True))
-    return look_up(events, listed, ["family", "name"], "left")
+    return look_up_names(events, listed, ["family", "name"], "left")
 
 
 def qualify_names(events: DataFrame) -> DataFrame:

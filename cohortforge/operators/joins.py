@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Coalescing to more partitions than there are moves no row.
 ALL_PARTITIONS = 2**31 - 1
+MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000
 
 
@@ -22,6 +23,16 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, ho
     return rows.join(lookup.coalesce(ALL_PARTITIONS), on, how)
 
 
+def look_up_names(rows: DataFrame, names: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a list or vocabulary that is cheap to read. Runs a job when called, to measure it.
+
+    Shuffling events by their few and uneven names is worth avoiding well past the size up to
+    which Spark broadcasts by itself. Beyond `MAX_BROADCAST_BYTES` this is a plain `look_up`.
+    """
+    size = names.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return rows.join(F.broadcast(names), on, how) if size <= MAX_BROADCAST_BYTES else look_up(rows, names, on, how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner-join distinct rows to a lookup, spreading each key over tasks by its number of rows.
 

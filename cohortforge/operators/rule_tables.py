@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION, feed_events, feed_names
-from cohortforge.operators.joins import by_patient
+from cohortforge.operators.joins import by_patient, look_up_names
 from cohortforge.operators.phenotype import CASE, CONTROL, OTHER, Evidence, breaks_limit
 from cohortforge.sources.feeds import Feeds
 from cohortforge.sources.lists import LIMIT_SET
@@ -110,13 +110,9 @@ def match_names(names: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _matched_events(feeds: Feeds, rules: DataFrame) -> DataFrame:
-    """Each event once per phenotype that it matters to, or once with a null phenotype.
-
-    The matches are stored so that Spark knows their size: it broadcasts them if they are few, and
-    otherwise splits the join's hot names.
-    """
+    """Each event once per phenotype that it matters to, or once with a null phenotype."""
     matches = materialize(match_names(feed_names(feeds), rules))
-    return feed_events(feeds).join(matches, ["family", "name"], "left")
+    return look_up_names(feed_events(feeds), matches, ["family", "name"], "left")
 
 
 def _count_memberships(feeds: Feeds, rules: DataFrame, criteria: Criteria) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.vectors import sparse_parts, sparse_vector
-from cohortforge.operators.joins import by_patient
+from cohortforge.operators.joins import by_patient, look_up_names
 from cohortforge.operators.numbering import number_rows
 
 
@@ -20,13 +20,12 @@ def build_vectors(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One ``(patient_id, features)`` row per patient of a long table that has no feature twice.
 
     The vector is as long as the vocabulary, and features outside it are left out. A value of 0
-    stays an entry. Spark broadcasts the vocabulary while it is small, and otherwise splits the
-    join's hot features.
+    stays an entry.
     """
     size = vocabulary.agg(F.count("*").cast("int")).scalar()
     vector = sparse_vector(F.col("size"), F.col("entries.idx"), F.col("entries.value"))
     return (
-        by_patient(features.join(vocabulary, "feature"))
+        by_patient(look_up_names(features, vocabulary, "feature"))
         .agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("entries"))
         .withColumn("size", size)
         .select("patient_id", vector.alias("features"))
@@ -43,7 +42,7 @@ def vector_entries(vectors: DataFrame) -> DataFrame:
 
 def vector_features(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The long feature table that sparse vectors hold, from which they can be clustered."""
-    return vector_entries(vectors).join(vocabulary, "idx").select("patient_id", "feature", "value")
+    return look_up_names(vector_entries(vectors), vocabulary, "idx").select("patient_id", "feature", "value")
 
 
 def index_patients(features: DataFrame) -> DataFrame:

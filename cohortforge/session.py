@@ -13,9 +13,10 @@ MAX_CONCURRENT_JOBS = 12
 
 # Results are the same under any session; these settings only make the jobs faster and leaner.
 RECOMMENDED_SETTINGS = {
-    # Joins rely on these two to broadcast what is small and to split hot keys.
+    # Joins rely on these to broadcast what is small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small micro-batch is cached and written as few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A task keeps a sketch for this many features before it falls back to sorting its rows.

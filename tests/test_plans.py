@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.operators.joins import salted_join
+from cohortforge.operators import joins
 from cohortforge.queries import features, loading, patient_lists, phenotyping, scoring
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables, write_tables
@@ -31,6 +31,7 @@ def as_if_large(spark) -> SparkSession:
     """A session in which nothing is small enough to broadcast, and a few kilobytes count as skew."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
@@ -100,7 +101,16 @@ def test_join_splits_a_hot_key_between_tasks(as_if_large, tmp_path, query, table
 def test_salted_join_spreads_a_hot_key_and_loses_no_row(as_if_large):
     rows = as_if_large.range(60_000).select("id", F.greatest("id", F.lit(40_000)).alias("key"))
     lookup = as_if_large.range(0, 70_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
-    joined = salted_join(rows, lookup, "key")
+    joined = joins.salted_join(rows, lookup, "key")
     assert_same_rows(joined, rows.join(lookup, "key"))
     per_task = joined.select(F.spark_partition_id()).toPandas().value_counts()
     assert per_task.max() < per_task.sum() / 3
+
+
+@pytest.mark.parametrize("query", [features.candidate_features, features.feature_vectors])
+def test_names_are_broadcast_only_while_they_are_small(as_if_large, odd, monkeypatch, query):
+    assert "BroadcastHashJoin" in plan_of(query(as_if_large, odd))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    result = query(as_if_large, odd)
+    assert_same_rows(result, run_sql(SQL_OF[query], odd))
+    assert "Broadcast" not in plan_of(result)
