@@ -53,6 +53,6 @@ def _next_centres(profiles: DataFrame, scaler: Scaler, labels: np.ndarray, centr
         is_member = (groups[:, None] == labels).astype(float)
         return np.column_stack([scaled.transposed_times(is_member).T, is_member.sum(axis=0)])
 
-    totals = sum_matrix(profiles.select("label", "entries"), sums_and_sizes)
+    totals = sum_matrix(profiles.select("label", "entries"), sums_and_sizes, (len(labels), len(scaler.features) + 1))
     sums, sizes = totals[:, :-1], totals[:, -1].round()
     return sums / sizes[:, None] if centres is None else moved_centres(centres, sums, sizes)

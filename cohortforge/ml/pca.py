@@ -79,13 +79,14 @@ def fit_projection(profiles: DataFrame, settings: Settings = DEFAULTS) -> Projec
     """Fit the scaling and the exact leading components of stored profiles."""
     scaler = fit_scaler(profiles)
     require_patients(scaler.patients, 2)
-    if len(scaler.features) > MAX_DENSE_FEATURES:
+    width = len(scaler.features)
+    if width > MAX_DENSE_FEATURES:
         return search_projection(profiles, scaler, settings, EXACT)
 
     def scatter(batch: pa.RecordBatch) -> np.ndarray:
         return sum(block.T @ block for block in ScaledBatch(batch["entries"], scaler).dense_blocks())
 
-    covariance = sum_matrix(profiles.select("entries"), scatter) / (scaler.patients - 1)
+    covariance = sum_matrix(profiles.select("entries"), scatter, (width, width)) / (scaler.patients - 1)
     return _leading(scaler, *eigenpairs(covariance), settings.components)
 
 
@@ -125,7 +126,7 @@ def _covariance_product(profiles: DataFrame, scaler: Scaler) -> Callable[[np.nda
             scaled = ScaledBatch(batch["entries"], scaler)
             return scaled.transposed_times(scaled.times(directions))
 
-        return sum_matrix(profiles.select("entries"), product) / (scaler.patients - 1)
+        return sum_matrix(profiles.select("entries"), product, directions.shape) / (scaler.patients - 1)
 
     return multiply
 

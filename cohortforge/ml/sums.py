@@ -1,7 +1,8 @@
-"""Summing a matrix over all patients: the one distributed step of every fit in this package."""
+"""Summing a matrix over all patients: the distributed step of the fits that are not Spark ML's."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,7 +11,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from cohortforge.ml.kernels import to_arrays, to_matrix
+from cohortforge.ml.kernels import to_arrays
+
+# Spark adds up a few long arrays far faster than many short ones, so a matrix is cut to this length.
+CELLS_PER_PIECE = 4_096
 
 BatchMatrix = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -34,7 +38,13 @@ def sum_matrix_rows(rows: DataFrame, matrix_of: BatchMatrix) -> DataFrame:
     )
 
 
-def sum_matrix(rows: DataFrame, matrix_of: BatchMatrix) -> np.ndarray:
+def sum_matrix(rows: DataFrame, matrix_of: BatchMatrix, shape: tuple[int, int]) -> np.ndarray:
     """The same sum, collected. For matrices of a model's size, over at least one row."""
-    sums = sum_matrix_rows(rows, matrix_of).toArrow().sort_by("row")["sums"].combine_chunks()
-    return to_matrix(sums, len(sums[0]))
+    cells = math.prod(shape)
+    piece = min(cells, CELLS_PER_PIECE)
+
+    def pieces(batch: pa.RecordBatch) -> np.ndarray:
+        return np.pad(matrix_of(batch).ravel(), (0, -cells % piece)).reshape(-1, piece)
+
+    sums = sum_matrix_rows(rows, pieces).toArrow().sort_by("row")["sums"].combine_chunks()
+    return sums.flatten().to_numpy()[:cells].reshape(shape)

@@ -99,7 +99,7 @@ def _best_directions(table: DataFrame, block: int) -> tuple[np.ndarray, np.ndarr
         rows = to_matrix(batch["directions"], 2 * block)
         return rows.T @ rows
 
-    gram = sum_matrix(table.select("directions"), products)
+    gram = sum_matrix(table.select("directions"), products, (2 * block, 2 * block))
     orthonormal = np.linalg.inv(np.linalg.cholesky(gram[:block, :block])).T
     variances, rotation = eigenpairs(orthonormal.T @ gram[:block, block:] @ orthonormal)
     mix = orthonormal @ rotation

@@ -36,7 +36,7 @@ _NEEDED_VALUES = {
 }
 
 
-def row_checks(feed: str) -> dict[str, Column]:
+def row_conditions(feed: str) -> dict[str, Column]:
     """What a raw row must satisfy, by priority, under the reason for rejecting it otherwise."""
     checks = {reason: is_present(column) for reason, column in _NEEDED_VALUES[feed].items()}
     if feed == "lab_results":
@@ -47,7 +47,7 @@ def row_checks(feed: str) -> dict[str, Column]:
 @built_once
 def is_usable(feed: str) -> Column:
     """Whether a raw row passes all checks of its feed."""
-    return reduce(and_, row_checks(feed).values())
+    return reduce(and_, row_conditions(feed).values())
 
 
 def clean_labs(lab_results: DataFrame, *keep: Column | str) -> DataFrame:

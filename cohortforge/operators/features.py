@@ -36,7 +36,7 @@ def build_features(events: DataFrame, candidates: DataFrame | None = None) -> Da
     """The long feature table of stacked events, in one aggregation.
 
     Families share one namespace; where a patient has a name in several, the largest value counts.
-    With ``candidates``, each family keeps only the names on its own list.
+    With ``candidates``, which are read at once, each family keeps only the names on its own list.
     """
     kept = events if candidates is None else keep_candidates(events, candidates)
     return kept.groupBy("patient_id", F.col("name").alias("feature")).agg(feature_value(F.lit(True)).alias("value"))

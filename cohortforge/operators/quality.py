@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.functions.text import is_present, strip
-from cohortforge.operators.events import clean_labs, clean_visits, feed_events, is_usable, row_checks
+from cohortforge.operators.events import clean_labs, clean_visits, feed_events, is_usable, row_conditions
 from cohortforge.operators.joins import ALL_PARTITIONS, look_up
 from cohortforge.sources.feeds import Feeds
 
@@ -144,4 +144,4 @@ def audit_lab_units(lab_results: DataFrame) -> DataFrame:
 
 
 def _first_failure(feed: str) -> Column:
-    return F.coalesce(*(F.when(~passed, reason) for reason, passed in row_checks(feed).items()))
+    return F.coalesce(*(F.when(~passed, reason) for reason, passed in row_conditions(feed).items()))

@@ -180,7 +180,7 @@ def cluster_and_score(spark: SparkSession, folder: str, output: str | None = Non
     "k int, patients bigint, total_cost double, largest_class bigint, clusters int, cost double, purity double"
 )
 def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The cost and purity of k-means with 2 to 10 clusters, to judge the default of three."""
+    """The cost and purity of k-means with 2 to 10 clusters, to weigh the default of three."""
     projection, points = embed(_labelled_profiles(spark, folder))
     require_patients(projection.scaler.patients, max(SWEPT_CLUSTER_COUNTS))
     return kmeans.sweep_cluster_counts(points, SWEPT_CLUSTER_COUNTS)

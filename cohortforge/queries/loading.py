@@ -75,7 +75,7 @@ def quarantine_rejects(spark: SparkSession, folder: str, output: str | None = No
 
 
 REJECT_COUNTS_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT 'lab_results' AS feed,
            CASE WHEN coalesce(numeric_result, '') = '' THEN 'no_result'
                 WHEN coalesce(member_id, '') = '' THEN 'no_patient'
@@ -101,7 +101,7 @@ WITH judged AS (
     FROM encounter_dx
 )
 SELECT feed, reason, count(*) AS rejected_rows, (sum(count(*)) OVER (PARTITION BY feed))::BIGINT AS feed_rows
-FROM judged GROUP BY feed, reason QUALIFY reason IS NOT NULL
+FROM checked GROUP BY feed, reason QUALIFY reason IS NOT NULL
 """
 
 

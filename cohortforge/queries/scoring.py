@@ -84,16 +84,16 @@ def weighted_purity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STUDY_PURITY_SQL = """
-WITH judged AS (
+WITH checked AS (
     SELECT *, cluster_id IS NULL OR class_id IS NULL OR patients IS NULL OR patients < 0 AS ignored FROM site_tallies
 ), cells AS (
-    SELECT study_id, cluster_id, class_id, sum(patients) AS cell FROM judged WHERE NOT ignored GROUP BY ALL
+    SELECT study_id, cluster_id, class_id, sum(patients) AS cell FROM checked WHERE NOT ignored GROUP BY ALL
 ), clusters AS (
     SELECT study_id, cluster_id, sum(cell) AS size, max(cell) AS majority FROM cells GROUP BY ALL
 )
 SELECT study_id, ignored_rows, coalesce(sum(size), 0)::BIGINT AS samples,
        coalesce(sum(majority), 0)::BIGINT AS majority_total, sum(majority) / nullif(sum(size), 0) AS purity
-FROM (SELECT study_id, count(*) FILTER (ignored) AS ignored_rows FROM judged GROUP BY study_id)
+FROM (SELECT study_id, count(*) FILTER (ignored) AS ignored_rows FROM checked GROUP BY study_id)
 LEFT JOIN clusters USING (study_id) GROUP BY study_id, ignored_rows
 """
 

@@ -31,7 +31,7 @@ from cohortforge.streaming.labels import LabelStream
 from cohortforge.streaming.runner import read_arrivals, wait_for
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stop_at
-from tests.odd_tables import odd_tables, write_parquet, write_tables
+from tests.odd_tables import odd_tables, utc, write_parquet, write_tables
 
 either_side_of_the_marker = pytest.mark.parametrize("finished", [False, True], ids=["unfinished", "finished"])
 
@@ -113,6 +113,21 @@ def test_late_results_correct_their_own_day(spark, arriving, odd, tmp_path, fini
     assert_same_rows(job.days(), daily_abnormal_counts(loading.load_labs(spark, odd)))
 
 
+def test_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    job, day = AbnormalLabMonitor(spark, str(tmp_path / "out")), utc(2014, 1, 1)
+    write_parquet(tmp_path / "lab_results" / "first.parquet", "lab_results", [("ada", day, "HbA1c", "5.5")])
+    write_parquet(tmp_path / "late.parquet", "lab_results", [("ben", day, "HbA1c", "6.0")])
+    query = job.start(read_arrivals(spark, str(tmp_path), "lab_results"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.days()) == {(day.date(), "hba1c", 1, 0, 0.0): 1}
+        (tmp_path / "lab_results" / "late.parquet").hardlink_to(tmp_path / "late.parquet")
+        query.processAllAvailable()
+        assert rows_of(job.days()) == {(day.date(), "hba1c", 2, 1, 0.5): 1}
+    finally:
+        query.stop()
+
+
 def test_scoring_resumes_with_the_first_model_and_equals_scoring_at_once(spark, arriving, odd, usual, tmp_path):
     job, lines = ClusterScoring(spark, str(tmp_path)), arriving("feature_lines")
     with stop_at("scores/changes", batch=1, finished=False), pytest.raises(StreamingQueryException):
