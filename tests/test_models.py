@@ -12,7 +12,7 @@ from cohortforge.ml import pca, scaling
 from cohortforge.ml.cohort_kmeans import refine_cohorts
 from cohortforge.ml.correlation import correlations
 from cohortforge.ml.kmeans import Centres
-from cohortforge.ml.mixture import Mixture
+from cohortforge.ml.mixture import Mixture, fit_mixture
 from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.wide_pca import approximate_components
 from cohortforge.plans.experiment import purity_report
@@ -124,6 +124,13 @@ def test_degenerate_patients_give_a_sound_model(spark, case):
     assert (placed.distance**2).sum() < (points**2).sum()
 
 
+def test_mixture_takes_rounding_noise_for_zero(spark):
+    points = [([3.0, 2e-16, -1e-33],), ([-3.0, -4e-17, 5e-32],), ([0.5, 1e-16, 0.0],)]
+    mixture = fit_mixture(small_table(spark, points, "point array<double>"))
+    assert mixture.means[:, 0].any()
+    assert not mixture.means[:, 1:].any() and not mixture.covariances[:, 1:].any()
+
+
 def test_two_patients_are_too_few_to_cluster(spark):
     profiles = profiles_of(spark, np.eye(2), labels=np.array([1, 3]))
     with pytest.raises(TooFewPatientsError):
