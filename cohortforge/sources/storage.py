@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+import warnings
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from cohortforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as the Parquet table ``folder/name`` and return the stored table.
@@ -34,6 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "table"), "rows")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for the steps of one computation: its tables are removed at the end of the block."""
+    numbers = count()
+    with files.temporary_folder(spark, _shared_folder(spark), "cohortforge-steps") as folder:
+        yield lambda rows: write_table(rows, folder, f"step-{next(numbers)}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, which keeps their partitions and order."""
     context = rows.sparkSession.sparkContext
@@ -64,8 +76,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    one_machine = context.master.partition("[")[0] == "local"
     if folder:
+        if folder.startswith("file:") and not one_machine:
+            warnings.warn(f"{folder} must be the same mounted folder on every machine.", stacklevel=1)
         return folder
-    if context.master.partition("[")[0] == "local":
+    if one_machine:
         return f"file:{tempfile.gettempdir()}"
     raise NoSharedFolderError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
