@@ -27,6 +27,8 @@ from cohortforge.sources.storage import scratch_tables
 # this many times as frequent in toxic text. The token's own word must lean half as much.
 MIN_SURPRISE = 11.0
 MIN_LIFT = 8.0
+# No single text can make a stem suspect, however many words with that stem it has.
+MAX_WORDS_PER_STEM = 3
 # Toxic words count most when they stand within this many tokens of each other.
 PASSAGE_TOKENS = 256
 SCORE_PENALTY = 0.1
@@ -89,13 +91,15 @@ def label_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     share = (toxic[texts].sum() + 1) / (len(pairs) + 2)
 
     def occurrences(stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the toxic and the clean texts that have its stem."""
-        found, owners = np.divmod(distinct(stems[words] * len(toxic) + texts), max(len(toxic), 1))
-        return tuple(np.bincount(found[toxic[owners] == side], minlength=len(stems))[stems] for side in (True, False))
+        """For each word, the different words with its stem in each toxic text, and in each clean one."""
+        keys, counts = np.unique(stems[words].astype(np.int64) * len(toxic) + texts, return_counts=True)
+        found, owners = np.divmod(keys, max(len(toxic), 1))
+        counts = np.minimum(counts, MAX_WORDS_PER_STEM)
+        return tuple(np.bincount(found, counts * (toxic[owners] == side), len(stems))[stems] for side in (True, False))
 
     marked = np.zeros(len(tokens.words), bool)
     for template in STEMS:
-        in_toxic, in_clean = occurrences(template.of(tokens.words).dictionary_encode().indices.to_numpy().astype(np.int64))
+        in_toxic, in_clean = occurrences(template.of(tokens.words).dictionary_encode().indices.to_numpy())
         leaning = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
         surprise = in_toxic * np.log(leaning / share) + in_clean * np.log((1 - leaning) / (1 - share))
         marked |= (surprise >= MIN_SURPRISE) & (in_toxic / share >= MIN_LIFT * in_clean / (1 - share))
