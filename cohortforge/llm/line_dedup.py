@@ -19,7 +19,7 @@ SPACES = " \t\r\x0b\x0c"
 LINES_PER_BUCKET = 256
 
 
-def drop_boilerplate(pages: DataFrame, max_share: float = 0.25, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
     """Remove the lines of ``text`` that are on more than ``max_share`` of the pages of their ``host``.
 
     A line must also be on ``min_pages`` pages, which protects the content of very small sites. Lines

@@ -152,6 +152,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible text of every web page, without the lines that are on over a quarter of its host's pages."""
+    """The visible text of every web page, without the lines that are on over 5% of its host's pages."""
     columns = host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
     return drop_boilerplate(materialize(read_corpus(spark, folder, "pages").select("page_id", *columns)))

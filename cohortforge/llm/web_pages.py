@@ -31,7 +31,7 @@ def visible_text(html: Column) -> Column:
     Unclosed elements are tolerated, and null stays null.
     """
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, HIDDEN, ""), BLOCK_TAG, "\n"), OTHER_TAG, "")
-    lines = F.transform(F.split(decode_entities(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f ")))
+    lines = F.transform(F.split(decode_entities(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\xa0")))
     return F.array_join(F.array_remove(lines, ""), "\n")
 
 
