@@ -18,10 +18,13 @@ from cohortforge.sources.batch_tables import KeyedTable
 from cohortforge.sources.storage import cached
 from cohortforge.sources.tables import schema_of
 
+# By default Spark skips, without a word, files that are a week older than the newest it has seen.
+MAX_FILE_AGE = "365000d"
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder/<table>`` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema_of(table))
+    """The Parquet files that arrive in ``folder/<table>`` as a stream, oldest first and however old."""
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{folder}/{table}")
