@@ -11,14 +11,19 @@ from cohortforge.operators.features import tally_events
 from cohortforge.operators.joins import look_up_names
 from cohortforge.sources.feeds import Feeds
 from cohortforge.sources.storage import materialize
+from cohortforge.sources.tables import small_table
 
 
 def family_sizes(events: DataFrame) -> DataFrame:
-    """Per family with any event: its ``events``, its ``feature_rows`` and its distinct ``features``."""
+    """Per family: its ``events``, its ``feature_rows`` and its distinct ``features``, all 0 if it loaded nothing."""
     tallies = tally_events(events)
     per_name = tallies.groupBy("family", "feature").agg(F.sum("events").alias("events"), F.count("*").alias("rows"))
-    return per_name.groupBy("family").agg(
-        F.sum("events").alias("events"), F.sum("rows").alias("feature_rows"), F.count("*").alias("features")
+    zeros = [(family, 0, 0) for family in FAMILIES]
+    nothing = small_table(events.sparkSession, zeros, "family string, events int, rows int")
+    return (
+        per_name.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("family")
+        .agg(F.sum("events").alias("events"), F.sum("rows").alias("feature_rows"), F.count("feature").alias("features"))
     )
 
 

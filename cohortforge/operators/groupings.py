@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.operators.joins import by_patient, look_up, salted_join
+from cohortforge.operators.joins import by_patient, look_up, look_up_names, salted_join
 from cohortforge.sources.storage import materialize
 
 TOP_FEATURES = 5
@@ -28,12 +28,12 @@ def top_features(groupings: DataFrame, features: DataFrame, count: int = TOP_FEA
     def totals(condition, name: str, *key: str) -> DataFrame:
         return counts.where(condition).select(*key, F.col("patients_with").alias(name))
 
-    compared = (
-        counts.where(in_cluster & has_feature)
-        .join(totals(~in_cluster & ~has_feature, "run_size", "run_id"), "run_id")
-        .join(totals(~in_cluster & has_feature, "run_with", "run_id", "feature"), ["run_id", "feature"])
-        .join(totals(in_cluster & ~has_feature, "cluster_size", "run_id", "cluster_id"), ["run_id", "cluster_id"])
-    )
+    # There are few runs, so a join by run would leave each to one task unless its totals are broadcast.
+    cells = counts.where(in_cluster & has_feature)
+    cells = look_up_names(cells, totals(~in_cluster & ~has_feature, "run_size", "run_id"), "run_id")
+    run_totals = totals(~in_cluster & has_feature, "run_with", "run_id", "feature")
+    cluster_sizes = totals(in_cluster & ~has_feature, "cluster_size", "run_id", "cluster_id")
+    compared = look_up_names(cells, run_totals, ["run_id", "feature"]).join(cluster_sizes, ["run_id", "cluster_id"])
     patients_with, cluster_size, run_with, run_size = (
         F.col(column).cast("decimal(18, 0)") for column in ("patients_with", "cluster_size", "run_with", "run_size")
     )

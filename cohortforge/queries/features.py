@@ -72,8 +72,10 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FAMILY_SIZES_SQL = f"""
-SELECT family, sum(events)::BIGINT AS events, count(*) AS feature_rows, count(DISTINCT feature) AS features
-FROM ({FAMILY_FEATURES_SQL}) GROUP BY family
+SELECT family, coalesce(sum(events), 0)::BIGINT AS events, count(feature) AS feature_rows,
+       count(DISTINCT feature) AS features
+FROM (VALUES ('diagnosis'), ('medication'), ('lab')) families(family)
+LEFT JOIN ({FAMILY_FEATURES_SQL}) USING (family) GROUP BY family
 """
 
 
