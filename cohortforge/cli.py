@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from inspect import signature
 
@@ -14,14 +14,18 @@ from cohortforge.criteria import CANDIDATE_LISTS, PROFILES
 from cohortforge.errors import JobError
 from cohortforge.ml.settings import DEFAULTS, Settings
 from cohortforge.operators.cohorts import cohort_sizes
+from cohortforge.operators.events import FAMILIES, feed_events
+from cohortforge.operators.features import SAMPLE_ONE_IN
 from cohortforge.operators.rule_tables import label_by_rules
 from cohortforge.plans import cohorts, experiment, feature_store, ingest, outside_orders
 from cohortforge.plans.incremental import FeatureTable, LabelTable
 from cohortforge.queries.catalog import QUERIES
 from cohortforge.queries.features import patient_features
 from cohortforge.session import build_session
+from cohortforge.sources import csv_files
+from cohortforge.sources.exports import USUAL_NAMES, ExportNames
 from cohortforge.sources.feeds import CsvLayout, Feeds, read_csv_feeds, read_feeds
-from cohortforge.sources.lists import candidates_from, read_rules
+from cohortforge.sources.lists import candidates_from, read_candidates, read_rules
 from cohortforge.sources.storage import write_table
 from cohortforge.sources.tables import read_table
 from cohortforge.streaming.aggregates import AbnormalLabMonitor, FeatureStream
@@ -61,12 +65,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load outside clinics' order files, whose headers differ, and profile their columns."""
-    return outside_orders.ingest_order_files(spark, args.source, args.output)
+    order_files = csv_files.read_whole_files(spark, args.source)
+    write_table(csv_files.infer_column_types(order_files), args.output, "column_types")
+    return outside_orders.ingest_orders(order_files, args.output)
 
 
 def _label(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Label the patients of CSV feeds as diabetes cases, controls and others."""
-    return cohorts.label_files(spark, args.source, args.output, PROFILES[args.profile], _layout(args))
+    """Label the patients as diabetes cases, controls and others."""
+    criteria = PROFILES[args.profile]
+    return cohorts.store_labels(_events(spark, args, criteria.codes), args.output, criteria)
 
 
 def _phenotypes(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -82,37 +89,49 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored.groupBy("cohort", "family").count().orderBy("cohort", "family")
 
 
+def _share(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write all labels and features as tab-separated files, and show the rows that had to be set aside."""
+    return cohorts.export_patients(_events(spark, args), args.output, _export_names(args), PROFILES[args.profile])
+
+
 def _features(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Build features, their vocabulary and patient vectors from CSV feeds."""
-    return feature_store.build_from_files(spark, args.source, args.output, _layout(args))
+    """Build features, their vocabulary and patient vectors."""
+    candidates, families = _lists(spark, args, default={})
+    return feature_store.store_features(_events(spark, args), args.output, candidates, families)
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cluster the vectors that the features command stored, and score them against the stored labels."""
+    return experiment.cluster_stored(spark, args.source, args.output, _settings(args))
 
 
 def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Cluster the patients of CSV feeds on all and on candidate features, and compare the purities."""
-    candidates = candidates_from(spark, CANDIDATE_LISTS[args.profile]) if args.diabetes_candidates else None
-    return experiment.compare_feature_sets(
-        spark, args.source, args.output, PROFILES[args.profile], _settings(args), _layout(args), candidates
-    )
+    """Cluster the patients on all and on candidate features, and compare the purities."""
+    lists = _lists(spark, args, default={family: f"{args.source}/candidates/{family}.txt" for family in FAMILIES})
+    criteria = PROFILES[args.profile]
+    return experiment.compare_feature_sets(_events(spark, args), args.output, *lists, criteria, _settings(args))
 
 
 def _sample(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Cluster a patient sample of features.tsv and score it against labels.tsv."""
-    return experiment.cluster_exported_sample(spark, args.source, args.output, _settings(args))
+    """Cluster a patient sample of exported features, and score it against exported labels."""
+    names = _export_names(args)
+    return experiment.cluster_exported_sample(spark, args.source, args.output, _settings(args), args.one_in, names)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Fit scaling, components and both cluster models to CSV feeds, and save them."""
-    experiment.train(_csv_feeds(spark, args), args.output, _settings(args))
+    """Fit scaling, components and both cluster models, and save them."""
+    experiment.train(_events(spark, args), args.output, _settings(args))
 
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Place the patients of CSV feeds in the clusters of a saved model."""
-    return write_table(experiment.score(_csv_feeds(spark, args), args.model), args.output, "scores")
+    """Place the patients in the clusters of a saved model."""
+    return write_table(experiment.score(_events(spark, args), args.model), args.output, "scores")
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a delivery of CSV feeds into stored feature and label tables."""
-    feeds, labels = _csv_feeds(spark, args), LabelTable(spark, args.output, PROFILES[args.profile])
+    feeds = read_csv_feeds(spark, args.source, f"{args.output}/deliveries/{args.number}", _layout(args))
+    labels = LabelTable(spark, args.output, PROFILES[args.profile])
     FeatureTable(spark, args.output).apply(args.number, feeds)
     labels.apply(args.number, feeds)
     return cohort_sizes(labels.labels())
@@ -152,19 +171,36 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a question in SQL about CSV feeds, each a view under its own name."""
-    return write_table(_csv_feeds(spark, args).sql(args.question), args.output, "answer")
+    feeds = read_csv_feeds(spark, args.source, args.output, _layout(args), whole=True)
+    return write_table(feeds.sql(args.question), args.output, "answer")
 
 
 def _layout(args: Namespace) -> CsvLayout:
-    return CsvLayout(dict(args.file), line_breaks=not args.no_line_breaks)
+    return CsvLayout(dict(args.file), line_end="\r" if args.carriage_returns else "\n")
 
 
 def _csv_feeds(spark: SparkSession, args: Namespace) -> Feeds:
-    return read_csv_feeds(spark, args.source, _layout(args))
+    return read_csv_feeds(spark, args.source, args.output, _layout(args))
+
+
+def _events(spark: SparkSession, args: Namespace, told_apart: Collection[str] | None = None) -> DataFrame:
+    return ingest.stored_events(spark, args.source) if args.stored else feed_events(_csv_feeds(spark, args), told_apart)
+
+
+def _lists(spark: SparkSession, args: Namespace, default: dict[str, str]) -> tuple[DataFrame | None, Collection[str]]:
+    """The candidates, and the families that have a list."""
+    if args.diabetes_candidates:
+        return candidates_from(spark, CANDIDATE_LISTS[args.profile]), FAMILIES
+    paths = {family: path for family in FAMILIES if (path := getattr(args, f"{family}_list"))} or default
+    return read_candidates(spark, paths) if paths else None, list(paths)
+
+
+def _export_names(args: Namespace) -> ExportNames:
+    return ExportNames(args.labels_file, args.features_file)
 
 
 def _settings(args: Namespace) -> Settings:
-    return Settings(components=args.components, clusters=args.clusters, seed=args.seed)
+    return Settings(components=args.components, clusters=args.clusters, seed=args.seed, fit_tasks=args.fit_tasks)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -176,13 +212,20 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": []}
-    csv, rules, fit = (ArgumentParser(add_help=False) for _ in range(3))
+    csv, stored, rules, lists, names, fit = (ArgumentParser(add_help=False) for _ in range(6))
     csv.add_argument("--file", metavar="FEED=NAME", help="the file of a feed that is not in <feed>.csv", **pairs)
-    csv.add_argument("--no-line-breaks", action="store_true", help="no field spans lines, so files can be split")
+    csv.add_argument("--carriage-returns", action="store_true", help="lines end in bare carriage returns")
+    stored.add_argument("--stored", action="store_true", help="SOURCE is the output of ingest, not CSV feeds")
+    for family in FAMILIES:
+        lists.add_argument(f"--{family}-list", metavar="FILE", help=f"keep only these {family} features")
+    lists.add_argument("--diabetes-candidates", action="store_true", help="use the built-in lists")
+    for kind, name in USUAL_NAMES._asdict().items():
+        names.add_argument(f"--{kind}-file", metavar="NAME", default=name, help=f"the tab-separated {kind}")
     rules.add_argument("--profile", choices=PROFILES, default="coded", help="the version of the diabetes criteria")
     fit.add_argument("--components", type=int, default=DEFAULTS.components, help="principal components to keep")
     fit.add_argument("--clusters", type=int, default=DEFAULTS.clusters, help="clusters to fit")
     fit.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of the fits")
+    fit.add_argument("--fit-tasks", type=int, help="tasks of the fits; like the seed, this affects their result")
 
     parser = ArgumentParser(prog="cohortforge", description="Patient cohorts, features and clusters on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -199,16 +242,18 @@ def _parser() -> ArgumentParser:
 
     add("ingest", _ingest, csv).add_argument("--strict", action="store_true", help="fail on invalid rows")
     add("orders", _orders)
-    add("label", _label, csv, rules)
+    add("label", _label, csv, stored, rules)
     add("phenotypes", _phenotypes, csv).add_argument("--rules", required=True, help="the folder of criteria files")
     add("export", _export, csv, rules)
-    add("features", _features, csv)
-    add("experiment", _experiment, csv, rules, fit).add_argument(
-        "--diabetes-candidates", action="store_true", help="use the built-in lists, not SOURCE/candidates"
+    add("share", _share, csv, stored, rules, names)
+    add("features", _features, csv, stored, rules, lists)
+    add("cluster", _cluster, fit)
+    add("experiment", _experiment, csv, stored, rules, lists, fit)
+    add("sample", _sample, names, fit).add_argument(
+        "--one-in", type=int, default=SAMPLE_ONE_IN, help="sample one patient in this many"
     )
-    add("sample", _sample, fit)
-    add("train", _train, csv, fit)
-    add("score", _score, csv).add_argument("--model", required=True, help="the output folder of train")
+    add("train", _train, csv, stored, fit)
+    add("score", _score, csv, stored).add_argument("--model", required=True, help="the output folder of train")
     add("deliver", _deliver, csv, rules).add_argument(
         "--number", type=int, required=True, help="the delivery's number, higher than any before"
     )

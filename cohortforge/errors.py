@@ -35,7 +35,3 @@ class FitError(JobError):
 
 class TooFewPatientsError(FitError):
     """There are not enough patients to fit a model."""
-
-
-class VocabularyTooWideError(FitError):
-    """There are too many features for a model that every task holds."""

@@ -27,6 +27,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every field of a line that opens with a quote ends at its closing quote."""
+    return F.concat(line, F.lit(",")).rlike(rf'\A(?:(?:{_QUOTED}|(?!")[^,]*+),)*+\z')
+
+
 def first_field(line: Column) -> Column:
     """The unquoted first field of a line; empty if it opens a quote that never closes."""
     quoted = F.regexp_extract(line, rf"\A{_QUOTED}", 0)

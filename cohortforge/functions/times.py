@@ -13,6 +13,8 @@ _ISO_INSTANT = (
     r"T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
     r"(?:Z|[+-](?:(?:0[0-9]|1[0-7])(?::?[0-5][0-9])?|18(?::?00)?))\z"
 )
+_DATED = r"\A *+[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_WITHOUT_ZONE = rf"{_DATED}[ T]?+[0-9:.]*+\s*+\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -20,6 +22,13 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp_ltz"))
 
 
+def parse_utc_time(text: Column) -> Column:
+    """The instant named by a date, or a date and time, in UTC unless it names a zone; null for any other text."""
+    as_utc = [F.concat(F.trim(text), F.lit(rest)).try_cast("timestamp_ltz") for rest in ("Z", ":00Z", " 00:00:00Z")]
+    with_zone = F.when(text.rlike(_DATED), text.try_cast("timestamp_ltz"))
+    return F.when(text.rlike(_WITHOUT_ZONE), F.coalesce(*as_utc)).otherwise(with_zone)
+
+
 def written_date(text: Column) -> Column:
     """The calendar date that ISO 8601 text starts with, whatever its offset."""
     return F.substring(text, 1, 10).try_cast("date")

@@ -1,7 +1,8 @@
 """k-means that starts from the cohort means, on the standardised features themselves.
 
 Spark ML's estimator takes no starting centres, so each iteration here is one pass over the stored
-profiles that sums the patients by nearest centre. Nothing is random.
+patients that sums them by nearest centre. Nothing is random. A centre is as long as the
+vocabulary, and stays in memory or in a table as the fitted features do.
 """
 
 from __future__ import annotations
@@ -13,23 +14,36 @@ from pyspark.sql import functions as F
 
 from cohortforge.ml.kernels import ScaledBatch, Scaler, to_structs
 from cohortforge.ml.kmeans import moved_centres
-from cohortforge.ml.scaling import fit_scaler
+from cohortforge.ml.products import feature_sums, patient_sums
+from cohortforge.ml.scaling import fit_scaling
 from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
 from cohortforge.ml.sums import sum_matrix
+from cohortforge.operators.profiles import Patients
+from cohortforge.sources.storage import materialize, scratch_tables
 
 # A centre that moves less than this has only had its patients added up in another order.
 ROUNDING_NOISE = 1e-13
 
 
-def refine_cohorts(profiles: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cluster stored, labelled profiles, with one centre per label. Runs jobs when called.
+def refine_cohorts(patients: Patients, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cluster stored, labelled patients, with one centre per label. Runs jobs when called.
 
     Each patient gets the ``cluster_id`` of the nearest final centre, which is the label that this
     centre started from, and the ``distance`` to it.
     """
-    scaler = fit_scaler(profiles)
-    require_patients(scaler.patients, 1)
-    labels = np.int32(sorted(row.label for row in profiles.select("label").distinct().collect()))
+    fitted = fit_scaling(patients)
+    require_patients(fitted.patients, 1)
+    if fitted.copy is None:
+        return _refine_in_table(patients, fitted.table, settings)
+    return _refine_in_memory(patients.profiles, fitted.scaler, settings)
+
+
+def _labels(roster: DataFrame) -> list[int]:
+    return sorted(row.label for row in roster.select("label").distinct().collect())
+
+
+def _refine_in_memory(profiles: DataFrame, scaler: Scaler, settings: Settings) -> DataFrame:
+    labels = np.int32(_labels(profiles))
     centres = _next_centres(profiles, scaler, labels, centres=None)
     for _ in range(settings.kmeans_iterations):
         previous, centres = centres, _next_centres(profiles, scaler, labels, centres)
@@ -56,3 +70,31 @@ def _next_centres(profiles: DataFrame, scaler: Scaler, labels: np.ndarray, centr
     totals = sum_matrix(profiles.select("label", "entries"), sums_and_sizes, (len(labels), len(scaler.features) + 1))
     sums, sizes = totals[:, :-1], totals[:, -1].round()
     return sums / sizes[:, None] if centres is None else moved_centres(centres, sums, sizes)
+
+
+def _refine_in_table(patients: Patients, table: DataFrame, settings: Settings) -> DataFrame:
+    roster = materialize(patients.roster())
+    labels = _labels(roster)
+    places = range(len(labels))
+    membership = F.array(*((F.col("cluster_id") == label).cast("double") for label in labels))
+    table = table.withColumn("centres", F.array_repeat(F.lit(np.inf), len(labels)))
+    assigned = roster.withColumn("cluster_id", F.col("label"))
+    with scratch_tables(table.sparkSession, keep=3) as store:
+        for _ in range(settings.kmeans_iterations + 1):
+            members = store(assigned.select("patient_id", membership.alias("weights")))
+            sizes = members.agg(*(F.sum(F.col("weights")[place]) for place in places)).first()
+            moved = [F.col("sums")[n] / sizes[n] if sizes[n] else F.col("centres")[n] for n in places]
+            shift = F.array_max(F.array(*(F.abs(moved[place] - F.col("centres")[place]) for place in places)))
+            summed = feature_sums(patients, table, members, len(labels))
+            table = store(summed.withColumns({"centres": F.array(*moved), "shift": shift}).drop("sums"))
+            apart = patient_sums(patients, table, lambda score: [(score - F.col("centres")[n]) ** 2 for n in places])
+            nearest = F.array_position("sums", F.array_min("sums")).cast("int")
+            assigned = apart.select(
+                "patient_id",
+                "label",
+                F.element_at(F.lit(labels), nearest).alias("cluster_id"),
+                F.sqrt(F.greatest(F.array_min("sums"), F.lit(0.0))).alias("distance"),
+            )
+            if table.agg(F.max("shift")).first()[0] < ROUNDING_NOISE:
+                break
+        return materialize(assigned)

@@ -2,60 +2,65 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.ml.kernels import BLOCK_CELLS, ScaledBatch, Scaler
-from cohortforge.ml.sums import sum_matrix_rows
+from cohortforge.ml.scaling import FittedFeatures, feature_blocks, standard_score
+from cohortforge.operators.joins import look_up_names
+from cohortforge.operators.profiles import Patients
 
 
-def correlations(profiles: DataFrame, scaler: Scaler, stripe_cells: int = BLOCK_CELLS) -> DataFrame:
+def correlations(patients: Patients, fitted: FittedFeatures) -> DataFrame:
     """``patients_with_both`` and the Pearson ``correlation`` for each ``feature_a < feature_b``.
 
-    Tasks multiply blocks of their patients, so no patient is ever expanded into pairs. A wide
-    matrix is computed in stripes of at most ``stripe_cells``, and the result stays distributed.
-    The correlation is null if either feature is the same for everyone.
+    A patient's score is the feature's ``base`` plus, if they have it, a ``step``. Only products of
+    steps need the patients, so one pass sums them over the pairs that occur together, and the
+    rest follows from the bases. The correlation is null if either feature is the same for everyone.
     """
-    width = len(scaler.features)
-    height = max(1, stripe_cells // max(width, 1))
-    stripes = (_stripe(profiles, scaler, top, top + height) for top in range(0, max(width, 1), height))
-    # Bounded by the size check of the fitted scaler.
-    vocabulary = F.broadcast(
-        profiles.sparkSession.createDataFrame(
-            pa.table({"idx": np.arange(width, dtype=np.int32), "feature": scaler.features, "varies": scaler.std > 0})
-        )
+    block, blocks = feature_blocks(fitted)
+    base = F.when(F.col("patients_with") < F.col("patients"), standard_score(F.lit(0.0))).otherwise(0.0)
+    names = fitted.table.select("feature", "mean", "std", base.alias("base"), block)
+    step = (standard_score(F.col("value")) - F.col("base")).alias("step")
+    steps = look_up_names(patients.features, names, "feature").select(
+        F.col("patient_id").alias("owner"), "block", F.struct("feature", step).alias("item")
     )
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("product") / max(scaler.patients - 1, 1)))
+    pair = F.col("a.feature").alias("feature_a"), F.col("b.feature").alias("feature_b")
+    together = (
+        _pairs(steps, blocks)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("both"), F.sum(F.col("a.step") * F.col("b.step")).alias("product"))
+    )
+
+    vocabulary = names.select(F.lit("").alias("owner"), "block", F.struct("feature", "base", "std").alias("item"))
+    product = F.zeroifnull("product") - fitted.patients * F.col("a.base") * F.col("b.base")
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product / max(fitted.patients - 1, 1)))
     return (
-        reduce(DataFrame.union, stripes)
-        .join(vocabulary.toDF("a", "feature_a", "a_varies"), "a")
-        .join(vocabulary.toDF("b", "feature_b", "b_varies"), "b")
+        _pairs(vocabulary, blocks, every_block=True)
+        .select(*pair, "a", "b")
+        .join(together, ["feature_a", "feature_b"], "left")
         .select(
             "feature_a",
             "feature_b",
-            F.round("both").cast("bigint").alias("patients_with_both"),
-            F.when(F.col("a_varies") & F.col("b_varies"), correlation).alias("correlation"),
+            F.zeroifnull("both").alias("patients_with_both"),
+            F.when((F.col("a.std") > 0) & (F.col("b.std") > 0), correlation).alias("correlation"),
         )
     )
 
 
-def _stripe(profiles: DataFrame, scaler: Scaler, top: int, bottom: int) -> DataFrame:
-    """Summed products of scores and of indicators, for features ``top <= a < bottom`` and ``b > a``."""
+def _pairs(items: DataFrame, blocks: int, every_block: bool = False) -> DataFrame:
+    """All ``a`` and ``b`` among one owner's items with ``a.feature < b.feature``.
 
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        scaled = ScaledBatch(batch["entries"], scaler)
-        kinds = (scaled.dense_blocks(), scaled.indicator_blocks())
-        return np.hstack([sum(block[:, top:bottom].T @ block[:, top:] for block in blocks) for blocks in kinds])
-
-    width = len(scaler.features) - top
-    cells = F.arrays_zip(F.slice("sums", 1, width).alias("product"), F.slice("sums", width + 1, width).alias("both"))
-    return (
-        sum_matrix_rows(profiles.select("entries"), products)
-        .select("row", F.posexplode(cells))
-        .where(F.col("row") < F.col("pos"))
-        .select((F.col("row") + top).alias("a"), (F.col("pos") + top).alias("b"), "col.*")
-    )
+    Items are gathered by block, and pairs of blocks are dealt out before they are expanded, so a very
+    long list is shared by many tasks. With ``every_block``, there is one owner, who has them all.
+    """
+    pieces = items.repartition("owner", "block").groupBy("owner", "block").agg(F.collect_list("item").alias("left"))
+    if blocks == 1:
+        met = pieces.withColumn("right", F.col("left"))
+    else:
+        others = pieces.toDF("owner", "other_block", "right")
+        if every_block:
+            pieces = pieces.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        met = pieces.join(others, "other_block" if every_block else "owner")
+        met = met.repartition(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    expanded = met.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b"))
+    return expanded.where(F.col("a.feature") < F.col("b.feature"))

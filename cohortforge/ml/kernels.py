@@ -21,12 +21,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Scaler(NamedTuple):
-    """The sorted vocabulary, with each feature's mean and sample deviation over ``patients``."""
+    """The sorted vocabulary, with each feature's mean and sample deviation."""
 
     features: pa.Array
     mean: np.ndarray
     std: np.ndarray
-    patients: int
 
 
 class ScaledBatch:
@@ -44,7 +43,6 @@ class ScaledBatch:
         known = columns >= 0
         rows = np.repeat(np.arange(self.size), entries.value_lengths().to_numpy())[known]
         columns, values = columns[known], flat.field("value").to_numpy()[known]
-        self.held = rows, columns
 
         scale = np.divide(1.0, scaler.std, out=np.zeros(self.width), where=scaler.std > 0)
         absent_score = -scaler.mean * scale
@@ -60,15 +58,6 @@ class ScaledBatch:
         values = np.concatenate([values, np.zeros(len(lacked))])
         self.steps = (values - scaler.mean[self.columns]) * scale[self.columns] - self.baseline[self.columns]
 
-    def known_features(self) -> np.ndarray:
-        """How many of each patient's features are in the vocabulary."""
-        return np.bincount(self.held[0], minlength=self.size).astype(np.int32)
-
-    def lengths(self) -> np.ndarray:
-        """The Euclidean length of each row."""
-        gains = np.bincount(self.rows, self.steps * (self.steps + 2 * self.baseline[self.columns]), self.size)
-        return np.sqrt(np.maximum(gains + self.baseline @ self.baseline, 0.0))
-
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The rows times a features-by-k matrix."""
         sums = [np.bincount(self.rows, self.steps * weights[self.columns], self.size) for weights in matrix.T]
@@ -85,19 +74,12 @@ class ScaledBatch:
 
     def dense_blocks(self) -> Iterator[np.ndarray]:
         """The rows in order, as dense blocks of bounded size."""
-        return (block + self.baseline for block in self._blocks(self.rows, self.columns, self.steps))
-
-    def indicator_blocks(self) -> Iterator[np.ndarray]:
-        """Blocks like `dense_blocks`, with 1 where a patient has a feature."""
-        return self._blocks(*self.held, np.ones(len(self.held[0]), dtype=np.float32))
-
-    def _blocks(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
         height = max(1, BLOCK_CELLS // self.width)
         for top in range(0, self.size, height):
-            block = np.zeros((min(height, self.size - top), self.width), dtype=values.dtype)
-            inside = (rows >= top) & (rows < top + height)
-            block[rows[inside] - top, columns[inside]] = values[inside]
-            yield block
+            block = np.zeros((min(height, self.size - top), self.width))
+            inside = (self.rows >= top) & (self.rows < top + height)
+            block[self.rows[inside] - top, self.columns[inside]] = self.steps[inside]
+            yield block + self.baseline
 
 
 def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -1,34 +1,29 @@
-"""The whole fitted chain from profile to clusters: fitting, scoring, saving and loading."""
+"""The whole fitted chain from features to clusters: fitting, scoring, saving and loading."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.errors import MissingInputError
-from cohortforge.ml.kernels import Scaler
 from cohortforge.ml.kmeans import Centres, fit_centres, squared_length
 from cohortforge.ml.mixture import Mixture, fit_mixture
 from cohortforge.ml.pca import Projection, fit_projection
+from cohortforge.ml.scaling import FittedFeatures
 from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
+from cohortforge.operators.profiles import Patients
 from cohortforge.session import run_together
 from cohortforge.sources.batch_tables import AppendTable
 from cohortforge.sources.storage import checkpoint
 from cohortforge.sources.tables import small_table
 
-# Scheduling one task costs about as much as one fitting step over this many points.
-POINTS_PER_TASK_START = 1_000
-
+_FEATURE_SCHEMA = "feature string, patients bigint, mean double, std double, loadings array<double>"
 _SAVED_SCHEMA = (
-    "features array<string>, feature_means array<double>, feature_stds array<double>, patients bigint,"
-    " loadings array<array<double>>, variances array<double>,"
-    " centres array<array<double>>, iterations int,"
+    "variances array<double>, centres array<array<double>>, iterations int,"
     " weights array<double>, means array<array<double>>, covariances array<array<array<double>>>"
 )
 
@@ -40,19 +35,18 @@ class Embedding(NamedTuple):
     points: DataFrame
 
 
-def embed(profiles: DataFrame, settings: Settings = DEFAULTS) -> Embedding:
-    """Fit the projection of stored profiles, and checkpoint their points for clustering.
+def embed(patients: Patients, settings: Settings = DEFAULTS) -> Embedding:
+    """Fit the projection of the patients, and checkpoint their points for clustering.
 
     Seeded fits depend on how rows are laid out, so the layout is made to depend on the patients
-    alone and not on files or cluster size. Both the number of partitions and their size grow with
-    the square root of the patients, which balances scheduling against work over many iterations.
+    and the settings alone, and not on files or cluster size.
     """
-    projection = fit_projection(profiles, settings)
-    require_patients(projection.scaler.patients, settings.clusters)
-    partitions = math.ceil(math.sqrt(projection.scaler.patients / POINTS_PER_TASK_START))
-    points = projection.apply(profiles).select(*profiles.drop("entries").columns, "point")
-    laid_out = points.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
-    return Embedding(projection, checkpoint(laid_out))
+    patients = patients.stored()
+    projection = fit_projection(patients, settings)
+    require_patients(projection.features.patients, settings.clusters)
+    points = projection.fitted_points(patients)
+    laid_out = points.repartition(settings.tasks_for(projection.features.patients), "patient_id")
+    return Embedding(projection, checkpoint(laid_out.sortWithinPartitions("patient_id")))
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,36 +73,32 @@ class ClusterModel:
             return assigned
         return assigned.withColumn("gmm_cluster", self.mixture.membership()["cluster_id"])
 
-    def score(self, profiles: DataFrame) -> DataFrame:
-        """Project and assign any profiles, without refitting.
+    def score(self, patients: Patients) -> DataFrame:
+        """Project and assign any patients, without refitting.
 
         ``unknown_features`` counts what the model had to ignore, and ``projected_length`` beside
         ``scaled_length`` shows how much of a patient the components capture.
         """
-        return self.assign(self.projection.apply(profiles)).withColumns(
-            {
-                "unknown_features": F.size("entries") - F.col("known_features"),
-                "projected_length": F.least(F.sqrt(squared_length()), "scaled_length"),
-            }
-        )
+        projected_length = F.least(F.sqrt(squared_length()), "scaled_length")
+        return self.assign(self.projection.apply(patients)).withColumn("projected_length", projected_length)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as the folder's newest version; a save that is stopped leaves the last one."""
-        scaler, mixture = self.projection.scaler, self.mixture
+        """Store the model as the folder's newest version; a save that is stopped leaves the last one.
+
+        The table ``features`` has a row per feature, and one more row holds all that is of fixed size.
+        """
+        mixture = self.mixture
         gaussians = (mixture.weights, mixture.means, mixture.covariances) if mixture else ()
         row = (
-            scaler.features.to_pylist(),
-            scaler.mean.tolist(),
-            scaler.std.tolist(),
-            scaler.patients,
-            self.projection.loadings.tolist(),
             self.projection.variances.tolist(),
             self.centres.coordinates.tolist(),
             self.centres.iterations,
             *(part.tolist() for part in gaussians),
         )
-        versions = AppendTable(spark, folder, _SAVED_SCHEMA)
-        versions.append(max(versions.batches(), default=0) + 1, small_table(spark, [row], _SAVED_SCHEMA))
+        versions, features = _saved_tables(spark, folder)
+        version = max(versions.batches(), default=0) + 1
+        features.replace(version, self.projection.features.table)
+        versions.append(version, small_table(spark, [row], _SAVED_SCHEMA))
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -118,16 +108,18 @@ class ClusterModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClusterModel:
         """Read the newest model that was saved to a folder."""
-        versions = AppendTable(spark, folder, _SAVED_SCHEMA)
-        saved = versions.read(versions.batches()[-1:]).first()
-        if saved is None:
+        versions, features = _saved_tables(spark, folder)
+        newest = versions.batches()[-1:]
+        if not newest:
             raise MissingInputError(f"No model has been saved to {folder}.")
-        scaler = Scaler(
-            pa.array(saved.features), np.array(saved.feature_means), np.array(saved.feature_stds), saved.patients
-        )
+        saved = versions.read(newest).first()
         gaussians = (saved.weights, saved.means, saved.covariances)
         return cls(
-            Projection(scaler, np.array(saved.loadings), np.array(saved.variances)),
+            Projection(FittedFeatures.measure(features.read(newest)), np.array(saved.variances)),
             Centres(np.array(saved.centres), saved.iterations),
             Mixture(*map(np.array, gaussians)) if saved.weights else None,
         )
+
+
+def _saved_tables(spark: SparkSession, folder: str) -> tuple[AppendTable, AppendTable]:
+    return AppendTable(spark, folder, _SAVED_SCHEMA), AppendTable(spark, f"{folder}/features", _FEATURE_SCHEMA)

@@ -1,4 +1,4 @@
-"""Principal components of the standardised profiles, and projection onto them.
+"""Principal components of the standardised patients, and projection onto them.
 
 Spark ML's scaler and PCA would make every patient dense and always build the full
 feature-by-feature matrix. Here patients stay sparse, and that matrix is built only while it is
@@ -8,146 +8,149 @@ small. A wider vocabulary is handled by multiplying the data with a few directio
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.errors import FitError
-from cohortforge.ml.kernels import BLOCK_CELLS, ScaledBatch, Scaler, to_arrays, to_structs
-from cohortforge.ml.scaling import fit_scaler
+from cohortforge.ml.directions import random_directions, signed
+from cohortforge.ml.kernels import BLOCK_CELLS, ScaledBatch, to_arrays, to_matrix
+from cohortforge.ml.products import patient_sums
+from cohortforge.ml.scaling import FittedFeatures, fit_scaling
 from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
 from cohortforge.ml.sums import sum_matrix
+from cohortforge.operators.profiles import Patients
 
 MAX_DENSE_FEATURES = math.isqrt(BLOCK_CELLS)
 
 # How far a direction may be from an eigenvector: its residual, as a share of its variance.
 EXACT, ROUGH = 1e-9, 0.02
-# Directions searched per pass, as a multiple of the components wanted.
+# Nearly equal variances separate slowly. After this many passes, a residual of this length will do.
+PATIENT_PASSES, SUFFICIENT = 60, 5e-7
+MAX_PASSES = 1_000
+# Directions searched per pass, as a multiple of the components wanted, and the passes whose directions are kept.
 OVERSAMPLING = 2
-# Passes whose directions are kept, and the most passes before giving up.
 KEPT_PASSES = 6
-MAX_PASSES = 300
+# Directions that add less than this squared length to the others add only rounding noise.
+DEPENDENT = 1e-10
 
 
 @dataclass(frozen=True, eq=False)
 class Projection:
-    """A fitted scaler, and the features-by-components ``loadings`` by falling variance."""
+    """Fitted ``features`` with their ``loadings`` in each component, and the components' falling ``variances``."""
 
-    scaler: Scaler
-    loadings: np.ndarray
+    features: FittedFeatures
     variances: np.ndarray
 
-    def apply(self, profiles: DataFrame) -> DataFrame:
-        """Add each profile's ``point``, ``scaled_length`` and number of ``known_features``.
+    def apply(self, patients: Patients) -> DataFrame:
+        """The roster with each patient's ``point``, ``scaled_length``, ``known_features`` and ``unknown_features``.
 
-        Features outside the fitted vocabulary are ignored.
+        Features outside the fitted vocabulary are ignored, however many a patient has.
         """
-        scaler, loadings = self.scaler, self.loadings
+        components = len(self.variances)
 
-        @F.arrow_udf("point array<double>, scaled_length double, known_features int")
+        def terms(score: Column) -> list[Column]:
+            return [*(score * F.col("loadings")[place] for place in range(components)), score * score]
+
+        table = self.features.table.select("feature", "mean", "std", "loadings")
+        sums = patient_sums(patients, table if self.features.copy is None else F.broadcast(table), terms)
+        length = F.sqrt(F.greatest(F.col("sums")[components], F.lit(0.0)))
+        return sums.withColumns({"point": F.slice("sums", 1, components), "scaled_length": length}).drop("sums")
+
+    def fitted_points(self, patients: Patients) -> DataFrame:
+        """The roster with the ``point`` of each patient that was fitted, reusing their profiles if the fit made any."""
+        if self.features.copy is None:
+            return self.apply(patients).select("patient_id", *patients.facts, "point")
+        scaler = self.features.scaler
+        loadings = to_matrix(self.features.copy["loadings"].combine_chunks(), len(self.variances))
+
+        @F.arrow_udf("array<double>")
         def project(entries: pa.Array) -> pa.Array:
-            scaled = ScaledBatch(entries, scaler)
-            return to_structs(
-                point=to_arrays(scaled.times(loadings)),
-                scaled_length=scaled.lengths(),
-                known_features=scaled.known_features(),
-            )
+            return to_arrays(ScaledBatch(entries, scaler).times(loadings))
 
-        return profiles.withColumn("projected", project("entries")).select(*profiles.columns, "projected.*")
+        return patients.profiles.withColumn("point", project("entries")).drop("entries")
 
-    def describe(self, spark: SparkSession) -> DataFrame:
+    def describe(self) -> DataFrame:
         """The ``loading`` per component and feature, with the component's ``variance`` and its share."""
-        width, components = self.loadings.shape
-        table = pa.table(
-            {
-                "component": np.tile(np.arange(1, components + 1, dtype=np.int32), width),
-                "feature": self.scaler.features.take(np.repeat(np.arange(width), components)),
-                "loading": self.loadings.ravel(),
-                "variance": np.tile(self.variances, width),
-            }
-        )
+        variance = F.get(F.lit(self.variances.tolist()), "pos")
         # Every feature that varies at all has a standardised variance of 1.
-        total_variance = F.lit(int(np.count_nonzero(self.scaler.std)))
-        return spark.createDataFrame(table).withColumn("variance_share", F.try_divide("variance", total_variance))
+        return self.features.table.select("feature", F.posexplode("loadings")).select(
+            (F.col("pos") + 1).alias("component"),
+            "feature",
+            F.col("col").alias("loading"),
+            variance.alias("variance"),
+            F.try_divide(variance, F.lit(self.features.varying)).alias("variance_share"),
+        )
 
 
-def fit_projection(profiles: DataFrame, settings: Settings = DEFAULTS) -> Projection:
-    """Fit the scaling and the exact leading components of stored profiles."""
-    scaler = fit_scaler(profiles)
-    require_patients(scaler.patients, 2)
-    width = len(scaler.features)
-    if width > MAX_DENSE_FEATURES:
-        return search_projection(profiles, scaler, settings, EXACT)
+def fit_projection(patients: Patients, settings: Settings = DEFAULTS) -> Projection:
+    """Fit the scaling and the exact leading components of stored patients."""
+    fitted = fit_scaling(patients)
+    require_patients(fitted.patients, 2)
+    if fitted.copy is None or fitted.width > MAX_DENSE_FEATURES:
+        return search_projection(patients, fitted, settings, EXACT)
+    scaler, wanted = fitted.scaler, settings.components
 
     def scatter(batch: pa.RecordBatch) -> np.ndarray:
         return sum(block.T @ block for block in ScaledBatch(batch["entries"], scaler).dense_blocks())
 
-    covariance = sum_matrix(profiles.select("entries"), scatter, (width, width)) / (scaler.patients - 1)
-    return _leading(scaler, *eigenpairs(covariance), settings.components)
+    total = sum_matrix(patients.profiles.select("entries"), scatter, (fitted.width, fitted.width))
+    variances, axes = eigenpairs(total / (fitted.patients - 1))
+    return Projection(fitted.with_matrix("loadings", signed(axes[:, :wanted])), variances[:wanted])
 
 
 def search_projection(
-    profiles: DataFrame, scaler: Scaler, settings: Settings = DEFAULTS, tolerance: float = ROUGH
+    patients: Patients, fitted: FittedFeatures, settings: Settings = DEFAULTS, tolerance: float = ROUGH
 ) -> Projection:
-    """Find the leading components to a tolerance, without a feature-by-feature matrix.
+    """Find the leading components to a tolerance, at any width and without a feature-by-feature matrix.
 
     This is block Krylov iteration (Musco and Musco, 2015) with restarts. Each pass multiplies the
     covariance by a few directions, and the residuals of the best directions so far are searched
     next. Whatever the tolerance, the result is orthonormal and its variances are the true ones.
     """
-    require_patients(scaler.patients, 2)
-    multiply = _covariance_product(profiles, scaler)
-    width, wanted = len(scaler.features), settings.components
-    block = min(width, OVERSAMPLING * wanted)
+    require_patients(fitted.patients, 2)
+    wanted = settings.components
+    block = min(fitted.width, OVERSAMPLING * wanted)
     # From a random start, residuals are small before the leading directions have even been seen.
-    min_passes = math.ceil(math.log(width))
-    basis, images = np.empty((width, 0)), np.empty((width, 0))
-    search = _new_directions(np.random.default_rng(settings.seed).standard_normal((width, block)), basis)
-    for passes in range(1, MAX_PASSES + 1):
-        basis, images = np.hstack([basis, search]), np.hstack([images, multiply(search)])
-        variances, mix = eigenpairs(basis.T @ images)
-        kept = mix[:, : KEPT_PASSES * block]
-        basis, images = basis @ kept, images @ kept
-        residuals = images[:, :block] - basis[:, :block] * variances[:block]
-        errors = np.linalg.norm(residuals, axis=0) / np.maximum(variances[:block], 1.0)
-        search = _new_directions(residuals[:, errors > EXACT / 100], basis)
-        if not search.size or (passes >= min_passes and errors[:wanted].max() <= tolerance):
-            return _leading(scaler, variances, basis, wanted)
+    min_passes = math.ceil(math.log(fitted.width)) + 1
+    kept, variances = 0, np.zeros(block)
+    with random_directions(patients, fitted, block, settings.seed) as columns:
+        for passes in range(1, MAX_PASSES + 1):
+            # The columns are the kept directions, their images, the searched directions and their images.
+            products = columns.append_images(block)
+            searched = 2 * kept + np.arange(block)
+            residuals = np.sqrt(products[searched, searched])
+            errors = residuals / np.maximum(variances[:block], 1.0)
+            near = errors[:wanted].max() <= tolerance
+            enough = passes >= PATIENT_PASSES and residuals[:wanted].max() <= SUFFICIENT
+            done = kept > 0 and passes >= min_passes and (near or enough)
+            searched = searched[(errors > EXACT / 100) & (not done)]
+
+            directions, images = np.r_[:kept, searched], np.r_[kept : 2 * kept, searched + block]
+            variances, mix = _best_mixes(products[directions][:, directions], products[directions][:, images])
+            pick = np.eye(len(products))
+            best, best_images = pick[:, directions] @ mix, pick[:, images] @ mix
+            if not len(searched):
+                return Projection(columns.as_loadings(best[:, :wanted]), variances[:wanted])
+            kept, block = min(len(variances), KEPT_PASSES * block), min(len(variances), block)
+            to_search = (best_images - best * variances)[:, :block]
+            columns.combine(np.hstack([best[:, :kept], best_images[:, :kept], to_search]))
     raise FitError(f"The components did not converge in {MAX_PASSES} passes.")
 
 
-def _covariance_product(profiles: DataFrame, scaler: Scaler) -> Callable[[np.ndarray], np.ndarray]:
-    def multiply(directions: np.ndarray) -> np.ndarray:
-        def product(batch: pa.RecordBatch) -> np.ndarray:
-            scaled = ScaledBatch(batch["entries"], scaler)
-            return scaled.transposed_times(scaled.times(directions))
-
-        return sum_matrix(profiles.select("entries"), product, directions.shape) / (scaler.patients - 1)
-
-    return multiply
-
-
-def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what the candidates add to ``basis``; done twice against rounding."""
-    directions = candidates / np.linalg.norm(candidates, axis=0)
-    for _ in range(2):
-        directions, sizes, _ = np.linalg.svd(directions - basis @ (basis.T @ directions), full_matrices=False)
-        directions = directions[:, sizes > 1e-8]
-    return directions
-
-
-def eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues in falling order, and their eigenvectors as columns."""
-    values, vectors = np.linalg.eigh(symmetric)
-    return values[::-1], vectors[:, ::-1]
+def eigenpairs(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues in falling order, none below 0, and their eigenvectors as columns."""
+    values, vectors = np.linalg.eigh(covariance)
+    return np.maximum(values[::-1], 0.0), vectors[:, ::-1]
 
 
-def _leading(scaler: Scaler, variances: np.ndarray, directions: np.ndarray, count: int) -> Projection:
-    """The first directions, each signed so that its largest loading is positive, for repeatable runs."""
-    loadings = directions[:, :count]
-    largest = np.take_along_axis(loadings, np.abs(loadings).round(9).argmax(axis=0, keepdims=True), axis=0)
-    return Projection(scaler, loadings * np.sign(largest), np.maximum(variances[:count], 0.0))
+def _best_mixes(overlaps: np.ndarray, covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The falling variances of the best orthonormal mixes of some directions, and those mixes."""
+    lengths = np.sqrt(np.diag(overlaps))[:, None]
+    sizes, axes = eigenpairs(overlaps / lengths / lengths.T)
+    orthonormal = axes[:, sizes > DEPENDENT] / np.sqrt(sizes[sizes > DEPENDENT]) / lengths
+    variances, rotation = eigenpairs(orthonormal.T @ covariances @ orthonormal)
+    return variances, orthonormal @ rotation

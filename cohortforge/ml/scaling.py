@@ -1,80 +1,139 @@
-"""Standardising profiles. A patient who lacks a feature has the value 0 for it, even for a lab."""
+"""Standardising features. A patient who lacks a feature has the value 0 for it, even for a lab."""
 
 from __future__ import annotations
 
+import math
+import sys
+from dataclasses import dataclass, replace
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.errors import FitError, VocabularyTooWideError
-from cohortforge.functions.building import constant
-from cohortforge.ml.kernels import Scaler
+from cohortforge.ml.kernels import Scaler, to_arrays
+from cohortforge.operators.joins import look_up_names
+from cohortforge.operators.profiles import Patients
+from cohortforge.sources.storage import materialize
+
+# A model's table is copied to every task while its names, and this allowance for the numbers
+# that a fit sends along with each, stay within the limit.
+MAX_COPY_BYTES = 16 * 2**20
+BYTES_PER_FEATURE = 256
+FEATURES_PER_BLOCK = 1_024
 
-# A fitted model holds a few numbers per feature and is sent to every task, so its size is bounded.
-MAX_MODEL_FEATURES = 250_000
+# Values that differ by less than this share of their size differ only by rounding.
+ROUNDING = 8 * sys.float_info.epsilon
+# Values beyond this size, or its inverse, are measured in a unit in which their squares stay finite.
+EXTREME_SIZE, EXTREME_UNIT = 1e100, 2.0**600
 
 
-def feature_stats(features: DataFrame, everyone: DataFrame) -> DataFrame:
-    """Each feature's ``mean``, sample ``std`` and ``absent_score`` over all ``patients``.
+@dataclass(frozen=True, eq=False)
+class FittedFeatures:
+    """What a model knows of each feature, as a table of any length.
 
-    ``features`` is a long table, and ``everyone`` has a row per patient. The variance among the
-    patients who have a feature is pooled with the zeros of the rest, so the zeros are never
-    spelled out and no large numbers are subtracted.
+    Attributes:
+        table: A row per ``feature`` with its ``mean`` and ``std`` over the ``patients``, and what later steps add.
+        patients: The patients that were fitted.
+        width: The number of features.
+        varying: The number of features that are not the same for everyone.
+        copy: The table in memory, sorted by name, if it was measured to be small. Tasks then hold it
+            instead of joining with it, which changes the plan and not the result.
     """
-    held = (
+
+    table: DataFrame
+    patients: int
+    width: int
+    varying: int
+    copy: pa.Table | None
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> FittedFeatures:
+        """Take the measure of a stored table, and a copy of it if it is small."""
+        sizes = F.max("patients"), F.count("*"), F.count_if(F.col("std") > 0), F.sum(F.octet_length("feature"))
+        patients, width, varying, name_bytes = table.agg(*map(F.zeroifnull, sizes)).first()
+        is_small = name_bytes + width * BYTES_PER_FEATURE <= MAX_COPY_BYTES
+        return cls(table, patients, width, varying, table.toArrow().sort_by("feature") if is_small else None)
+
+    @property
+    def scaler(self) -> Scaler:
+        """The copy's statistics in the form that tasks use."""
+        return Scaler(self.copy["feature"].combine_chunks(), self.copy["mean"].to_numpy(), self.copy["std"].to_numpy())
+
+    def with_matrix(self, name: str, matrix: np.ndarray) -> FittedFeatures:
+        """Add a column of arrays, given as a matrix in the order of the copy."""
+        copy = self.copy.append_column(name, to_arrays(matrix))
+        return replace(self, table=self.table.sparkSession.createDataFrame(copy), copy=copy)
+
+
+def standard_score(value: Column) -> Column:
+    """A value centred by ``mean`` and divided by ``std``; 0 for a feature that does not vary."""
+    return F.zeroifnull(F.try_divide(value - F.col("mean"), "std"))
+
+
+def feature_stats(features: DataFrame) -> DataFrame:
+    """Each feature's ``mean``, sample ``std`` and ``absent_score`` over all ``patients`` of a long table.
+
+    The variance among the patients who have a feature is pooled with the zeros of the rest, so the
+    zeros are never spelled out and no large numbers are subtracted.
+    """
+    size = F.max(F.abs("value"))
+    varies = F.max("value") - F.min("value") > size * ROUNDING
+
+    def moments(unit: float) -> Column:
+        value = F.col("value") * (1 / unit)
+        variance = F.when(varies, F.var_pop(value)).otherwise(0.0)
+        return F.struct(F.lit(unit).alias("unit"), F.avg(value).alias("mean"), variance.alias("variance"))
+
+    in_own_unit = (
+        F.when(size > EXTREME_SIZE, moments(EXTREME_UNIT))
+        .when(size < 1 / EXTREME_SIZE, moments(1 / EXTREME_UNIT))
+        .otherwise(moments(1.0))
+    )
+    per_feature = (
         features.groupBy("feature")
-        .agg(
-            F.count("*").alias("patients_with"),
-            F.avg("value").alias("held_mean"),
-            F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0).alias("held_variance"),
-        )
-        .withColumn("patients", everyone.agg(F.count("*")).scalar())
+        .agg(F.count("*").alias("patients_with"), in_own_unit.alias("held"))
+        .withColumn("patients", features.agg(F.count_distinct("patient_id")).scalar())
     )
-    patients, patients_with, held_mean = F.col("patients"), F.col("patients_with"), F.col("held_mean")
+    patients, patients_with, held = F.col("patients"), F.col("patients_with"), F.col("held")
     share_without = (patients - patients_with) / patients
-    squares = patients_with * (F.col("held_variance") + share_without * held_mean * held_mean)
-    return held.select(
+    squares = patients_with * (held["variance"] + share_without * held["mean"] * held["mean"])
+    return per_feature.select(
         "feature",
         "patients",
         "patients_with",
-        (held_mean * (patients_with / patients)).alias("mean"),
-        F.zeroifnull(F.sqrt(F.try_divide(squares, patients - 1))).alias("std"),
-    ).withColumn("absent_score", F.zeroifnull(F.try_divide(0.0 - F.col("mean"), "std")))
-
-
-def fit_scaler(profiles: DataFrame) -> Scaler:
-    """Fit the vocabulary and scaling of stored profiles."""
-    stats = feature_stats(profiles.select(F.inline("entries")), profiles).select("feature", "mean", "std", "patients")
-    # One row more than is allowed shows that there are too many, without collecting them all.
-    table = stats.limit(MAX_MODEL_FEATURES + 1).toArrow().sort_by("feature")
-    if len(table) > MAX_MODEL_FEATURES:
-        raise VocabularyTooWideError(f"A model holds up to {MAX_MODEL_FEATURES} features; use candidate lists.")
-    scaler = Scaler(
-        features=table["feature"].combine_chunks(),
-        mean=table["mean"].to_numpy(),
-        std=table["std"].to_numpy(),
-        patients=table["patients"][0].as_py() if len(table) else 0,
-    )
-    overflowing = scaler.features.filter(~np.isfinite(scaler.mean + scaler.std))
-    if len(overflowing):
-        raise FitError(f"The values of {overflowing.to_pylist()} are too large to standardise.")
-    return scaler
+        (held["mean"] * (patients_with / patients) * held["unit"]).alias("mean"),
+        (F.zeroifnull(F.sqrt(F.try_divide(squares, patients - 1))) * held["unit"]).alias("std"),
+    ).withColumn("absent_score", standard_score(F.lit(0.0)))
 
 
-def standardize(profiles: DataFrame, scaler: Scaler) -> DataFrame:
+def fit_scaling(patients: Patients) -> FittedFeatures:
+    """Fit the vocabulary and scaling of stored patients."""
+    return FittedFeatures.measure(materialize(feature_stats(patients.features).drop("absent_score")))
+
+
+def feature_blocks(fitted: FittedFeatures) -> tuple[Column, int]:
+    """The block of each ``feature`` and the number of blocks, for cutting long lists of features into short ones."""
+    blocks = max(math.ceil(fitted.width / FEATURES_PER_BLOCK), 1)
+    return F.pmod(F.xxhash64("feature"), blocks).cast("int").alias("block"), blocks
+
+
+def standardize(patients: Patients, fitted: FittedFeatures) -> DataFrame:
     """The dense matrix: ``raw_value`` and ``scaled_value`` for every patient and fitted feature.
 
-    This is for export. The models work on sparse profiles and never need it.
+    This is for export. The models work on the sparse rows and never need it.
     """
-    columns = zip(scaler.features.to_pylist(), scaler.mean.tolist(), scaler.std.tolist())
-    features = constant(
-        [{"feature": feature, "mean": mean, "std": std} for feature, mean, std in columns],
-        "array<struct<feature: string, mean: double, std: double>>",
-    )
-    scaled = F.zeroifnull(F.try_divide(F.col("raw_value") - F.col("mean"), "std"))
+    block, blocks = feature_blocks(fitted)
+    rows = patients.features.select("*", block)
+    if blocks > 1:
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+        rows = rows.unionByName(rows.select("patient_id").distinct().select("*", every_block), allowMissingColumns=True)
+    entry = F.when(F.col("feature").isNotNull(), F.struct("feature", "value"))
+    pieces = rows.repartition("patient_id", "block").groupBy("patient_id", "block")
+    names = fitted.table.groupBy(block).agg(F.collect_list(F.struct("feature", "mean", "std")).alias("names"))
     return (
-        profiles.select("patient_id", F.map_from_entries("entries").alias("values"))
-        .select("*", F.inline(features))
+        look_up_names(pieces.agg(F.map_from_entries(F.collect_list(entry)).alias("values")), names, "block")
+        .select("patient_id", "values", F.inline("names"))
         .withColumn("raw_value", F.zeroifnull(F.try_element_at("values", "feature")))
-        .select("patient_id", "feature", "raw_value", scaled.alias("scaled_value"))
+        .select("patient_id", "feature", "raw_value", standard_score(F.col("raw_value")).alias("scaled_value"))
     )

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from cohortforge.errors import TooFewPatientsError
 
+# Scheduling one task costs about as much as one fitting step over this many points.
+POINTS_PER_TASK_START = 1_000
+
 
 @dataclass(frozen=True)
 class Settings:
-    """How far patients are reduced, and how they are then clustered."""
+    """How far patients are reduced, and how they are then clustered.
+
+    A seeded fit depends on how its points are dealt to tasks, so that is a setting too. ``fit_tasks``
+    is their number, by default one that follows from the number of patients alone; it is raised
+    where a task would otherwise get more than ``max_points_per_task``.
+    """
 
     components: int = 10
     clusters: int = 3
@@ -17,6 +26,13 @@ class Settings:
     kmeans_iterations: int = 20
     mixture_iterations: int = 100
     mixture_tolerance: float = 1e-3
+    fit_tasks: int | None = None
+    max_points_per_task: int = 100_000
+
+    def tasks_for(self, patients: int) -> int:
+        """The tasks of a fit. The square root balances scheduling against work over many iterations."""
+        wanted = self.fit_tasks or math.ceil(math.sqrt(patients / POINTS_PER_TASK_START))
+        return max(wanted, math.ceil(patients / self.max_points_per_task))
 
 
 DEFAULTS = Settings()

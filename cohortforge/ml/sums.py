@@ -19,7 +19,7 @@ CELLS_PER_PIECE = 4_096
 BatchMatrix = Callable[[pa.RecordBatch], np.ndarray]
 
 
-def sum_matrix_rows(rows: DataFrame, matrix_of: BatchMatrix) -> DataFrame:
+def _sum_matrix_rows(rows: DataFrame, matrix_of: BatchMatrix) -> DataFrame:
     """The sum of ``matrix_of`` over all Arrow batches, as rows of ``(row, sums)``.
 
     Each task adds up its own batches, and the tasks' matrices are then added row by row in a
@@ -46,5 +46,5 @@ def sum_matrix(rows: DataFrame, matrix_of: BatchMatrix, shape: tuple[int, int])
     def pieces(batch: pa.RecordBatch) -> np.ndarray:
         return np.pad(matrix_of(batch).ravel(), (0, -cells % piece)).reshape(-1, piece)
 
-    sums = sum_matrix_rows(rows, pieces).toArrow().sort_by("row")["sums"].combine_chunks()
+    sums = _sum_matrix_rows(rows, pieces).toArrow().sort_by("row")["sums"].combine_chunks()
     return sums.flatten().to_numpy()[:cells].reshape(shape)

@@ -9,6 +9,7 @@ from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION
 from cohortforge.operators.joins import by_patient, look_up
 from cohortforge.operators.phenotype import COHORTS, Evidence, cohort_name
+from cohortforge.operators.profiles import Patients
 from cohortforge.sources.storage import materialize
 from cohortforge.sources.tables import small_table
 
@@ -62,19 +63,17 @@ def lab_means(events: DataFrame, result_name: str, criteria: Criteria = DIABETES
     )
 
 
-def feature_profile(profiles: DataFrame) -> DataFrame:
+def feature_profile(patients: Patients) -> DataFrame:
     """How common each feature is per label, and its mean value. Runs jobs when called."""
-    per_feature = materialize(
-        profiles.select("label", F.posexplode("entries"))
-        .groupBy("label", "col.feature")
-        .agg(
-            F.count("*").alias("patients_with"),
-            F.avg("col.value").alias("mean_value"),
-            F.count_if(F.col("pos") == 0).alias("first_entries"),
-        )
+    patients = patients.stored()
+    roster = materialize(patients.roster())
+    per_feature = (
+        look_up(patients.features, roster, "patient_id")
+        .groupBy("label", "feature")
+        .agg(F.count("*").alias("patients_with"), F.avg("value").alias("mean_value"))
     )
-    # Every patient has exactly one first entry, so these add up to the size of the cohort.
-    sizes = per_feature.groupBy("label").agg(F.sum("first_entries").alias("patients"))
+    # One row per label.
+    sizes = F.broadcast(roster.groupBy("label").agg(F.count("*").alias("patients")))
     return per_feature.join(sizes, "label").select(
         "label",
         "feature",

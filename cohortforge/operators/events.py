@@ -109,12 +109,29 @@ def link_diagnoses(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
     return pairs.select("patient_id", "event_ts", "code")
 
 
+def count_visits(encounters: DataFrame, dated: bool = False) -> DataFrame:
+    """The usable encounters, with the ``visits`` of one id and patient folded into one row without a time.
+
+    A placeholder id then meets its codes once per patient, not once per row. ``dated`` keeps the times instead.
+    """
+    visits = clean_visits(encounters)
+    if dated:
+        return visits.withColumn("visits", F.lit(1))
+    folded = visits.groupBy("encounter_id", "patient_id").agg(F.count("*").alias("visits"))
+    return folded.withColumn("event_ts", F.lit(None).cast("timestamp"))
+
+
+def link_counted(codes: DataFrame, visits: DataFrame) -> DataFrame:
+    """The diagnosis events of counted codes and counted visits, each standing for its ``copies``."""
+    copies = (F.col("copies") * F.col("visits")).alias("copies")
+    return codes.join(visits, "encounter_id").select("patient_id", "event_ts", "code", copies)
+
+
 def count_diagnoses(
-    encounters: DataFrame, encounter_dx: DataFrame, told_apart: Collection[str] | None = None
+    encounters: DataFrame, encounter_dx: DataFrame, told_apart: Collection[str] | None = None, dated: bool = False
 ) -> DataFrame:
-    """The events of `link_diagnoses` folded as by `count_codes`, for jobs that go on to aggregate them."""
-    pairs = count_codes(encounter_dx, told_apart).join(clean_visits(encounters), "encounter_id")
-    return pairs.select("patient_id", "event_ts", "code", "copies")
+    """The events of `link_diagnoses`, folded as by `count_codes` and `count_visits`, for jobs that aggregate them."""
+    return link_counted(count_codes(encounter_dx, told_apart), count_visits(encounters, dated))
 
 
 def from_records(spark: SparkSession, family: str, records: Iterable[Any]) -> DataFrame:
@@ -156,10 +173,10 @@ def stack_events(
     return reduce(DataFrame.union, parts)
 
 
-def feed_events(feeds: Feeds, told_apart: Collection[str] | None = None) -> DataFrame:
-    """All events of the raw feeds, stacked, with diagnoses folded as by `count_codes`."""
+def feed_events(feeds: Feeds, told_apart: Collection[str] | None = None, dated: bool = False) -> DataFrame:
+    """All events of the raw feeds, stacked. Diagnoses are folded, and have their times only if ``dated``."""
     return stack_events(
-        diagnoses=count_diagnoses(feeds.encounters, feeds.encounter_dx, told_apart),
+        diagnoses=count_diagnoses(feeds.encounters, feeds.encounter_dx, told_apart, dated),
         medications=clean_medications(feeds.medication_orders),
         labs=clean_labs(feeds.lab_results),
     )

@@ -5,6 +5,8 @@ A *long* feature table has a row per ``(patient_id, feature, value)``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +34,24 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*TALLY_KEY).agg(events.alias("events"), total.alias("total"), value.alias("value"))
 
 
-def build_features(events: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+def build_features(
+    events: DataFrame, candidates: DataFrame | None = None, families: Collection[str] = FAMILIES
+) -> DataFrame:
     """The long feature table of stacked events, in one aggregation.
 
     Families share one namespace; where a patient has a name in several, the largest value counts.
-    With ``candidates``, which are read at once, each family keeps only the names on its own list.
+    With ``candidates``, which are read at once, each of the ``families`` keeps only the names on its list.
     """
-    kept = events if candidates is None else keep_candidates(events, candidates)
+    kept = events if candidates is None else keep_candidates(events, candidates, families)
     return kept.groupBy("patient_id", F.col("name").alias("feature")).agg(feature_value(F.lit(True)).alias("value"))
 
 
 def feature_value(counts: Column) -> Column:
     """Over those of one patient's events of one name that count: the code count, order count or lab mean."""
     count = {family: F.sum(F.when(counts & (F.col("family") == family), F.col("copies"))) for family in FAMILIES}
-    return F.greatest(count[DIAGNOSIS], count[MEDICATION], F.sum("value") / count[LAB])
+    # Rounding must not carry a mean outside its results, or equal results would seem to vary.
+    mean = F.least(F.greatest(F.sum("value") / count[LAB], F.min("value")), F.max("value"))
+    return F.greatest(count[DIAGNOSIS], count[MEDICATION], F.when(count[LAB] > 0, mean))
 
 
 def merge_features(features: DataFrame) -> DataFrame:
@@ -53,15 +59,21 @@ def merge_features(features: DataFrame) -> DataFrame:
     return features.groupBy("patient_id", "feature").agg(F.max("value").alias("value"))
 
 
-def keep_candidates(events: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The stacked events whose name is, exactly, on the candidate list named after their family."""
-    return look_up_names(events, _listed_names(candidates), ["family", "name"], "left_semi")
+def keep_candidates(events: DataFrame, candidates: DataFrame, families: Collection[str] = FAMILIES) -> DataFrame:
+    """The stacked events whose name is, exactly, on the candidate list named after their family.
+
+    Only the given ``families`` have a list, even if it is empty. The others keep all their events.
+    """
+    if set(families) >= set(FAMILIES):
+        return look_up_names(events, _listed_names(candidates), ["family", "name"], "left_semi")
+    return mark_candidates(events, candidates, families).where("listed").drop("listed")
 
 
-def mark_candidates(events: DataFrame, candidates: DataFrame) -> DataFrame:
+def mark_candidates(events: DataFrame, candidates: DataFrame, families: Collection[str] = FAMILIES) -> DataFrame:
     """Add ``listed``, which is true for the events that `keep_candidates` keeps and null for the rest."""
     listed = _listed_names(candidates).distinct().withColumn("listed", F.lit(True))
-    return look_up_names(events, listed, ["family", "name"], "left")
+    marked = look_up_names(events, listed, ["family", "name"], "left")
+    return marked.withColumn("listed", F.col("listed") | ~F.col("family").isin(list(families)))
 
 
 def qualify_names(events: DataFrame) -> DataFrame:

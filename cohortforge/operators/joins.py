@@ -47,10 +47,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")
 
 
-def by_patient(rows: DataFrame) -> GroupedData:
+def by_patient(rows: DataFrame, *finer: str) -> GroupedData:
     """Group rows that are already reduced to one per patient and name, to gather them into lists.
 
     A group is then no longer than the vocabulary, however many events the patient has. Lists do
     not shrink when they are combined before a shuffle, so the plain rows are shuffled instead.
+    Groups by ``finer`` keys can be grouped by patient again without a second shuffle.
     """
-    return rows.repartition("patient_id").groupBy("patient_id")
+    return rows.repartition("patient_id").groupBy("patient_id", *finer)

@@ -1,56 +1,90 @@
-"""Profiles: one row per patient, whose ``entries`` are their ``(feature, value)`` pairs sorted by name.
-
-This is what the models take. Events are always reduced to one row per patient and name first, so
-a profile is never longer than the vocabulary, however many events the patient has.
-"""
+"""The patients that models take: a long feature table, and facts such as the label that go with each patient."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
+from cohortforge.operators.events import FAMILIES
 from cohortforge.operators.features import feature_value, mark_candidates
 from cohortforge.operators.joins import by_patient
 from cohortforge.operators.phenotype import Evidence
+from cohortforge.sources.storage import materialize
+
 
+@dataclass(frozen=True, eq=False)
+class Patients:
+    """Patients as long rows, so that one of them may have any number of features.
 
-def to_profiles(features: DataFrame) -> DataFrame:
-    """One profile per patient of a long feature table that has no feature twice."""
-    return by_patient(features).agg(_entries("value").alias("entries"))
+    Attributes:
+        rows: ``patient_id``, ``feature`` and ``value``, with no feature twice. A row with a null
+            value serves only the facts, and a patient without any other row is left out.
+        facts: Aggregates over a patient's rows, which results carry along under their names.
+        is_stored: Whether the rows are cheap to read again, as fitting needs.
+    """
 
+    rows: DataFrame
+    facts: Mapping[str, Column] = field(default_factory=dict)
+    is_stored: bool = False
 
-def labelled_profiles(events: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
-    """Each patient's profile together with their ``label``, from one pass over stacked events."""
-    return _gather(events, criteria, entries=F.lit(True))
+    @property
+    def features(self) -> DataFrame:
+        """The long feature table."""
+        return self.rows.select("patient_id", "feature", "value").where(F.col("value").isNotNull())
 
+    def stored(self) -> Patients:
+        """The same patients, computed once into a scratch table."""
+        return self if self.is_stored else replace(self, rows=materialize(self.rows), is_stored=True)
 
-def candidate_profiles(events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
-    """Labelled profiles of the candidate features only; patients who have none drop out.
+    def roster(self) -> DataFrame:
+        """One row per patient, with the facts."""
+        return self.summarize(self.rows.groupBy("patient_id"))
 
-    The label still rests on all of a patient's events.
-    """
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """The roster with each patient's ``entries``, sorted by name. Only for a vocabulary known to be small."""
+        entry = F.when(F.col("value").isNotNull(), F.struct("feature", "value"))
+        profiles = self.summarize(by_patient(self.rows), entries=F.sort_array(F.collect_list(entry)))
+        return materialize(profiles) if self.is_stored else profiles
+
+    def summarize(self, groups: GroupedData, **aggregates: Column) -> DataFrame:
+        """The facts and further aggregates of these rows, grouped by patient."""
+        columns = {**self.facts, **aggregates, "_values": F.count("value")}
+        summary = groups.agg(*(value.alias(name) for name, value in columns.items()))
+        return summary.where(F.col("_values") > 0).drop("_values")
+
+
+def labelled_patients(events: DataFrame, criteria: Criteria = DIABETES) -> Patients:
+    """Every patient's features together with their ``label``, from one pass over stacked events."""
+    return _labelled(events, criteria, value=F.lit(True))
+
+
+def candidate_patients(events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES) -> Patients:
+    """Labelled patients with their candidate features only. The label still rests on all their events."""
     needed = mark_candidates(events, candidates).where(F.col("listed") | Evidence.of_event(criteria).any_flag())
-    return _gather(needed, criteria, entries=F.col("listed")).where(F.size("entries") > 0)
+    return _labelled(needed, criteria, value=F.col("listed"))
 
 
-def paired_profiles(events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES) -> DataFrame:
-    """Labelled profiles that also have the, possibly empty, ``candidate_entries``, from the same pass."""
-    marked = mark_candidates(events, candidates)
-    return _gather(marked, criteria, entries=F.lit(True), candidate_entries=F.col("listed"))
+def paired_patients(
+    events: DataFrame, candidates: DataFrame, criteria: Criteria = DIABETES, families: Collection[str] = FAMILIES
+) -> tuple[Patients, Patients]:
+    """Labelled patients with all features and with the candidates only, stored by one pass."""
+    marked = mark_candidates(events, candidates, families)
+    everyone = _labelled(marked, criteria, value=F.lit(True), candidate_value=F.col("listed")).stored()
+    return everyone, replace(everyone, rows=everyone.rows.withColumn("value", F.col("candidate_value")))
 
 
-def _gather(events: DataFrame, criteria: Criteria, **profiles: Column) -> DataFrame:
-    """Each patient's label, and under each given name a profile of the events that meet its condition."""
+def _labelled(events: DataFrame, criteria: Criteria, **values: Column) -> Patients:
+    """Per patient and name: the evidence, and under each given name the value of the events that meet its condition."""
     evidence = Evidence.of_columns().merged()
-    per_name = (
+    rows = (
         events.select("*", *Evidence.of_event(criteria).columns())
         .groupBy("patient_id", F.col("name").alias("feature"))
-        .agg(*evidence.columns(), *(feature_value(counts).alias(name) for name, counts in profiles.items()))
+        .agg(*evidence.columns(), *(feature_value(counts).alias(name) for name, counts in values.items()))
     )
-    return by_patient(per_name).agg(evidence.label().alias("label"), *(_entries(name).alias(name) for name in profiles))
-
-
-def _entries(value: str) -> Column:
-    entry = F.struct("feature", F.col(value).alias("value"))
-    return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), entry)))
+    return Patients(rows, {"label": evidence.label()})

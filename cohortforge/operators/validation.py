@@ -30,21 +30,20 @@ def label_from_features(features: DataFrame, criteria: Criteria = DIABETES) -> D
 def review_agreement(labels: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per cohort, the ``precision`` and ``recall`` of labels against those from chart review.
 
-    Only patients who have a label and whose reviews agree with each other are compared.
+    Only patients who have a label and whose reviews agree with each other are compared. Those of
+    the cohort whose reviews disagree are counted as ``conflicting``.
     """
-    verdicts = (
-        reviews.groupBy("patient_id")
-        .agg(F.min("label").alias("verdict"), (F.min("label") == F.max("label")).alias("unanimous"))
-        .where("unanimous")
-    )
+    verdict = F.when(F.min("label") == F.max("label"), F.min("label")).alias("verdict")
+    verdicts = reviews.groupBy("patient_id").agg(verdict)
 
     def tally(label: int) -> Column:
         labelled, reviewed = F.col("label") == label, F.col("verdict") == label
         return F.struct(
             F.lit(label).alias("label"),
-            F.count_if(labelled).alias("labelled"),
+            F.count_if(labelled & F.col("verdict").isNotNull()).alias("labelled"),
             F.count_if(reviewed).alias("reviewed"),
             F.count_if(labelled & reviewed).alias("agreed"),
+            F.count_if(labelled & F.col("verdict").isNull()).alias("conflicting"),
         )
 
     counts = labels.join(verdicts, "patient_id").agg(F.array(*map(tally, COHORTS)).alias("cohorts"))

@@ -17,15 +17,17 @@ def build_vocabulary(features: DataFrame) -> DataFrame:
 
 
 def build_vectors(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One ``(patient_id, features)`` row per patient of a long table that has no feature twice.
+    """One ``(patient_id, features)`` row per patient of a long table, in a single shuffle.
 
     The vector is as long as the vocabulary, and features outside it are left out. A value of 0
-    stays an entry.
+    stays an entry, and of a feature that comes twice the largest value counts.
     """
     size = vocabulary.agg(F.count("*").cast("int")).scalar()
     vector = sparse_vector(F.col("size"), F.col("entries.idx"), F.col("entries.value"))
     return (
-        by_patient(look_up_names(features, vocabulary, "feature"))
+        by_patient(look_up_names(features, vocabulary, "feature").select("patient_id", "idx", "value"), "idx")
+        .agg(F.max("value").alias("value"))
+        .groupBy("patient_id")
         .agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("entries"))
         .withColumn("size", size)
         .select("patient_id", vector.alias("features"))

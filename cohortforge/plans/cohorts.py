@@ -8,25 +8,20 @@ from pyspark.sql import functions as F
 from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.errors import LabelCheckError
 from cohortforge.operators.cohorts import cohort_events, cohort_sizes
-from cohortforge.operators.events import clean_labs, clean_medications, feed_events, link_diagnoses, stack_events
+from cohortforge.operators.events import clean_labs, clean_medications, link_diagnoses, stack_events
 from cohortforge.operators.phenotype import OTHER, cohort_name, gather_evidence, label_feeds, with_label
-from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, Feeds, read_csv_feeds
-from cohortforge.sources.storage import materialize, write_table
+from cohortforge.operators.profiles import labelled_patients
+from cohortforge.sources.exports import USUAL_NAMES, ExportNames, write_export
+from cohortforge.sources.feeds import Feeds
+from cohortforge.sources.storage import materialize, read_stored, write_table
 
 
-def label_files(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    criteria: Criteria = DIABETES,
-    layout: CsvLayout = USUAL_LAYOUT,
-) -> DataFrame:
-    """Label every patient of the CSV feeds in ``source``, and return the cohort sizes.
+def store_labels(events: DataFrame, output: str, criteria: Criteria = DIABETES) -> DataFrame:
+    """Label every patient of stacked events, and return the cohort sizes.
 
     Writes to ``output`` each patient's ``evidence``, the ``labels`` with a folder per cohort, and,
     once the labels are checked, the ``cohort_report``.
     """
-    events = feed_events(read_csv_feeds(spark, source, layout), criteria.codes)
     evidence = write_table(gather_evidence(events, criteria), output, "evidence")
     labels = with_label(evidence).select("patient_id", "label", cohort_name(F.col("label")).alias("cohort"))
     stored = write_table(labels, output, "labels", partition_by=["cohort"])
@@ -34,6 +29,11 @@ def label_files(
     return write_table(cohort_sizes(stored), output, "cohort_report")
 
 
+def stored_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``patient_id`` with the ``label`` that `store_labels` stored in a folder."""
+    return read_stored(spark, folder, "labels", "patient_id string, label int, cohort string").drop("cohort")
+
+
 def check_one_label_each(labels: DataFrame, patients: DataFrame) -> None:
     """Raise `LabelCheckError` unless all the patients, and no one else, have exactly one label."""
     wrong = (
@@ -48,6 +48,14 @@ def check_one_label_each(labels: DataFrame, patients: DataFrame) -> None:
         raise LabelCheckError(f"{wrong} patients have no label, several labels, or a label but no events.")
 
 
+def export_patients(
+    events: DataFrame, output: str, names: ExportNames = USUAL_NAMES, criteria: Criteria = DIABETES
+) -> DataFrame:
+    """Export the labels and features of stacked events as tab-separated files; returns the rows set aside."""
+    patients = labelled_patients(events, criteria).stored()
+    return write_export(patients.roster(), patients.features, output, names)
+
+
 def export_cohorts(feeds: Feeds, output: str, criteria: Criteria = DIABETES) -> DataFrame:
     """Write all events of the cases and controls to ``output/cohort_events``, a folder per cohort.
 

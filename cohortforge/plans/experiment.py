@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 from itertools import product
 
@@ -10,20 +11,21 @@ from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
 from cohortforge.errors import TooFewPatientsError
+from cohortforge.ml.kmeans import squared_length
 from cohortforge.ml.model import ClusterModel, embed
-from cohortforge.ml.scaling import fit_scaler
+from cohortforge.ml.scaling import FittedFeatures, fit_scaling
 from cohortforge.ml.settings import DEFAULTS, Settings
-from cohortforge.operators.events import FAMILIES, feed_events
+from cohortforge.operators.events import FAMILIES
 from cohortforge.operators.features import SAMPLE_ONE_IN, build_features, merge_features, sample_by_id
 from cohortforge.operators.joins import look_up
 from cohortforge.operators.phenotype import COHORTS
-from cohortforge.operators.profiles import labelled_profiles, paired_profiles, to_profiles
+from cohortforge.operators.profiles import Patients, labelled_patients, paired_patients
 from cohortforge.operators.purity import class_balance, count_cells, purity
+from cohortforge.plans.cohorts import stored_labels
+from cohortforge.plans.feature_store import stored_features
 from cohortforge.session import run_together
-from cohortforge.sources.exports import parse_features, parse_labels, read_lines
-from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, Feeds, read_csv_feeds
-from cohortforge.sources.lists import read_candidates
-from cohortforge.sources.storage import materialize, write_table
+from cohortforge.sources.exports import USUAL_NAMES, ExportNames, read_export
+from cohortforge.sources.storage import write_table
 from cohortforge.sources.tables import small_table
 
 ALGORITHMS = ("kmeans", "gmm")
@@ -31,78 +33,97 @@ PURITY_DECIMALS = 5
 
 
 def compare_feature_sets(
-    spark: SparkSession,
-    source: str,
+    events: DataFrame,
     output: str,
+    candidates: DataFrame,
+    families: Collection[str] = FAMILIES,
     criteria: Criteria = DIABETES,
     settings: Settings = DEFAULTS,
-    layout: CsvLayout = USUAL_LAYOUT,
-    candidates: DataFrame | None = None,
 ) -> DataFrame:
-    """Cluster the patients of CSV feeds on ``all`` and on ``filtered`` features, and compare purities.
+    """Cluster the patients of stacked events on ``all`` and on ``filtered`` features, and compare purities.
 
-    Unless ``candidates`` is given, the filter is read from ``source/candidates/<family>.txt``.
-    Each feature set gets its own vocabulary, scaling, components and models. The result, one row
-    per feature set and algorithm, is stored as ``output/purity_report``.
+    The filter holds each of the ``families`` to its list in ``candidates``. Each feature set gets its
+    own vocabulary, scaling, components and models. The result, one row per feature set and
+    algorithm, is stored as ``output/purity_report``.
     """
-    if candidates is None:
-        candidates = read_candidates(spark, {family: f"{source}/candidates/{family}.txt" for family in FAMILIES})
-    profiles = materialize(paired_profiles(feed_events(read_csv_feeds(spark, source, layout)), candidates, criteria))
 
-    def run(feature_set: str, entries: str) -> DataFrame:
-        kept = profiles.select("patient_id", "label", F.col(entries).alias("entries")).where(F.size("entries") > 0)
-        report = purity_report(kept, settings=settings)
+    def run(feature_set: str, patients: Patients) -> DataFrame:
+        report = purity_report(patients, settings=settings)
         return report.select(F.lit(feature_set).alias("feature_set"), *report.drop("samples").columns)
 
-    everything, filtered = run_together(
-        spark, partial(run, "all", "entries"), partial(run, "filtered", "candidate_entries")
-    )
+    feature_sets = zip(("all", "filtered"), paired_patients(events, candidates, criteria, families))
+    everything, filtered = run_together(events.sparkSession, *(partial(run, *each) for each in feature_sets))
     return write_table(everything.union(filtered), output, "purity_report")
 
 
+def cluster_stored(spark: SparkSession, source: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cluster the stored vectors in ``source``, and score the clusters against the labels stored beside them.
+
+    Writes each patient's label, projected length and two ``clusters`` to ``output``, and the
+    ``purity_report``, which it returns.
+    """
+    labels = stored_labels(spark, source)
+    assigned, fitted = _cluster(Patients(stored_features(spark, source), is_stored=True), settings)
+    placed = assigned.select("patient_id", "projected_length", *(f"{name}_cluster" for name in ALGORITHMS))
+    clusters = write_table(placed.join(labels, "patient_id", "left"), output, "clusters")
+    return write_table(_purities(clusters.where(F.col("label").isNotNull()), fitted), output, "purity_report")
+
+
 def cluster_exported_sample(
-    spark: SparkSession, source: str, output: str, settings: Settings = DEFAULTS, one_in: int = SAMPLE_ONE_IN
+    spark: SparkSession,
+    source: str,
+    output: str,
+    settings: Settings = DEFAULTS,
+    one_in: int = SAMPLE_ONE_IN,
+    names: ExportNames = USUAL_NAMES,
 ) -> DataFrame:
-    """Cluster a patient sample of ``source/features.tsv`` and score it against ``source/labels.tsv``.
+    """Cluster a patient sample of the exported features in ``source``, and score it against the exported labels.
 
     Malformed lines go to ``output/malformed``, and the result, one row per algorithm, is stored
     as ``output/sample_report``.
     """
-    features = parse_features(read_lines(spark, f"{source}/features.tsv"))
-    labels = parse_labels(read_lines(spark, f"{source}/labels.tsv"))
-    profiles, *_ = run_together(
+    labels, features = read_export(spark, source, names)
+    patients, *_ = run_together(
         spark,
-        lambda: materialize(to_profiles(merge_features(sample_by_id(features.records, one_in)))),
+        Patients(merge_features(sample_by_id(features.records, one_in))).stored,
         lambda: write_table(features.malformed, f"{output}/malformed", "features"),
         lambda: write_table(labels.malformed, f"{output}/malformed", "labels"),
     )
-    report = purity_report(profiles, sample_by_id(labels.records, one_in), settings)
+    report = purity_report(patients, sample_by_id(labels.records, one_in), settings)
     return write_table(report, output, "sample_report")
 
 
-def purity_report(profiles: DataFrame, labels: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit both algorithms to stored profiles, and give each one's purity.
+def purity_report(patients: Patients, labels: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit both algorithms to the patients, and give each one's purity.
 
-    Every row of ``labels`` whose patient has a profile is a sample; without ``labels``, the
-    profiles' own ``label`` column is used. Unlabelled patients are fitted but not scored. With too
+    Every row of ``labels`` whose patient has features is a sample; without ``labels``, the
+    patients' own ``label`` is used. Unlabelled patients are fitted but not scored. With too
     few patients to fit, or no samples, ``majority_total`` and ``purity`` are null.
     """
+    assigned, fitted = _cluster(patients.stored(), settings)
+    return _purities(assigned if labels is None else look_up(labels, assigned, "patient_id"), fitted)
+
+
+def _cluster(patients: Patients, settings: Settings) -> tuple[DataFrame, FittedFeatures]:
+    """Each stored patient's clusters and ``projected_length``, which are null if there are too few to fit."""
     try:
-        embedding = embed(profiles, settings)
+        embedding = embed(patients, settings)
     except TooFewPatientsError:
-        scaler = fit_scaler(profiles)
-        assigned = profiles.withColumns({f"{name}_cluster": F.lit(None).cast("int") for name in ALGORITHMS})
-    else:
-        scaler = embedding.projection.scaler
-        assigned = ClusterModel.fit(embedding, settings).assign(embedding.points)
-    samples = assigned if labels is None else look_up(labels, assigned, "patient_id")
-    every_algorithm = small_table(profiles.sparkSession, [(name,) for name in ALGORITHMS], "algorithm string")
+        unknown = {f"{name}_cluster": "int" for name in ALGORITHMS} | {"projected_length": "double"}
+        nulls = {name: F.lit(None).cast(kind) for name, kind in unknown.items()}
+        return patients.roster().withColumns(nulls), fit_scaling(patients)
+    assigned = ClusterModel.fit(embedding, settings).assign(embedding.points)
+    return assigned.withColumn("projected_length", F.sqrt(squared_length())), embedding.projection.features
+
+
+def _purities(samples: DataFrame, fitted: FittedFeatures) -> DataFrame:
+    every_algorithm = small_table(samples.sparkSession, [(name,) for name in ALGORITHMS], "algorithm string")
     scores = purity(_by_algorithm(samples).unionByName(every_algorithm, allowMissingColumns=True), by=["algorithm"])
     balance = class_balance(samples).select(F.struct("samples", "largest_class")).scalar()
     return scores.withColumn("balance", balance).select(
         "algorithm",
-        F.lit(scaler.patients).cast("bigint").alias("patients"),
-        F.lit(len(scaler.features)).alias("features"),
+        F.lit(fitted.patients).cast("bigint").alias("patients"),
+        F.lit(fitted.width).alias("features"),
         "balance.*",
         F.nullifzero("majority_total").alias("majority_total"),
         F.round("purity", PURITY_DECIMALS).alias("purity"),
@@ -110,14 +131,14 @@ def purity_report(profiles: DataFrame, labels: DataFrame | None = None, settings
 
 
 def cluster_cohorts(
-    feeds: Feeds, output: str, criteria: Criteria = DIABETES, settings: Settings = DEFAULTS
+    events: DataFrame, output: str, criteria: Criteria = DIABETES, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cluster all patients with both algorithms, and show how each splits the cohorts.
+    """Cluster the patients of stacked events with both algorithms, and show how each splits the cohorts.
 
     Each patient's label and two clusters are stored as ``output/assignments``. The result has a
     row per algorithm, cluster and label, empty cells included.
     """
-    embedding = embed(materialize(labelled_profiles(feed_events(feeds), criteria)), settings)
+    embedding = embed(labelled_patients(events, criteria), settings)
     assigned = ClusterModel.fit(embedding, settings).assign(embedding.points)
     stored = write_table(assigned.select("patient_id", "label", "kmeans_cluster", "gmm_cluster"), output, "assignments")
     samples = _by_algorithm(stored)
@@ -136,17 +157,17 @@ def cluster_cohorts(
     )
 
 
-def train(feeds: Feeds, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fit the whole model to the feeds and save it to a folder; returns the training patients' points."""
-    embedding = embed(materialize(to_profiles(build_features(feed_events(feeds)))), settings)
+def train(events: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit the whole model to stacked events and save it to a folder; returns the training patients' points."""
+    embedding = embed(Patients(build_features(events)), settings)
     ClusterModel.fit(embedding, settings).save(embedding.points.sparkSession, folder)
     return embedding.points
 
 
-def score(feeds: Feeds, folder: str) -> DataFrame:
-    """Score every patient of the feeds with the model that was saved to a folder."""
-    model = ClusterModel.load(feeds.spark, folder)
-    return model.score(to_profiles(build_features(feed_events(feeds)))).drop("entries")
+def score(events: DataFrame, folder: str) -> DataFrame:
+    """Score every patient of stacked events with the model that was saved to a folder."""
+    model = ClusterModel.load(events.sparkSession, folder)
+    return model.score(Patients(build_features(events)))
 
 
 def _by_algorithm(assigned: DataFrame) -> DataFrame:

@@ -2,44 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.vectors import sparse_parts
-from cohortforge.operators.events import FAMILIES, feed_events
-from cohortforge.operators.features import merge_features, tally_events
-from cohortforge.operators.vectors import build_vectors, build_vocabulary
-from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, read_csv_feeds
-from cohortforge.sources.storage import write_table
+from cohortforge.operators.events import FAMILIES
+from cohortforge.operators.features import keep_candidates, tally_events
+from cohortforge.operators.vectors import build_vectors, build_vocabulary, vector_features
+from cohortforge.sources.storage import read_stored, write_table
 from cohortforge.sources.tables import small_table
 
 
-def build_from_files(
-    spark: SparkSession, source: str, output: str, layout: CsvLayout = USUAL_LAYOUT
+def store_features(
+    events: DataFrame, output: str, candidates: DataFrame | None = None, families: Collection[str] = FAMILIES
 ) -> DataFrame:
-    """Turn the CSV feeds in ``source`` into a feature store, and return a description of it.
+    """Turn stacked events into a feature store, and return a description of it.
 
     Writes to ``output`` the ``features`` with a folder per family, the ``vocabulary``, one sparse
-    vector per patient in ``vectors``, and the ``feature_report``. Each step reads the stored
-    result of the one before, so the CSV files are parsed once.
+    vector per patient in ``vectors``, and the ``feature_report``. Each step reads the stored result
+    of the one before. With ``candidates``, each of the ``families`` keeps only the names on its list.
     """
-    tallies = tally_events(feed_events(read_csv_feeds(spark, source, layout)))
+    tallies = tally_events(events if candidates is None else keep_candidates(events, candidates, families))
     features = write_table(tallies.drop("events", "total"), output, "features", partition_by=["family"])
     vocabulary = write_table(build_vocabulary(features), output, "vocabulary")
-    vectors = write_table(build_vectors(merge_features(features), vocabulary), output, "vectors")
+    vectors = write_table(build_vectors(features, vocabulary), output, "vectors")
     return write_table(_describe_families(features).union(_describe_vectors(vectors)), output, "feature_report")
 
 
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The long feature table that the vectors of a feature store hold."""
+    return vector_features(read_stored(spark, folder, "vectors"), read_stored(spark, folder, "vocabulary"))
+
+
 def _describe_families(features: DataFrame) -> DataFrame:
     every_family = small_table(features.sparkSession, [(family,) for family in FAMILIES], "family string")
+    names = features.groupBy("family", "feature").agg(F.count("*").alias("entries"), F.sum("value").alias("total"))
     return (
-        features.unionByName(every_family, allowMissingColumns=True)
+        names.unionByName(features.select("family", "patient_id").distinct(), allowMissingColumns=True)
+        .unionByName(every_family, allowMissingColumns=True)
         .groupBy(F.col("family").alias("dataset"))
         .agg(
-            F.count("value").alias("entries"),
-            F.count_distinct("patient_id").alias("patients"),
-            F.count_distinct("feature").cast("int").alias("features"),
-            F.zeroifnull(F.sum("value")).alias("value_total"),
+            F.zeroifnull(F.sum("entries")).alias("entries"),
+            F.count("patient_id").alias("patients"),
+            F.count("feature").cast("int").alias("features"),
+            F.zeroifnull(F.sum("total")).alias("value_total"),
         )
     )
 

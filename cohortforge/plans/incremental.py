@@ -6,18 +6,26 @@ Numbers must rise; the date of the load, such as 20140101, serves well.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
-from cohortforge.operators.events import clean_labs, clean_medications, clean_visits, count_codes, stack_events
+from cohortforge.operators.events import (
+    clean_labs,
+    clean_medications,
+    count_codes,
+    count_visits,
+    link_counted,
+    stack_events,
+)
 from cohortforge.operators.features import TALLY_KEY, merge_tallies, tally_events
 from cohortforge.operators.phenotype import Evidence, gather_evidence, merge_evidence, with_label
 from cohortforge.session import run_together
-from cohortforge.sources.batch_tables import AppendTable, KeyedTable
+from cohortforge.sources.batch_tables import BucketedTable, KeyedTable
 from cohortforge.sources.feeds import Feeds
+from cohortforge.sources.storage import Store
 
 TALLY_SCHEMA = "family string, patient_id string, feature string, events bigint, total double, value double"
 
@@ -34,6 +42,11 @@ class FeatureTable:
             events = delivered_events(feeds, self.table, delivery)
             self.table.merge(delivery, tally_events(events), merge_tallies)
 
+    def apply_and_read(self, delivery: int, feeds: Feeds, store: Store) -> DataFrame:
+        """`apply`, returning all features of the patients whom the delivery touches."""
+        tallies = tally_events(delivered_events(feeds, self.table, delivery))
+        return self.table.merge_and_read(delivery, tallies, merge_tallies, store)
+
     def compared_with(self, delivery: int) -> DataFrame:
         """The current features, with the ``old_events`` that each had after an earlier delivery."""
         return self.table.read_with_old("events", delivery).drop("total").fillna({"old_events": 0})
@@ -75,26 +88,32 @@ class LabelTable:
 def delivered_events(
     feeds: Feeds, table: KeyedTable, delivery: int, told_apart: Collection[str] | None = None
 ) -> DataFrame:
-    """The stacked events that a delivery adds to those which a table has taken in."""
-    visits, codes = clean_visits(feeds.encounters), count_codes(feeds.encounter_dx, told_apart)
+    """The stacked events that a delivery adds to those which a table has taken in before it.
+
+    A code or its encounter can come first, and an encounter id can come again, so both are kept.
+    New codes meet all visits and earlier codes meet only new visits, which makes every pair
+    exactly once. Only the buckets of the delivery's encounter ids are read.
+    """
+    earlier = table.batches(as_of=delivery - 1)
+
+    def log(name: str, rows: DataFrame) -> BucketedTable:
+        kept = BucketedTable(feeds.spark, f"{table.path}/{name}", rows.schema.toDDL(), by="encounter_id")
+        if table.accepts(delivery):
+            kept.compact(earlier)
+            kept.replace(delivery, rows)
+        return kept
+
+    visits, codes = run_together(
+        feeds.spark,
+        lambda: log("visits", count_visits(feeds.encounters)),
+        lambda: log("codes", count_codes(feeds.encounter_dx, told_apart)),
+    )
+    new_visits, new_codes = visits.changes(delivery), codes.changes(delivery)
+    old_visits, old_codes = run_together(
+        feeds.spark, lambda: visits.rows(earlier, near=new_codes), lambda: codes.rows(earlier, near=new_visits)
+    )
     return stack_events(
-        diagnoses=pair_arrivals(visits, codes, table.path, delivery, table.batches()),
+        diagnoses=link_counted(new_codes, new_visits.union(old_visits)).union(link_counted(old_codes, new_visits)),
         medications=clean_medications(feeds.medication_orders),
         labs=clean_labs(feeds.lab_results),
     )
-
-
-def pair_arrivals(visits: DataFrame, codes: DataFrame, folder: str, batch: int, earlier: Sequence[int]) -> DataFrame:
-    """Store a batch's visits and codes, and return the pairs of them that this batch completes.
-
-    Either half of a pair can come first, and an encounter id can come again, so both halves are
-    kept. New codes meet all visits and earlier codes meet only new visits, which makes every pair
-    exactly once. All four inputs are plain scans, so adaptive execution can split a hot id.
-    """
-    spark = visits.sparkSession
-    visit_log = AppendTable(spark, f"{folder}/visits", visits.schema.toDDL())
-    code_log = AppendTable(spark, f"{folder}/codes", codes.schema.toDDL())
-    run_together(spark, lambda: visit_log.replace(batch, visits), lambda: code_log.replace(batch, codes))
-    by_new_codes = code_log.read([batch]).join(visit_log.read([*earlier, batch]), "encounter_id")
-    by_new_visits = code_log.read(earlier).join(visit_log.read([batch]), "encounter_id")
-    return by_new_codes.union(by_new_visits)

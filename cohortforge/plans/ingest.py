@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.errors import InvalidRowsError
-from cohortforge.operators.events import clean_labs, clean_medications, link_diagnoses
+from cohortforge.operators.events import clean_labs, clean_medications, link_diagnoses, stack_events
 from cohortforge.operators.quality import ORPHAN, count_feed_rows, count_rejects, rejected_rows
 from cohortforge.session import run_together
-from cohortforge.sources.feeds import USUAL_LAYOUT, CsvLayout, Feeds, read_csv_feeds
-from cohortforge.sources.storage import write_table
+from cohortforge.sources.feeds import UNREADABLE_TIME, USUAL_LAYOUT, CsvLayout, Feeds, parse_csv_feeds
+from cohortforge.sources.storage import read_stored, write_table
 
 # A pending result and a code whose encounter has not arrived are normal, even in strict mode.
 ROUTINE_REASONS = ("no_result", ORPHAN)
@@ -23,28 +23,41 @@ def ingest_files(
 ) -> DataFrame:
     """Load the CSV feeds in ``source`` into ``diagnoses``, ``labs`` and ``medications`` in ``output``.
 
-    The files are parsed once, into Parquet copies under ``output/feeds`` that the later steps and
-    the ready-made queries can read. Also writes the ``quarantine``, and an ``ingest_report`` with
-    a row of counts per event table, which it returns. In strict mode no event table is touched if
-    there are invalid rows.
+    The files are parsed once, into Parquet copies under ``output/feeds`` that the ready-made queries
+    can read. Also writes the ``quarantine`` of unusable rows; the ``flawed_lines``, which could not be
+    parsed or have an unreadable time; and an ``ingest_report`` with a row of counts per event table,
+    which it returns. In strict mode no event table is touched if there are flaws or invalid rows.
     """
-    parsed = read_csv_feeds(spark, source, layout)
-    feeds = parsed.run_each(lambda feed, rows: write_table(rows, f"{output}/feeds", f"{feed}.parquet"))
-    rejects = quarantine(feeds, output, strict)
+    feeds, flaws = parse_csv_feeds(spark, source, layout, copies=f"{output}/feeds")
+    flaws, rejects = run_together(
+        spark, lambda: write_table(flaws, output, "flawed_lines"), lambda: quarantine(feeds, output, strict)
+    )
+    if strict:
+        _refuse(flaws.groupBy("feed", "reason").count(), f"{output}/flawed_lines")
     diagnoses, labs, medications = run_together(
         spark,
         lambda: write_table(link_diagnoses(feeds.encounters, feeds.encounter_dx), output, "diagnoses"),
         lambda: write_table(clean_labs(feeds.lab_results), output, "labs"),
         lambda: write_table(clean_medications(feeds.medication_orders), output, "medications"),
     )
+    unparsed = flaws.where(F.col("reason") != UNREADABLE_TIME)
+    tables = {
+        "encounter_dx": ("diagnoses", diagnoses),
+        "lab_results": ("labs", labs),
+        "medication_orders": ("medications", medications),
+    }
     report = (
-        _describe("diagnoses", feeds.encounter_dx, rejects.encounter_dx, diagnoses),
-        _describe("labs", feeds.lab_results, rejects.lab_results, labs),
-        _describe("medications", feeds.medication_orders, rejects.medication_orders, medications),
+        _describe(*table, getattr(feeds, feed), getattr(rejects, feed), unparsed.where(F.col("feed") == feed))
+        for feed, table in tables.items()
     )
     return write_table(reduce(DataFrame.union, report), output, "ingest_report")
 
 
+def stored_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that `ingest_files` stored in a folder, stacked, from which every later job can start."""
+    return stack_events(**{name: read_stored(spark, folder, name) for name in ("diagnoses", "medications", "labs")})
+
+
 def quarantine(feeds: Feeds, output: str, strict: bool = False) -> Feeds:
     """Store each feed's rejected rows in ``output/quarantine/<feed>`` and return them.
 
@@ -52,10 +65,7 @@ def quarantine(feeds: Feeds, output: str, strict: bool = False) -> Feeds:
     """
     rejects = rejected_rows(feeds).run_each(lambda feed, rows: write_table(rows, f"{output}/quarantine", feed))
     if strict:
-        faults = sorted(count_rejects(rejects).where(~F.col("reason").isin(*ROUTINE_REASONS)).collect())
-        if faults:
-            summary = ", ".join(f"{rows} {reason} in {feed}" for feed, reason, rows in faults)
-            raise InvalidRowsError(f"Invalid rows: {summary}. They are in {output}/quarantine.")
+        _refuse(count_rejects(rejects).where(~F.col("reason").isin(*ROUTINE_REASONS)), f"{output}/quarantine")
     return rejects
 
 
@@ -65,7 +75,13 @@ def validate_feeds(feeds: Feeds, output: str, strict: bool = False) -> DataFrame
     return counts.join(count_feed_rows(feeds), "feed")
 
 
-def _describe(name: str, raw: DataFrame, rejects: DataFrame, events: DataFrame) -> DataFrame:
+def _refuse(counts: DataFrame, place: str) -> None:
+    if faults := sorted(counts.collect()):
+        summary = ", ".join(f"{rows} {reason} in {feed}" for feed, reason, rows in faults)
+        raise InvalidRowsError(f"Invalid rows: {summary}. They are in {place}.")
+
+
+def _describe(name: str, events: DataFrame, raw: DataFrame, rejects: DataFrame, unparsed: DataFrame) -> DataFrame:
     stored = events.agg(
         F.count("*").alias("loaded_rows"),
         F.count_distinct("patient_id").alias("patients"),
@@ -74,7 +90,7 @@ def _describe(name: str, raw: DataFrame, rejects: DataFrame, events: DataFrame)
     )
     return stored.select(
         F.lit(name).alias("event_table"),
-        raw.agg(F.count("*")).scalar().alias("raw_rows"),
-        rejects.agg(F.count("*")).scalar().alias("rejected_rows"),
+        raw.select().union(unparsed.select()).agg(F.count("*")).scalar().alias("raw_rows"),
+        rejects.select().union(unparsed.select()).agg(F.count("*")).scalar().alias("rejected_rows"),
         *stored.columns,
     )

@@ -2,19 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortforge.functions.text import normalize_name
+from cohortforge.session import run_together
 from cohortforge.sources import csv_files
 from cohortforge.sources.feeds import NEEDED_COLUMNS
 from cohortforge.sources.storage import write_table
 
+REASONS = ("malformed", "no_patient", "no_name")
 
-def ingest_order_files(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store the lines of the CSV files in ``source``, with their parsed times, as ``output/order_lines``.
 
-    Also stores and returns the ``column_types``, which show what else the senders put in their files.
+def ingest_orders(files: DataFrame, output: str) -> DataFrame:
+    """Load whole order files into medication events, and account for each of their data lines.
+
+    Writes to ``output`` the parsed ``order_lines``; the ``outside_medications``; the
+    ``order_quarantine``, which holds every other line whole, with its file and the first of the
+    `REASONS` that applies; and an ``order_report`` with a row per file, which it returns. An order
+    whose time is missing or unreadable is kept, and counted as such.
     """
-    files = csv_files.read_whole_files(spark, source)
-    lines = csv_files.scan_columns(files, NEEDED_COLUMNS["medication_orders"])
-    write_table(csv_files.with_event_times(lines, "order_date"), output, "order_lines")
-    return write_table(csv_files.infer_column_types(files), output, "column_types")
+    reason = (
+        F.when(F.col("ragged") | ~F.col("well_quoted"), "malformed")
+        .when(F.col("member_id").isNull(), "no_patient")
+        .when(F.col("drug_name").isNull(), "no_name")
+    )
+    scanned = csv_files.with_event_times(csv_files.scan_lines(files, NEEDED_COLUMNS["medication_orders"]), "order_date")
+    lines = write_table(scanned.withColumn("reason", reason).drop("well_quoted"), output, "order_lines")
+    loaded = lines.where(F.col("reason").isNull()).select(
+        F.col("member_id").alias("patient_id"), "event_ts", normalize_name("drug_name").alias("medicine"), "file_name"
+    )
+    rejected = lines.where(F.col("reason").isNotNull()).select("file_name", "reason", "line_text")
+    events, _ = run_together(
+        files.sparkSession,
+        lambda: write_table(loaded, output, "outside_medications"),
+        lambda: write_table(rejected, output, "order_quarantine"),
+    )
+    return write_table(_describe_files(files, lines, events), output, "order_report")
+
+
+def _describe_files(files: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
+    """The counts of each file, from rows of several kinds that one aggregation adds up side by side."""
+    no_time = F.col("reason").isNull() & F.col("event_ts").isNull()
+    span = F.min("event_ts").alias("first"), F.max("event_ts").alias("last")
+    kinds = (
+        lines.select(
+            "file_name",
+            F.coalesce("reason", F.lit("loaded")).alias("fate"),
+            F.when(no_time, F.col("order_date").isNull()).alias("undated"),
+        ),
+        events.groupBy("file_name", "patient_id").agg(*span),
+        events.groupBy("file_name", "medicine").count(),
+    )
+    rows = files.select("file_name")
+    for kind in kinds:
+        rows = rows.unionByName(kind, allowMissingColumns=True)
+    return rows.groupBy("file_name").agg(
+        F.count("fate").alias("data_lines"),
+        *(F.count_if(F.col("fate") == reason).alias(reason) for reason in REASONS),
+        F.zeroifnull(F.sum("count")).alias("loaded"),
+        F.count("patient_id").alias("patients"),
+        F.count("medicine").alias("medicines"),
+        F.count_if("undated").alias("undated"),
+        F.count_if(~F.col("undated")).alias("unreadable_times"),
+        F.min("first").alias("first_ts"),
+        F.max("last").alias("last_ts"),
+    )

@@ -16,8 +16,8 @@ from cohortforge.ml.correlation import correlations
 from cohortforge.ml.mixture import MIXTURE_SCHEMA, fit_mixture
 from cohortforge.ml.model import embed
 from cohortforge.ml.settings import DEFAULTS, require_patients
-from cohortforge.ml.wide_pca import approximate_components
-from cohortforge.operators.profiles import candidate_profiles, labelled_profiles, to_profiles
+from cohortforge.operators.events import feed_events
+from cohortforge.operators.profiles import Patients, candidate_patients, labelled_patients
 from cohortforge.plans import experiment
 from cohortforge.queries.features import (
     CANDIDATE_FEATURES_SQL,
@@ -52,18 +52,17 @@ def _empty_if_too_few(schema: str) -> Callable[[Query], Query]:
     return decorate
 
 
-def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(to_profiles(patient_features(spark, folder)))
+def _patients(spark: SparkSession, folder: str) -> Patients:
+    return Patients(patient_features(spark, folder)).stored()
 
 
-def _labelled_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(labelled_profiles(all_events(spark, folder)))
+def _labelled(spark: SparkSession, folder: str) -> Patients:
+    return labelled_patients(all_events(spark, folder))
 
 
 def feature_scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's mean and standard deviation over all patients, with 0 where one lacks it."""
-    features = materialize(patient_features(spark, folder))
-    return scaling.feature_stats(features, features.select("patient_id").distinct()).drop("patients")
+    return scaling.feature_stats(materialize(patient_features(spark, folder))).drop("patients")
 
 
 # The ``raw_value`` of every patient and feature of a relation ``sparse``, with 0 where it is absent.
@@ -85,8 +84,8 @@ FROM ({DENSE_CELLS_SQL}) GROUP BY feature
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """The dense, centred and scaled patient matrix over the candidate features."""
-    profiles = materialize(to_profiles(candidate_features(spark, folder)))
-    return scaling.standardize(profiles, scaling.fit_scaler(profiles))
+    patients = Patients(candidate_features(spark, folder)).stored()
+    return scaling.standardize(patients, scaling.fit_scaling(patients))
 
 
 STANDARDIZED_SQL = f"""
@@ -100,8 +99,8 @@ FROM ({DENSE_CELLS_SQL}) WINDOW same AS (PARTITION BY feature)
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every pair of features: the matrix that the principal components summarise."""
-    profiles = _profiles(spark, folder)
-    return correlations(profiles, scaling.fit_scaler(profiles))
+    patients = _patients(spark, folder)
+    return correlations(patients, scaling.fit_scaling(patients))
 
 
 CORRELATIONS_SQL = f"""
@@ -121,50 +120,51 @@ LEFT JOIN together ON together.feature_a = a.feature AND together.feature_b = b.
 @_empty_if_too_few("component int, feature string, loading double, variance double, variance_share double")
 def pca_components(spark: SparkSession, folder: str) -> DataFrame:
     """The ten principal components of the standardised patients, and the variance each explains."""
-    return pca.fit_projection(_profiles(spark, folder)).describe(spark)
+    return pca.fit_projection(_patients(spark, folder)).describe()
 
 
 @_empty_if_too_few("component int, feature string, loading double, variance double")
 def approx_wide_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate principal components, found without ever holding a feature-by-feature matrix."""
-    return approximate_components(_profiles(spark, folder))
+    patients = _patients(spark, folder)
+    return pca.search_projection(patients, scaling.fit_scaling(patients)).describe().drop("variance_share")
 
 
 @_empty_if_too_few("patient_id string, component int, score double")
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient reduced to ten coordinates on the principal components."""
-    profiles = _profiles(spark, folder)
+    patients = _patients(spark, folder)
     # The outer variant keeps Spark from adding an emptiness filter, which would project twice.
-    scores = pca.fit_projection(profiles).apply(profiles).select("patient_id", F.posexplode_outer("point"))
+    scores = pca.fit_projection(patients).fitted_points(patients).select("patient_id", F.posexplode_outer("point"))
     return scores.select("patient_id", (F.col("pos") + 1).alias("component"), F.col("col").alias("score"))
 
 
 @_empty_if_too_few(kmeans.CENTRES_SCHEMA)
 def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Three k-means centres of the projected patients, with the size and cost of their clusters."""
-    points = embed(_profiles(spark, folder)).points
+    points = embed(_patients(spark, folder)).points
     return kmeans.fit_centres(points).describe(points)
 
 
 @_empty_if_too_few("patient_id string, label int, cluster_id int, distance double, next_distance double")
 def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient's nearest k-means centre, beside the patient's diabetes label."""
-    points = embed(_labelled_profiles(spark, folder)).points
+    points = embed(_labelled(spark, folder)).points
     return kmeans.fit_centres(points).assign(points).drop("point")
 
 
 @_empty_if_too_few(f"{MIXTURE_SCHEMA}, all_patients bigint")
 def gmm_components(spark: SparkSession, folder: str) -> DataFrame:
     """The weights, means and covariances of three Gaussians fitted to the projected patients."""
-    projection, points = embed(_profiles(spark, folder))
-    patients = F.lit(projection.scaler.patients).cast("bigint")
+    projection, points = embed(_patients(spark, folder))
+    patients = F.lit(projection.features.patients).cast("bigint")
     return fit_mixture(points).describe(spark).withColumn("all_patients", patients)
 
 
 @_empty_if_too_few("patient_id string, label int, cluster_id int, p0 double, p1 double, p2 double")
 def gmm_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every patient's probability of each Gaussian and the likeliest one, beside the diabetes label."""
-    points = embed(_labelled_profiles(spark, folder)).points
+    points = embed(_labelled(spark, folder)).points
     shares = [F.col("membership.probabilities")[cluster].alias(f"p{cluster}") for cluster in range(DEFAULTS.clusters)]
     members = points.withColumn("membership", fit_mixture(points).membership())
     return members.select("patient_id", "label", "membership.cluster_id", *shares)
@@ -173,7 +173,7 @@ def gmm_assignments(spark: SparkSession, folder: str) -> DataFrame:
 @_empty_if_too_few("algorithm string, cluster_id int, label int, patients bigint, label_patients bigint, purity double")
 def cluster_and_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How k-means and the Gaussian mixture each split the cases, controls and others."""
-    return experiment.cluster_cohorts(read_feeds(spark, folder), output or scratch_folder(spark, "clusters"))
+    return experiment.cluster_cohorts(all_events(spark, folder), output or scratch_folder(spark, "clusters"))
 
 
 @_empty_if_too_few(
@@ -181,15 +181,15 @@ def cluster_and_score(spark: SparkSession, folder: str, output: str | None = Non
 )
 def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The cost and purity of k-means with 2 to 10 clusters, to weigh the default of three."""
-    projection, points = embed(_labelled_profiles(spark, folder))
-    require_patients(projection.scaler.patients, max(SWEPT_CLUSTER_COUNTS))
+    projection, points = embed(_labelled(spark, folder))
+    require_patients(projection.features.patients, max(SWEPT_CLUSTER_COUNTS))
     return kmeans.sweep_cluster_counts(points, SWEPT_CLUSTER_COUNTS)
 
 
 @_empty_if_too_few("patient_id string, label int, cluster_id int, distance double")
 def kmeans_from_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable clusters grown from the cohort means, showing who resembles another cohort more."""
-    return refine_cohorts(materialize(candidate_profiles(all_events(spark, folder), load_candidates(spark, folder))))
+    return refine_cohorts(candidate_patients(all_events(spark, folder), load_candidates(spark, folder)).stored())
 
 
 @_empty_if_too_few(
@@ -202,9 +202,9 @@ def score_with_saved_models(
     """All patients scored by a model that was fitted on the rows received before a cutoff, and saved."""
     feeds, model_folder = read_feeds(spark, folder), output or scratch_folder(spark, "model")
     past, _ = feeds.split_at(cutoff)
-    trained_on = experiment.train(past, model_folder).select("patient_id", F.lit(True).alias("trained"))
+    trained_on = experiment.train(feed_events(past), model_folder).select("patient_id", F.lit(True).alias("trained"))
     return (
-        experiment.score(feeds, model_folder)
+        experiment.score(feed_events(feeds), model_folder)
         .join(trained_on, "patient_id", "left")
         .select(
             "patient_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.operators import cohorts
 from cohortforge.operators.events import stack_events
-from cohortforge.operators.profiles import labelled_profiles
+from cohortforge.operators.profiles import labelled_patients
 from cohortforge.plans.cohorts import export_cohorts
 from cohortforge.queries.features import PATIENT_FEATURES_SQL
 from cohortforge.queries.inputs import all_events, counted_diagnoses, diabetes_events
@@ -70,7 +70,7 @@ USING (label) GROUP BY label
 
 def cohort_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How common each feature is among cases, controls and others, and its mean value there."""
-    return cohorts.feature_profile(labelled_profiles(all_events(spark, folder)))
+    return cohorts.feature_profile(labelled_patients(all_events(spark, folder)))
 
 
 FEATURE_PROFILE_SQL = f"""

@@ -24,7 +24,7 @@ FROM ({ALL_EVENTS_SQL}) GROUP BY ALL
 
 def approx_patient_counts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many distinct patients had events per month, per year and overall, by family."""
-    return sketches.patient_counts(all_events(spark, folder))
+    return sketches.patient_counts(all_events(spark, folder, dated=True))
 
 
 EXACT_PATIENT_COUNTS_SQL = f"""

@@ -15,14 +15,14 @@ from cohortforge.sources.tables import read_table
 CUTOFF = datetime(2014, 1, 1, tzinfo=timezone.utc)
 
 
-def all_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The stacked events of all four feeds."""
-    return feed_events(read_feeds(spark, folder))
+def all_events(spark: SparkSession, folder: str, dated: bool = False) -> DataFrame:
+    """The stacked events of all four feeds. Diagnoses have their times only if ``dated``."""
+    return feed_events(read_feeds(spark, folder), dated=dated)
 
 
-def diabetes_events(spark: SparkSession, folder: str) -> DataFrame:
+def diabetes_events(spark: SparkSession, folder: str, dated: bool = False) -> DataFrame:
     """The stacked events, with only those codes told apart that the diabetes rules ask about."""
-    return feed_events(read_feeds(spark, folder), DIABETES.codes)
+    return feed_events(read_feeds(spark, folder), DIABETES.codes, dated)
 
 
 def counted_diagnoses(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.operators.features import sample_by_id
+from cohortforge.plans.outside_orders import ingest_orders
 from cohortforge.queries.loading import DECIMAL, PADDING
 from cohortforge.sources import csv_files, exports, lists
 from cohortforge.sources.storage import scratch_folder, write_table
@@ -23,15 +24,16 @@ WITH file_lines AS (
                        IF line <> ''] AS lines
     FROM order_files
 ), line_fields AS (
-    SELECT file_name, line_no,
+    SELECT file_name, line_no, regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*)?,)*') AS well_quoted,
            [CASE WHEN regexp_full_match(field, '"([^"]|"")*"') THEN replace(field[2:-2], '""', '"') ELSE field END
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM (SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM file_lines)
 )
-SELECT file_name, line_no, fields, header, len(fields) <> len(header) AS ragged
+SELECT file_name, line_no, fields, header, len(fields) <> len(header) AS ragged,
+       NOT (well_quoted AND header_quoted) AS misquoted
 FROM line_fields
-JOIN (SELECT file_name, [lower(name) FOR name IN fields] AS header FROM line_fields WHERE line_no = 1)
-USING (file_name)
+JOIN (SELECT file_name, [lower(name) FOR name IN fields] AS header, well_quoted AS header_quoted
+      FROM line_fields WHERE line_no = 1) USING (file_name)
 """
 
 ORDER_LINES_SQL = f"""
@@ -74,6 +76,32 @@ FROM ({INSTANTS_SQL})
 """
 
 
+def ingest_order_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the order files into a medication table, and say for each file what became of its lines."""
+    return ingest_orders(read_table(spark, folder, "order_files"), output or scratch_folder(spark, "orders"))
+
+
+ORDER_REPORT_SQL = f"""
+WITH texts AS (
+    SELECT file_name, nullif(fields[list_position(header, 'order_date')], '') AS text,
+           nullif(fields[list_position(header, 'member_id')], '') AS patient,
+           nullif(fields[list_position(header, 'drug_name')], '') AS drug,
+           CASE WHEN ragged OR misquoted THEN 'malformed' WHEN patient IS NULL THEN 'no_patient'
+                WHEN drug IS NULL THEN 'no_name' ELSE 'loaded' END AS fate, fate = 'loaded' AS stored
+    FROM ({ORDER_FILE_LINES_SQL}) WHERE line_no > 1
+)
+SELECT file_name, count(fate) AS data_lines, count(*) FILTER (fate = 'malformed') AS malformed,
+       count(*) FILTER (fate = 'no_patient') AS no_patient, count(*) FILTER (fate = 'no_name') AS no_name,
+       count(*) FILTER (stored) AS loaded, count(DISTINCT patient) FILTER (stored) AS patients,
+       count(DISTINCT lower(regexp_replace(drug, {PADDING}, '', 'g'))) FILTER (stored) AS medicines,
+       count(*) FILTER (stored AND text IS NULL) AS undated,
+       count(text) FILTER (stored AND micros IS NULL) AS unreadable_times,
+       make_timestamptz(min(micros) FILTER (stored)) AS first_ts,
+       make_timestamptz(max(micros) FILTER (stored)) AS last_ts
+FROM order_files LEFT JOIN ({INSTANTS_SQL}) USING (file_name) GROUP BY file_name
+"""
+
+
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each order file column's type, from all its values, and where it would destroy leading zeros."""
     return csv_files.infer_column_types(read_table(spark, folder, "order_files"))

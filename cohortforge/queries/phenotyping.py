@@ -23,12 +23,18 @@ from cohortforge.sources.feeds import read_feeds
 
 FIRST_YEAR, LAST_YEAR = 2010, 2014
 
-# The default diabetes criteria as SQL conditions on an event's name and value.
+# The default diabetes criteria as SQL conditions on an event's name and value. The ICD-9 codes and
+# drug names are written out again, so that a slip in `cohortforge.criteria` makes the two disagree.
 IS_TYPE1_CODE = r"regexp_full_match(name, '250\.[0-9][13]')"
 IS_TYPE2_CODE = r"regexp_full_match(name, '250\.(0[02]|[2-9]2?)')"
-IS_RELATED_CODE = f"(name LIKE '250.%' OR name IN {DIABETES.related_dx})"
-IS_TYPE1_DRUG = f"name IN {DIABETES.second_rx}"
-IS_TYPE2_DRUG = f"name IN {DIABETES.first_rx}"
+IS_RELATED_CODE = """(name LIKE '250.%' OR name IN ('256.4', '277.7', '648', '648.01', '648.02', '648.03', '648.04',
+    '648.81', '648.82', '648.83', '648.84', '790.2', '790.21', '790.22', '790.29', '791.5', 'V77.1'))"""
+IS_TYPE1_DRUG = """name IN ('insulin aspart', 'insulin detemir', 'insulin glargine', 'insulin lente', 'insulin nph',
+    'insulin reg', 'insulin,ultralente', 'lantus')"""
+IS_TYPE2_DRUG = """name IN ('acarbose', 'acetohexamide', 'actos', 'amaryl', 'avandia', 'chlorpropamide', 'diabanase',
+    'diabeta', 'diabetamide', 'diabinase', 'diabinese', 'exenatide', 'glimepiride', 'glipizide', 'glucotrol',
+    'glucotrol xl', 'glyburide', 'glynase', 'metformin', 'micronase', 'miglitol', 'nateglinide', 'pioglitazone',
+    'prandin', 'repaglinide', 'rosiglitazone', 'sitagliptin', 'tolazamide', 'tolbutamide', 'troglitazone')"""
 LIMIT = """CASE WHEN name IN ('hba1c', 'hemoglobin a1c') THEN 6.0::DOUBLE
     WHEN name IN ('fasting blood glucose', 'fasting glucose', 'fasting plasma glucose', 'glucose', 'glucose, serum')
     THEN 110.0 END"""
@@ -257,7 +263,7 @@ def yearly_phenotype_labels(
     spark: SparkSession, folder: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """The diabetes label as it stood at each year's end, to follow patients between cohorts."""
-    return phenotype.label_by_year(diabetes_events(spark, folder), first_year, last_year)
+    return phenotype.label_by_year(diabetes_events(spark, folder, dated=True), first_year, last_year)
 
 
 YEARLY_LABELS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Whether the rules and features hold up on another hospital's export."""
+"""Exchanging exports with another hospital, and whether the rules and features hold up on theirs."""
 
 from __future__ import annotations
 
@@ -6,13 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.operators import validation
 from cohortforge.operators.features import merge_features
+from cohortforge.plans.cohorts import export_patients
 from cohortforge.queries.features import PATIENT_FEATURES_SQL, patient_features
+from cohortforge.queries.inputs import all_events
 from cohortforge.queries.outside_files import EXPORTED_FEATURES_SQL, EXPORTED_LABELS_SQL
-from cohortforge.queries.phenotyping import EVENT_FLAGS_SQL, SUBJECT_LABELS_SQL
-from cohortforge.sources.exports import parse_features, parse_labels
+from cohortforge.queries.phenotyping import EVENT_FLAGS_SQL, LABELS_SQL, SUBJECT_LABELS_SQL
+from cohortforge.sources.exports import USUAL_NAMES, ExportNames, parse_features, parse_labels, read_export
+from cohortforge.sources.storage import scratch_folder
 from cohortforge.sources.tables import read_table
 
 
+def export_labels_and_features(
+    spark: SparkSession, folder: str, output: str | None = None, names: ExportNames = USUAL_NAMES
+) -> DataFrame:
+    """Export all labels and features as tab-separated files, and read them back, each feature with its label."""
+    output = output or scratch_folder(spark, "export")
+    export_patients(all_events(spark, folder), output, names)
+    labels, features = (lines.records.drop("file_name") for lines in read_export(spark, output, names))
+    return features.join(labels, "patient_id")
+
+
+LABELLED_FEATURES_SQL = rf"""
+SELECT patient_id, feature, value, label FROM ({PATIENT_FEATURES_SQL}) JOIN ({LABELS_SQL}) USING (patient_id)
+WHERE feature <> '' AND isfinite(value) AND NOT regexp_matches(patient_id || feature, '[\t\r\n]')
+"""
+
+
 def chart_review_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """The precision and recall of the diabetes rules against another hospital's chart review."""
     labels = validation.label_from_features(parse_features(read_table(spark, folder, "feature_lines")).records)
@@ -28,12 +47,13 @@ WITH stacked AS (
 ), compared AS (
     SELECT label AS given, verdict
     FROM ({SUBJECT_LABELS_SQL})
-    JOIN (SELECT patient_id, min(label) AS verdict FROM ({EXPORTED_LABELS_SQL})
-          GROUP BY patient_id HAVING count(DISTINCT label) = 1) ON subject = patient_id
+    JOIN (SELECT patient_id, if(count(DISTINCT label) = 1, min(label), NULL) AS verdict FROM ({EXPORTED_LABELS_SQL})
+          GROUP BY patient_id) ON subject = patient_id
 )
-SELECT label, (SELECT count(*) FROM compared WHERE given = label) AS labelled,
+SELECT label, (SELECT count(verdict) FROM compared WHERE given = label) AS labelled,
        (SELECT count(*) FROM compared WHERE verdict = label) AS reviewed,
        (SELECT count(*) FROM compared WHERE given = label AND verdict = label) AS agreed,
+       (SELECT count(*) FROM compared WHERE given = label AND verdict IS NULL) AS conflicting,
        (SELECT avg((verdict = label)::INTEGER) FROM compared WHERE given = label) AS "precision",
        (SELECT avg((given = label)::INTEGER) FROM compared WHERE verdict = label) AS recall
 FROM (VALUES (1), (2), (3)) cohorts(label)

@@ -7,17 +7,25 @@ twice. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.errors import BatchOrderError
 from cohortforge.sources import files
-from cohortforge.sources.storage import cached, write_table
+from cohortforge.sources.storage import Store, cached, write_table
 from cohortforge.sources.tables import small_table
 
 BATCHES_PER_SNAPSHOT = 16
+# The buckets of a new table. The default is one per core, and a table keeps its number for good.
+BUCKETS_SETTING = "spark.cohortforge.table.buckets"
+# Keys are hashed to slots, which are dealt to buckets. Up to so many slots are named to the Parquet reader.
+SLOTS, MAX_NAMED_SLOTS = 2**20, 1_000
 
 
 class AppendTable:
@@ -41,41 +49,133 @@ class AppendTable:
         if not self.has(batch):
             self.replace(batch, rows)
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
+    def replace(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a batch in place of any earlier attempt, for batches that no one reads yet."""
-        write_table(rows, self.path, f"batch={batch}")
+        write_table(rows, self.path, f"batch={batch}", partition_by)
         files.touch(self.spark, f"{self.path}/_finished/{batch}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+        batches = self.batches() if batches is None else batches
+        return self.read_folders([f"batch={batch}" for batch in batches]).drop("batch")
 
-    def read_numbered(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, each with its ``batch`` number."""
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, each with its ``batch`` number."""
         schema = f"{self.schema}, batch bigint"
-        if not batches:
+        if not folders:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+
+class _Part(NamedTuple):
+    """The folder of one bucket in one batch of changes, or in one snapshot."""
 
+    kind: str
+    batch: int
+    bucket: int
 
-class KeyedTable:
-    """A table with one current row per key, changed by upserts.
 
-    An upsert writes only the rows it changes, and readers take the newest row of each key. Every
-    `BATCHES_PER_SNAPSHOT` upserts the current rows are written out whole, which bounds what a
-    reader has to merge. Older folders stay until their owner expires them.
+class BucketedTable:
+    """A growing table in which the cost of looking keys up follows their number, not the table's size.
+
+    A batch has a folder per bucket of the column ``by``, sorted within by a finer hash, the slot. A
+    lookup opens only its keys' buckets, and Parquet's statistics skip the pages of other slots. A
+    bucket that has changed `BATCHES_PER_SNAPSHOT` times is written out whole, which bounds the folders
+    that a reader opens. Older folders stay until their owner expires them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: str):
+        self.spark = spark
         self.path = path
+        self._slot = F.pmod(F.xxhash64(by), SLOTS).cast("int").alias("slot")
+        stored = f"{schema}, slot int, bucket int"
+        self._tables = {kind: AppendTable(spark, f"{path}/{kind}", stored) for kind in ("changes", "snapshots")}
+        self._listed: dict[tuple[str, int], list[_Part]] = {}
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets, which the first use settles."""
+        if not files.list_names(self.spark, f"{self.path}/_buckets"):
+            buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+            files.touch(self.spark, f"{self.path}/_buckets/{int(buckets)}")
+        return int(files.list_names(self.spark, f"{self.path}/_buckets")[0])
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch in place of any earlier attempt, for batches that no one reads yet."""
+        self._write("changes", batch, rows)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._read(self._folders("changes", batch)).drop("batch")
+
+    def rows(self, batches: Sequence[int], near: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches up to some one; with ``near``, at least those with its keys. Runs a job then."""
+        return self._read(self._parts(batches), near).drop("batch")
+
+    def compact(self, batches: Sequence[int], fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Snapshot the buckets that have changed often, as of the last of all batches so far."""
+        parts = self._parts(batches)
+        changes = Counter(part.bucket for part in parts if part.kind == "changes")
+        due = [part for part in parts if changes[part.bucket] >= BATCHES_PER_SNAPSHOT]
+        if due:
+            self._write("snapshots", batches[-1], fold(self._read(due)).drop("batch"))
+
+    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
+        rows = rows.select("*", self._slot).withColumn("bucket", F.col("slot") % self.buckets)
+        # Rebalancing also splits the bucket of a hot key, but stateful streams turn it off.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        dealt = rows.hint("rebalance", "bucket") if adaptive else rows.repartition("bucket")
+        self._listed.pop((kind, batch), None)
+        self._tables[kind].replace(batch, dealt.sortWithinPartitions("bucket", "slot"), partition_by=["bucket"])
+
+    def _folders(self, kind: str, batch: int) -> list[_Part]:
+        if (kind, batch) not in self._listed:
+            names = (name.partition("=") for name in files.list_names(self.spark, f"{self.path}/{kind}/batch={batch}"))
+            self._listed[kind, batch] = [_Part(kind, batch, int(value)) for key, _, value in names if key == "bucket"]
+        return self._listed[kind, batch]
+
+    def _parts(self, batches: Sequence[int]) -> set[_Part]:
+        """Each bucket's newest snapshot as of these batches, if any, and its changes since."""
+        if not batches:
+            return set()
+        snapshots = [batch for batch in self._tables["snapshots"].batches() if batch <= batches[-1]]
+        newest = {part.bucket: part for batch in snapshots for part in self._folders("snapshots", batch)}
+        covered = [newest[bucket].batch if bucket in newest else -math.inf for bucket in range(self.buckets)]
+        oldest = min(covered)
+        changes = (part for batch in batches if batch > oldest for part in self._folders("changes", batch))
+        return {*newest.values(), *(part for part in changes if part.batch > covered[part.bucket])}
+
+    def _read(self, parts: Collection[_Part], near: DataFrame | None = None) -> DataFrame:
+        wanted = "true"
+        if parts and near is not None:
+            slots = near.select(self._slot).distinct().toArrow()["slot"].to_numpy()
+            touched = set((slots % self.buckets).tolist())
+            parts = [part for part in parts if part.bucket in touched]
+            if 0 < len(slots) <= MAX_NAMED_SLOTS:
+                wanted = f"slot IN ({', '.join(map(str, slots))})"
+        folders = {kind: [] for kind in self._tables}
+        for kind, batch, bucket in sorted(parts):
+            folders[kind].append(f"batch={batch}/bucket={bucket}")
+        rows = self._tables["changes"].read_folders(folders["changes"])
+        if folders["snapshots"]:
+            rows = rows.unionByName(self._tables["snapshots"].read_folders(folders["snapshots"]))
+        return rows.where(wanted).drop("slot", "bucket")
+
+
+class KeyedTable(BucketedTable):
+    """A table with one current row per key, changed by upserts and bucketed by the key's first column.
+
+    An upsert writes only the rows it changes, and readers take the newest row of each key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, path, schema, by=key[0])
         self.key = list(key)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
 
-    def batches(self) -> list[int]:
-        """The numbers of the upserts applied so far, in rising order."""
-        return self._changes.batches()
+    def batches(self, as_of: int | None = None) -> list[int]:
+        """The numbers of the upserts applied so far, or up to batch ``as_of``, in rising order."""
+        return [batch for batch in self._tables["changes"].batches() if as_of is None or batch <= as_of]
 
     def accepts(self, batch: int) -> bool:
         """Whether a batch is still to be applied. New batches must come in rising order."""
@@ -88,18 +188,12 @@ class KeyedTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace one row per key. A batch that was applied before changes nothing."""
-        if not self.accepts(batch):
-            return
-        self._changes.append(batch, rows)
-        _, changes = self._parts(batch)
-        if len(changes) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.append(batch, self.read())
+        if self.accepts(batch):
+            self.replace(batch, rows)
+            self.compact(self.batches(), self._newest)
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of new rows together with the stored rows of their keys.
-
-        The keys of a small batch are broadcast, so the table is scanned but not shuffled.
-        """
+        """Upsert what ``combine`` makes of new rows together with the stored rows of their keys."""
         if not self.batches():
             self.upsert(batch, combine(rows))
         elif self.accepts(batch):
@@ -107,39 +201,36 @@ class KeyedTable:
                 stored = self.read(matching=rows.select(*self.key)).select(*rows.columns)
                 self.upsert(batch, combine(rows.union(stored)))
 
+    def merge_and_read(
+        self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], store: Store
+    ) -> DataFrame:
+        """`merge`, returning all rows that share the key's first column with a new one. One read serves both."""
+        rows = store(rows)
+        stored = self.read(as_of=batch - 1, matching=rows.select(self.key[0])).select(*rows.columns)
+        current = store(combine(rows.union(stored)))
+        self.upsert(batch, current.join(rows, self.key, "left_semi"))
+        return current
+
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after batch ``as_of``.
 
-        ``matching`` holds some or all of the key columns, and limits the rows to its values.
+        ``matching`` holds the first or all of the key columns, and limits the rows to its values.
         """
-        snapshots, changes = self._parts(as_of)
-        rows = self._versions(snapshots, changes)
+        parts = self._parts(self.batches(as_of))
+        rows = self._read(parts, near=matching)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        return self._newest(rows) if len(snapshots) + len(changes) > 1 else rows.drop("batch")
+        has_versions = len({part.bucket for part in parts}) < len(parts)
+        return self._newest(rows) if has_versions else rows.drop("batch")
 
     def read_with_old(self, column: str, as_of: int) -> DataFrame:
         """The current rows, with ``old_<column>`` as it was after an earlier batch; null for a newer key."""
-        snapshots, changes = (sorted({*now, *then}) for now, then in zip(self._parts(None), self._parts(as_of)))
+        versions = self._read(self._parts(self.batches()) | self._parts(self.batches(as_of)))
         old = F.max_by(column, F.when(F.col("batch") <= as_of, F.col("batch")))
-        return self._newest(self._versions(snapshots, changes), **{f"old_{column}": old})
-
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self._changes.read([batch])
-
-    def _versions(self, snapshots: Sequence[int], changes: Sequence[int]) -> DataFrame:
-        rows = self._changes.read_numbered(changes)
-        return rows.union(self._snapshots.read_numbered(snapshots)) if snapshots else rows
+        return self._newest(versions, **{f"old_{column}": old})
 
     def _newest(self, versions: DataFrame, **extra: Column) -> DataFrame:
         columns = versions.drop("batch").columns
         values = {column: F.max_by(column, "batch") for column in columns if column not in self.key} | extra
         newest = versions.groupBy(*self.key).agg(*(value.alias(name) for name, value in values.items()))
         return newest.select(*columns, *extra)
-
-    def _parts(self, as_of: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot up to a batch, if any, and the upserts since."""
-        snapshot = [batch for batch in self._snapshots.batches() if as_of is None or batch <= as_of][-1:]
-        changes = [batch for batch in self.batches() if as_of is None or batch <= as_of]
-        return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]

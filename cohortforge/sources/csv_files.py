@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.functions.csv_text import split_fields, split_lines
+from cohortforge.functions.csv_text import is_well_quoted, split_fields, split_lines
 from cohortforge.functions.numbers import is_decimal, is_integer
 from cohortforge.functions.times import epoch_seconds, parse_instant, written_date
 
@@ -32,16 +32,16 @@ def scan_columns(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     the line is too short or if the file lacks the column. ``ragged`` marks lines whose field
     count differs from the header's.
     """
+    return scan_lines(files, columns).drop("line_text", "well_quoted")
+
+
+def scan_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`scan_columns` with the whole ``line_text``, and whether it and its file's header are ``well_quoted``."""
     values = [
-        F.nullif(F.get("fields", F.array_position("header", name.lower()).cast("int") - 1), F.lit(""))
+        F.nullif(F.get("fields", F.array_position("header", name.lower()).cast("int") - 1), F.lit("")).alias(name)
         for name in columns
     ]
-    return (
-        _lines(files)
-        .where(~F.col("is_header"))
-        .select("file_name", *values, "ragged")
-        .toDF("file_name", *columns, "ragged")
-    )
+    return _lines(files).where(~F.col("is_header")).select("file_name", *values, "ragged", "line_text", "well_quoted")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
@@ -110,13 +110,15 @@ def _lines(files: DataFrame) -> DataFrame:
         files.select("file_name", split_lines(F.col("file_text")).alias("lines"))
         .select("file_name", F.get(lines, 0).alias("header"), F.posexplode(blocks).alias("block_no", "block"))
         .repartition("file_name", "block_no")
-        .withColumn("header", split_fields(F.lower("header")))
-        .select("file_name", "header", "block_no", F.posexplode("block").alias("line_no", "line"))
+        .withColumns({"header": split_fields(F.lower("header")), "well_quoted": is_well_quoted(F.col("header"))})
+        .select("file_name", "header", "well_quoted", "block_no", F.posexplode("block").alias("line_no", "line"))
         .select(
             "file_name",
             "header",
             ((F.col("block_no") == 0) & (F.col("line_no") == 0)).alias("is_header"),
             split_fields(F.col("line")).alias("fields"),
+            F.col("line").alias("line_text"),
+            (F.col("well_quoted") & is_well_quoted(F.col("line"))).alias("well_quoted"),
         )
         .withColumn("ragged", F.size("fields") != F.size("header"))
     )

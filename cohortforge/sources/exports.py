@@ -1,4 +1,4 @@
-"""Labels and features that were computed elsewhere and exported as tab-separated lines.
+"""Labels and features as tab-separated lines, the form in which hospitals exchange them.
 
 The parsers take any batch or streaming DataFrame with a ``line_text`` column, and carry its other
 columns, such as a line number or file name, through to their results. Quotes are ordinary
@@ -7,13 +7,18 @@ characters, and surplus fields are ignored.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.errors import MissingInputError
 from cohortforge.functions.numbers import decimal_value, is_decimal, is_integer
 from cohortforge.functions.text import strip
+from cohortforge.session import run_together
+from cohortforge.sources import files
+from cohortforge.sources.storage import write_table
 
 INT_DIGITS = 9
 
@@ -25,8 +30,58 @@ class ParsedLines(NamedTuple):
     malformed: DataFrame
 
 
+class ExportNames(NamedTuple):
+    """The names of an export's two files, or folders of files."""
+
+    labels: str = "labels.tsv"
+    features: str = "features.tsv"
+
+
+USUAL_NAMES = ExportNames()
+
+
+def write_export(labels: DataFrame, features: DataFrame, folder: str, names: ExportNames = USUAL_NAMES) -> DataFrame:
+    """Write stored labels and a stored long feature table as lines that read back unchanged.
+
+    Nothing is quoted, so a row whose id or feature holds a tab or line end cannot be written, and
+    neither can an empty name or a value that is not finite. Such rows are stored with their ``reason``
+    as ``folder/set_aside``, and returned. An earlier export of the same names is replaced.
+    """
+    if len({*names, "set_aside", "", ".", ".."}) < 6 or any("/" in name for name in names):
+        raise ValueError(f"An export needs two different plain file names, unlike {tuple(names)}.")
+    separator = r"[\t\r\n]"
+    bad_id = F.when(F.col("patient_id").rlike(separator), "separator_in_id")
+    bad_feature = (
+        bad_id.when(F.col("feature") == "", "empty_feature")
+        .when(F.col("feature").rlike(separator), "separator_in_feature")
+        .when(~(F.abs("value") < math.inf), "value_not_finite")
+    )
+    labels = labels.select("patient_id", "label", bad_id.alias("reason"))
+    features = features.select("patient_id", "feature", "value", bad_feature.alias("reason"))
+
+    def write(rows: DataFrame, name: str) -> None:
+        line = F.concat_ws("\t", *(F.col(column).cast("string") for column in rows.drop("reason").columns))
+        rows.where(F.col("reason").isNull()).select(line).write.mode("overwrite").text(f"{folder}/{name}")
+
+    refused = features.unionByName(labels, allowMissingColumns=True).where(F.col("reason").isNotNull())
+    return run_together(
+        labels.sparkSession,
+        lambda: write_table(refused, folder, "set_aside"),
+        lambda: write(labels, names.labels),
+        lambda: write(features, names.features),
+    )[0]
+
+
+def read_export(spark: SparkSession, folder: str, names: ExportNames = USUAL_NAMES) -> tuple[ParsedLines, ParsedLines]:
+    """The parsed labels and the parsed features of an export."""
+    labels, features = (read_lines(spark, f"{folder}/{name}") for name in names)
+    return parse_labels(labels), parse_features(features)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder of them, each with the name of its file."""
+    if not files.exists(spark, path):
+        raise MissingInputError(f"There is nothing at {path}.")
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text")
     )

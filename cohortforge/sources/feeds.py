@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortforge.errors import MissingColumnError, MissingInputError
+from cohortforge.functions.times import parse_utc_time
 from cohortforge.session import run_together
 from cohortforge.sources import files
+from cohortforge.sources.csv_splits import DAMAGE, CsvFiles
+from cohortforge.sources.storage import scratch_folder, write_table
 from cohortforge.sources.tables import SCHEMAS, read_table
 
 # The columns without which a feed cannot be loaded.
@@ -26,15 +29,7 @@ NEEDED_COLUMNS = {
     "medication_orders": ("member_id", "order_date", "drug_name"),
 }
 
-# RFC 4180 with a header. Values keep their spaces, and a time without an offset is UTC.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timeZone": "UTC",
-}
+UNREADABLE_TIME = "unreadable_time"
 
 
 @dataclass(frozen=True)
@@ -43,12 +38,15 @@ class CsvLayout:
 
     Attributes:
         file_names: The file, or folder of files, of each feed that is not in ``<feed>.csv``.
-        line_breaks: Whether fields may hold line breaks. If so, a file cannot be split between
-            tasks, and a large feed should come as many files.
+        line_end: What ends a line. A carriage return before the usual line feed is ignored.
     """
 
     file_names: Mapping[str, str] = field(default_factory=dict)
-    line_breaks: bool = True
+    line_end: str = "\n"
+
+    def file_of(self, feed: str) -> str:
+        """The name of a feed's file or folder."""
+        return self.file_names.get(feed, f"{feed}.csv")
 
 
 USUAL_LAYOUT = CsvLayout()
@@ -92,35 +90,66 @@ def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(*(read_table(spark, folder, feed) for feed in Feeds._fields))
 
 
-def read_csv_feeds(spark: SparkSession, folder: str, layout: CsvLayout = USUAL_LAYOUT) -> Feeds:
-    """Read the feeds from CSV extracts, and make each a view under its file's base name."""
+class ParsedFeeds(NamedTuple):
+    """The sound rows of CSV extracts, and the ``feed``, ``file_name``, ``reason`` and ``text`` of each flaw in them."""
+
+    feeds: Feeds
+    flaws: DataFrame
+
+
+def parse_csv_feeds(
+    spark: SparkSession, source: str, layout: CsvLayout = USUAL_LAYOUT, copies: str | None = None, whole: bool = True
+) -> ParsedFeeds:
+    """Parse the CSV extracts once, into Parquet ``copies``, and make each a view under its file's base name.
+
+    The copies go to a scratch folder unless one is named, and have a row of nulls for every damaged
+    line. Unless ``whole``, only the `NEEDED_COLUMNS` are read.
+    """
+    copies = copies or scratch_folder(spark, "feeds")
+
+    def parse(feed: str) -> tuple[DataFrame, DataFrame]:
+        rows = scan_csv_feed(spark, f"{source}/{layout.file_of(feed)}", feed, layout.line_end, whole)
+        stored, flaw = write_table(rows, copies, f"{feed}.parquet"), F.col(DAMAGE)
+        sound = stored.where(flaw["reason"].isNull() | (flaw["reason"] == UNREADABLE_TIME)).drop(DAMAGE)
+        base_name = PurePosixPath(layout.file_of(feed)).name.partition(".")[0]
+        sound.createOrReplaceTempView(f"`{base_name}`")
+        return sound, stored.where(flaw["reason"].isNotNull()).select(F.lit(feed).alias("feed"), f"{DAMAGE}.*")
+
+    feeds, flaws = zip(*run_together(spark, *(partial(parse, feed) for feed in Feeds._fields)))
+    return ParsedFeeds(Feeds(*feeds), reduce(DataFrame.union, flaws))
 
-    def read(feed: str) -> DataFrame:
-        file_name = layout.file_names.get(feed, f"{feed}.csv")
-        rows = read_csv_feed(spark, f"{folder}/{file_name}", feed, layout.line_breaks)
-        base_name = PurePosixPath(file_name).name.partition(".")[0]
-        rows.createOrReplaceTempView(f"`{base_name}`")
-        return rows
 
-    return Feeds(*run_together(spark, *(partial(read, feed) for feed in Feeds._fields)))
+def read_csv_feeds(
+    spark: SparkSession, source: str, output: str, layout: CsvLayout = USUAL_LAYOUT, whole: bool = False
+) -> Feeds:
+    """The feeds of `parse_csv_feeds`, with their flaws stored as ``output/flawed_lines``."""
+    feeds, flaws = parse_csv_feeds(spark, source, layout, whole=whole)
+    write_table(flaws, output, "flawed_lines")
+    return feeds
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, line_breaks: bool = True) -> DataFrame:
-    """Read one feed from a CSV file, or from a folder of files that share a header.
+def scan_csv_feed(spark: SparkSession, path: str, feed: str, line_end: str = "\n", whole: bool = True) -> DataFrame:
+    """Read one feed from a CSV file or a folder of them, with a row for every record. Runs jobs when called.
 
-    Columns are found by header name, in any order and case, and extra columns are kept as text.
-    Types are stated, since inference would turn the code ``250.00`` into 250.0 and the id ``007``
-    into 7. A time that cannot be read becomes null.
+    Columns are found by each file's own header, in any order and case, and extra columns are kept as
+    text. Types are stated, since inference would turn the code ``250.00`` into 250.0 and the id ``007``
+    into 7. A line with broken quoting or a wrong field count is all null but for `DAMAGE`. A time that
+    cannot be read becomes null, and `DAMAGE` then holds the fields of its otherwise sound row.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"The {feed} feed is missing: there is nothing at {path}.")
-    options = {**CSV_DIALECT, "multiLine": line_breaks}
-    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
-    missing = [column for column in NEEDED_COLUMNS[feed] if column not in header]
-    if missing:
-        raise MissingColumnError(f"The {feed} feed at {path} lacks the columns {missing}.")
-    schema = StructType()
-    for column in header:
-        schema.add(column, SCHEMAS[feed].get(column, "string"))
-    # Spark binds a schema by position; without enforceSchema it checks each file's header first.
-    return spark.read.options(**options).csv(path, schema=schema, enforceSchema=False)
+    found = CsvFiles(spark, path, line_end)
+    for file_name, header in (found.headers or {path: ()}).items():
+        if missing := [column for column in NEEDED_COLUMNS[feed] if column not in header]:
+            raise MissingColumnError(f"The {feed} feed lacks the columns {missing} in {file_name}.")
+    every_column = dict.fromkeys(column for _, header in sorted(found.headers.items()) for column in header)
+    rows = found.read(list(every_column if whole else NEEDED_COLUMNS[feed]))
+
+    times = [column for column in rows.columns if SCHEMAS[feed].get(column) == "timestamp"]
+    rows = rows.withColumns({f"_{column}": parse_utc_time(F.col(column)) for column in times})
+    lost = reduce(or_, (F.col(column).isNotNull() & F.col(f"_{column}").isNull() for column in times), F.lit(False))
+    fields = F.to_json(F.struct(*dict.fromkeys([*NEEDED_COLUMNS[feed], *times])))
+    about = F.lit(PurePosixPath(path).name).alias("file_name"), F.lit(UNREADABLE_TIME).alias("reason")
+    flaw = F.when(lost, F.struct(*about, fields.alias("text"))).otherwise(F.col(DAMAGE))
+    typed = rows.withColumns({DAMAGE: flaw} | {column: F.col(f"_{column}") for column in times})
+    return typed.drop(*(f"_{column}" for column in times))

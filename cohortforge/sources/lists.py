@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import Criteria
+from cohortforge.errors import MissingInputError
 from cohortforge.functions.csv_text import first_field
 from cohortforge.functions.text import PREFIX_MARK, normalize_name, strip
 from cohortforge.sources import files
@@ -37,6 +38,9 @@ def parse_candidates(lines: DataFrame) -> DataFrame:
 
 def read_candidates(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read candidate lists from text files with one entry per line, given by list name."""
+    for name, path in paths.items():
+        if not files.exists(spark, path):
+            raise MissingInputError(f"The {name} list is missing: there is nothing at {path}.")
     lists = (
         spark.read.text(path).select(F.lit(name).alias("list_name"), F.col("value").alias("line_text"))
         for name, path in paths.items()

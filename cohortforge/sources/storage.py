@@ -6,11 +6,11 @@ import tempfile
 import warnings
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortforge.errors import NoSharedFolderError
+from cohortforge.errors import MissingInputError, NoSharedFolderError
 from cohortforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,6 +30,13 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def read_stored(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """A table that an earlier job wrote to the end. A partitioned one needs its ``schema``, in case it is empty."""
+    if not files.exists(spark, f"{folder}/{name}/_SUCCESS"):
+        raise MissingInputError(f"The stored table {name} is missing from {folder}, or was not written to the end.")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(f"{folder}/{name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, for a result that several jobs read.
 
@@ -39,9 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A `materialize` for the steps of one computation: its tables are removed at the end of the block."""
-    numbers = count()
+def scratch_tables(spark: SparkSession, keep: int | None = None) -> Iterator[Store]:
+    """A `materialize` for the steps of one computation: its tables are removed at the end of the block.
+
+    An iteration that needs only its latest tables can ``keep`` that many, and older ones are overwritten.
+    """
+    numbers = count() if keep is None else cycle(range(keep))
     with files.temporary_folder(spark, _shared_folder(spark), "cohortforge-steps") as folder:
         yield lambda rows: write_table(rows, folder, f"step-{next(numbers)}")
 

@@ -11,18 +11,18 @@ from cohortforge.ml.kmeans import Centres, fit_centres, moved_centres
 from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.settings import DEFAULTS, Settings
 from cohortforge.operators.features import merge_features
-from cohortforge.operators.profiles import to_profiles
+from cohortforge.operators.profiles import Patients
 from cohortforge.plans.incremental import FeatureTable
 from cohortforge.sources.batch_tables import AppendTable, KeyedTable
 from cohortforge.sources.exports import parse_features
 from cohortforge.sources.feeds import NEEDED_COLUMNS, Feeds
-from cohortforge.sources.storage import materialize
+from cohortforge.sources.storage import scratch_tables
 from cohortforge.sources.tables import small_table
 from cohortforge.streaming.runner import batches_of, start
 
+FEATURE_SCHEMA = "patient_id string, feature string, value double"
 SCORE_SCHEMA = (
-    "patient_id string, entries array<struct<feature: string, value: double>>, known_features int,"
-    " unknown_features int, scaled_length double, cluster_id int, distance double"
+    "patient_id string, known_features int, unknown_features int, scaled_length double, cluster_id int, distance double"
 )
 PLACE_SCHEMA = "patient_id string, cluster_id int, point array<double>"
 CENTRE_SCHEMA = "cluster_id int, patients bigint, centre array<double>"
@@ -31,7 +31,7 @@ CENTRE_SCHEMA = "cluster_id int, patients bigint, centre array<double>"
 class ClusterScoring:
     """Scores patients against a fixed model as their tab-separated feature lines arrive.
 
-    A patient's lines may span batches, so the table keeps each profile beside its score, and a
+    A patient's lines may span batches, so their features are kept in a table of their own, and a
     batch scores its patients again from all that is known about them.
     """
 
@@ -39,28 +39,28 @@ class ClusterScoring:
         self.spark = spark
         self.folder = folder
         self.settings = settings
+        self.features = KeyedTable(spark, f"{folder}/features", FEATURE_SCHEMA, ["patient_id", "feature"])
         self.table = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, ["patient_id"])
 
     def start(self, training: DataFrame, feature_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start scoring. The ``training`` features are read only on the first start, to fit the model."""
         if not ClusterModel.is_saved(self.spark, f"{self.folder}/model"):
-            _save_kmeans_model(materialize(to_profiles(training)), f"{self.folder}/model", self.settings)
+            _save_kmeans_model(Patients(training), f"{self.folder}/model", self.settings)
         model = ClusterModel.load(self.spark, f"{self.folder}/model")
 
-        def rescore(pieces: DataFrame) -> DataFrame:
-            scored = model.score(_merged_profiles(pieces.select("patient_id", F.inline("entries"))))
-            return scored.withColumnRenamed("kmeans_cluster", "cluster_id").drop("point", "projected_length")
-
         def apply(features: DataFrame, batch: int) -> None:
-            piece = F.array(F.struct("feature", "value")).alias("entries")
-            self.table.merge(batch, merge_features(features).select("patient_id", piece), rescore)
+            if self.table.accepts(batch):
+                with scratch_tables(self.spark) as store:
+                    known = self.features.merge_and_read(batch, merge_features(features), merge_features, store)
+                    scored = model.score(Patients(known)).withColumnRenamed("kmeans_cluster", "cluster_id")
+                    self.table.upsert(batch, scored.drop("point", "projected_length"))
 
         writer = parse_features(feature_lines).records.writeStream.foreachBatch(apply)
         return start(writer, f"{self.folder}/checkpoints/scores", interval)
 
     def scores(self) -> DataFrame:
         """Each patient's current cluster, distance and feature counts."""
-        return self.table.read().drop("entries")
+        return self.table.read()
 
 
 class OnlineKMeans:
@@ -114,20 +114,19 @@ class OnlineKMeans:
 
     def _fit(self, past: Feeds) -> None:
         self.features.apply(0, past)
-        profiles = materialize(_merged_profiles(self.features.table.read(as_of=0)))
+        patients = Patients(merge_features(self.features.table.read(as_of=0))).stored()
         if not ClusterModel.is_saved(self.spark, f"{self.folder}/model"):
-            _save_kmeans_model(profiles, f"{self.folder}/model", self.settings)
+            _save_kmeans_model(patients, f"{self.folder}/model", self.settings)
         model = ClusterModel.load(self.spark, f"{self.folder}/model")
         empty = np.zeros(len(model.centres.coordinates), dtype=np.int64)
-        self._move(0, model.projection.apply(profiles), model.centres.coordinates, empty)
+        self._move(0, model.projection.fitted_points(patients), model.centres.coordinates, empty)
 
     def _follow(self, step: int, feeds: Feeds, model: ClusterModel) -> None:
-        self.features.apply(step, feeds)
-        touched = self.features.table.changes(step).select("patient_id").distinct()
-        profiles = _merged_profiles(self.features.table.read(as_of=step, matching=touched))
         before = sorted(self.history.read([step - 1]).collect())
         centres, sizes = np.array([row.centre for row in before]), np.array([row.patients for row in before])
-        self._move(step, model.projection.apply(profiles), centres, sizes)
+        with scratch_tables(self.spark) as store:
+            touched = Patients(merge_features(self.features.apply_and_read(step, feeds, store)))
+            self._move(step, model.projection.apply(touched), centres, sizes)
 
     def _move(self, step: int, points: DataFrame, centres: np.ndarray, sizes: np.ndarray) -> None:
         """Put the points in their nearest clusters, and store the centres that result."""
@@ -145,11 +144,6 @@ class OnlineKMeans:
         self.history.append(step, small_table(self.spark, rows, CENTRE_SCHEMA))
 
 
-def _save_kmeans_model(profiles: DataFrame, folder: str, settings: Settings) -> None:
-    projection, points = embed(profiles, settings)
-    ClusterModel(projection, fit_centres(points, settings)).save(profiles.sparkSession, folder)
-
-
-def _merged_profiles(features: DataFrame) -> DataFrame:
-    """Profiles from a few rows per patient and feature, merged and gathered after a single shuffle."""
-    return to_profiles(merge_features(features.repartition("patient_id")))
+def _save_kmeans_model(patients: Patients, folder: str, settings: Settings) -> None:
+    projection, points = embed(patients, settings)
+    ClusterModel(projection, fit_centres(points, settings)).save(points.sparkSession, folder)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.operators.events import DIAGNOSIS, EVENT_SCHEMAS, LAB, clean_codes, clean_labs, clean_visits
 from cohortforge.operators.quality import invalid_rows
-from cohortforge.plans.incremental import pair_arrivals
 from cohortforge.session import run_together
 from cohortforge.sources import files
 from cohortforge.sources.batch_tables import AppendTable
@@ -84,11 +83,33 @@ class DiagnosisIngest:
         first, last = arrivals.agg(F.min("arrival"), F.max("arrival")).first()
         if first is None:
             return
-        waiting = f"{self.folder}/waiting"
-        pairs = pair_arrivals(visits, codes, waiting, batch, self._batches_since(first - self.wait_micros, batch))
+        waiting, recent = f"{self.folder}/waiting", self._batches_since(first - self.wait_micros, batch)
+        visit_log = AppendTable(self.spark, f"{waiting}/visits", visits.schema.toDDL())
+        code_log = AppendTable(self.spark, f"{waiting}/codes", codes.schema.toDDL())
+        run_together(self.spark, lambda: visit_log.replace(batch, visits), lambda: code_log.replace(batch, codes))
         files.touch(self.spark, f"{waiting}/last_arrival/{batch}_{last}")
-        in_time = pairs.where(F.abs(F.col("code_arrival") - F.col("visit_arrival")) <= self.wait_micros)
-        self.table.append(batch, in_time.select("encounter_id", "patient_id", "event_ts", "code"))
+        # New codes meet all recent visits and earlier codes meet only new ones, which makes every pair once.
+        by_new_codes = self.pairs_in_time(code_log.read([batch]), visit_log.read([*recent, batch]))
+        self.table.append(batch, by_new_codes.union(self.pairs_in_time(code_log.read(recent), visit_log.read([batch]))))
+
+    def pairs_in_time(self, codes: DataFrame, visits: DataFrame) -> DataFrame:
+        """The diagnoses of the codes and visits that arrived close enough to each other.
+
+        Rows meet only within a period of twice the wait, so a long backfill does not try every pair
+        of a repeated id. The time in which a visit takes codes touches two periods at most.
+        """
+
+        def period(arrival: Column) -> Column:
+            return arrival - F.pmod(arrival, 2 * self.wait_micros + 1)
+
+        code_arrival, visit_arrival = F.col("code_arrival"), F.col("visit_arrival")
+        reached = F.array(period(visit_arrival - self.wait_micros), period(visit_arrival + self.wait_micros))
+        return (
+            codes.withColumn("period", period(code_arrival))
+            .join(visits.withColumn("period", F.explode(F.array_distinct(reached))), ["encounter_id", "period"])
+            .where(F.abs(code_arrival - visit_arrival) <= self.wait_micros)
+            .select("encounter_id", "patient_id", "event_ts", "code")
+        )
 
     def _batches_since(self, arrival: int, current: int) -> list[int]:
         """The earlier batches with a row that arrived at or after a time, going by their markers."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,13 @@ from cohortforge.operators.events import (
 )
 from cohortforge.operators.phenotype import Evidence, merge_evidence
 from cohortforge.plans.incremental import LabelTable
-from cohortforge.sources.storage import cached
+from cohortforge.sources.batch_tables import BucketedTable
+from cohortforge.sources.storage import cached, scratch_folder
 from cohortforge.streaming.runner import start
 
+# Putting the encounters into buckets costs about as much as scanning them this many times.
+SCANS_BEFORE_BUCKETING = 4
+
 
 class LabelStream:
     """Upserts the labels of the patients whom each batch of codes, results and orders touches.
@@ -56,17 +62,35 @@ class LabelStream:
             (F.col("family") == DIAGNOSIS).alias("is_encounter"),
             *Evidence.of_event(self.table.criteria).columns(),
         )
-        writer = evidence.writeStream.foreachBatch(partial(self._apply, visits))
+        writer = evidence.writeStream.foreachBatch(partial(self._apply, _finder(visits)))
         return start(writer, f"{self.folder}/checkpoints/labels", interval)
 
     def labels(self) -> DataFrame:
         """Each patient's current label."""
         return self.table.labels()
 
-    def _apply(self, visits: DataFrame, evidence: DataFrame, batch: int) -> None:
+    def _apply(self, visits_near: Callable[[DataFrame], DataFrame], evidence: DataFrame, batch: int) -> None:
         merged = evidence.groupBy("filed_under", "is_encounter").agg(*Evidence.of_columns().merged().columns())
         with cached(merged):
             of_patients = merged.where(~F.col("is_encounter")).withColumnRenamed("filed_under", "patient_id")
             of_encounters = merged.where("is_encounter").withColumnRenamed("filed_under", "encounter_id")
-            of_visitors = of_encounters.join(visits, "encounter_id").drop("encounter_id")
+            of_visitors = of_encounters.join(visits_near(of_encounters), "encounter_id").drop("encounter_id")
             self.table.add_evidence(batch, merge_evidence(of_patients.unionByName(of_visitors)))
+
+
+def _finder(visits: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What gives a batch at least the visits of its encounter ids.
+
+    A short run just scans them. One that goes on stores them by bucket once, and then reads only
+    what each batch touches.
+    """
+    spark, scans = visits.sparkSession, count()
+    bucketed = BucketedTable(spark, scratch_folder(spark, "visits"), visits.schema.toDDL(), by="encounter_id")
+
+    def visits_near(encounters: DataFrame) -> DataFrame:
+        scan = next(scans)
+        if scan == SCANS_BEFORE_BUCKETING:
+            bucketed.replace(0, visits)
+        return visits if scan < SCANS_BEFORE_BUCKETING else bucketed.rows([0], near=encounters)
+
+    return visits_near

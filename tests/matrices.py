@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from cohortforge.sources.storage import materialize
-from cohortforge.sources.tables import small_table
+from cohortforge.operators.profiles import Patients
 from tests.compare import run_sql
 
-PROFILE_SCHEMA = "patient_id string, label int, entries array<struct<feature: string, value: double>>"
-
 
 def feature_matrix(sql: str, folder: str) -> pd.DataFrame:
     """A long feature table as patients by features, with NaN where one is absent."""
@@ -31,14 +30,13 @@ def components(scaled: pd.DataFrame, count: int = 10) -> tuple[np.ndarray, np.nd
     return singular_values[:count] ** 2 / (len(scaled) - 1), axes[:count].T
 
 
-def profiles_of(spark: SparkSession, matrix: np.ndarray, labels: np.ndarray | None = None) -> DataFrame:
-    """The rows of a matrix as stored profiles, without their zeros. Names sort like positions."""
-    rows = [
-        (
-            f"p{patient:05}",
-            1 if labels is None else int(labels[patient]),
-            [{"feature": f"f{feature:05}", "value": float(values[feature])} for feature in np.flatnonzero(values)],
-        )
-        for patient, values in enumerate(matrix)
-    ]
-    return materialize(small_table(spark, rows, PROFILE_SCHEMA))
+def patients_of(spark: SparkSession, matrix: np.ndarray, labels: np.ndarray | None = None) -> Patients:
+    """The rows of a matrix as stored, labelled patients, without their zeros. Names sort like positions."""
+    rows, columns = np.nonzero(matrix)
+    cells = {
+        "patient_id": [f"p{row:05}" for row in rows],
+        "feature": [f"f{column:06}" for column in columns],
+        "value": matrix[rows, columns],
+        "label": np.int32(np.ones(len(matrix)) if labels is None else labels)[rows],
+    }
+    return Patients(spark.createDataFrame(pa.table(cells)), {"label": F.max("label")}).stored()

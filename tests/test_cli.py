@@ -46,7 +46,7 @@ def test_order_files_read_like_their_table(spark, odd, tmp_path):
         (tmp_path / "in" / name).write_bytes(text.encode())
     assert main(["orders", f"{tmp_path}/in", str(tmp_path)], spark) == 0
     lines = spark.read.parquet(f"{tmp_path}/order_lines")
-    assert_same_rows(lines.drop("drug_name", "ragged"), run_sql(ORDER_TIMES_SQL, odd))
+    assert_same_rows(lines.drop("drug_name", "ragged", "line_text", "reason"), run_sql(ORDER_TIMES_SQL, odd))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/column_types"), run_sql(COLUMN_TYPES_SQL, odd))
 
 
@@ -56,6 +56,21 @@ def test_label_takes_a_profile(spark, source, odd, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/labels").drop("cohort"), expected)
 
 
+def test_stages_run_one_after_the_other_on_stored_tables_and_named_files(spark, source, tmp_path):
+    store, names = str(tmp_path), ["--labels-file", "classes.txt", "--features-file", "values.txt"]
+    commands = [
+        ["ingest", source, store],
+        ["label", store, store, "--stored"],
+        ["features", store, store, "--stored", "--lab-list", f"{source}/candidates/lab.txt"],
+        ["cluster", store, store, "--fit-tasks", "2"],
+        ["share", store, store, "--stored", *names],
+        ["sample", store, store, "--one-in", "1", *names],
+    ]
+    assert [main(command, spark) for command in commands] == [0] * len(commands)
+    assert spark.read.parquet(f"{store}/purity_report").where("purity > 0").count() == 2
+    assert spark.read.parquet(f"{store}/malformed/features", f"{store}/malformed/labels").isEmpty()
+
+
 def test_score_uses_the_model_that_train_saved(spark, source, tmp_path):
     assert main(["train", source, f"{tmp_path}/model", "--clusters", "2", "--components", "4"], spark) == 0
     assert main(["score", source, str(tmp_path), "--model", f"{tmp_path}/model"], spark) == 0

@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from cohortforge.operators import features, vectors
 from cohortforge.operators.events import DIAGNOSIS, LAB, MEDICATION, from_records, stack_events
 from cohortforge.operators.numbering import number_rows
-from cohortforge.operators.profiles import paired_profiles
+from cohortforge.operators.profiles import paired_patients
 from cohortforge.queries.features import patient_features
 from cohortforge.sources.lists import candidates_from
 from cohortforge.sources.storage import materialize
@@ -50,8 +50,8 @@ def test_shared_name_takes_the_largest_value_unless_names_are_qualified(spark):
     assert values_of(events) == {"iron": 80.0}
     assert values_of(events, {MEDICATION: ["iron"]}) == {"iron": 2.0}
     assert values_of(features.qualify_names(events)) == {"lab:iron": 80.0, "medication:iron": 2.0}
-    paired = paired_profiles(events, candidates_from(spark, {MEDICATION: ["iron"]})).first()
-    assert (paired.entries, paired.candidate_entries) == ([("iron", 80.0)], [("iron", 2.0)])
+    paired = paired_patients(events, candidates_from(spark, {MEDICATION: ["iron"]}))
+    assert [patients.profiles.first().entries for patients in paired] == [[("iron", 80.0)], [("iron", 2.0)]]
 
 
 def test_vectors_share_a_vocabulary_in_code_point_order(spark):

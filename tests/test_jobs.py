@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cohortforge.errors import InvalidRowsError, LabelCheckError
+from cohortforge.errors import InvalidRowsError, LabelCheckError, MissingInputError
+from cohortforge.operators.events import FAMILIES, LAB, MEDICATION, feed_events
 from cohortforge.operators.vectors import vector_entries
 from cohortforge.plans import cohorts, experiment, feature_store, ingest
 from cohortforge.plans.incremental import FeatureTable, LabelTable
@@ -15,7 +16,9 @@ from cohortforge.queries import features, loading, outside_files
 from cohortforge.queries.clustering import cluster_and_score
 from cohortforge.queries.cohorts import COHORT_EVENTS_SQL, COHORT_SIZES_SQL
 from cohortforge.queries.phenotyping import LABELS_SQL
-from cohortforge.sources.feeds import Feeds, read_feeds
+from cohortforge.sources import batch_tables
+from cohortforge.sources.feeds import Feeds, read_csv_feeds, read_feeds
+from cohortforge.sources.lists import read_candidates
 from cohortforge.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import Stop, stop_at
@@ -27,6 +30,15 @@ def source(tmp_path_factory) -> str:
     return write_input_files(tmp_path_factory.mktemp("files"), odd_tables())
 
 
+@pytest.fixture(scope="module")
+def events(spark, source, tmp_path_factory):
+    return feed_events(read_csv_feeds(spark, source, str(tmp_path_factory.mktemp("flaws"))))
+
+
+def lists_of(spark, source: str, *families: str):
+    return read_candidates(spark, {family: f"{source}/candidates/{family}.txt" for family in families})
+
+
 def leave_half_written(table: Path) -> None:
     """Make up what a run that was stopped while writing leaves behind."""
     (table / "_temporary" / "0").mkdir(parents=True)
@@ -63,12 +75,12 @@ def test_quarantine_holds_the_rejected_rows_whole(spark, tmp_path):
 def test_strict_ingest_fails_before_it_touches_an_event_table(spark, source, tmp_path):
     with pytest.raises(InvalidRowsError, match="bad_number in lab_results"):
         ingest.ingest_files(spark, source, str(tmp_path), strict=True)
-    assert {path.name for path in tmp_path.iterdir()} == {"feeds", "quarantine"}
+    assert {path.name for path in tmp_path.iterdir()} == {"feeds", "flawed_lines", "quarantine"}
 
 
-def test_labels_are_stored_with_a_folder_per_cohort(spark, source, odd, tmp_path):
+def test_labels_are_stored_with_a_folder_per_cohort(spark, events, odd, tmp_path):
     leave_half_written(tmp_path / "labels" / "cohort=case")
-    assert_same_rows(cohorts.label_files(spark, source, str(tmp_path)), run_sql(COHORT_SIZES_SQL, odd))
+    assert_same_rows(cohorts.store_labels(events, str(tmp_path)), run_sql(COHORT_SIZES_SQL, odd))
     cases = run_sql(f"SELECT * FROM ({LABELS_SQL}) WHERE label = 1", odd)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/labels/cohort=case"), cases)
 
@@ -87,9 +99,9 @@ def test_export_replaces_an_earlier_one(spark, usual, odd, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/cohort_events").select(columns), run_sql(COHORT_EVENTS_SQL, odd))
 
 
-def test_feature_store_holds_families_vocabulary_and_vectors(spark, source, odd, tmp_path):
+def test_feature_store_holds_families_vocabulary_and_vectors(spark, events, odd, tmp_path):
     leave_half_written(tmp_path / "vectors")
-    report = feature_store.build_from_files(spark, source, str(tmp_path)).toPandas().set_index("dataset")
+    report = feature_store.store_features(events, str(tmp_path)).toPandas().set_index("dataset")
     entries, labs = run_sql(features.VECTOR_ENTRIES_SQL, odd), run_sql(features.LAB_FEATURES_SQL, odd)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/features/family=lab"), labs)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/vocabulary"), run_sql(features.VOCABULARY_SQL, odd))
@@ -99,9 +111,9 @@ def test_feature_store_holds_families_vocabulary_and_vectors(spark, source, odd,
         assert report.loc[dataset].tolist() == pytest.approx(expected)
 
 
-def test_experiment_fits_each_feature_set_on_its_own_patients(spark, source, odd, tmp_path):
+def test_experiment_fits_each_feature_set_on_its_own_patients(spark, source, events, odd, tmp_path):
     leave_half_written(tmp_path / "purity_report")
-    experiment.compare_feature_sets(spark, source, str(tmp_path))
+    experiment.compare_feature_sets(events, str(tmp_path), lists_of(spark, source, *FAMILIES))
     report = spark.read.parquet(f"{tmp_path}/purity_report").collect()
     on_all_features = dict(cluster_and_score(spark, odd).select("algorithm", "purity").collect())
     assert len({row[:2] for row in report}) == len(report) == 4
@@ -115,6 +127,30 @@ def test_experiment_fits_each_feature_set_on_its_own_patients(spark, source, odd
         assert row.feature_set == "filtered" or row.purity == round(on_all_features[row.algorithm], 5)
 
 
+def test_stages_from_stored_tables_give_the_report_of_the_single_job(spark, source, events, tmp_path, monkeypatch):
+    store, candidates = str(tmp_path / "store"), lists_of(spark, source, *FAMILIES)
+    expected = experiment.compare_feature_sets(events, str(tmp_path), candidates)
+    with pytest.raises(MissingInputError, match="diagnoses"):
+        ingest.stored_events(spark, store)
+    ingest.ingest_files(spark, source, store)
+    monkeypatch.delattr("cohortforge.sources.feeds.scan_csv_feed")
+    cohorts.store_labels(ingest.stored_events(spark, store), store)
+    with pytest.raises(MissingInputError, match="vectors"):
+        experiment.cluster_stored(spark, store, store)
+    for feature_set, lists in {"all": None, "filtered": candidates}.items():
+        feature_store.store_features(ingest.stored_events(spark, store), store, lists)
+        report = experiment.cluster_stored(spark, store, store).drop("samples")
+        assert_same_rows(report, expected.where(F.col("feature_set") == feature_set).drop("feature_set"))
+
+
+def test_family_without_a_list_keeps_everything_and_an_empty_list_nothing(spark, source, events, odd, tmp_path):
+    feature_store.store_features(events, str(tmp_path), lists_of(spark, source, LAB), families=[LAB, MEDICATION])
+    listed = f"SELECT entry FROM ({outside_files.CANDIDATES_SQL}) WHERE list_name = 'lab'"
+    wanted = f"family = 'diagnosis' OR family = 'lab' AND feature IN ({listed})"
+    sql = f"SELECT patient_id, feature, max(value) AS value FROM ({features.FAMILY_FEATURES_SQL}) WHERE {wanted}"
+    assert_same_rows(feature_store.stored_features(spark, str(tmp_path)), run_sql(f"{sql} GROUP BY ALL", odd))
+
+
 def test_sample_job_scores_every_label_line_of_the_sampled_patients(spark, source, odd, tmp_path):
     report = experiment.cluster_exported_sample(spark, source, str(tmp_path)).collect()
     sampled = run_sql(outside_files.SAMPLED_FEATURES_SQL, odd).to_pandas()
@@ -145,3 +181,24 @@ def test_deliveries_add_up_despite_a_stop_and_repeats(spark, odd, tmp_path, kind
         table.apply(number, deliveries[number])
     expected = run_sql(sql, odd)
     assert_same_rows(table.table.read().select(expected.column_names), expected)
+
+
+def test_delivery_for_one_patient_reads_a_small_part_of_what_is_stored(spark, usual, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(batch_tables.BUCKETS_SETTING, 16)
+    table, feeds = FeatureTable(session, str(tmp_path)), read_feeds(session, usual)
+    table.apply(0, feeds)
+    visit = feeds.encounters.where("encounter_id <> '' AND member_id <> ''").first()
+    late_code = write_tables(tmp_path / "late", {"encounter_dx": [(visit.encounter_id, "V99", utc(2015, 6, 1))]})
+
+    opened, read_folders = set(), batch_tables.AppendTable.read_folders
+
+    def watched(self, folders):
+        rows = read_folders(self, folders)
+        opened.update(file for file in rows.inputFiles() if "batch=0" in file)
+        return rows
+
+    monkeypatch.setattr(batch_tables.AppendTable, "read_folders", watched)
+    table.apply(1, read_feeds(session, late_code))
+    assert 0 < len(opened) <= len(list(tmp_path.glob("features/**/batch=0/*/*.parquet"))) / 10
+    assert (visit.member_id, "V99", 1) in rows_of(table.table.changes(1).select("patient_id", "feature", "events"))

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from cohortforge.errors import FitError, MissingInputError, TooFewPatientsError
+from cohortforge.errors import MissingInputError, TooFewPatientsError
 from cohortforge.ml import pca, scaling
 from cohortforge.ml.cohort_kmeans import refine_cohorts
 from cohortforge.ml.correlation import correlations
 from cohortforge.ml.kmeans import Centres
 from cohortforge.ml.mixture import Mixture, fit_mixture
 from cohortforge.ml.model import ClusterModel, embed
-from cohortforge.ml.wide_pca import approximate_components
+from cohortforge.ml.settings import Settings
+from cohortforge.operators.events import LAB, from_records, stack_events
+from cohortforge.operators.features import build_features
+from cohortforge.operators.profiles import Patients
 from cohortforge.plans.experiment import purity_report
-from cohortforge.sources.storage import materialize
 from cohortforge.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of
-from tests.matrices import components, profiles_of, standardized
+from tests.matrices import components, patients_of, standardized
 
 DEGENERATE = {
     "three patients": np.array([[1.0, 0, 2, 5], [0, 1, 2, 1], [3, 3, 2, 0]]),
@@ -39,52 +43,93 @@ def sparse_counts(patients: int, features: int, density: float) -> np.ndarray:
     return random.poisson(density * (1 + 8 * favoured)).astype(float)
 
 
+def loadings_of(projection: pca.Projection) -> np.ndarray:
+    return projection.describe().toPandas().pivot(index="feature", columns="component", values="loading").to_numpy()
+
+
 def separate_groups(spark):
     labels = np.arange(150) % 3 + 1
     matrix = 50.0 * (np.arange(6) % 3 + 1 == labels[:, None]) + np.random.default_rng(3).normal(10, 1, (150, 6))
-    return profiles_of(spark, matrix, labels)
+    return patients_of(spark, matrix, labels)
+
 
+@pytest.fixture(params=["copied to tasks", "joined as a table"])
+def either_plan(request, monkeypatch) -> None:
+    if request.param == "joined as a table":
+        monkeypatch.setattr(scaling, "MAX_COPY_BYTES", 0)
 
-def test_scaling_keeps_its_digits_when_the_mean_dwarfs_the_spread(spark):
+
+def test_scaling_keeps_its_digits_when_the_mean_dwarfs_the_spread(spark, either_plan):
     random = np.random.default_rng(4)
     matrix = np.column_stack([1e9 + random.integers(0, 3, 40), random.poisson(1.0, 40), np.full(40, 0.1)])
-    profiles = profiles_of(spark, matrix)
-    projection = pca.fit_projection(profiles)
+    patients = patients_of(spark, matrix)
+    projection = pca.fit_projection(patients)
     expected = standardized(pd.DataFrame(matrix))
-    assert_allclose(projection.scaler.std, [*matrix[:, :2].std(axis=0, ddof=1), 0], rtol=1e-6)
+    deviations = projection.features.table.orderBy("feature").toPandas()["std"]
+    assert_allclose(deviations, [*matrix[:, :2].std(axis=0, ddof=1), 0], rtol=1e-6)
     assert_allclose(projection.variances, components(expected)[0], atol=1e-6)
-    lengths = projection.apply(profiles).orderBy("patient_id").toPandas().scaled_length
+    lengths = projection.apply(patients).orderBy("patient_id").toPandas().scaled_length
     assert_allclose(lengths, np.linalg.norm(expected, axis=1), atol=1e-6)
 
 
-def test_values_too_large_to_square_are_refused(spark):
-    with pytest.raises(FitError, match="f00000"):
-        scaling.fit_scaler(profiles_of(spark, np.array([[1e200], [1.0]])))
-
-
-def test_correlations_are_the_same_in_stripes(spark):
-    matrix = sparse_counts(80, 9, 0.5)
-    profiles = profiles_of(spark, matrix)
-    result = correlations(profiles, scaling.fit_scaler(profiles), stripe_cells=36).orderBy("feature_a", "feature_b")
-    pairs, held, found = np.triu_indices(9, 1), (matrix > 0).astype(int), result.toPandas()
+@pytest.mark.parametrize("size", [1e200, 1e-200])
+def test_values_that_cannot_be_squared_are_scaled_like_any_other(spark, size):
+    plain = np.array([[4.0, 1], [0, 2], [1, 5]])
+    patients = patients_of(spark, plain * [size, 1])
+    projection = pca.fit_projection(patients)
+    assert_allclose(projection.features.scaler.std, plain.std(axis=0, ddof=1) * [size, 1])
+    points = np.stack(projection.fitted_points(patients).orderBy("patient_id").toPandas().point)
+    assert_allclose(np.linalg.norm(points, axis=1), np.linalg.norm(standardized(pd.DataFrame(plain)), axis=1))
+
+
+def test_equal_results_do_not_vary_however_often_they_are_repeated(spark):
+    results = [(patient, None, "tsh", 0.1) for patient in ["a", "b", *"c" * 3, *"d" * 1000]]
+    results.append(("a", None, "urea", 1.0))
+    patients = Patients(build_features(stack_events(labs=from_records(spark, LAB, results)))).stored()
+    fitted = scaling.fit_scaling(patients)
+    assert scaling.feature_stats(patients.features).where("feature = 'tsh'").first()[-2:] == (0.0, 0.0)
+    assert {row.scaled_value for row in scaling.standardize(patients, fitted).where("feature = 'tsh'").collect()} == {0}
+    assert correlations(patients, fitted).first().correlation is None
+
+
+@pytest.mark.parametrize("features_per_block", [2, 1000])
+def test_correlations_and_dense_matrix_are_the_same_in_blocks(spark, monkeypatch, features_per_block):
+    monkeypatch.setattr(scaling, "FEATURES_PER_BLOCK", features_per_block)
+    matrix = np.column_stack([sparse_counts(80, 8, 0.5), 1e6 + np.arange(80)])
+    patients = patients_of(spark, matrix)
+    fitted = scaling.fit_scaling(patients)
+    found = correlations(patients, fitted).orderBy("feature_a", "feature_b").toPandas()
+    pairs, held = np.triu_indices(9, 1), (matrix > 0).astype(int)
     assert_allclose(found.correlation, np.corrcoef(matrix.T)[pairs], atol=1e-12)
     assert found.patients_with_both.tolist() == (held.T @ held)[pairs].tolist()
+    dense = scaling.standardize(patients, fitted).orderBy("patient_id", "feature").toPandas()
+    assert_allclose(dense.scaled_value, standardized(pd.DataFrame(matrix)).to_numpy().ravel(), atol=1e-9)
 
 
 def test_components_stay_exact_when_the_vocabulary_is_too_wide_for_a_matrix(spark):
     matrix = sparse_counts(240, pca.MAX_DENSE_FEATURES + 200, 0.02)
-    projection = pca.fit_projection(profiles_of(spark, matrix))
-    scaled = standardized(pd.DataFrame(matrix[:, matrix.any(axis=0)]))
-    variances, loadings = components(scaled)
-    assert len(projection.loadings) > pca.MAX_DENSE_FEATURES
+    projection = pca.fit_projection(patients_of(spark, matrix))
+    variances, loadings = components(standardized(pd.DataFrame(matrix[:, matrix.any(axis=0)])))
+    assert projection.features.width > pca.MAX_DENSE_FEATURES
     assert_allclose(projection.variances, variances)
-    assert_allclose(np.abs(loadings.T @ projection.loadings), np.eye(10), atol=1e-6)
+    assert_allclose(np.abs(loadings.T @ loadings_of(projection)), np.eye(10), atol=1e-6)
+
+
+def test_nearly_equal_variances_still_give_eigenvectors(spark, monkeypatch):
+    monkeypatch.setattr(pca, "MAX_DENSE_FEATURES", 0)
+    random = np.random.default_rng(8)
+    noise = random.standard_normal((200, 60))
+    matrix = np.linalg.qr(noise - noise.mean(axis=0))[0] + 1e-6 * random.standard_normal((200, 60))
+    projection = pca.fit_projection(patients_of(spark, matrix), Settings(components=3))
+    loadings = loadings_of(projection)
+    assert_allclose(loadings.T @ loadings, np.eye(3), atol=1e-9)
+    assert_allclose(np.corrcoef(matrix.T) @ loadings, loadings * projection.variances, atol=1e-6)
 
 
 def test_approximate_components_cope_with_pure_noise(spark):
     matrix = np.random.default_rng(5).poisson(0.1, (1500, 400)).astype(float)
-    profiles = profiles_of(spark, matrix)
-    found = pca.search_projection(profiles, scaling.fit_scaler(profiles)).variances
+    patients = patients_of(spark, matrix)
+    found = pca.search_projection(patients, scaling.fit_scaling(patients)).variances
     exact = components(standardized(pd.DataFrame(matrix)))[0]
     assert found.sum() >= 0.98 * exact.sum() and found[0] >= 0.98 * exact[0]
 
@@ -98,20 +143,35 @@ def test_approximate_components_cope_with_pure_noise(spark):
     ],
     ids=["groups and a constant", "one far outlier", "too few patients for ten components"],
 )
-def test_components_are_found_by_joins_when_no_task_can_hold_the_vocabulary(spark, monkeypatch, matrix):
-    monkeypatch.setattr(scaling, "MAX_MODEL_FEATURES", 5)
-    result = approximate_components(profiles_of(spark, matrix)).toPandas()
-    loadings = result.pivot(index="feature", columns="component", values="loading").to_numpy()
+def test_components_are_the_same_by_joins_as_in_memory(spark, matrix):
+    patients = patients_of(spark, matrix)
+    fitted = scaling.fit_scaling(patients)
+    in_memory, by_joins = (pca.search_projection(patients, each) for each in (fitted, replace(fitted, copy=None)))
     scaled = standardized(pd.DataFrame(matrix[:, matrix.any(axis=0)]))
-    found, exact = result.groupby("component").variance.first(), components(scaled)[0]
+    loadings, found, exact = loadings_of(by_joins), by_joins.variances, components(scaled)[0]
     assert_allclose(loadings.T @ loadings, np.eye(10), atol=1e-9)
     assert_allclose(found, (scaled @ loadings).var(), atol=1e-9)
-    assert found.sum() >= 0.98 * exact.sum() and found[1] >= 0.98 * exact[0]
+    assert found.sum() >= 0.98 * exact.sum() and found[0] >= 0.98 * exact[0]
+    assert_allclose(loadings[:, found > 1e-3], loadings_of(in_memory)[:, found > 1e-3], atol=1e-6)
+
+
+def test_model_of_a_quarter_million_names_is_fitted_saved_loaded_and_applied(spark, tmp_path):
+    width, random = 250_001, np.random.default_rng(9)
+    matrix = np.zeros((5, width))
+    matrix[random.choice(5, width, p=[0.5, 0.25, 0.15, 0.06, 0.04]), np.arange(width)] = random.integers(1, 4, width)
+    patients, settings = patients_of(spark, matrix), Settings(components=2)
+    ClusterModel.fit(embed(patients, settings), settings).save(spark, str(tmp_path))
+    model = ClusterModel.load(spark, str(tmp_path))
+    scores = model.score(patients).orderBy("patient_id").toPandas()
+    scaled = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0, ddof=1)
+    assert (model.projection.features.width, model.projection.features.copy) == (width, None)
+    assert scores.known_features.tolist() == np.count_nonzero(matrix, axis=1).tolist()
+    assert_allclose(np.abs(np.stack(scores.point)), np.abs(scaled @ components(pd.DataFrame(scaled), 2)[1]), atol=1e-6)
 
 
 @pytest.mark.parametrize("case", DEGENERATE)
 def test_degenerate_patients_give_a_sound_model(spark, case):
-    embedding = embed(profiles_of(spark, DEGENERATE[case]))
+    embedding = embed(patients_of(spark, DEGENERATE[case]))
     model = ClusterModel.fit(embedding)
     mixture = model.mixture
     placed = model.assign(embedding.points).withColumn("shares", mixture.membership()["probabilities"]).toPandas()
@@ -132,34 +192,35 @@ def test_mixture_takes_rounding_noise_for_zero(spark):
 
 
 def test_two_patients_are_too_few_to_cluster(spark):
-    profiles = profiles_of(spark, np.eye(2), labels=np.array([1, 3]))
+    patients = patients_of(spark, np.eye(2), labels=np.array([1, 3]))
     with pytest.raises(TooFewPatientsError):
-        embed(profiles)
-    assert set(rows_of(purity_report(profiles))) == {(name, 2, 2, 2, 1, None, None) for name in ("kmeans", "gmm")}
+        embed(patients)
+    assert set(rows_of(purity_report(patients))) == {(name, 2, 2, 2, 1, None, None) for name in ("kmeans", "gmm")}
 
 
-def test_kmeans_recovers_separate_groups(spark):
-    purities = dict(purity_report(separate_groups(spark)).select("algorithm", "purity").collect())
-    assert purities["kmeans"] == 1.0
-    assert purities["gmm"] > 0.66
+def test_both_models_recover_separate_groups(spark):
+    labels = np.arange(300) % 3 + 1
+    matrix = 50.0 * (np.arange(3) + 1 == labels[:, None]) + np.random.default_rng(3).normal(10, 3, (300, 3))
+    report = purity_report(patients_of(spark, matrix, labels), settings=Settings(components=2))
+    assert dict(report.select("algorithm", "purity").collect()) == {"kmeans": 1.0, "gmm": 1.0}
 
 
 def test_fit_does_not_depend_on_how_the_patients_are_stored(spark):
-    profiles = profiles_of(spark, sparse_counts(200, 30, 0.3))
-    one, other = (ClusterModel.fit(embed(materialize(profiles.repartition(files)))) for files in (1, 5))
+    patients = patients_of(spark, sparse_counts(200, 30, 0.3))
+    one, other = (ClusterModel.fit(embed(Patients(patients.features.repartition(files)))) for files in (1, 5))
     assert_allclose(one.centres.coordinates, other.centres.coordinates, atol=1e-8)
     assert_allclose(one.mixture.means, other.mixture.means, atol=1e-6)
 
 
 def test_saved_model_scores_like_the_fitted_one_and_the_newest_is_loaded(spark, tmp_path):
-    profiles, folder = separate_groups(spark), str(tmp_path)
+    patients, folder = separate_groups(spark), str(tmp_path)
     with pytest.raises(MissingInputError):
         ClusterModel.load(spark, folder)
-    model = ClusterModel.fit(embed(profiles))
+    model = ClusterModel.fit(embed(patients))
     ClusterModel(model.projection, model.centres).save(spark, folder)
     assert ClusterModel.load(spark, folder).mixture is None
     model.save(spark, folder)
-    assert_same_rows(*(it.score(profiles).drop("entries", "point") for it in (ClusterModel.load(spark, folder), model)))
+    assert_same_rows(*(it.score(patients).drop("point") for it in (ClusterModel.load(spark, folder), model)))
 
 
 def test_tie_between_centres_goes_to_the_lower_number(spark):
@@ -175,7 +236,13 @@ def test_outlier_belongs_to_the_widest_gaussian(spark):
     assert tuple(points.select(mixture.membership()).first()[0]) == (1, [0.0, 1.0, 0.0])
 
 
-def test_cohort_centre_that_loses_all_its_patients_stays_and_stays_empty(spark):
+def test_cohort_centre_that_loses_all_its_patients_stays_and_stays_empty(spark, either_plan):
     values, labels = np.array([[1.0], [1], [2], [10], [11], [11]]), np.array([1, 1, 2, 2, 3, 3])
-    result = refine_cohorts(profiles_of(spark, values, labels)).orderBy("patient_id")
-    assert [row.cluster_id for row in result.collect()] == [1, 1, 1, 3, 3, 3]
+    result = refine_cohorts(patients_of(spark, values, labels)).orderBy("patient_id").toPandas()
+    assert result.cluster_id.tolist() == [1, 1, 1, 3, 3, 3]
+    assert_allclose(result.distance, np.array([1, 1, 2, 2, 1, 1]) / 3 / values.std(ddof=1))
+
+
+def test_tasks_of_a_fit_follow_the_settings_and_never_get_too_many_points():
+    assert [Settings().tasks_for(patients) for patients in (3, 20_000, 10**9)] == [1, 5, 10_000]
+    assert [Settings(fit_tasks=64).tasks_for(patients) for patients in (20_000, 10**9)] == [64, 10_000]

@@ -10,8 +10,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.ml.correlation import correlations
+from cohortforge.ml.scaling import fit_scaling
 from cohortforge.operators import joins
+from cohortforge.operators.events import count_diagnoses
+from cohortforge.operators.profiles import Patients
+from cohortforge.operators.vectors import build_vectors, build_vocabulary
 from cohortforge.queries import features, loading, patient_lists, phenotyping, scoring
+from cohortforge.sources.feeds import read_feeds
+from cohortforge.sources.storage import materialize
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables, write_tables
 from tests.test_queries import SQL_OF
@@ -56,8 +63,8 @@ def test_labelling_reads_each_feed_once_and_only_the_columns_it_needs(spark, usu
     [
         (loading.load_labs, 0),
         (features.lab_features, 1),
-        (features.patient_features, 4),
-        (phenotyping.phenotype_labels, 4),
+        (features.patient_features, 5),
+        (phenotyping.phenotype_labels, 5),
     ],
 )
 def test_core_queries_shuffle_no_more_than_they_must(as_if_large, usual, query, shuffles):
@@ -98,6 +105,26 @@ def test_join_splits_a_hot_key_between_tasks(as_if_large, tmp_path, query, table
     assert "skew=true" in plan_of(result)
 
 
+def test_placeholder_id_meets_each_code_once_per_patient(spark, tmp_path):
+    tables = {"encounters": [("E", "ada")] * 300, "encounter_dx": [("E", code) for code in "ab" * 200]}
+    diagnoses = count_diagnoses(*read_feeds(spark, write_tables(tmp_path, tables))[:2])
+    assert sorted(diagnoses.collect()) == [("ada", None, "a", 60_000), ("ada", None, "b", 60_000)]
+
+
+def test_vectors_take_one_shuffle(as_if_large, usual):
+    stored = materialize(features.patient_features(as_if_large, usual))
+    assert plan_of(build_vectors(stored, build_vocabulary(stored)), "simple").count("Exchange hashpartitioning") == 1
+
+
+def test_correlations_read_the_patients_once(as_if_large, usual):
+    patients = Patients(features.patient_features(as_if_large, usual)).stored()
+    assert plan_of(correlations(patients, fit_scaling(patients))).count("ReadSchema: struct<patient_id") == 1
+
+
+def test_top_features_are_not_shuffled_by_their_few_runs(as_if_large, usual):
+    assert not re.search(r"hashpartitioning\(run_id#\w+, \d", plan_of(scoring.cluster_top_features(as_if_large, usual)))
+
+
 def test_salted_join_spreads_a_hot_key_and_loses_no_row(as_if_large):
     rows = as_if_large.range(60_000).select("id", F.greatest("id", F.lit(40_000)).alias("key"))
     lookup = as_if_large.range(0, 70_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))

@@ -29,6 +29,7 @@ SQL_OF = {
     loading.encounter_only_members: loading.MEMBERS_WITHOUT_EVENTS_SQL,
     loading.lab_unit_audit: loading.LAB_UNITS_SQL,
     outside_files.scan_order_csv: outside_files.ORDER_LINES_SQL,
+    outside_files.ingest_order_files: outside_files.ORDER_REPORT_SQL,
     outside_files.infer_csv_types: outside_files.COLUMN_TYPES_SQL,
     outside_files.parse_event_dates: outside_files.ORDER_TIMES_SQL,
     outside_files.load_candidates: outside_files.CANDIDATES_SQL,
@@ -85,6 +86,7 @@ SQL_OF = {
     scoring.weighted_purity: scoring.STUDY_PURITY_SQL,
     scoring.cluster_top_features: scoring.TOP_FEATURES_SQL,
     scoring.cluster_agreement: scoring.RUN_AGREEMENT_SQL,
+    validation.export_labels_and_features: validation.LABELLED_FEATURES_SQL,
     validation.chart_review_agreement: validation.REVIEW_AGREEMENT_SQL,
     validation.feature_drift: validation.FEATURE_DRIFT_SQL,
     deliveries.merge_feature_increments: deliveries.MERGED_FEATURES_SQL,

@@ -6,13 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from cohortforge.errors import BatchOrderError, MissingColumnError, MissingInputError, NoSharedFolderError
+from cohortforge.errors import BatchOrderError, NoSharedFolderError
 from cohortforge.sources import batch_tables, csv_files, exports, lists, storage
 from cohortforge.sources.batch_tables import AppendTable, KeyedTable
-from cohortforge.sources.feeds import CsvLayout, read_csv_feed, read_csv_feeds
 from cohortforge.sources.tables import small_table
 from tests.compare import rows_of
-from tests.odd_tables import utc, write_csv_feeds
 
 COUNTS = "name string, count int"
 
@@ -23,44 +21,6 @@ def write(path: Path, content: str) -> str:
     return str(path)
 
 
-def test_feed_columns_are_found_by_name_and_values_kept_as_written(spark, tmp_path):
-    content = (
-        "\ufeffDrug_Name,Ward,ORDER_DATE,Member_ID\n"
-        '" a,""b""\nc\\",3,2012-01-01T23:30:00-05:00,007\n'
-        "#2,,2012-07-01 10:00:00, 8 \n"
-        "250.00,,last spring,9\n"
-    )
-    orders = read_csv_feed(spark, write(tmp_path / "orders.csv", content), "medication_orders")
-    assert list(rows_of(orders.select("member_id", "order_date", "drug_name", "ward"))) == [
-        ("007", utc(2012, 1, 2, 4, 30), ' a,"b"\nc\\', "3"),
-        (" 8 ", utc(2012, 7, 1, 10), "#2", None),
-        ("9", None, "250.00", None),
-    ]
-
-
-def test_feeds_become_views_under_their_base_names(spark, tmp_path):
-    write_csv_feeds(tmp_path, {})
-    write(tmp_path / "dx-2014.csv", "Encounter_ID,Code_ID\nE1,250.00\n")
-    read_csv_feeds(spark, str(tmp_path), CsvLayout({"encounter_dx": "dx-2014.csv"}, line_breaks=False))
-    assert spark.sql("SELECT code_id FROM `dx-2014` ANTI JOIN encounters USING (encounter_id)").first()[0] == "250.00"
-
-
-def test_missing_file_and_missing_column_are_named(spark, tmp_path):
-    with pytest.raises(MissingInputError, match="encounters.csv"):
-        read_csv_feeds(spark, str(tmp_path))
-    with pytest.raises(MissingColumnError, match="code_id"):
-        read_csv_feed(spark, write(tmp_path / "dx.csv", "Encounter_ID,Code\nE1,250\n"), "encounter_dx")
-    with pytest.raises(MissingColumnError, match="encounter_id"):
-        read_csv_feed(spark, write(tmp_path / "nothing.csv", ""), "encounter_dx")
-
-
-def test_files_of_one_feed_with_different_headers_are_not_misread(spark, tmp_path):
-    write(tmp_path / "a.csv", "encounter_id,code_id\nE1,250\n")
-    write(tmp_path / "b.csv", "code_id,encounter_id\n250,E2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv_feed(spark, str(tmp_path), "encounter_dx").collect()
-
-
 def test_whole_files_are_scanned_by_their_own_headers(spark, tmp_path):
     write(tmp_path / "a.csv", "id,drug\n007,x\n")
     write(tmp_path / "b.csv", "DRUG\r\ny,surplus\r\n")
@@ -110,19 +70,59 @@ def test_append_table_shows_only_finished_batches_and_takes_each_once(spark, tmp
     assert rows_of(table.read()) == {("a", 1): 1}
 
 
-def test_keyed_table_gives_every_version_across_snapshots(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_keyed_table_gives_every_version_across_snapshots(spark, tmp_path, monkeypatch, buckets):
     monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 2)
-    table, versions = KeyedTable(spark, str(tmp_path), COUNTS, ["name"]), {0: {}}
+    session = spark.newSession()
+    session.conf.set(batch_tables.BUCKETS_SETTING, buckets)
+    table, versions = KeyedTable(session, str(tmp_path), COUNTS, ["name"]), {0: {}}
     for batch, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {}, {"b": 5, "d": 5}], start=1):
-        table.upsert(batch, small_table(spark, changes.items(), COUNTS))
+        table.upsert(batch, small_table(session, changes.items(), COUNTS))
         versions[batch] = versions[batch - 1] | changes
     for batch, expected in versions.items():
         assert rows_of(table.read(as_of=batch)) == dict.fromkeys(expected.items(), 1)
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    assert "changes/batch=1/" not in str(table.read().inputFiles())
+    assert KeyedTable(spark, str(tmp_path), COUNTS, ["name"]).buckets == buckets
     with_old = {("a", None, 1), ("b", 5, 1), ("c", 3, None), ("d", 5, None)}
     assert set(rows_of(table.read_with_old("count", as_of=1))) == with_old
 
 
+def test_only_buckets_that_change_are_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 2)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"])
+    table.upsert(1, small_table(spark, [(str(number), 0) for number in range(200)], COUNTS))
+    table.upsert(2, small_table(spark, [("7", 1)], COUNTS))
+    assert len(list(tmp_path.glob("snapshots/batch=2/bucket=*"))) == 1
+    assert rows_of(table.read()) == {(str(number), int(number == 7)): 1 for number in range(200)}
+
+
+def test_export_sets_aside_what_its_lines_cannot_hold(spark, tmp_path):
+    kept = [(" 007 ", '"a", b ', 0.1 + 0.2), ("8", "c", -1.5e300)]
+    refused = {
+        ("9\t", "a", 1.0): "separator_in_id",
+        ("8", "", 1.0): "empty_feature",
+        ("8", "a\rb", 1.0): "separator_in_feature",
+        ("8", "d", float("inf")): "value_not_finite",
+    }
+    features = small_table(spark, [*kept, *refused], "patient_id string, feature string, value double")
+    labels, names = small_table(spark, [("8", 2)], "patient_id string, label int"), exports.ExportNames("y", "x")
+    for _ in range(2):
+        set_aside = exports.write_export(labels, features, str(tmp_path), names)
+    read_labels, read_features = exports.read_export(spark, str(tmp_path), names)
+    assert rows_of(read_features.records.drop("file_name")) == dict.fromkeys(kept, 1)
+    assert rows_of(read_labels.records.drop("file_name")) == {("8", 2): 1}
+    assert {row[:3]: row.reason for row in set_aside.collect()} == refused
+    with pytest.raises(ValueError, match="plain file names"):
+        exports.write_export(labels, features, str(tmp_path), exports.ExportNames("..", "x"))
+
+
+def test_scratch_tables_last_only_for_their_block(spark):
+    with storage.scratch_tables(spark) as store:
+        stored = [Path(file.removeprefix("file:")) for file in store(spark.range(3)).inputFiles()]
+        assert stored and all(file.exists() for file in stored)
+    assert not any(file.exists() for file in stored)
+
+
 def test_keyed_table_refuses_a_new_batch_out_of_order(spark, tmp_path):
     table, rows = KeyedTable(spark, str(tmp_path), COUNTS, ["name"]), small_table(spark, [("a", 1)], COUNTS)
     table.upsert(20140102, rows)

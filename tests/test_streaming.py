@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
@@ -14,14 +15,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from cohortforge.ml.model import ClusterModel
-from cohortforge.operators.diabetes import daily_abnormal_counts
-from cohortforge.operators.features import merge_features
-from cohortforge.operators.profiles import to_profiles
+from cohortforge.operators.profiles import Patients
 from cohortforge.operators.quality import invalid_rows
 from cohortforge.queries import loading
-from cohortforge.queries.features import FAMILY_FEATURES_SQL, patient_features
-from cohortforge.queries.outside_files import load_feature_tsv
-from cohortforge.queries.phenotyping import LABELS_SQL
+from cohortforge.queries.features import FAMILY_FEATURES_SQL, PATIENT_FEATURES_SQL, patient_features
+from cohortforge.queries.outside_files import EXPORTED_FEATURES_SQL
+from cohortforge.queries.phenotyping import IS_ABNORMAL, LABELS_SQL, LIMIT, NAMED_LABS_SQL
 from cohortforge.sources.feeds import Feeds, read_feeds
 from cohortforge.sources.tables import read_table
 from cohortforge.streaming.aggregates import AbnormalLabMonitor, FeatureStream
@@ -31,6 +30,7 @@ from cohortforge.streaming.labels import LabelStream
 from cohortforge.streaming.runner import read_arrivals, wait_for
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stop_at
+from tests.matrices import components, feature_matrix, standardized
 from tests.odd_tables import odd_tables, utc, write_parquet, write_tables
 
 either_side_of_the_marker = pytest.mark.parametrize("finished", [False, True], ids=["unfinished", "finished"])
@@ -90,7 +90,8 @@ def test_nightly_runs_match_up_to_thirty_days_apart(spark, tmp_path):
 
 
 @either_side_of_the_marker
-def test_labels_keep_their_evidence(spark, arriving, odd, tmp_path, finished):
+def test_labels_keep_their_evidence(spark, arriving, odd, tmp_path, monkeypatch, finished):
+    monkeypatch.setattr("cohortforge.streaming.labels.SCANS_BEFORE_BUCKETING", 1)
     job = LabelStream(spark, str(tmp_path))
     inputs = [read_table(spark, odd, "encounters"), *map(arriving, Feeds._fields[1:])]
     stop_and_resume(job, *inputs, table="labels/changes", finished=finished)
@@ -110,7 +111,22 @@ def test_features_count_no_event_twice(spark, arriving, odd, tmp_path, finished)
 def test_late_results_correct_their_own_day(spark, arriving, odd, tmp_path, finished):
     job = AbnormalLabMonitor(spark, str(tmp_path))
     stop_and_resume(job, arriving("lab_results"), table="days/changes", finished=finished)
-    assert_same_rows(job.days(), daily_abnormal_counts(loading.load_labs(spark, odd)))
+    expected = f"""
+        SELECT make_timestamp(epoch_us(event_ts))::DATE AS result_day, name AS result_name, count(*) AS results,
+               count(*) FILTER ({IS_ABNORMAL}) AS abnormal, abnormal / results AS abnormal_share
+        FROM ({NAMED_LABS_SQL}) WHERE event_ts IS NOT NULL AND {LIMIT} IS NOT NULL GROUP BY result_day, name
+    """
+    assert_same_rows(job.days(), run_sql(expected, odd))
+
+
+def test_file_dated_a_year_back_is_taken_exactly_once(spark, tmp_path):
+    job = LabIngest(spark, str(tmp_path / "out"))
+    for patient, age in (("ada", timedelta(0)), ("ben", timedelta(days=365)), ("cy", timedelta(0))):
+        file = tmp_path / "lab_results" / f"{patient}.parquet"
+        write_parquet(file, "lab_results", [(patient, None, "HbA1c", "5.5")])
+        os.utime(file, (file.stat().st_mtime - age.total_seconds(),) * 2)
+        wait_for(job.start(read_arrivals(spark, str(tmp_path), "lab_results")))
+    assert sorted(row.patient_id for row in job.events().collect()) == ["ada", "ben", "cy"]
 
 
 def test_stream_with_an_interval_keeps_taking_new_files(spark, tmp_path):
@@ -134,8 +150,19 @@ def test_scoring_resumes_with_the_first_model_and_equals_scoring_at_once(spark,
         wait_for(job.start(patient_features(spark, odd), lines))
     model = ClusterModel.load(spark, f"{tmp_path}/model")
     wait_for(job.start(patient_features(spark, usual), lines))
-    at_once = model.score(to_profiles(merge_features(load_feature_tsv(spark, odd))))
-    assert_same_rows(job.scores(), at_once.withColumnRenamed("kmeans_cluster", "cluster_id")[job.scores().columns])
+
+    training = feature_matrix(PATIENT_FEATURES_SQL, odd)
+    largest = f"SELECT patient_id, feature, max(value) AS value FROM ({EXPORTED_FEATURES_SQL}) GROUP BY ALL"
+    streamed, loadings = feature_matrix(largest, odd), components(standardized(training))[1]
+    scaled, known = standardized(streamed, fitted_on=training), streamed.columns.isin(training.columns)
+    points = scaled.to_numpy() @ (loadings * np.sign(loadings[np.abs(loadings).argmax(axis=0), range(10)]))
+    apart = np.linalg.norm(points[:, None] - model.centres.coordinates, axis=2)
+    scores = job.scores().toPandas().set_index("patient_id").sort_index()
+    assert scores.known_features.to_dict() == streamed.loc[:, known].count(axis=1).to_dict()
+    assert scores.unknown_features.to_dict() == streamed.loc[:, ~known].count(axis=1).to_dict()
+    assert scores.cluster_id.tolist() == apart.argmin(axis=1).tolist()
+    assert_allclose(scores.scaled_length, np.linalg.norm(scaled, axis=1))
+    assert_allclose(scores.distance, apart.min(axis=1))
 
 
 def test_moving_centres_stay_the_means_of_their_members(spark, odd, tmp_path):
@@ -149,7 +176,7 @@ def test_moving_centres_stay_the_means_of_their_members(spark, odd, tmp_path):
     stop_and_resume(job, past, later, table="centres", finished=False)
 
     projection = ClusterModel.load(spark, f"{job.folder}/model").projection
-    expected = projection.apply(to_profiles(patient_features(spark, odd))).orderBy("patient_id").toPandas()
+    expected = projection.fitted_points(Patients(patient_features(spark, odd))).orderBy("patient_id").toPandas()
     places = job.places.read().orderBy("patient_id").toPandas()
     assert_allclose(np.stack(places.point), np.stack(expected.point), atol=1e-8)
     centres = job.centres().orderBy("component").toPandas()
