@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,19 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def with_keepers(rows: DataFrame, group: str, place: Column, pick: Callable[[Column], Column]) -> DataFrame:
+    """Add ``group_size``, ``keep_id`` and ``kept`` to stored rows. Runs jobs when called.
+
+    ``place`` is a struct with a ``doc_id`` that differs between any two rows, and the aggregate
+    ``pick`` chooses the one that stays. Only groups of several rows are looked up.
+    """
+    groups = rows.groupBy(group).agg(F.count("*").alias("group_size"), pick(place).alias("keeper"))
+    keeper = F.coalesce("keeper", place)
+    return look_up_names(rows, materialize(groups.where(F.col("group_size") > 1)), group, "left").withColumns(
+        {"group_size": F.coalesce("group_size", F.lit(1)), "keep_id": keeper["doc_id"], "kept": keeper == place}
+    )
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that stay, given a ``row_key`` and ``kept`` for each row. Runs jobs when called.
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.batches import Runs, bounds_of, utf8_bytes
-from cohortforge.llm.corpus import keep_rows, row_key
-from cohortforge.operators.joins import look_up, look_up_names
+from cohortforge.llm.corpus import keep_rows, row_key, with_keepers
+from cohortforge.operators.joins import look_up_names
 from cohortforge.sources.storage import Store, materialize, scratch_tables
 
 
@@ -75,15 +75,11 @@ def drop_exact_duplicates(docs: DataFrame, fingerprinter: Fingerprinter = USUAL_
 def _verdicts(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
     with scratch_tables(docs.sparkSession) as store:
         rows = materialize(_fingerprints(docs, fingerprinter, store))
-        shared = rows.groupBy("fingerprint").count().where(F.col("count") > 1)
-        suspects = store(look_up(rows, shared, "fingerprint").select("row_key", "fingerprint").distinct())
+        shared = store(rows.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
+        suspects = look_up_names(rows.select("row_key", "fingerprint"), shared, "fingerprint")
+        suspects = store(suspects.dropDuplicates(["row_key"]))
         rows = _with_classes(rows, docs.select(row_key(), "text"), suspects, fingerprinter, store)
-    place = F.struct(F.col("row_key.doc_id"), "serial")
-    groups = rows.groupBy("class").agg(F.count("*").alias("group_size"), F.max(place).alias("keeper"))
-    keeper = F.coalesce("keeper", place)
-    return look_up(rows, groups.where(F.col("group_size") > 1), "class", "left").withColumns(
-        {"group_size": F.coalesce("group_size", F.lit(1)), "keep_id": keeper["doc_id"], "kept": keeper == place}
-    )
+    return with_keepers(rows, "class", F.struct(F.col("row_key.doc_id"), "serial"), F.max)
 
 
 def _fingerprints(docs: DataFrame, fingerprinter: Fingerprinter, store: Store) -> DataFrame:
