@@ -12,7 +12,6 @@ No link is lost. Shingles are compared as 58-bit hashes together with their leng
 
 from __future__ import annotations
 
-import math
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.llm.batches import map_texts
 from cohortforge.llm.components import connected_components
-from cohortforge.llm.corpus import keep_rows, row_key
+from cohortforge.llm.corpus import keep_rows, row_key, with_keepers
 from cohortforge.llm.jaccard_tasks import (
     SKETCH_SLOTS,
     TILE,
@@ -61,10 +60,11 @@ class JaccardJoin(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """Every row with its node, the nodes of every block, and the texts of the nodes that are in a block."""
+    """Every row with its node, the nodes of every block, and the count vectors and texts of those nodes."""
 
     rows: DataFrame
     members: DataFrame
+    vectors: DataFrame
     texts: DataFrame
 
 
@@ -103,7 +103,7 @@ def jaccard_join(
     with scratch_tables(docs.sparkSession) as store:
         index = _build_index(docs, similarity, store)
         members, blocks = _undecided(index.members, _no_roots(docs), 0, store)
-        pairs = _propose(_all_tiles(members, blocks, cell_nodes), similarity, exhaustive=True)
+        pairs = store(_propose(_all_tiles(members, blocks, cell_nodes), index.vectors, similarity, exhaustive=True))
         links = materialize(_verify(pairs, index.texts, _no_roots(docs), similarity, spanning=False))
     names = index.rows.groupBy("node").agg(F.min("row_key.doc_id").alias("set_id"))
     named = look_up(look_up(links, names, "node"), names.toDF("partner", "partner_id"), "partner")
@@ -125,15 +125,13 @@ def _verdicts(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataF
         rows = materialize(_with_components(index.rows, _connect(index, similarity, cell_nodes, store)))
     doc_id = F.col("row_key.doc_id")
     place = F.struct(doc_id.isNull().alias("unnamed"), doc_id, "serial")
-    groups = rows.groupBy("component").agg(F.count("*").alias("component_size"), F.min(place).alias("keeper"))
-    keeper = F.coalesce("keeper", place)
-    return look_up(rows, groups.where(F.col("component_size") > 1), "component", "left").select(
+    return with_keepers(rows, "component", place, F.min).select(
         "row_key",
         doc_id,
         F.col("size").alias("n_shingles"),
-        keeper["doc_id"].alias("component_id"),
-        F.coalesce("component_size", F.lit(1)).alias("component_size"),
-        (keeper == place).alias("kept"),
+        F.col("keep_id").alias("component_id"),
+        F.col("group_size").alias("component_size"),
+        "kept",
     )
 
 
@@ -157,10 +155,10 @@ def _build_index(docs: DataFrame, similarity: Similarity, store: Store) -> _Inde
     copies = rows.where("serial != node").select("serial")
     nodes = look_up_names(sets, copies, "serial", "left_anti").withColumnRenamed("serial", "node")
 
-    members = store(_blocks(nodes, store).join(nodes.select("node", "row_key", "size", "counts"), "node"))
-    wanted = store(members.select("row_key", "node").distinct())
-    texts = store(look_up_names(keyed, wanted, "row_key").select("node", "text").distinct())
-    return _Index(rows, members.drop("row_key"), texts)
+    members = store(_blocks(nodes, similarity, store))
+    vectors = store(sets.selectExpr("serial AS node", "row_key", "counts").join(members, "node", "left_semi"))
+    texts = store(look_up_names(keyed, vectors.select("row_key", "node"), "row_key").select("node", "text"))
+    return _Index(rows, members, vectors.drop("row_key"), texts)
 
 
 def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -177,19 +175,23 @@ def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     return np.log2(np.maximum(texts - noise, 1)).astype(np.uint8)
 
 
-def _blocks(nodes: DataFrame, store: Store) -> DataFrame:
+def _blocks(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The members of each block of two or more, with their ``reach``: the shingles from the block's own onwards.
 
-    Two sets overlap by at most their reach in the block of their first shared shingle. Near copies
-    share many blocks, and of blocks with the same members only the earliest is needed.
+    Two sets overlap by at most their reach in the block of their first shared shingle, which rules
+    out most pairs that share one by chance. Near copies share many blocks, and of blocks with the
+    same members only the earliest is needed.
     """
     postings = nodes.select("node", "size", F.posexplode("rarest").alias("place", "block"))
     shared = postings.groupBy("block").count().where("count > 1").select("block")
-    members = store(look_up(postings.selectExpr("block", "node", "size - place AS reach"), shared, "block"))
+    members = store(look_up(postings, shared, "block").selectExpr("block", "node", "size", "size - place AS reach"))
+    share = similarity.fraction / (1 + similarity.fraction)
+    promising = (F.count("*") > 2) | (F.min("reach") * share.denominator >= F.sum("size") * share.numerator)
     signature = [F.bit_xor(F.xxhash64("node", F.lit(half))).alias(f"signature_{half}") for half in (0, 1)]
     earliest = (
         members.groupBy("block")
-        .agg(F.sum("reach").alias("reach"), *signature)
+        .agg(F.sum("reach").alias("reach"), promising.alias("promising"), *signature)
+        .where("promising")
         .groupBy("signature_0", "signature_1")
         .agg(F.max_by("block", "reach").alias("block"))
     )
@@ -203,16 +205,21 @@ def _connect(index: _Index, similarity: Similarity, cell_nodes: int, store: Stor
     rounds of linear cost link each node to a few neighbours, which melts a group of near copies into
     one component. A last round then examines every pair that is still undecided.
     """
-    roots, crowded_before = _no_roots(index.rows), math.inf
+    roots, crowded_before = _no_roots(index.rows), 0
     for attempt in count():
         members, blocks = _undecided(index.members, roots, attempt, store)
         is_crowded = F.col("pairs") > F.col("members") * CROWDED_PAIRS_PER_MEMBER
-        undecided, crowded = blocks.agg(F.count("*"), F.sum(F.when(is_crowded, F.col("pairs")))).first()
+        undecided, crowded = blocks.agg(F.sum("members"), F.sum(F.when(is_crowded, F.col("pairs")))).first()
         if not undecided:
             return roots
-        last = not crowded or crowded > crowded_before / 2
-        tiles = (_all_tiles if last else _quick_tiles)(members, blocks, cell_nodes)
-        links = _verify(_propose(tiles, similarity, exhaustive=last), index.texts, roots, similarity, spanning=True)
+        # Another quick round is worth it only if the last one helped and many pairs remain.
+        last = not crowded or attempt > 0 and not undecided < crowded <= crowded_before / 2
+        if last:
+            tiles = _all_tiles(members, blocks, cell_nodes)
+        else:
+            tiles = _quick_tiles(members, blocks.where(is_crowded), cell_nodes)
+        pairs = store(_propose(tiles, index.vectors, similarity, exhaustive=last))
+        links = _verify(pairs, index.texts, roots, similarity, spanning=True)
         roots, crowded_before = connected_components(links.select("component", "root").union(roots), store), crowded
         if last:
             return roots
@@ -272,9 +279,9 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "node")
 
 
-def _propose(tiles: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
+def _propose(tiles: DataFrame, vectors: DataFrame, similarity: Similarity, exhaustive: bool) -> DataFrame:
     """The pairs that survive the R-trees, each once, with the first tile that proposed it."""
-    points = _by_tile(tiles.select(*TILE, "cell", "node", "component", "lot", "size", "reach", "counts"))
+    points = _by_tile(tiles.select(*TILE, "cell", "node", "component", "lot", "size", "reach").join(vectors, "node"))
     schema = "block bigint, low_cell bigint, high_cell bigint, node bigint, partner bigint, bound double, lot bigint"
     pairs = points.mapInArrow(partial(propose_pairs, similarity, exhaustive), schema)
     if not exhaustive:
@@ -287,10 +294,13 @@ def _propose(tiles: DataFrame, similarity: Similarity, exhaustive: bool) -> Data
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """The links among proposed pairs. A text travels once to each of its tiles, however many partners it has."""
+    """The links among stored pairs. A text travels once to each of its tiles, however many partners it has."""
     ends = F.array(F.struct("node", "partner"), F.struct(F.col("partner").alias("node"), F.lit(None).alias("partner")))
     partners = F.array_sort(F.collect_list("partner")).alias("partners")
     wanted = pairs.select(*TILE, F.inline(ends)).groupBy(*TILE, "node").agg(partners)
-    rows = _by_tile(_with_components(wanted, roots).join(texts, "node"))
+    nodes = pairs.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
+    # Repeats of one row bring their node's text more than once.
+    needed = look_up_names(texts, nodes, "node", "left_semi").distinct()
+    rows = _by_tile(_with_components(wanted, roots).join(needed, "node"))
     schema = "node bigint, partner bigint, shared bigint, joint bigint, component bigint, root bigint"
     return rows.mapInArrow(partial(verify_pairs, similarity, spanning), schema)
