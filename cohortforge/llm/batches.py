@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -18,6 +18,22 @@ WORD = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 4 * 2**20
 
 Kernel = Callable[[pa.Array], pa.Array]
+Made = TypeVar("Made")
+
+
+def once_per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
+    """Wrap ``make`` so that the tasks which one Python worker runs in a row share its result.
+
+    A worker keeps a broadcast's value for as long as its tasks use it, which makes an empty one a shelf.
+    """
+    shelf = spark.sparkContext.broadcast([])
+
+    def get() -> Made:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return get
 
 
 def map_texts(make_kernel: Callable[[], Kernel], return_type: str, text: str | Column = "text") -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.batches import Runs, text_slices
+from cohortforge.llm.batches import Runs, once_per_worker, text_slices
 from cohortforge.llm.vocabularies import load_tokenizer
 
 POOL_BYTES = 8 * 2**20
@@ -77,16 +77,17 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     so a task that is run again packs them in the same way.
     """
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").sortWithinPartitions(F.xxhash64("doc_id", "text"))
+    tokenizer = once_per_worker(docs.sparkSession, lambda: load_tokenizer(packing.tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = sequence_ids = step_ids = None
+        sequence_ids = step_ids = None
         for batch in batches:
-            if tokenize is None:
+            if sequence_ids is None:
                 # A task's first row id opens a range of numbers that no other task uses.
                 first = batch["row_id"][0].as_py()
-                tokenize, sequence_ids, step_ids = load_tokenizer(packing.tokenizer_path), count(first), count(first)
+                sequence_ids, step_ids = count(first), count(first)
             for pool in text_slices(batch["text"], POOL_BYTES):
-                ids, bounds = tokenize(batch["text"][pool].fill_null(""))
+                ids, bounds = tokenizer()(batch["text"][pool].fill_null(""))
                 ended = Runs(np.insert(ids, bounds[1:], packing.end_id).astype("<u4"), bounds + np.arange(len(bounds)))
                 yield _pack_pool(batch[pool], ended, packing, sequence_ids, step_ids)
 

@@ -20,7 +20,7 @@ from cohortforge.errors import MissingInputError
 from cohortforge.llm.batches import Runs, as_objects, bounds_of, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 500
 
 # How text is split before byte-pair merging, for vocabularies given as rank files.
@@ -48,7 +48,10 @@ class WordEncoder:
     def encode(self, vocabulary: pa.Array, texts: Runs) -> Runs:
         """The token ids of texts that are given as numbers of words in ``vocabulary``."""
         vocabulary = vocabulary.cast(pa.large_string())
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # Hashing the batch's few words and probing with the many remembered ones is the cheaper way round.
+        in_batch = pc.index_in(self._words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (as_objects(new[start : start + WORDS_PER_CALL]) for start in range(0, len(new), WORDS_PER_CALL))
@@ -56,7 +59,7 @@ class WordEncoder:
         known = Runs(
             np.concatenate([part.values for part in parts]), bounds_of(np.concatenate([part.lengths for part in parts]))
         )
-        if len(self._words) < MAX_REMEMBERED_WORDS and self._words.nbytes < 32 * MAX_REMEMBERED_WORDS:
+        if len(self._words) < MAX_REMEMBERED_WORDS and self._words.nbytes < 24 * MAX_REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), known
         ids = known.take(places).take(texts.values)
         return Runs(ids.values, ids.bounds[texts.bounds])
