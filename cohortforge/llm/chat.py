@@ -13,16 +13,25 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cohortforge.llm.templates import Output, TemplateError, Writer, compile_template
 from cohortforge.operators.joins import look_up, look_up_names
 from cohortforge.operators.numbering import number_rows
 from cohortforge.sources.storage import materialize
 
-RENDERED = "text string, loss_spans array<struct<start: bigint, end: bigint>>"
-RENDERED_FIELDS = [("text", pa.string()), ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
-AUDIT = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-AUDIT_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(SPAN)})
+AUDIT = pa.struct(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 AUDITS_PER_BATCH = 10_000
 
 
@@ -119,7 +128,7 @@ def format_conversations(
     length = F.coalesce("turns", F.size("messages"))
     rendered = _render(chat_format, F.col("messages"), F.col("part") * turns_per_part, length)
     n_parts = F.coalesce(F.ceil(F.col("turns") / turns_per_part), F.lit(1)).alias("n_parts")
-    return parts.select("key.conv_id", "part", n_parts, *(rendered[name].alias(name) for name in ("text", "loss_spans")))
+    return parts.select("key.conv_id", "part", n_parts, *(rendered[name].alias(name) for name in RENDERED.names))
 
 
 def audit_formatting(formatted: DataFrame, chat_format: ChatFormat = HEADED_TURNS) -> DataFrame:
@@ -132,8 +141,8 @@ def audit_formatting(formatted: DataFrame, chat_format: ChatFormat = HEADED_TURN
     parts = formatted.select(F.col("conv_id").cast("bigint"), "part", "n_parts", "text", "loss_spans")
     whole = parts.where("n_parts = 1")
     ordered = parts.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    audit = partial(_audit, chat_format)
-    return whole.mapInArrow(audit, AUDIT).union(ordered.mapInArrow(audit, AUDIT))
+    audit, schema = partial(_audit, chat_format), from_arrow_type(AUDIT)
+    return whole.mapInArrow(audit, schema).union(ordered.mapInArrow(audit, schema))
 
 
 def _with_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
@@ -164,10 +173,10 @@ def _render(chat_format: ChatFormat, messages: Column, first: Column, length: Co
             write_closing({}, output)
         return "".join(output.parts), output.spans
 
-    @F.arrow_udf(RENDERED)
+    @F.arrow_udf(from_arrow_type(RENDERED))
     def render(roles: pa.Array, texts: pa.Array, before: pa.Array, total: pa.Array) -> pa.Array:
         columns = (column.to_pylist() for column in (roles, texts, before, total))
-        return pa.array(list(map(render_part, *columns)), pa.struct(RENDERED_FIELDS))
+        return pa.array(list(map(render_part, *columns)), RENDERED)
 
     return render(messages["role"], messages["text"], first, length)
 
@@ -192,5 +201,4 @@ def _audit(chat_format: ChatFormat, batches: Iterator[pa.RecordBatch]) -> Iterat
     rows = (row for batch in batches for row in batch.to_pylist())
     audits = (digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
     while some := list(islice(audits, AUDITS_PER_BATCH)):
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*some), AUDIT_TYPES)]
-        yield pa.record_batch(columns, [column.split()[0] for column in AUDIT.split(",")])
+        yield pa.RecordBatch.from_struct_array(pa.array(some, AUDIT))

@@ -21,7 +21,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 class Posterior(NamedTuple):
-    """Each token's probability of tag 1, and the forward odds of tag 1 at the token before it."""
+    """Each token's probability of tag 1, and the forward odds of tag 1 at the token before it and at itself."""
 
     marginals: np.ndarray
     odds_before: np.ndarray

@@ -117,7 +117,8 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     while True:
         is_open = F.col("weight") * level < limit
         spare = F.sum(F.col("source_size") * float(mix.volume) - F.when(is_open, 0).otherwise(limit))
-        words, weight, still_open = sources.agg(spare, F.sum(F.when(is_open, F.col("weight"))), F.count_if(is_open)).first()
+        open_weight = F.sum(F.when(is_open, F.col("weight")))
+        words, weight, still_open = sources.agg(spare, open_weight, F.count_if(is_open)).first()
         if not weight or still_open == open_before:
             return sources.withColumn("target", F.least(F.col("weight") * level, limit))
         level, open_before = max(level, words / weight), still_open
@@ -148,10 +149,12 @@ def _solve_tilts(cells: DataFrame, sources: DataFrame, mix: Mix, store: Store) -
         (full / F.col("shortest")).alias("high"),
     )
     words = F.col("words") * _rate(mix)
-    sums = F.sum(words).alias("expected"), F.sum(F.when(tilt * F.col("size") <= full, words * F.col("size"))).alias("slope")
+    slope = F.when(tilt * F.col("size") <= full, words * F.col("size"))
+    sums = F.sum(words).alias("expected"), F.sum(slope).alias("slope")
     expected = F.col("expected")
     solved = F.abs(expected - target) <= target * TOLERANCE
-    low, high = F.when(expected < target, tilt).otherwise(F.col("low")), F.when(expected > target, tilt).otherwise(F.col("high"))
+    low = F.when(expected < target, tilt).otherwise(F.col("low"))
+    high = F.when(expected > target, tilt).otherwise(F.col("high"))
     newton = tilt + F.log(F.try_divide(target, expected)) * F.try_divide(expected, F.col("slope"))
     stepped = F.when(solved, tilt).when(newton.between(low, high), newton).otherwise((low + high) / 2)
     for _ in range(MAX_NEWTON_STEPS):

@@ -162,9 +162,11 @@ def _pack_pool(
             for (device, window), sequence_id in zip(step, sequence_ids):
                 offset = 0
                 for length, document, start in window:
+                    whole = documents[document]
                     owners.append(document)
-                    numbers.append((start, length, len(documents[document]), sequence_id, offset, tier, step_id, device))
-                    ids.append(documents[document][start : start + length].tobytes())
+                    numbers.append((start, length, len(whole), sequence_id, offset, tier, step_id, device))
+                    ids.append(whole[start : start + length].tobytes())
                     offset += length
-    columns = [*rows.select(["doc_id", "row_id"]).take(owners).columns, *np.array(numbers).T, pa.array(ids, pa.binary())]
+    keys = rows.select(["doc_id", "row_id"]).take(owners)
+    columns = [*keys.columns, *np.array(numbers).T, pa.array(ids, pa.binary())]
     return pa.record_batch(columns, [field.split()[0] for field in PIECES.split(",")])

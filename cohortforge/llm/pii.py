@@ -126,6 +126,7 @@ def is_secret(text: str) -> bool:
     return 0 < len(digits_of(text)) < len(text) and -sum(share * math.log2(share) for share in shares) >= 3
 
 
+NETWORK_WORDS = ("address", "host", "ip", "ipv", "server")
 PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 
 # Kinds that are certain enough to be reported in any context. (*SKIP) resumes after a run that
@@ -139,7 +140,7 @@ CERTAIN = (
         0.9,
         ("contact", "correo", "courriel", "email", "mail"),
     ),
-    Recognizer("ip", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", r"\.[0-9]+\.", is_ip, 0.75, ("address", "host", "ip", "server")),
+    Recognizer("ip", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", r"\.[0-9]+\.", is_ip, 0.75, NETWORK_WORDS),
     Recognizer(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
@@ -167,11 +168,11 @@ RECOGNIZERS = (
         r":[0-9A-Fa-f]{0,4}:",
         is_ipv6,
         0.6,
-        ("address", "host", "ip", "ipv", "server"),
+        NETWORK_WORDS,
     ),
     Recognizer("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", r"-[0-9]{2}-", is_ssn, 0.5, ("social", "ssn")),
     Recognizer("npi", r"\b[12][0-9]{9}\b", r"[0-9]{10}", is_npi, 0.25, ("npi", "physician", "provider")),
-    Recognizer("nhs", r"\b[0-9]{3} ?[0-9]{3} ?[0-9]{4}\b", r"[0-9]{3} ?[0-9]{4}", is_nhs_number, 0.25, ("nhs", "patient")),
+    Recognizer("nhs", r"\b[0-9]{3} ?[0-9]{3} ?[0-9]{4}\b", r"[0-9]{3} ?[0-9]{4}", is_nhs_number, 0.25, ("nhs",)),
     Recognizer(
         "national_number",
         r"(?<![\w+(.-]|[0-9)] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?!\w|[ .-][0-9])",

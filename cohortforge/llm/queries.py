@@ -51,7 +51,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return find_pii(read_corpus(spark, folder)).select(
         "doc_id",
@@ -95,9 +96,8 @@ def document_quality(spark: SparkSession, folder: str, tokenizer_folder: str | N
     """Every document's counts and tokenizer fertility, and whether it is good enough to keep."""
     rules = QualityRules([vocabulary_path(name, tokenizer_folder) for name in FERTILITY_VOCABULARIES])
     first_measures = (F.col("fertility")[name].alias(name.partition(".")[2]) for name in rules.measure_names[:3])
-    return judge_quality(read_corpus(spark, folder), rules).select(
-        "doc_id", *COUNTS, "base_failed", "kept", "script", *first_measures, F.array_join("reasons", ",").alias("reasons")
-    )
+    judged = judge_quality(read_corpus(spark, folder), rules).withColumn("reasons", F.array_join("reasons", ","))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "script", *first_measures, "reasons")
 
 
 def training_packing(tokenizer_folder: str | None = None) -> Packing:

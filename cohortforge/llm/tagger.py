@@ -98,10 +98,13 @@ def fit_tagger(tokens: Tokens, tags: np.ndarray) -> Tagger:
         loss, gradient = PENALTY / 2 * np.square(weights - start).sum(), PENALTY * (weights - start)
         by_token = np.empty(len(tags))
         for part in parts:
-            own_loss, by_token[part], by_transition = chain_loss(emissions[part], is_first[part], transitions, tags[part])
+            chain = emissions[part], is_first[part], transitions
+            own_loss, by_token[part], by_transition = chain_loss(*chain, tags[part])
             loss += own_loss
             gradient[-4:] += by_transition.ravel()
-        by_word = {shift: np.bincount(words + 1, by_token, len(tokens.words) + 1)[1:] for shift, words in neighbours.items()}
+        by_word = {
+            shift: np.bincount(words + 1, by_token, len(tokens.words) + 1)[1:] for shift, words in neighbours.items()
+        }
         for template, (words, slots) in zip(TEMPLATES, places):
             gradient += np.bincount(slots, by_word[template.shift][words], len(weights))
         return loss, gradient

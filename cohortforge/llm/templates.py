@@ -313,7 +313,8 @@ def _writer(block: Block, escape: Callable[[str], str]) -> Writer:
             evaluate = _evaluator(value)
             return lambda turn, output: output.write(escape(str(evaluate(turn))))
         case (Branch(condition, then, otherwise),):
-            holds, write_then, write_otherwise = _evaluator(condition), _writer(then, escape), _writer(otherwise, escape)
+            holds = _evaluator(condition)
+            write_then, write_otherwise = _writer(then, escape), _writer(otherwise, escape)
             return lambda turn, output: (write_then if holds(turn) else write_otherwise)(turn, output)
         case (Generation(body),):
             write_body = _writer(body, escape)

@@ -23,6 +23,10 @@ def looped(body: str) -> str:
     return "{% for m in messages %}" + body + "{% endfor %}"
 
 
+def printed(expression: str) -> str:
+    return looped("{{ " + expression + " }}")
+
+
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -44,14 +48,15 @@ def test_template_prints_constants_plainly_and_escapes_the_rest(body, expected):
 
 def test_constants_and_dead_branches_are_folded_away():
     body = "a{{ upper(bos) + 'c' }}{% if flag and m.role %}dead{% elif 2 > 1 %}d{% endif %}{{ m.text + '' }}"
-    assert fold(parse(looped(body), {"bos": "b", "flag": False}).turn) == (Print(Constant("aBcd")), Print(Field("text")))
+    tree = parse(looped(body), {"bos": "b", "flag": False})
+    assert fold(tree.turn) == (Print(Constant("aBcd")), Print(Field("text")))
 
 
 @pytest.mark.parametrize(
     "template",
     [
-        *(looped("{{ " + source + " }}") for source in ("m.__class__", "m.text.format", "open('x')", "'a' * 9", "x", "")),
-        *(looped("{{ " + source + " }}") for source in ("[c for c in 'a']", "(lambda: 1)()", "'%9999999d' % 1", "1 % 0")),
+        *map(printed, ("m.__class__", "m.text.format", "open('x')", "'a' * 9", "x", "")),
+        *map(printed, ("[c for c in 'a']", "(lambda: 1)()", "'%9999999d' % 1", "1 % 0")),
         *map(looped, ("{% if 1 %}", "{% endif %}", "{{ m.text", "{% include 'x' %}", looped(""))),
         "no loop",
         "{{ m.text }}" + looped(""),
@@ -73,16 +78,15 @@ def test_escaping_hides_control_strings_reversibly(text):
 @pytest.mark.parametrize("turns_per_part", [3, 256])
 def test_odd_conversations_are_read_back_exactly(spark, turns_per_part):
     draw, roles = random.Random(0), ["user", "assistant", "assistant", None, " ###\n"]
-    rows = [
-        (draw.choice([1, 1, 2, None]), draw.choice([0, 1, 2, None]), draw.choice(roles), "".join(draw.choices(PIECES, k=5)))
-        for _ in range(60)
-    ]
+    texts = ["".join(draw.choices(PIECES, k=5)) for _ in range(60)]
+    rows = [(draw.choice([1, 1, 2, None]), draw.choice([0, 1, 2, None]), draw.choice(roles), text) for text in texts]
     rows += [rows[0], (3, 0, "assistant", None), (4, 0, "assistant", "é#" * 500_000)]
     turns = with_clashing_columns(small_table(spark, rows, TURNS))
     audits = audit_formatting(format_conversations(turns, turns_per_part=turns_per_part)).collect()
     assert len(audits) == 5
     for audit in audits:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == audit.conv_id)
+        own = [row[1:] for row in rows if row[0] == audit.conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         learned = "".join(text for *_, role, text in own if role == "assistant")
         written = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         assert audit[1:5] == (len(own), sha256(written), len(learned), sha256(learned))
@@ -92,7 +96,8 @@ def test_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     template = "<" + looped("{{ loop.index }}/{{ loop.length }}{{ m.text }}{{ '.' if loop.last else ',' }}") + ">"
     turns = small_table(spark, [(1, 10 * turn, "user", text) for turn, text in enumerate("abcde")], TURNS)
     parts = format_conversations(turns, replace(HEADED_TURNS, template=template), turns_per_part=2)
-    assert sorted(row[1:4] for row in parts.collect()) == [(0, 3, "<1/5a,2/5b,"), (1, 3, "3/5c,4/5d,"), (2, 3, "5/5e.>")]
+    expected = [(0, 3, "<1/5a,2/5b,"), (1, 3, "3/5c,4/5d,"), (2, 3, "5/5e.>")]
+    assert sorted(row[1:4] for row in parts.collect()) == expected
 
 
 def test_empty_table(spark):

@@ -15,10 +15,11 @@ TEXTS = [None, "", " ", "a", "a\0", "é", "é", "abcd", "abcde", *(prose(seed %
 @pytest.mark.parametrize("chunk_bytes", [1, 4, 2**16])
 def test_chunks_combine_to_the_hash_of_the_whole_text(spark, chunk_bytes):
     fingerprinter = Fingerprinter(chunk_bytes=chunk_bytes)
-    found = dict(find_exact_duplicates(documents(spark, TEXTS), fingerprinter).select("doc_id", "fingerprint").collect())
+    groups = find_exact_duplicates(documents(spark, TEXTS), fingerprinter)
+    found = dict(groups.select("doc_id", "fingerprint").collect())
     for doc_id, text in enumerate(TEXTS):
         data = (text or "").encode()
-        hashes = [sum(byte * base**place for place, byte in enumerate(data)) % prime for base, prime in fingerprinter.lanes]
+        hashes = [sum(byte * base**n for n, byte in enumerate(data)) % prime for base, prime in fingerprinter.lanes]
         assert found[doc_id] == ":".join(f"{number:X}" for number in (len(data), *hashes))
 
 
@@ -32,7 +33,8 @@ def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark):
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     long = "é" * 3_000_000
-    rows = [(1, long), (2, long), (3, long[:-1] + "è"), (4, "a"), (4, "a"), (4, "b"), (None, "b"), (None, "c"), (None, "c")]
+    rows = [(1, long), (2, long), (3, long[:-1] + "è"), (4, "a"), (4, "a"), (4, "b")]
+    rows += [(None, "b"), (None, "c"), (None, "c")]
     docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns

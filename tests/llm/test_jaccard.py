@@ -41,9 +41,11 @@ def tangled_texts() -> list[str | None]:
 
 def test_rtree_finds_exactly_the_pairs_whose_bound_is_high_enough():
     draw = np.random.default_rng(0)
-    counts = (draw.poisson(1.0, (12, GROUPS))[draw.integers(0, 12, 300)] + draw.poisson(0.13, (300, GROUPS))).astype("u1")
+    centres = draw.poisson(1.0, (12, GROUPS))
+    counts = (centres[draw.integers(0, 12, 300)] + draw.poisson(0.13, (300, GROUPS))).astype("u1")
     size = counts.sum(axis=1, dtype=np.int64)
-    points = Points(*(draw.integers(0, kinds, 300) for kinds in (2, 5, 9)), size, size - draw.integers(0, 40, 300), counts)
+    tile, side, component = (draw.integers(0, kinds, 300) for kinds in (2, 5, 9))
+    points = Points(tile, side, component, size, size - draw.integers(0, 40, 300), counts)
     expected = {
         (a, b)
         for a, b in combinations(range(300), 2)
@@ -60,7 +62,8 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     nodes = random.Random(0).sample(range(40), 40)
     links = [*zip(nodes, nodes[1:]), *((200, leaf) for leaf in range(100, 130)), (300, 300)]
     roots = connected_components(small_table(spark, links, "a bigint, b bigint"), materialize)
-    assert sorted(roots.collect()) == [*((node, 0) for node in range(1, 40)), *((n, 100) for n in [*range(101, 130), 200])]
+    expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 130), 200], 100)
+    assert sorted(roots.collect()) == list(expected.items())
 
 
 @pytest.mark.parametrize(("similarity", "cell_nodes"), [(Similarity(), 512), (Similarity(2, 0.6), 7)])
@@ -103,7 +106,8 @@ def test_crowd_of_near_copies_is_connected_without_listing_its_pairs(spark, monk
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     words, long = prose(4, 14).split(), prose(5, 150_000)
     at_threshold = [(7, " ".join(words)), (6, " ".join(words[:12]))]
-    rows = [*at_threshold, (None, "a b"), (9, "A b"), (9, "A b"), (1, long), (2, f"x {long}"), (2, "other"), (3, None), (4, "")]
+    rows = [*at_threshold, (None, "a b"), (9, "A b"), (9, "A b")]
+    rows += [(1, long), (2, f"x {long}"), (2, "other"), (3, None), (4, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -26,7 +26,7 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
     return phrases
 
 
-@given(st.text("abé ", max_size=60), st.lists(st.text("abcÉ .\0", max_size=40), min_size=1, max_size=4), st.integers(1, 20))
+@given(st.text("abé ", max_size=60), st.lists(st.text("abcÉ .\0", max_size=40), min_size=1), st.integers(1, 20))
 @settings(deadline=None, max_examples=60)
 def test_automaton_finds_the_longest_matches(reference, texts, repeats):
     normalized = normalize(pa.array([text * repeats for text in texts]))

@@ -50,7 +50,8 @@ def test_host_and_visible_text(spark):
         "1 < 2 <b>&eacute;&#233;&#x1F600;</b> &no; &#55296; &amp<br/>&nbsp;last<style>p {}"
     )
     rows = [("HTTPS://me@Shop.Example.com:80/a?b", html), ("not a url", None)]
-    pages = small_table(spark, rows, "url string, html string").select(host_of(F.col("url")), visible_text(F.col("html")))
+    pages = small_table(spark, rows, "url string, html string")
+    pages = pages.select(host_of(F.col("url")), visible_text(F.col("html")))
     assert pages.collect() == [("shop.example.com", "A &lt; B\n1 < 2 éé😀 &no; &#55296; &amp\nlast"), (None, None)]
 
 

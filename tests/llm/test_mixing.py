@@ -52,7 +52,8 @@ def test_rates_are_an_exponential_tilt_that_meets_the_targets(spark, volume, max
 
 
 def test_odd_rows_are_taken_as_planned(spark):
-    rows = [(1, None, None, None), (2, "", None, None), (None, "a b", None, None), (3, "a " * 200_000, None, "unweighted")]
+    rows = [(1, None, None, None), (2, "", None, None), (None, "a b", None, None)]
+    rows += [(3, "a " * 200_000, None, "unweighted")]
     rows += [(4, "a", None, "x"), (4, "a", None, "x"), (5, " ", None, "wordless")]
     docs = documents(spark, rows)
     weights = small_table(spark, [(None, 1.0), ("x", 1.0), ("x", None), ("wordless", 1.0), ("absent", 1.0)], WEIGHTS)

@@ -30,7 +30,8 @@ from tests.llm.corpora import documents, prose, sample_folder
 @settings(deadline=None)
 def test_windows_hold_every_token_once_and_all_but_one_are_full(lengths):
     windows = [(tier, window) for tier, own in fill_windows(lengths, (4, 16, 32)).items() for window in own]
-    tokens = [(piece.document, piece.start + n) for _, window in windows for piece in window for n in range(piece.length)]
+    pieces = [piece for _, window in windows for piece in window]
+    tokens = [(piece.document, piece.start + n) for piece in pieces for n in range(piece.length)]
     gaps = sorted(tier - sum(piece.length for piece in window) for tier, window in windows)
     assert sorted(tokens) == [(document, n) for document, length in enumerate(lengths) for n in range(length)]
     assert not any(gaps[:-1]) and min(gaps, default=0) >= 0
@@ -47,7 +48,7 @@ def test_gap_of_a_long_window_is_filled_from_shorter_tiers():
 def test_devices_of_a_step_get_like_work():
     windows = fill_windows(random.Random(0).choices(range(1, 512), k=5_000), (512,))[512]
     steps = [step for step in balance_steps(windows, devices=8, per_device=4) if len(step) == 32]
-    work = np.array([np.bincount([d for d, _ in step], [attention_cost(window) for _, window in step]) for step in steps])
+    work = np.array([np.bincount([d for d, _ in step], [attention_cost(w) for _, w in step]) for step in steps])
     assert work.max(axis=1).sum() < 1.01 * work.mean(axis=1).sum()
 
 

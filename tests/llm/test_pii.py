@@ -86,7 +86,7 @@ def test_long_runs_take_linear_time():
 
 
 def test_odd_rows_and_redaction(spark):
-    docs = documents(spark, [(1, None), (1, ""), (None, "é a@b.org, 1.2.3.4@c.org"), (None, "é a@b.org, 1.2.3.4@c.org")])
+    docs = documents(spark, [(1, None), (1, ""), *[(None, "é a@b.org, 1.2.3.4@c.org")] * 2])
     assert [len(row.pii_spans) for row in find_pii(find_pii(docs)).collect()] == [0, 0, 3, 3]
     assert [row.text for row in redact_pii(docs).collect()] == [None, "", *["é <EMAIL>, <EMAIL>"] * 2]
     assert redact_pii(docs).columns == docs.columns

@@ -16,7 +16,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     planted = {-1: f"idiot {prose(1, 20)} stupid moron", -2: text, -3: text, -4: f"{text} more", -5: None, -6: ""}
     rows = [*planted.items(), (-7, prose(2, 50_000)), (-8, "twice"), (-8, "twice")]
     source = pq.read_table(f"{sample_folder('sf0.01')}/documents.parquet")
-    source = pa.concat_tables([source, pa.Table.from_pylist([{"doc_id": i, "text": t} for i, t in rows], source.schema)])
+    added = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], source.schema)
+    source = pa.concat_tables([source, added])
     source = source.append_column("size", source["doc_id"]).append_column("row", source["doc_id"])
     pq.write_table(source, tmp_path / "documents.parquet")
     labels = pd.read_parquet(f"{sample_folder('sf0.01')}/labels.parquet")

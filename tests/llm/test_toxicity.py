@@ -50,7 +50,10 @@ def test_gradients_equal_finite_differences(chain):
     emissions, is_first, transitions = chain
     tags = np.arange(11) % 3 > 0
     loss, by_emission, by_transition = chain_loss(*chain, tags)
-    nudged = [chain_loss(emissions + d[:11], is_first, transitions + d[11:].reshape(2, 2), tags)[0] for d in np.eye(15) / 1e6]
+    nudged = [
+        chain_loss(emissions + nudge[:11], is_first, transitions + nudge[11:].reshape(2, 2), tags)[0]
+        for nudge in np.eye(15) / 1e6
+    ]
     assert_allclose((np.array(nudged) - loss) * 1e6, [*by_emission, *by_transition.ravel()], atol=1e-4)
 
 
@@ -71,7 +74,7 @@ def test_offending_words_are_located_anywhere_in_a_text(spark, model):
 
 
 def test_odd_rows_stay_and_repeated_rows_share_their_fate(spark, model):
-    docs = documents(spark, [(1, None), (None, ""), (2, "!?"), (3, "jyvv so jyvv a zqoof"), (3, "jyvv so jyvv a zqoof")])
+    docs = documents(spark, [(1, None), (None, ""), (2, "!?"), *[(3, "jyvv so jyvv a zqoof")] * 2])
     assert drop_toxic(docs, model).collect() == docs.collect()[:3]
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
