@@ -3,6 +3,7 @@
 1. Texts with equal shingle sets become one *node*, so copies cost nothing further.
 2. A node joins the *block* of each of its rarest shingles. Similar sets always share a block, so
    each block can be indexed on its own, and the work grows with the corpus rather than its square.
+   Rarity is estimated by a sketch, and counted exactly wherever that leaves a large block of strangers.
 3. Blocks are cut into *cells* of bounded size, and a pair of cells is a *tile*. A task loads its
    tiles' count vectors into an R-tree, which proposes the pairs whose overlap bound is high enough.
 4. The proposed pairs are verified on their whole sets.
@@ -17,7 +18,7 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.llm.batches import map_texts
@@ -29,6 +30,7 @@ from cohortforge.llm.jaccard_tasks import (
     Similarity,
     count_frequent,
     describe_sets,
+    list_shingles,
     propose_pairs,
     verify_pairs,
 )
@@ -103,6 +105,9 @@ def jaccard_join(
     with scratch_tables(docs.sparkSession) as store:
         index = _build_index(docs, similarity, store)
         members, blocks = _undecided(index.members, _no_roots(docs), 0, store)
+        if not blocks.where(_is_swamped(cell_nodes)).isEmpty():
+            index = _with_exact_rarity(index, blocks.where(_is_swamped(cell_nodes)), similarity, store)
+            members, blocks = _undecided(index.members, _no_roots(docs), 0, store)
         pairs = store(_propose(_all_tiles(members, blocks, cell_nodes), index.vectors, similarity, exhaustive=True))
         links = materialize(_verify(pairs, index.texts, _no_roots(docs), similarity, spanning=False))
     names = index.rows.groupBy("node").agg(F.min("row_key.doc_id").alias("set_id"))
@@ -155,7 +160,9 @@ def _build_index(docs: DataFrame, similarity: Similarity, store: Store) -> _Inde
     copies = rows.where("serial != node").select("serial")
     nodes = look_up_names(sets, copies, "serial", "left_anti").withColumnRenamed("serial", "node")
 
-    members = store(_blocks(nodes, similarity, store))
+    postings = nodes.select("node", "size", F.posexplode("rarest").alias("place", "block"))
+    postings = postings.selectExpr("block", "node", "size", "size - place AS reach")
+    members = store(_needed_blocks(store(look_up(postings, _shared(postings).drop("count"), "block")), similarity))
     vectors = store(sets.selectExpr("serial AS node", "row_key", "counts").join(members, "node", "left_semi"))
     texts = store(look_up_names(keyed, vectors.select("row_key", "node"), "row_key").select("node", "text"))
     return _Index(rows, members, vectors.drop("row_key"), texts)
@@ -175,16 +182,17 @@ def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     return np.log2(np.maximum(texts - noise, 1)).astype(np.uint8)
 
 
-def _blocks(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The members of each block of two or more, with their ``reach``: the shingles from the block's own onwards.
+def _shared(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("block").count().where("count > 1")
+
+
+def _needed_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Thin out stored members of blocks, each with its ``reach``: its shingles from the block's own onwards.
 
     Two sets overlap by at most their reach in the block of their first shared shingle, which rules
     out most pairs that share one by chance. Near copies share many blocks, and of blocks with the
     same members only the earliest is needed.
     """
-    postings = nodes.select("node", "size", F.posexplode("rarest").alias("place", "block"))
-    shared = postings.groupBy("block").count().where("count > 1").select("block")
-    members = store(look_up(postings, shared, "block").selectExpr("block", "node", "size", "size - place AS reach"))
     share = similarity.fraction / (1 + similarity.fraction)
     promising = (F.count("*") > 2) | (F.min("reach") * share.denominator >= F.sum("size") * share.numerator)
     signature = [F.bit_xor(F.xxhash64("node", F.lit(half))).alias(f"signature_{half}") for half in (0, 1)]
@@ -198,6 +206,33 @@ def _blocks(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame
     return members.join(earliest.select("block"), "block")
 
 
+def _is_swamped(cell_nodes: int) -> Column:
+    """Whether a block has more undecided pairs per member than a cell has room."""
+    return F.col("pairs") > F.col("members") * cell_nodes
+
+
+def _with_exact_rarity(index: _Index, swamped: DataFrame, similarity: Similarity, store: Store) -> _Index:
+    """Replace blocks by new ones among their members, drawn from exact counts of all their shingles.
+
+    A sketch of fixed size misses lines that are frequent only in absolute terms, say on a million of a
+    hundred billion pages. A pair that needed such a block has both ends among its members, so the
+    new blocks lose none.
+    """
+    nodes = index.members.join(swamped, "block", "left_semi").select("node")
+    texts = index.texts.join(nodes, "node", "left_semi").distinct()
+    sets = texts.select("node", map_texts(lambda: partial(list_shingles, similarity), "array<bigint>").alias("set"))
+    postings = store(sets).select("node", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("block"))
+    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "block")).cast("bigint")
+    # Hashing once more keeps the new blocks apart from the old ones, whose order was another.
+    ranked = look_up(postings, _shared(postings), "block").select(
+        F.xxhash64("block").alias("block"), "node", "size", reach.alias("reach")
+    )
+    threshold = similarity.fraction
+    rarest = ranked.where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
+    others = index.members.join(swamped, "block", "left_anti")
+    return index._replace(members=store(others.unionByName(_needed_blocks(store(rarest), similarity))))
+
+
 def _connect(index: _Index, similarity: Similarity, cell_nodes: int, store: Store) -> DataFrame:
     """The root of every linked node.
 
@@ -205,24 +240,27 @@ def _connect(index: _Index, similarity: Similarity, cell_nodes: int, store: Stor
     rounds of linear cost link each node to a few neighbours, which melts a group of near copies into
     one component. A last round then examines every pair that is still undecided.
     """
+
+    def linked(tiles: DataFrame, roots: DataFrame, exhaustive: bool) -> DataFrame:
+        pairs = store(_propose(tiles, index.vectors, similarity, exhaustive))
+        links = _verify(pairs, index.texts, roots, similarity, spanning=True)
+        return connected_components(links.select("component", "root").union(roots), store)
+
+    is_crowded = F.col("pairs") > F.col("members") * CROWDED_PAIRS_PER_MEMBER
+    sizes = F.sum("members"), F.sum(F.when(is_crowded, F.col("pairs"))), F.bool_or(_is_swamped(cell_nodes))
     roots, crowded_before = _no_roots(index.rows), 0
     for attempt in count():
         members, blocks = _undecided(index.members, roots, attempt, store)
-        is_crowded = F.col("pairs") > F.col("members") * CROWDED_PAIRS_PER_MEMBER
-        undecided, crowded = blocks.agg(F.sum("members"), F.sum(F.when(is_crowded, F.col("pairs")))).first()
-        if not undecided:
-            return roots
+        undecided, crowded, swamped = blocks.agg(*sizes).first()
         # Another quick round is worth it only if the last one helped and many pairs remain.
-        last = not crowded or attempt > 0 and not undecided < crowded <= crowded_before / 2
-        if last:
-            tiles = _all_tiles(members, blocks, cell_nodes)
-        else:
-            tiles = _quick_tiles(members, blocks.where(is_crowded), cell_nodes)
-        pairs = store(_propose(tiles, index.vectors, similarity, exhaustive=last))
-        links = _verify(pairs, index.texts, roots, similarity, spanning=True)
-        roots, crowded_before = connected_components(links.select("component", "root").union(roots), store), crowded
-        if last:
-            return roots
+        if not crowded or attempt > 0 and not undecided < crowded <= crowded_before / 2:
+            break
+        roots = linked(_quick_tiles(members, blocks.where(is_crowded), cell_nodes), roots, exhaustive=False)
+        crowded_before = crowded
+    if swamped:
+        index = _with_exact_rarity(index, blocks.where(_is_swamped(cell_nodes)), similarity, store)
+        members, blocks = _undecided(index.members, roots, attempt, store)
+    return linked(_all_tiles(members, blocks, cell_nodes), roots, exhaustive=True) if undecided else roots
 
 
 def _no_roots(rows: DataFrame) -> DataFrame:

@@ -73,16 +73,20 @@ def describe_sets(similarity: Similarity, commonness: np.ndarray, texts: pa.Arra
         digests.append(xxhash.xxh3_128_digest(keys.tobytes()))
         vectors.append(count_vector(keys))
         rarest.append(keys[order[: len(keys) - math.ceil(threshold * len(keys)) + 1]])
-    bounds = bounds_of(np.array([len(keys) for keys in rarest])).astype(np.int32)
     columns = {
         "size": pa.array(sizes, pa.int64()),
         "digest": pa.array(digests, pa.binary()),
         "counts": pa.array(vectors, pa.binary()),
-        "rarest": pa.ListArray.from_arrays(bounds, np.concatenate(rarest).view(np.int64)),
+        "rarest": _as_lists(rarest),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def list_shingles(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    """Each text's whole set."""
+    return _as_lists(list(shingle_sets(texts, similarity.words)))
+
+
 def propose_pairs(similarity: Similarity, exhaustive: bool, batches: Batches) -> Batches:
     """Join the points of each tile through an R-tree. Rows come sorted by tile.
 
@@ -135,6 +139,11 @@ def verify_pairs(similarity: Similarity, spanning: bool, batches: Batches) -> Ba
         yield pa.record_batch(list(np.array(links).T), names)
 
 
+def _as_lists(sets: list[np.ndarray]) -> pa.Array:
+    bounds = bounds_of(np.array([len(keys) for keys in sets])).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+
+
 def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(16) & np.uint64(SKETCH_SLOTS - 1)).astype(np.intp)
 

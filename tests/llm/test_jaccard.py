@@ -103,6 +103,21 @@ def test_crowd_of_near_copies_is_connected_without_listing_its_pairs(spark, monk
     assert sum(proposed) < 3 * 3_000
 
 
+def test_line_that_the_sketch_misses_does_not_make_strangers_meet(spark, monkeypatch):
+    undecided, all_tiles = [], jaccard._all_tiles
+
+    def counted(members, blocks, cell_nodes):
+        undecided.extend(block.pairs for block in blocks.collect())
+        return all_tiles(members, blocks, cell_nodes)
+
+    monkeypatch.setattr(jaccard, "_all_tiles", counted)
+    monkeypatch.setattr(jaccard, "_commonness", lambda *_: np.zeros(jaccard.SKETCH_SLOTS, np.uint8))
+    texts = [f"{'boilerplate ' * 5}{prose(number % 990, 60)} {number}" for number in range(1_000)]
+    found = find_near_duplicates(documents(spark, texts), cell_nodes=32)
+    assert dict(found.select("doc_id", "component_id").collect()) == {number: number % 990 for number in range(1_000)}
+    assert sum(undecided) < len(texts)
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     words, long = prose(4, 14).split(), prose(5, 150_000)
     at_threshold = [(7, " ".join(words)), (6, " ".join(words[:12]))]
