@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.batches import WORD, Runs, map_texts, number_pieces, split_words
+from cohortforge.llm.batches import WORD, Runs, map_texts, number_pieces, once_per_worker, split_words
 from cohortforge.llm.shingles import MULTIPLIER, distinct, hash_words, roll
 from cohortforge.llm.vocabularies import Vocabulary, load_vocabulary
 from cohortforge.operators.joins import look_up_names
@@ -92,7 +92,7 @@ def measure_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, counts, ``script`` and ``measures``, in the order of ``measure_names``."""
     paths = list(rules.vocabulary_paths)
     found = map_texts(
-        lambda: partial(_measure, [load_vocabulary(path) for path in paths]),
+        once_per_worker(docs.sparkSession, lambda: partial(_measure, [load_vocabulary(path) for path in paths])),
         ", ".join([*(f"{name} bigint" for name in COUNTS), "script string", "measures array<double>"]),
     )
     return docs.select("doc_id", "lang", found.alias("found")).select("doc_id", "lang", "found.*")
