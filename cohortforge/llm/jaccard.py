@@ -174,7 +174,7 @@ def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     It sends shared lines and passages to the back of every set, where they form no blocks. Any
     order gives the same links, so the sketch's errors only cost time.
     """
-    shares = docs.select("text").mapInArrow(partial(count_frequent, similarity), "slot int, texts bigint")
+    shares = docs.select("text").mapInArrow(partial(count_frequent, similarity), "slot int, texts int")
     totals = shares.groupBy("slot").agg(F.sum("texts").cast("float").alias("texts")).toArrow()
     texts = np.zeros(SKETCH_SLOTS, np.float32)
     texts[totals["slot"].to_numpy()] = totals["texts"].to_numpy()

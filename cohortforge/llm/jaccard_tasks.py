@@ -21,7 +21,8 @@ from cohortforge.llm.shingles import overlap, shingle_sets
 # The counters of the sketch that finds frequent shingles.
 SKETCH_SLOTS = 2**22
 # A shingle counts only in batches where this many texts have it, which keeps rare ones out of the sketch.
-MIN_TEXTS_IN_BATCH = 3
+MIN_TEXTS_IN_BATCH = 2
+SKETCH_BATCH_BYTES = 8 * 2**20
 POINTS_PER_TREE = 2048
 # A tile is a pair of cells of one block, and is joined by one task.
 TILE = ["block", "low_cell", "high_cell"]
@@ -48,13 +49,14 @@ class Similarity:
 
 def count_frequent(similarity: Similarity, batches: Batches) -> Batches:
     """One task's share of the sketch: how many texts have the repeated shingles of each slot."""
-    counters = np.zeros(SKETCH_SLOTS, np.int64)
+    counters = np.zeros(SKETCH_SLOTS, np.int32)
     for batch in batches:
-        for part in text_slices(batch["text"], 8 * 2**20):
+        for part in text_slices(batch["text"], SKETCH_BATCH_BYTES):
             keys = np.concatenate(list(shingle_sets(pc.unique(batch["text"][part]), similarity.words)))
-            keys, texts = np.unique(keys, return_counts=True)
-            repeated = texts >= MIN_TEXTS_IN_BATCH
-            np.add.at(counters, _slots(keys[repeated]), texts[repeated])
+            keys.sort()
+            later = keys[MIN_TEXTS_IN_BATCH - 1 :]
+            repeated, further = np.unique(later[later == keys[: len(later)]], return_counts=True)
+            np.add.at(counters, _slots(repeated), further + MIN_TEXTS_IN_BATCH - 1)
     slots = np.flatnonzero(counters)
     yield pa.record_batch({"slot": slots.astype(np.int32), "texts": counters[slots]})
 
