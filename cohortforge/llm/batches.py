@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # The text that a task works on at once. Only a single longer document exceeds it.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 Kernel = Callable[[pa.Array], pa.Array]
 Made = TypeVar("Made")
@@ -107,9 +107,10 @@ class Runs(NamedTuple):
 
     def take(self, numbers: np.ndarray) -> Runs:
         """The lists with these numbers, in that order."""
-        lengths = self.lengths[numbers]
+        starts = self.bounds[numbers]
+        lengths = self.bounds[numbers + 1] - starts
         bounds = bounds_of(lengths)
-        places = np.repeat(self.bounds[numbers] - bounds[:-1], lengths)
+        places = np.repeat(starts - bounds[:-1], lengths)
         places += np.arange(bounds[-1])
         return Runs(self.values[places], bounds)
 

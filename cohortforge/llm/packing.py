@@ -4,7 +4,7 @@ Each document is routed to the shortest context size, or tier, that holds it. Ti
 the longest down, and the gaps of their windows are filled with documents from shorter tiers. The
 windows of a tier are then grouped into training steps whose devices get equal attention work.
 
-Documents are packed where they are read, in pools of a few million tokens, so nothing is shuffled.
+Documents are packed where they are read, in pools of about a million tokens, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortforge.llm.batches import Runs, once_per_worker, text_slices
 from cohortforge.llm.vocabularies import load_tokenizer
 
-POOL_BYTES = 8 * 2**20
+POOL_BYTES = 4 * 2**20
 PIECES = (
     "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, tier bigint, step_id bigint, device bigint, ids binary"

@@ -1,4 +1,4 @@
-"""Tokenising with published vocabulary files. Each task reads a file once, by a path that every executor has."""
+"""Tokenising with published vocabulary files. Each worker reads a file once, by a path that every executor has."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from cohortforge.errors import MissingInputError
 from cohortforge.llm.batches import Runs, as_objects, bounds_of, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_REMEMBERED_WORDS = 2_000_000
+MAX_REMEMBERED_BYTES = 40 * 2**20
 WORDS_PER_CALL = 500
 
 # How text is split before byte-pair merging, for vocabularies given as rank files.
@@ -38,7 +38,7 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Tokenises each distinct word once, and remembers the first `MAX_REMEMBERED_WORDS` that it meets."""
+    """Tokenises each distinct word once, and remembers the first ones that it meets, up to `MAX_REMEMBERED_BYTES`."""
 
     def __init__(self, encode_words: Callable[[list[str]], Runs]):
         self._encode_words = encode_words
@@ -50,18 +50,16 @@ class WordEncoder:
         vocabulary = vocabulary.cast(pa.large_string())
         # Hashing the batch's few words and probing with the many remembered ones is the cheaper way round.
         in_batch = pc.index_in(self._words, vocabulary)
-        places = np.full(len(vocabulary), -1)
-        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        is_new = np.ones(len(vocabulary), bool)
+        is_new[in_batch.drop_null()] = False
+        new = vocabulary.filter(is_new)
         calls = (as_objects(new[start : start + WORDS_PER_CALL]) for start in range(0, len(new), WORDS_PER_CALL))
-        parts = [self._ids, *map(self._encode_words, calls)]
-        known = Runs(
-            np.concatenate([part.values for part in parts]), bounds_of(np.concatenate([part.lengths for part in parts]))
-        )
-        if len(self._words) < MAX_REMEMBERED_WORDS and self._words.nbytes < 24 * MAX_REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), known
-        ids = known.take(places).take(texts.values)
+        new_ids = list(map(self._encode_words, calls))
+        by_word = _joined([self._ids.take(np.flatnonzero(in_batch.is_valid())), *new_ids])
+        places = np.argsort(np.concatenate([in_batch.drop_null(), np.flatnonzero(is_new)]))
+        if self._words.nbytes + self._ids.values.nbytes < MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), _joined([self._ids, *new_ids])
+        ids = by_word.take(places[texts.values])
         return Runs(ids.values, ids.bounds[texts.bounds])
 
 
@@ -117,5 +115,10 @@ def load_tokenizer(path: str) -> Callable[[pa.Array], Runs]:
     return lambda texts: encoder.encode(*split_words(texts))
 
 
+def _joined(parts: Sequence[Runs]) -> Runs:
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Runs(np.concatenate([part.values for part in parts]), bounds_of(lengths))
+
+
 def _as_runs(lists: Sequence[Sequence[int]]) -> Runs:
     return Runs(np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(np.fromiter(map(len, lists), np.int64)))

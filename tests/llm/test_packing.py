@@ -54,7 +54,7 @@ def test_devices_of_a_step_get_like_work():
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_the_tokenizers_own_whatever_is_remembered(monkeypatch, file_name):
-    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(vocabularies, "MAX_REMEMBERED_BYTES", 10_000)
     pieces = [*"aBé1'.Σİ \t\n\x0b\x1c\x85\xa0\0", "́", " ", "😀", "'s", "<|endoftext|>", "the"]
     draw, path = random.Random(0), vocabulary_path(file_name)
     tokenize, tokenizer = load_tokenizer(path), Tokenizer.from_file(path)
