@@ -45,20 +45,27 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, toxic_bytes: int = 3 * 2**20, clean_bytes: int = 6 * 2**20
+    docs: DataFrame,
+    labels: DataFrame,
+    labels_per_class: int = 5_000,
+    toxic_bytes: int = 3 * 2**20,
+    clean_bytes: int = 6 * 2**20,
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The fit reads a random sample of at most ``toxic_bytes`` of toxic and ``clean_bytes`` of clean
-    text, in which copies and near copies count once. Null ids, labels and texts teach nothing, and
-    of conflicting labels the toxic one holds. Without toxic examples, nothing is scored as toxic.
+    About ``labels_per_class`` ids of each class are drawn at random, so that few have to meet the
+    texts. Of their texts the fit reads at most ``toxic_bytes`` and ``clean_bytes``, copies and near
+    copies counting once. Null ids, labels and texts teach nothing, and of conflicting labels the
+    toxic one holds. Without toxic examples, nothing is scored as toxic.
     """
     with scratch_tables(docs.sparkSession) as store:
         known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
         known = store(known.agg((F.max("toxic") == 1).alias("label")))
-        prevalence = known.agg((F.count_if("label") + 0.1) / (F.count("*") + 1)).first()[0]
-        budget = F.when(F.col("label"), toxic_bytes).otherwise(clean_bytes)
-        sample = sample_texts(look_up_names(docs.select("doc_id", "text"), known, "doc_id"), budget).toArrow()
+        toxic_ids, clean_ids = known.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+        lot = F.pmod(F.xxhash64("doc_id"), F.when(F.col("label"), toxic_ids).otherwise(clean_ids) + 1)
+        drawn = store(look_up_names(docs.select("doc_id", "text"), known.where(lot <= labels_per_class), "doc_id"))
+        sample = sample_texts(drawn, F.when(F.col("label"), toxic_bytes).otherwise(clean_bytes)).toArrow()
+    prevalence = (toxic_ids + 0.1) / (toxic_ids + clean_ids + 1)
     sample = sample.sort_by([("draw", "ascending"), ("label", "descending")])
     tokens = tokenize(sample["text"].combine_chunks())
     novel = _novel_texts(tokens)
