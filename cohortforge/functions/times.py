@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortforge.functions.text import strip
+
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
@@ -15,6 +17,7 @@ _ISO_INSTANT = (
 )
 _DATED = r"\A *+[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _WITHOUT_ZONE = rf"{_DATED}[ T]?+[0-9:.]*+\s*+\z"
+_UTC_ENDINGS = ("Z", ":00Z", ":00:00Z", " 00:00:00Z")
 
 
 def parse_instant(text: Column) -> Column:
@@ -22,11 +25,16 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp_ltz"))
 
 
-def parse_utc_time(text: Column) -> Column:
-    """The instant named by a date, or a date and time, in UTC unless it names a zone; null for any other text."""
-    as_utc = [F.concat(F.trim(text), F.lit(rest)).try_cast("timestamp_ltz") for rest in ("Z", ":00Z", " 00:00:00Z")]
-    with_zone = F.when(text.rlike(_DATED), text.try_cast("timestamp_ltz"))
-    return F.when(text.rlike(_WITHOUT_ZONE), F.coalesce(*as_utc)).otherwise(with_zone)
+def parse_utc_time(text: Column, session_zone: str) -> Column:
+    """The instant named by a date, or a date and time, in UTC unless it names a zone; null for any other text.
+
+    Spelling the zone out for every value takes most of the time, and a UTC session does not need it.
+    """
+    as_written = F.when(text.rlike(_DATED), text.try_cast("timestamp_ltz"))
+    if session_zone in ("UTC", "Etc/UTC"):
+        return as_written
+    as_utc = [F.concat(strip(text), F.lit(rest)).try_cast("timestamp_ltz") for rest in _UTC_ENDINGS]
+    return F.when(text.rlike(_WITHOUT_ZONE), F.coalesce(*as_utc)).otherwise(as_written)
 
 
 def written_date(text: Column) -> Column:

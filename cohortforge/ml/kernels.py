@@ -40,9 +40,11 @@ class ScaledBatch:
         self.size, self.width = len(entries), len(scaler.features)
         flat = entries.flatten()
         columns = pc.index_in(flat.field("feature"), scaler.features).fill_null(-1).to_numpy()
-        known = columns >= 0
-        rows = np.repeat(np.arange(self.size), entries.value_lengths().to_numpy())[known]
-        columns, values = columns[known], flat.field("value").to_numpy()[known]
+        rows = np.repeat(np.arange(self.size), entries.value_lengths().to_numpy())
+        # In the order of the vocabulary, equal profiles add up to the same last bit.
+        order = np.argsort(rows * (self.width + 1) + columns)
+        known = order[columns[order] >= 0]
+        rows, columns, values = rows[known], columns[known], flat.field("value").to_numpy()[known]
 
         scale = np.divide(1.0, scaler.std, out=np.zeros(self.width), where=scaler.std > 0)
         absent_score = -scaler.mean * scale

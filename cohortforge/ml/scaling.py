@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortforge.ml.kernels import Scaler, to_arrays
 from cohortforge.operators.joins import look_up_names
 from cohortforge.operators.profiles import Patients
+from cohortforge.session import run_together
 from cohortforge.sources.storage import materialize
 
 # A model's table is copied to every task while its names, and this allowance for the numbers
@@ -77,6 +78,10 @@ def feature_stats(features: DataFrame) -> DataFrame:
     The variance among the patients who have a feature is pooled with the zeros of the rest, so the
     zeros are never spelled out and no large numbers are subtracted.
     """
+    return _pooled(_held_moments(features), features.agg(F.count_distinct("patient_id")).scalar())
+
+
+def _held_moments(features: DataFrame) -> DataFrame:
     size = F.max(F.abs("value"))
     varies = F.max("value") - F.min("value") > size * ROUNDING
 
@@ -90,15 +95,14 @@ def feature_stats(features: DataFrame) -> DataFrame:
         .when(size < 1 / EXTREME_SIZE, moments(1 / EXTREME_UNIT))
         .otherwise(moments(1.0))
     )
-    per_feature = (
-        features.groupBy("feature")
-        .agg(F.count("*").alias("patients_with"), in_own_unit.alias("held"))
-        .withColumn("patients", features.agg(F.count_distinct("patient_id")).scalar())
-    )
+    return features.groupBy("feature").agg(F.count("*").alias("patients_with"), in_own_unit.alias("held"))
+
+
+def _pooled(held_moments: DataFrame, everyone: Column) -> DataFrame:
     patients, patients_with, held = F.col("patients"), F.col("patients_with"), F.col("held")
     share_without = (patients - patients_with) / patients
     squares = patients_with * (held["variance"] + share_without * held["mean"] * held["mean"])
-    return per_feature.select(
+    return held_moments.withColumn("patients", everyone).select(
         "feature",
         "patients",
         "patients_with",
@@ -109,7 +113,13 @@ def feature_stats(features: DataFrame) -> DataFrame:
 
 def fit_scaling(patients: Patients) -> FittedFeatures:
     """Fit the vocabulary and scaling of stored patients."""
-    return FittedFeatures.measure(materialize(feature_stats(patients.features).drop("absent_score")))
+    features = patients.features
+    held_moments, everyone = run_together(
+        features.sparkSession,
+        lambda: materialize(_held_moments(features)),
+        lambda: features.select("patient_id").distinct().count(),
+    )
+    return FittedFeatures.measure(_pooled(held_moments, F.lit(everyone).cast("bigint")).drop("absent_score"))
 
 
 def feature_blocks(fitted: FittedFeatures) -> tuple[Column, int]:

@@ -47,9 +47,9 @@ class Patients:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """The roster with each patient's ``entries``, sorted by name. Only for a vocabulary known to be small."""
+        """The roster with each patient's ``entries``, in any order. Only for a vocabulary known to be small."""
         entry = F.when(F.col("value").isNotNull(), F.struct("feature", "value"))
-        profiles = self.summarize(by_patient(self.rows), entries=F.sort_array(F.collect_list(entry)))
+        profiles = self.summarize(by_patient(self.rows), entries=F.collect_list(entry))
         return materialize(profiles) if self.is_stored else profiles
 
     def summarize(self, groups: GroupedData, **aggregates: Column) -> DataFrame:

@@ -24,6 +24,7 @@ from cohortforge.sources.tables import small_table
 # Null for a sound record. For a damaged one, all else is null and this has its file_name, reason and text.
 DAMAGE = "_damage"
 BYTE_ORDER_MARK = "\ufeff"
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 _SURVEY = (
     "file_id bigint, file_name string, start bigint,"
@@ -40,6 +41,9 @@ class CsvFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str, line_end: str = "\n"):
+        # Both passes must cut the files alike, even if the cluster grows between them.
+        if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+            spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
         self._line_end = line_end.encode()
         self._lines = spark.read.text(path, lineSep=line_end).select(
             F.xxhash64("_metadata.file_path").alias("file_id"),

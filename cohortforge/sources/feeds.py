@@ -146,7 +146,8 @@ def scan_csv_feed(spark: SparkSession, path: str, feed: str, line_end: str = "\n
     rows = found.read(list(every_column if whole else NEEDED_COLUMNS[feed]))
 
     times = [column for column in rows.columns if SCHEMAS[feed].get(column) == "timestamp"]
-    rows = rows.withColumns({f"_{column}": parse_utc_time(F.col(column)) for column in times})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = rows.withColumns({f"_{column}": parse_utc_time(F.col(column), zone) for column in times})
     lost = reduce(or_, (F.col(column).isNotNull() & F.col(f"_{column}").isNull() for column in times), F.lit(False))
     fields = F.to_json(F.struct(*dict.fromkeys([*NEEDED_COLUMNS[feed], *times])))
     about = F.lit(PurePosixPath(path).name).alias("file_name"), F.lit(UNREADABLE_TIME).alias("reason")

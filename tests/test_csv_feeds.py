@@ -26,7 +26,10 @@ def splitting_at(spark, size: int):
     return session
 
 
-def test_feed_columns_are_found_by_name_and_values_kept_as_written(spark, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_feed_columns_are_found_by_name_and_values_kept_as_written(spark, tmp_path, zone):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.session.timeZone", zone)
     content = (
         "\ufeffDrug_Name,Ward,ORDER_DATE,Member_ID\n"
         '" a,""b""\nc\\",3,2012-01-01T23:30:00-05:00,007\n'
