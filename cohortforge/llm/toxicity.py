@@ -66,11 +66,25 @@ def fit_toxicity(
         drawn = store(look_up_names(docs.select("doc_id", "text"), known.where(lot <= labels_per_class), "doc_id"))
         sample = sample_texts(drawn, F.when(F.col("label"), toxic_bytes).otherwise(clean_bytes)).toArrow()
     prevalence = (toxic_ids + 0.1) / (toxic_ids + clean_ids + 1)
+    model = _fit_sample(sample, prevalence)
+    _release_memory()
+    return model
+
+
+def _release_memory() -> None:
+    """Hand freed Arrow and NumPy memory back to the system. The process would otherwise sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _fit_sample(sample: pa.Table, prevalence: float) -> ToxicityModel:
     sample = sample.sort_by([("draw", "ascending"), ("label", "descending")])
     tokens = tokenize(sample["text"].combine_chunks())
     novel = _novel_texts(tokens)
     tokens, toxic = _restricted(tokens, novel), sample["label"].to_numpy()[novel]
-    tagger = fit_tagger(tokens, label_tokens(tokens, toxic))
+    tags = label_tokens(tokens, toxic)
+    _release_memory()
+    tagger = fit_tagger(tokens, tags)
     return ToxicityModel(tagger, _fit_score(_evidence(tokens, tagger.marginals(tokens)), toxic, prevalence))
 
 
