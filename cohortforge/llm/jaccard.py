@@ -147,11 +147,9 @@ def _build_index(docs: DataFrame, similarity: Similarity, store: Store) -> _Inde
         "size bigint, digest binary, counts binary, rarest array<bigint>",
     )
     keyed = docs.select(row_key(), "text")
-    sets = store(
-        keyed.select("row_key", described.alias("set")).select(
-            F.monotonically_increasing_id().alias("serial"), "row_key", "set.*"
-        )
-    )
+    # Rebalancing keeps the Parquet writer and its buffers out of the tasks that feed Python.
+    sets = keyed.select("row_key", described.alias("set")).hint("rebalance", "row_key")
+    sets = store(sets.select(F.monotonically_increasing_id().alias("serial"), "row_key", "set.*"))
     commonness.unpersist()
 
     equal = sets.where("size > 0").groupBy("digest").agg(F.min("serial").alias("node"), F.count("*").alias("rows"))
