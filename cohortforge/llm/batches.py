@@ -16,11 +16,19 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 # The text that a task works on at once. Only a single longer document exceeds it.
 BATCH_BYTES = 2 * 2**20
+# The text that travels to a worker at once. Both sides hold several copies of it, outside the heap.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
 
 Kernel = Callable[[pa.Array], pa.Array]
 Made = TypeVar("Made")
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own. Spark's default suits short rows."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def once_per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
     """Wrap ``make`` so that the tasks which one Python worker runs in a row share its result.
 
@@ -38,6 +46,7 @@ def once_per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[
 
 def map_texts(make_kernel: Callable[[], Kernel], return_type: str, text: str | Column = "text") -> Column:
     """A column computed from whole texts, null counting as empty, by a kernel that each task makes once."""
+    limit_transfers(SparkSession.active())
 
     @F.arrow_udf(return_type)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

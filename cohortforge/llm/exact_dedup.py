@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.batches import Runs, bounds_of, utf8_bytes
+from cohortforge.llm.batches import Runs, bounds_of, limit_transfers, utf8_bytes
 from cohortforge.llm.corpus import keep_rows, row_key, with_keepers
 from cohortforge.operators.joins import look_up_names
 from cohortforge.sources.storage import Store, materialize, scratch_tables
@@ -127,6 +127,7 @@ def _with_classes(
 
 def _cut(rows: DataFrame, fingerprinter: Fingerprinter, hash_single: bool) -> DataFrame:
     """A row per chunk of ``text``, at least one. With ``hash_single``, a text's only chunk gives way to its terms."""
+    limit_transfers(rows.sparkSession)
     size = fingerprinter.chunk_bytes
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

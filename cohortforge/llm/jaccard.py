@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.llm.batches import map_texts
+from cohortforge.llm.batches import limit_transfers, map_texts
 from cohortforge.llm.components import connected_components
 from cohortforge.llm.corpus import keep_rows, row_key, with_keepers
 from cohortforge.llm.jaccard_tasks import (
@@ -172,6 +172,7 @@ def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     It sends shared lines and passages to the back of every set, where they form no blocks. Any
     order gives the same links, so the sketch's errors only cost time.
     """
+    limit_transfers(docs.sparkSession)
     shares = docs.select("text").mapInArrow(partial(count_frequent, similarity), "slot int, texts int")
     totals = shares.groupBy("slot").agg(F.sum("texts").cast("float").alias("texts")).toArrow()
     texts = np.zeros(SKETCH_SLOTS, np.float32)

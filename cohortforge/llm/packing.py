@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.batches import Runs, once_per_worker, text_slices
+from cohortforge.llm.batches import Runs, limit_transfers, once_per_worker, text_slices
 from cohortforge.llm.vocabularies import load_tokenizer
 
 POOL_BYTES = 4 * 2**20
@@ -76,6 +76,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     ignored, and an empty table gives an empty one. A task sorts its rows, which also breaks ties,
     so a task that is run again packs them in the same way.
     """
+    limit_transfers(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").sortWithinPartitions(F.xxhash64("doc_id", "text"))
     tokenizer = once_per_worker(docs.sparkSession, lambda: load_tokenizer(packing.tokenizer_path))
 

@@ -20,7 +20,7 @@ from cohortforge.errors import MissingInputError
 from cohortforge.llm.batches import Runs, as_objects, bounds_of, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_REMEMBERED_BYTES = 40 * 2**20
+MAX_REMEMBERED_BYTES = 24 * 2**20
 WORDS_PER_CALL = 500
 
 # How text is split before byte-pair merging, for vocabularies given as rank files.
