@@ -18,17 +18,12 @@ from pyspark.sql import functions as F
 from cohortforge.llm.batches import Runs, bounds_of, map_texts
 from cohortforge.llm.corpus import sample_texts
 from cohortforge.llm.crf import minimize
-from cohortforge.llm.shingles import distinct, hash_words, roll
-from cohortforge.llm.tagger import STEMS, TOKEN, Tagger, Tokens, fit_tagger, tokenize
+from cohortforge.llm.shingles import hash_words, roll
+from cohortforge.llm.tagger import TOKEN, Tagger, Tokens, fit_tagger, tokenize
+from cohortforge.llm.token_labels import infer_tags
 from cohortforge.operators.joins import look_up_names
 from cohortforge.sources.storage import scratch_tables
 
-# A stem marks toxic tokens if chance explains its leaning less than once in e**11 times, and it is
-# this many times as frequent in toxic text. The token's own word must lean half as much.
-MIN_SURPRISE = 11.0
-MIN_LIFT = 8.0
-# No single text can make a stem suspect, however many words with that stem it has.
-MAX_WORDS_PER_STEM = 3
 # Toxic words count most when they stand within this many tokens of each other.
 PASSAGE_TOKENS = 256
 SCORE_PENALTY = 0.1
@@ -82,7 +77,7 @@ def _fit_sample(sample: pa.Table, prevalence: float) -> ToxicityModel:
     tokens = tokenize(sample["text"].combine_chunks())
     novel = _novel_texts(tokens)
     tokens, toxic = _restricted(tokens, novel), sample["label"].to_numpy()[novel]
-    tags = label_tokens(tokens, toxic)
+    tags = infer_tags(tokens, toxic)
     _release_memory()
     tagger = fit_tagger(tokens, tags)
     return ToxicityModel(tagger, _fit_score(_evidence(tokens, tagger.marginals(tokens)), toxic, prevalence))
@@ -105,30 +100,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_verdict(model, with_spans=False)["score"] < threshold)
 
 
-def label_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
-    """Which tokens make the toxic texts toxic, judging by the texts that each word and stem occurs in."""
-    pairs = distinct(tokens.texts.values.astype(np.int64) * len(toxic) + tokens.texts.owners)
-    words, texts = np.divmod(pairs, max(len(toxic), 1))
-    share = (toxic[texts].sum() + 1) / (len(pairs) + 2)
-
-    def occurrences(stems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the different words with its stem in each toxic text, and in each clean one."""
-        keys, counts = np.unique(stems[words].astype(np.int64) * len(toxic) + texts, return_counts=True)
-        found, owners = np.divmod(keys, max(len(toxic), 1))
-        counts = np.minimum(counts, MAX_WORDS_PER_STEM)
-        return tuple(np.bincount(found, counts * (toxic[owners] == side), len(stems))[stems] for side in (True, False))
-
-    marked = np.zeros(len(tokens.words), bool)
-    for template in STEMS:
-        in_toxic, in_clean = occurrences(template.of(tokens.words).dictionary_encode().indices.to_numpy())
-        leaning = (in_toxic + 1e-9) / (in_toxic + in_clean + 2e-9)
-        surprise = in_toxic * np.log(leaning / share) + in_clean * np.log((1 - leaning) / (1 - share))
-        marked |= (surprise >= MIN_SURPRISE) & (in_toxic / share >= MIN_LIFT * in_clean / (1 - share))
-    in_toxic, in_clean = occurrences(np.arange(len(tokens.words)))
-    marked &= in_toxic / share >= MIN_LIFT / 2 * in_clean / (1 - share)
-    return marked[tokens.texts.values] & np.repeat(toxic, tokens.texts.lengths)
-
-
 def _novel_texts(tokens: Tokens) -> np.ndarray:
     """The texts that took less than half of their word windows from an earlier one."""
     windows = roll(hash_words(tokens.words)[tokens.texts.values], 4)

@@ -6,11 +6,14 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from cohortforge.llm.crf import chain_loss, forward_backward
 from cohortforge.llm.queries import document_toxicity
+from cohortforge.llm.tagger import tokenize
+from cohortforge.llm.token_labels import infer_tags
 from cohortforge.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from cohortforge.sources.tables import small_table
 from tests.llm.corpora import documents, prose, sample_folder, sample_table
@@ -90,3 +93,12 @@ def test_held_out_documents_are_classified(spark):
     found = document_toxicity(spark, sample_folder("sf0.1")).toPandas().merge(sample_table("labels", "sf0.1"))
     flagged = found[found.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
+def test_abuse_of_a_rare_language_is_found_once_the_common_kind_is_explained():
+    texts = [f"{prose(number, 60)} {' '.join(INSULTS) * (number < 40)}" for number in range(200)]
+    texts += [f"{prose(200, 60)} qqxxa qqxxb", f"{prose(201, 60)} qqxxc qqxxd", f"{prose(202, 60)} kkwa kkwb kkwc kkwd"]
+    toxic = ~np.isin(np.arange(len(texts)), range(40, 200))
+    tokens = tokenize(pa.array(texts))
+    tagged = tokens.words.take(tokens.texts.values[infer_tags(tokens, toxic)])
+    assert set(tagged.to_pylist()) == {*INSULTS, "qqxxa", "qqxxb", "qqxxc", "qqxxd"}
