@@ -1,4 +1,4 @@
-"""Labels for single tokens, worked out from the labels of whole texts."""
+"""Labels for single tokens: read off annotated spans, or worked out from the labels of whole texts."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from cohortforge.llm.batches import as_objects, bounds_of
 from cohortforge.llm.shingles import distinct
-from cohortforge.llm.tagger import STEMS, Tokens
+from cohortforge.llm.tagger import STEMS, TOKEN, Tokens
 
 # A stem marks toxic tokens if chance explains its leaning less than once in e**11 times, and it is
 # this many times as frequent in toxic text. The token's own word must lean half as much.
@@ -45,6 +46,19 @@ class _Tally(NamedTuple):
         return ((surprise >= MIN_SURPRISE) & (leaning > share) & (in_toxic > MAX_WORDS_PER_STEM))[self.stems]
 
 
+def span_tags(texts: pa.Array, spans: pa.Array) -> np.ndarray:
+    """Which tokens share a character with one of their text's spans, each a ``start`` and ``end`` from 0 on."""
+    tags = [np.zeros(0, bool)]
+    for text, own in zip(as_objects(texts), spans.to_pylist()):
+        covered = np.zeros(len(text), bool)
+        for span in own or ():
+            covered[span["start"] : span["end"]] = True
+        starts, ends = np.array([match.span() for match in TOKEN.finditer(text)], np.intp).reshape(-1, 2).T
+        before = bounds_of(covered)
+        tags.append(before[ends] > before[starts])
+    return np.concatenate(tags)
+
+
 def infer_tags(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Which tokens make the toxic texts toxic, judging by the texts that each word and stem occurs in.
 

@@ -1,8 +1,9 @@
 """Toxicity: a conditional random field tags offending words, and its marginals add up to a document's score.
 
-The field learns from labelled tokens. Where only whole documents are labelled, the tokens are
-labelled first: those of a toxic document that are far too frequent in toxic documents to be there
-by chance. The model is fitted on a bounded sample, and scoring is a single pass without a shuffle.
+The field learns from labelled tokens, which annotated spans give directly. Where only whole documents
+are labelled, the tokens are labelled first: those of a toxic document that are far too frequent in
+toxic documents to be there by chance. The model is fitted on a bounded sample, and scoring is a single
+pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from cohortforge.llm.corpus import sample_texts
 from cohortforge.llm.crf import minimize
 from cohortforge.llm.shingles import hash_words, roll
 from cohortforge.llm.tagger import TOKEN, Tagger, Tokens, fit_tagger, tokenize
-from cohortforge.llm.token_labels import infer_tags
+from cohortforge.llm.token_labels import infer_tags, span_tags
 from cohortforge.operators.joins import look_up_names
 from cohortforge.sources.storage import scratch_tables
 
+TOXIC_BYTES, CLEAN_BYTES = 3 * 2**20, 6 * 2**20
 # Toxic words count most when they stand within this many tokens of each other.
 PASSAGE_TOKENS = 256
 SCORE_PENALTY = 0.1
@@ -43,8 +45,8 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     labels_per_class: int = 5_000,
-    toxic_bytes: int = 3 * 2**20,
-    clean_bytes: int = 6 * 2**20,
+    toxic_bytes: int = TOXIC_BYTES,
+    clean_bytes: int = CLEAN_BYTES,
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -60,27 +62,37 @@ def fit_toxicity(
         lot = F.pmod(F.xxhash64("doc_id"), F.when(F.col("label"), toxic_ids).otherwise(clean_ids) + 1)
         drawn = store(look_up_names(docs.select("doc_id", "text"), known.where(lot <= labels_per_class), "doc_id"))
         sample = sample_texts(drawn, F.when(F.col("label"), toxic_bytes).otherwise(clean_bytes)).toArrow()
-    prevalence = (toxic_ids + 0.1) / (toxic_ids + clean_ids + 1)
-    model = _fit_sample(sample, prevalence)
-    _release_memory()
-    return model
+    return _fit(sample, toxic_ids, clean_ids)
 
 
-def _release_memory() -> None:
-    """Hand freed Arrow and NumPy memory back to the system. The process would otherwise sit on its peak."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+def fit_toxic_spans(docs: DataFrame, toxic_bytes: int = TOXIC_BYTES, clean_bytes: int = CLEAN_BYTES) -> ToxicityModel:
+    """Learn from each ``text`` and its ``toxic_spans``, a list of ``start`` and ``end`` in code points.
 
+    A token is toxic if a span touches it, and a text if it has a span. The fit reads at most
+    ``toxic_bytes`` and ``clean_bytes`` of the texts, copies and near copies counting once. A null
+    text or list teaches nothing, spans that are null, empty or outside their text are ignored, and
+    equal texts pool their spans.
+    """
 
-def _fit_sample(sample: pa.Table, prevalence: float) -> ToxicityModel:
-    sample = sample.sort_by([("draw", "ascending"), ("label", "descending")])
-    tokens = tokenize(sample["text"].combine_chunks())
-    novel = _novel_texts(tokens)
-    tokens, toxic = _restricted(tokens, novel), sample["label"].to_numpy()[novel]
-    tags = infer_tags(tokens, toxic)
-    _release_memory()
-    tagger = fit_tagger(tokens, tags)
-    return ToxicityModel(tagger, _fit_score(_evidence(tokens, tagger.marginals(tokens)), toxic, prevalence))
+    def is_real(span: Column) -> Column:
+        return span["start"].between(0, F.least(span["end"], F.length("text")) - 1) & span["end"].isNotNull()
+
+    annotated = docs.select("text", F.filter("toxic_spans", is_real).alias("spans")).dropna()
+    annotated = annotated.withColumn("label", F.size("spans") > 0)
+    with scratch_tables(docs.sparkSession) as store:
+        toxic_texts, clean_texts = annotated.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+        drawn = store(sample_texts(annotated, F.when(F.col("label"), toxic_bytes).otherwise(clean_bytes)))
+        spans = (
+            look_up_names(annotated, drawn.select("text"), "text", "left_semi")
+            .select(F.xxhash64("text").alias("text_hash"), F.explode("spans").alias("span"))
+            .groupBy("text_hash", "span.start")
+            .agg(F.max("span.end").alias("end"))
+            .groupBy("text_hash")
+            .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        )
+        sample = drawn.withColumn("text_hash", F.xxhash64("text")).join(spans, "text_hash", "left")
+        sample = sample.withColumn("label", F.col("spans").isNotNull()).toArrow()
+    return _fit(sample, toxic_texts, clean_texts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -100,6 +112,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_verdict(model, with_spans=False)["score"] < threshold)
 
 
+def _fit(sample: pa.Table, toxic_labels: int, clean_labels: int) -> ToxicityModel:
+    model = _fit_sample(sample, prevalence=(toxic_labels + 0.1) / (toxic_labels + clean_labels + 1))
+    _release_memory()
+    return model
+
+
+def _release_memory() -> None:
+    """Hand freed Arrow and NumPy memory back to the system. The process would otherwise sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _fit_sample(sample: pa.Table, prevalence: float) -> ToxicityModel:
+    sample = sample.sort_by([("draw", "ascending"), ("label", "descending")])
+    tokens = tokenize(sample["text"].combine_chunks())
+    novel = _novel_texts(tokens)
+    tokens, toxic = _restricted(tokens, novel), sample["label"].to_numpy()[novel]
+    if "spans" in sample.column_names:
+        tags = span_tags(sample["text"].take(novel), sample["spans"].take(novel))
+    else:
+        tags = infer_tags(tokens, toxic)
+    _release_memory()
+    tagger = fit_tagger(tokens, tags)
+    return ToxicityModel(tagger, _fit_score(_evidence(tokens, tagger.marginals(tokens)), toxic, prevalence))
+
+
 def _novel_texts(tokens: Tokens) -> np.ndarray:
     """The texts that took less than half of their word windows from an earlier one."""
     windows = roll(hash_words(tokens.words)[tokens.texts.values], 4)

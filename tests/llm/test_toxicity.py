@@ -14,11 +14,12 @@ from cohortforge.llm.crf import chain_loss, forward_backward
 from cohortforge.llm.queries import document_toxicity
 from cohortforge.llm.tagger import tokenize
 from cohortforge.llm.token_labels import infer_tags
-from cohortforge.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from cohortforge.llm.toxicity import drop_toxic, fit_toxic_spans, fit_toxicity, score_toxicity
 from cohortforge.sources.tables import small_table
-from tests.llm.corpora import documents, prose, sample_folder, sample_table
+from tests.llm.corpora import documents, prose, sample_folder, sample_table, with_clashing_columns
 
 LABELS = "doc_id bigint, toxic int"
+ANNOTATED = "text string, toxic_spans array<struct<start: bigint, end: bigint>>"
 INSULTS = ["zqoof", "wxürg", "jyvv"]
 
 
@@ -102,3 +103,20 @@ def test_abuse_of_a_rare_language_is_found_once_the_common_kind_is_explained():
     tokens = tokenize(pa.array(texts))
     tagged = tokens.words.take(tokens.texts.values[infer_tags(tokens, toxic)])
     assert set(tagged.to_pylist()) == {*INSULTS, "qqxxa", "qqxxb", "qqxxc", "qqxxd"}
+
+
+def test_annotated_spans_teach_a_word_that_offends_only_in_context(spark):
+    rows = [(None, []), ("", [(0, 1)]), ("unread", None), ("odd spans", [None, (3, 3), (-1, 4), (50, 60), (0, None)])]
+    for number in range(40):
+        before, after = f"😀 {prose(number, 20)} you ", prose(100 + number, 20)
+        rows += [(f"{before}zqoof jyvv {after}", [(len(before), len(before) + 10)])] * 2
+        rows += [(f"{prose(200 + number, 20)} jyvv {prose(300 + number, 9)} zqoof {prose(400 + number, 9)}", [])]
+    model = fit_toxic_spans(with_clashing_columns(small_table(spark, rows, ANNOTATED)))
+    found = score_toxicity(documents(spark, ["so you zqoof jyvv there", "a jyvv and a zqoof too"]), model).collect()
+    assert [[(span.start, span.end) for span in row.toxic_spans] for row in found] == [[(7, 17)], []]
+    assert [row.score >= 0.5 for row in found] == [True, False]
+
+
+def test_without_annotations_nothing_is_toxic(spark):
+    model = fit_toxic_spans(small_table(spark, [], ANNOTATED))
+    assert score_toxicity(documents(spark, ["zqoof"]), model).first().score < 0.1
