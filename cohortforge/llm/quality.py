@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.batches import WORD, Runs, map_texts, number_pieces, once_per_worker, split_words
+from cohortforge.llm.corpus import row_key, whole_row
 from cohortforge.llm.shingles import MULTIPLIER, distinct, hash_words, roll
 from cohortforge.llm.vocabularies import Vocabulary, load_vocabulary
 from cohortforge.operators.joins import look_up_names
@@ -88,6 +89,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
     ).withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
 
 
+def drop_low_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns unchanged. Runs jobs when called.
+
+    Only the keys of rejected rows meet the texts. Ids may be null or repeated.
+    """
+    key = F.struct(row_key(), "lang")
+    judged = judge_quality(docs.select(key.alias("doc_id"), "lang", "text"), rules)
+    rejected = materialize(judged.where(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct())
+    return look_up_names(docs.select(key.alias("key"), whole_row()), rejected, "key", "left_anti").select("row.*")
+
+
 def measure_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, counts, ``script`` and ``measures``, in the order of ``measure_names``."""
     paths = list(rules.vocabulary_paths)

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 import sentencepiece
 
-from cohortforge.llm.quality import COUNTS, QualityRules, judge_quality
+from cohortforge.llm.quality import COUNTS, QualityRules, drop_low_quality, judge_quality
 from cohortforge.llm.queries import FERTILITY_VOCABULARIES, document_quality
 from cohortforge.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import documents, prose, sample_folder, sample_table, words_of
@@ -57,8 +57,16 @@ def test_bands_follow_language_and_fall_back_to_script(spark, rules):
     assert "piece_bpe_32k.byte_fallback_share" in next(row.reasons for row in found if row.doc_id == 100)
 
 
+def test_filter_tells_rows_apart_that_share_an_id_or_have_none(spark, rules):
+    good = [(1, prose(1, 30)), (1, prose(1, 30)), (None, prose(2, 30), "xx")]
+    docs = documents(spark, [*good, (1, "too short"), (None, None, "xx"), (2, ""), (3, "again " * 100_000)])
+    kept = drop_low_quality(docs.coalesce(1), rules)
+    assert kept.columns == docs.columns and Counter(kept.collect()) == Counter(documents(spark, good).collect())
+
+
 def test_empty_table(spark, rules):
     assert judge_quality(documents(spark, []), rules).isEmpty()
+    assert drop_low_quality(documents(spark, []), rules).isEmpty()
 
 
 def test_query_keeps_clean_documents_and_rejects_most_junk(spark):
