@@ -14,12 +14,13 @@ from cohortforge.llm.corpus import whole_row
 from cohortforge.operators.joins import look_up, look_up_names
 from cohortforge.sources.storage import materialize
 
+MAX_SHARE, MIN_PAGES = 0.05, 3
 SPACES = " \t\r\x0b\x0c"
 # A host's boilerplate is kept in buckets of about this many lines, so that testing a line stays cheap.
 LINES_PER_BUCKET = 256
 
 
-def drop_boilerplate(pages: DataFrame, max_share: float = 0.05, min_pages: int = 3) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Remove the lines of ``text`` that are on more than ``max_share`` of the pages of their ``host``.
 
     A line must also be on ``min_pages`` pages, which protects the content of very small sites. Lines
