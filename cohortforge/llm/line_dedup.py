@@ -7,7 +7,7 @@ shuffle, so neither a huge site nor a ubiquitous line gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.llm.corpus import whole_row
@@ -68,10 +68,9 @@ def _hash(line: Column) -> Column:
 
 def _bucketed(boilerplate: DataFrame) -> DataFrame:
     """One row per host. It is short on a site of any size: the lines of an average page, divided by the share."""
-    gathered = boilerplate.groupBy("host").agg(F.collect_list("line_hash").alias("hashes"))
-    buckets = F.ceil(F.array_size("hashes") / LINES_PER_BUCKET)
-    members = F.transform(
-        F.sequence(F.lit(0), buckets - 1),
-        lambda bucket: F.filter("hashes", lambda line_hash: F.pmod(line_hash, buckets) == bucket),
-    )
-    return gathered.select("host", members.alias("buckets"))
+    sized = boilerplate.withColumn("count", F.ceil(F.count("*").over(Window.partitionBy("host")) / LINES_PER_BUCKET))
+    by_bucket = sized.groupBy("host", "count", F.pmod("line_hash", "count").alias("bucket"))
+    filled = F.map_from_entries(F.collect_list(F.struct("bucket", "hashes"))).alias("filled")
+    gathered = by_bucket.agg(F.collect_list("line_hash").alias("hashes")).groupBy("host", "count").agg(filled)
+    buckets = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda bucket: F.try_element_at("filled", bucket))
+    return gathered.select("host", buckets.alias("buckets"))
