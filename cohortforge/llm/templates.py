@@ -26,6 +26,7 @@ import ast
 import operator
 import re
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -87,6 +88,15 @@ class Choice:
     otherwise: Expression
 
 
+@dataclass(frozen=True)
+class Shortcut:
+    """``first`` if its truth is ``decisive``, which is true for ``or`` and false for ``and``; otherwise ``rest``."""
+
+    decisive: bool
+    first: Expression
+    rest: Expression
+
+
 @dataclass(frozen=True)
 class Print:
     """Writes a value. Text between tags prints a constant."""
@@ -110,7 +120,7 @@ class Generation:
     body: Block
 
 
-Expression = Constant | Field | Call | Choice
+Expression = Constant | Field | Call | Choice | Shortcut
 Block = tuple[Print | Branch | Generation, ...]
 Turn = Mapping[str, Any]
 
@@ -241,9 +251,8 @@ def _parse_expression(source: str, constants: Mapping[str, Any], message: str |
             case ast.IfExp(condition, then, otherwise):
                 return Choice(convert(condition), convert(then), convert(otherwise))
             case ast.BoolOp(sign, [first, *others]):
-                rest = Call(bool, (convert(ast.BoolOp(sign, others) if others[1:] else others[0]),))
-                outcomes = (rest, Constant(False)) if isinstance(sign, ast.And) else (Constant(True), rest)
-                return Choice(convert(first), *outcomes)
+                rest = ast.BoolOp(sign, others) if others[1:] else others[0]
+                return Shortcut(isinstance(sign, ast.Or), convert(first), convert(rest))
         raise TemplateError(f"Templates cannot use {ast.unparse(node)!r} here.")
 
     try:
@@ -257,7 +266,7 @@ def _fold_expression(expression: Expression) -> Expression:
         case Call(function, arguments):
             arguments = tuple(map(_fold_expression, arguments))
             if not all(isinstance(argument, Constant) for argument in arguments):
-                return Call(function, arguments)
+                return _well_typed(Call(function, arguments))
             try:
                 return Constant(function(*(argument.value for argument in arguments)))
             except (TypeError, ZeroDivisionError) as error:
@@ -267,9 +276,24 @@ def _fold_expression(expression: Expression) -> Expression:
             if isinstance(condition, Constant):
                 return _fold_expression(then if condition.value else otherwise)
             return Choice(condition, _fold_expression(then), _fold_expression(otherwise))
+        case Shortcut(decisive, first, rest):
+            first = _fold_expression(first)
+            if isinstance(first, Constant):
+                return first if bool(first.value) == decisive else _fold_expression(rest)
+            return Shortcut(decisive, first, _fold_expression(rest))
     return expression
 
 
+def _well_typed(call: Call) -> Call:
+    """Try a call on one turn, so that mixing up texts and numbers fails here and not in the middle of a job."""
+    try:
+        with suppress(ZeroDivisionError):
+            _evaluator(call)(dict.fromkeys(MESSAGE_FIELDS, "text") | dict.fromkeys(LOOP_FIELDS, 1))
+    except TypeError as error:
+        raise TemplateError(f"Texts and numbers are mixed up: {error}") from error
+    return call
+
+
 def _fold_statement(statement: Print | Branch | Generation) -> Block:
     match statement:
         case Generation(body):
@@ -303,6 +327,9 @@ def _evaluator(expression: Expression) -> Callable[[Turn], Any]:
         case Choice():
             holds, then, otherwise = map(_evaluator, (expression.condition, expression.then, expression.otherwise))
             return lambda turn: then(turn) if holds(turn) else otherwise(turn)
+        case Shortcut(decisive):
+            first, rest = _evaluator(expression.first), _evaluator(expression.rest)
+            return lambda turn: value if bool(value := first(turn)) == decisive else rest(turn)
 
 
 def _writer(block: Block, escape: Callable[[str], str]) -> Writer:

@@ -38,6 +38,8 @@ def sha256(text: str) -> str:
         ("{% if loop.last %}a{% elif loop.index % 2 == 0 and not loop.first %}b{% else %}c{% endif %}", "b"),
         ("{{ 'x' if m.role in ['system', 'user'] or 1 > loop.index else m.text }}", "x"),
         ("{{ length(trim(m.text)) - 1 }}{{ -2 }}{{ name }}", "[1]-2N"),
+        ("{{ m.role or 'nobody' }}{{ loop.first or m.role and m.text }}{{ '' or name }}", "[user][ hi ]N"),
+        ("{{ loop.index - 2 and 4 % (loop.index - 2) }}", "[0]"),
     ],
 )
 def test_template_prints_constants_plainly_and_escapes_the_rest(body, expected):
@@ -57,6 +59,7 @@ def test_constants_and_dead_branches_are_folded_away():
     [
         *map(printed, ("m.__class__", "m.text.format", "open('x')", "'a' * 9", "x", "")),
         *map(printed, ("[c for c in 'a']", "(lambda: 1)()", "'%9999999d' % 1", "1 % 0")),
+        *map(printed, ("length(loop.index)", "m.text - 1", "m.role < 2", "m.text % 2")),
         *map(looped, ("{% if 1 %}", "{% endif %}", "{{ m.text", "{% include 'x' %}", looped(""))),
         "no loop",
         "{{ m.text }}" + looped(""),
