@@ -29,6 +29,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written, in milliseconds since 1970; None if it is not there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be half written."""
     file_system, location = _resolve(spark, path)
