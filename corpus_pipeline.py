@@ -17,6 +17,7 @@ from cohortforge.llm.mixing import mix_documents, repeating_weights
 from cohortforge.llm.packing import pack_documents
 from cohortforge.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, toxicity_model, training_packing
 from cohortforge.llm.toxicity import drop_toxic
+from cohortforge.sources import files
 from cohortforge.sources.storage import scratch_folder, write_table
 
 
@@ -63,15 +64,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
     Each result is stored as ``<stage>.parquet`` in ``output``, by default a shared scratch folder,
-    and the next stage reads it from there.
+    and the next stage reads it from there. With ``resume``, the stages that an earlier run over the
+    same tables finished in ``output`` are not run again.
     """
     output = output or scratch_folder(spark, "corpus")
+    finished = finished_stages(spark, output) if resume else []
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        result = write_table(stage(spark, docs, sf_dir), output, f"{name}.parquet")
+        if name not in finished:
+            write_table(stage(spark, docs, sf_dir), output, f"{name}.parquet")
         docs = read_corpus(spark, output, name)
-    return result
+    return spark.read.parquet(f"{output}/{STAGES[-1][0]}.parquet")
+
+
+def finished_stages(spark: SparkSession, output: str) -> list[str]:
+    """The leading stages whose results are whole. One that is older than its input is left over from another run."""
+    finished, input_written = [], 0
+    for name, _ in STAGES:
+        written = files.modified(spark, f"{output}/{name}.parquet/_SUCCESS")
+        if written is None or written < input_written:
+            break
+        finished.append(name)
+        input_written = written
+    return finished
