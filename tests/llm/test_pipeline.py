@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import prose, sample_folder
@@ -43,3 +46,23 @@ def test_empty_table_passes_through(spark, tmp_path):
     for table in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{sample_folder()}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    ran, failing = [], set()
+
+    def stage(name, spark, docs, sf_dir):
+        if name in failing:
+            raise ConnectionError(name)
+        ran.append(name)
+        return docs.where(docs.doc_id != "abc".index(name))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+    run = partial(corpus_pipeline.run, spark, sample_folder(), str(tmp_path))
+    expected = sorted(run(resume=True).collect())
+    failing.add("b")
+    with pytest.raises(ConnectionError):
+        run()
+    failing.clear()
+    assert sorted(run(resume=True).collect()) == expected == sorted(run(resume=True).collect())
+    assert ran == [*"abc", "a", *"bc"]
