@@ -33,6 +33,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SCRIPTS = ("Latin", "Arabic", "Cyrillic", "Devanagari", "Greek", "Han", "Hangul", "Hebrew", "Hiragana", "Thai")
 # Each measure, with the least room that its band leaves below and above the median; None for no limit.
 MEASURES = {"chars_per_token": (0.35, 0.6), "byte_fallback_share": (None, 0.05), "token_entropy": (0.75, None)}
+# The fewest texts whose quartiles a single outlier cannot move.
+QUARTILE_TEXTS = 5
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class QualityRules:
         min_words: A shorter text fails.
         max_repeat_percent: So does one with more of its words in repeated windows of eight.
         fence: A band reaches this many interquartile ranges beyond the quartiles.
-        min_texts: The texts that a language or script needs in a length class to have bands there.
+        min_texts: With fewer texts in a length class, a language or script borrows its bands there.
     """
 
     vocabulary_paths: Sequence[str]
@@ -66,17 +68,24 @@ def judge_quality(docs: DataFrame, rules: QualityRules) -> DataFrame:
     ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; ``base_failed`` by length or repetition;
     ``fertility``, a map of the measures; ``reasons``, the measures outside their bands; and ``kept``.
 
-    Bands come from all texts that did not fail, copies counting once. A text whose language is null
-    or has too few texts is held to its script's bands, and failing those to none. A value on the
-    edge of a band is inside. A null or wordless text counts 0 throughout. Repeated rows are each
-    judged, other columns are ignored, and an empty table gives an empty one.
+    Bands come from all texts that did not fail, copies counting once. Each of those texts is held to
+    the first of these that has enough texts:
+
+    1. The nearest length class of its language or script, starting with its own. The language wins ties.
+    2. Its language, and then its script, over all lengths. `QUARTILE_TEXTS` are enough for the script,
+       because ordinary prose in one script can lie far outside the bands of another.
+    3. The whole corpus in the nearest length class, and then over all lengths, however few its texts.
+
+    A value on the edge of a band is inside. A null or wordless text counts 0 throughout. Repeated rows
+    are each judged, other columns are ignored, and an empty table gives an empty one.
     """
     measured = materialize(measure_texts(docs, rules).withColumn("base_failed", _fails_base(rules)))
-    bands = materialize(_fit_bands(measured.where(~F.col("base_failed")), rules))
-    for group in ("lang", "script"):
-        own = bands.select("stratum", F.col("bands").alias(f"{group}_bands"))
-        measured = look_up_names(measured.withColumn("stratum", _stratum(group)), own, "stratum", "left")
-    band, names = F.coalesce("lang_bands", "script_bands"), F.lit(rules.measure_names).cast("array<string>")
+    length_class = F.floor(F.log2(F.col("n_words") + 1)).alias("length_class")
+    measured = measured.withColumn("stratum", F.struct("lang", "script", length_class))
+    fitted = _fit_bands(measured.where(~F.col("base_failed")), rules)
+    chosen = materialize(_choose_bands(measured.select("stratum").distinct(), fitted, rules))
+    measured = look_up_names(measured, chosen, "stratum", "left")
+    band, names = F.col("bands"), F.lit(rules.measure_names).cast("array<string>")
     reasons = F.filter(names, lambda _, place: ~F.col("measures")[place].between(band[place][0], band[place][1]))
     return measured.select(
         "doc_id",
@@ -115,15 +124,18 @@ def _fails_base(rules: QualityRules) -> Column:
     return (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
 
 
-def _stratum(group: str) -> Column:
-    """A language or script together with a length class; null for a null language."""
-    length_class = F.floor(F.log2(F.col("n_words") + 1)).cast("string")
-    return F.concat(F.lit(f"{group} "), length_class, F.lit(" "), F.col(group).cast("string"))
+def _groups() -> Column:
+    """A row for a stratum's language, its script and the corpus: the ``breadth`` 0, 1 or 2, and the ``group``."""
+    own = (F.concat(F.lit(f"{kind} "), F.col("stratum")[kind].cast("string")) for kind in ("lang", "script"))
+    return F.posexplode(F.array(*own, F.lit("corpus"))).alias("breadth", "group")
 
 
 def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Tukey's fences for each stratum. Rounding makes the exact quartiles a small histogram that tasks combine."""
-    texts = measured.select("lang", "script", *COUNTS, "measures").distinct()
+    """Tukey's fences for each group in each length class, and under a null class over all lengths.
+
+    Rounding makes the exact quartiles a small histogram that tasks combine.
+    """
+    texts = measured.select("stratum", *COUNTS, "measures").distinct()
     margins = list(MEASURES.values()) * len(rules.vocabulary_paths)
     bands = []
     for place, (below, above) in enumerate(margins):
@@ -132,9 +144,28 @@ def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         low = F.lit(-np.inf) if below is None else F.least(quartiles[0] - reach, quartiles[1] - below)
         high = F.lit(np.inf) if above is None else F.greatest(quartiles[2] + reach, quartiles[1] + above)
         bands.append(F.array(low, high))
-    strata = texts.select(F.explode(F.array(_stratum("lang"), _stratum("script"))).alias("stratum"), "measures")
-    fitted = strata.groupBy("stratum").agg(F.count("*").alias("texts"), F.array(*bands).alias("bands"))
-    return fitted.where(F.col("texts") >= rules.min_texts)
+    own_class = F.col("stratum.length_class")
+    members = texts.select("stratum", "measures", _groups()).where(F.col("group").isNotNull())
+    members = members.withColumn("length_class", F.explode(F.array(own_class, F.lit(None))))
+    return members.groupBy("group", "length_class").agg(
+        F.count("*").alias("texts"), F.median(own_class).alias("usual_class"), F.array(*bands).alias("bands")
+    )
+
+
+def _choose_bands(strata: DataFrame, fitted: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``bands`` that each ``stratum`` is held to, in the order that `judge_quality` gives."""
+    pooled, of_corpus = F.col("length_class").isNull(), F.col("group") == "corpus"
+    rare_script = F.col("group").startswith("script ") & (F.col("texts") >= QUARTILE_TEXTS)
+    usable = fitted.where((F.col("texts") >= rules.min_texts) | (pooled & (rare_script | of_corpus)))
+    shorter_by = F.col("usual_class") - F.col("stratum.length_class")
+    bands = []
+    for place, name in enumerate(rules.measure_names):
+        # Halving a text costs it up to a bit of entropy, which bands from longer texts must allow for.
+        allowance = F.greatest(shorter_by, F.lit(0)) if name.endswith(".token_entropy") else 0
+        bands.append(F.array(F.col("bands")[place][0] - allowance, F.col("bands")[place][1]))
+    order = F.struct(of_corpus, pooled, F.when(~pooled, F.abs(shorter_by)), "breadth", "length_class")
+    offers = strata.select("stratum", _groups()).join(usable, "group")
+    return offers.groupBy("stratum").agg(F.min_by(F.array(*bands), order).alias("bands"))
 
 
 def _measure(vocabularies: list[Vocabulary], texts: pa.Array) -> pa.Array:

@@ -30,6 +30,17 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def symbol_spam(words: int) -> str:
+    # Junk that is made up for the tests.
+    return " ".join(f"{word}🜁🜂" for word in prose(0, words).split())
+
+
+def rejected_by_bands(spark, rows, rules) -> set[int]:
+    found = judge_quality(documents(spark, rows).coalesce(1), rules).collect()
+    assert len(found) == len(rows) and not any(row.base_failed for row in found)
+    return {row.doc_id for row in found if not row.kept}
+
+
 def test_counts_and_fertility_equal_plain_python_on_odd_texts(spark, rules):
     draw, window = random.Random(0), prose(1, 15)
     pieces = ["a ", "a ", "b\n", "a\r\n", " \n", "é😀|", "\xa0", "\x0b"]
@@ -57,6 +68,36 @@ def test_bands_follow_language_and_fall_back_to_script(spark, rules):
     assert "piece_bpe_32k.byte_fallback_share" in next(row.reasons for row in found if row.doc_id == 100)
 
 
+@pytest.mark.parametrize("clean_texts", [10, 40], ids=["all lengths", "nearest length"])
+def test_very_long_junk_among_short_clean_texts_is_rejected(spark, rules, clean_texts):
+    rows = [(number, prose(number, 80), "xx") for number in range(clean_texts)]
+    rows += [(100, symbol_spam(5_000), "xx"), (101, symbol_spam(9_000), None), (102, prose(102, 5_000), "xx")]
+    assert rejected_by_bands(spark, rows, rules) == {100, 101}
+
+
+def test_bands_are_borrowed_from_the_nearest_length(spark, rules):
+    rows = [(number, prose(number, 25 if number < 25 else 600), "xx") for number in range(50)]
+    # Made up for the test: about as varied as the short texts, which is too little for its length.
+    monotonous = " ".join(random.Random(0).choices(prose(0, 25).split(), k=2_000))
+    assert rejected_by_bands(spark, [*rows, (100, monotonous, "xx")], rules) == {100}
+
+
+@pytest.mark.parametrize("clean_texts", [10, 40], ids=["all lengths", "nearest length"])
+def test_short_text_among_long_ones_is_not_rejected_for_being_short(spark, rules, clean_texts):
+    rows = [(number, prose(number, 2_000), "xx") for number in range(clean_texts)]
+    rows += [(100, symbol_spam(25), "xx"), (101, prose(101, 25), "xx")]
+    assert rejected_by_bands(spark, rows, rules) == {100}
+
+
+def test_rare_script_is_held_to_its_own_texts_and_a_lone_text_to_the_corpus(spark, rules):
+    greek = "αβγδεζηθικλμ"
+    rows = [(number, prose(number, 80), "xx") for number in range(40)]
+    rows += [(number, prose(number, 80, greek), "el") for number in range(40, 46)]
+    # Both texts are damaged on purpose, for the test.
+    rows += [(100, prose(100, 80, greek).replace(" ", "🜁🜂 "), "el"), (101, prose(101, 80, "ᚠᚢᚦ🜁🜂"), None)]
+    assert rejected_by_bands(spark, rows, rules) == {100, 101}
+
+
 def test_filter_tells_rows_apart_that_share_an_id_or_have_none(spark, rules):
     good = [(1, prose(1, 30)), (1, prose(1, 30)), (None, prose(2, 30), "xx")]
     docs = documents(spark, [*good, (1, "too short"), (None, None, "xx"), (2, ""), (3, "again " * 100_000)])
