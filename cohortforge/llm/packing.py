@@ -5,6 +5,7 @@ the longest down, and the gaps of their windows are filled with documents from s
 windows of a tier are then grouped into training steps whose devices get equal attention work.
 
 Documents are packed where they are read, in pools of about a million tokens, so nothing is shuffled.
+Windows that do not fill a step wait for the task's next pool.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -60,7 +61,19 @@ class Piece(NamedTuple):
     start: int
 
 
-Window = list[Piece]
+class Excerpt(NamedTuple):
+    """A piece with its document's keys and a copy of its token ids, so that it can outlast its pool."""
+
+    doc_id: int | None
+    row_id: int
+    start: int
+    length: int
+    doc_tokens: int
+    ids: bytes
+
+
+Window = list[Piece] | list[Excerpt]
+Step = list[tuple[int, Window]]
 
 
 def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
@@ -69,7 +82,8 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     A piece has its document's ``doc_id`` and ``doc_tokens``, its ``start`` and ``length`` there, its
     ``ids`` as little-endian 32-bit numbers, and its ``offset`` in sequence ``sequence_id``. The
     sequence has a ``tier`` and runs on ``device`` in step ``step_id``. Every sequence fills its tier
-    exactly, but for the last one of each pool.
+    exactly, but for the last one of each pool. Every step gives all devices their full number of
+    sequences, but for a task's last step of each tier.
 
     A null or empty text is the end token alone, and a text beyond the longest tier is cut. Repeated
     rows and null ids are packed like any other, and ``row_id`` tells them apart. Other columns are
@@ -80,17 +94,21 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").sortWithinPartitions(F.xxhash64("doc_id", "text"))
     tokenizer = once_per_worker(docs.sparkSession, lambda: load_tokenizer(packing.tokenizer_path))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_ids = step_ids = None
+    def pools(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, list[Window]]]:
         for batch in batches:
-            if sequence_ids is None:
-                # A task's first row id opens a range of numbers that no other task uses.
-                first = batch["row_id"][0].as_py()
-                sequence_ids, step_ids = count(first), count(first)
             for pool in text_slices(batch["text"], POOL_BYTES):
                 ids, bounds = tokenizer()(batch["text"][pool].fill_null(""))
                 ended = Runs(np.insert(ids, bounds[1:], packing.end_id).astype("<u4"), bounds + np.arange(len(bounds)))
-                yield _pack_pool(batch[pool], ended, packing, sequence_ids, step_ids)
+                yield _pack_pool(batch[pool], ended, packing.tiers)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (batch := next(batches, None)) is None:
+            return
+        # A task's first row id opens a range of numbers that no other task uses.
+        first = batch["row_id"][0].as_py()
+        sequence_ids, step_ids = count(first), count(first)
+        for steps in filter(None, _steps_across(pools(chain([batch], batches)), packing)):
+            yield _piece_rows(steps, sequence_ids, step_ids)
 
     return ordered.withColumn("row_id", F.monotonically_increasing_id()).mapInArrow(pack, PIECES)
 
@@ -145,7 +163,7 @@ def attention_cost(window: Window) -> int:
     return sum(piece.length**2 for piece in window)
 
 
-def balance_steps(windows: list[Window], devices: int, per_device: int) -> Iterator[list[tuple[int, Window]]]:
+def balance_steps(windows: list[Window], devices: int, per_device: int) -> Iterator[Step]:
     """Group one tier's windows into steps of like cost, and deal each step to the devices back and forth."""
     ordered = sorted(windows, key=attention_cost, reverse=True)
     turns = [*range(devices), *reversed(range(devices))] * per_device
@@ -153,21 +171,42 @@ def balance_steps(windows: list[Window], devices: int, per_device: int) -> Itera
         yield list(zip(turns, ordered[start : start + devices * per_device]))
 
 
-def _pack_pool(
-    rows: pa.RecordBatch, tokens: Runs, packing: Packing, sequence_ids: Iterator[int], step_ids: Iterator[int]
-) -> pa.RecordBatch:
-    documents = list(tokens.each())
-    owners, numbers, ids = [], [], []
-    for tier, windows in fill_windows(tokens.lengths.tolist(), packing.tiers).items():
-        for step, step_id in zip(balance_steps(windows, packing.devices, packing.tiers[-1] // tier), step_ids):
-            for (device, window), sequence_id in zip(step, sequence_ids):
-                offset = 0
-                for length, document, start in window:
-                    whole = documents[document]
-                    owners.append(document)
-                    numbers.append((start, length, len(whole), sequence_id, offset, tier, step_id, device))
-                    ids.append(whole[start : start + length].tobytes())
-                    offset += length
-    keys = rows.select(["doc_id", "row_id"]).take(owners)
-    columns = [*keys.columns, *np.array(numbers).T, pa.array(ids, pa.binary())]
+def _pack_pool(rows: pa.RecordBatch, tokens: Runs, tiers: Sequence[int]) -> dict[int, list[Window]]:
+    documents = list(zip(rows["doc_id"].to_pylist(), rows["row_id"].to_pylist(), tokens.each()))
+
+    def excerpt(length: int, document: int, start: int) -> Excerpt:
+        doc_id, row_id, whole = documents[document]
+        return Excerpt(doc_id, row_id, start, length, len(whole), whole[start : start + length].tobytes())
+
+    filled = fill_windows(tokens.lengths.tolist(), tiers)
+    return {tier: [[excerpt(*piece) for piece in window] for window in windows] for tier, windows in filled.items()}
+
+
+def _steps_across(pools: Iterator[dict[int, list[Window]]], packing: Packing) -> Iterator[list[tuple[int, Step]]]:
+    """The full steps that each pool completes, with their tiers, and at the end the one step that a tier has left."""
+    unfinished: dict[int, Step] = {}
+    for pool in pools:
+        full = []
+        for tier, windows in pool.items():
+            per_device = packing.tiers[-1] // tier
+            carried = [window for _, window in unfinished.pop(tier, [])]
+            for step in balance_steps(carried + windows, packing.devices, per_device):
+                if len(step) == packing.devices * per_device:
+                    full.append((tier, step))
+                else:
+                    unfinished[tier] = step
+        yield full
+    yield list(unfinished.items())
+
+
+def _piece_rows(steps: list[tuple[int, Step]], sequence_ids: Iterator[int], step_ids: Iterator[int]) -> pa.RecordBatch:
+    rows = []
+    for (tier, step), step_id in zip(steps, step_ids):
+        for (device, window), sequence_id in zip(step, sequence_ids):
+            offset = 0
+            for piece in window:
+                rows.append((*piece[:-1], sequence_id, offset, tier, step_id, device, piece.ids))
+                offset += piece.length
+    *numbers, ids = zip(*rows)
+    columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(ids, pa.binary())]
     return pa.record_batch(columns, [field.split()[0] for field in PIECES.split(",")])

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cohortforge.llm import vocabularies
+from cohortforge.llm.batches import TRANSFER_SETTING
 from cohortforge.llm.packing import (
     Packing,
     assemble_sequences,
@@ -80,6 +81,21 @@ def test_odd_rows_come_back_from_their_sequences(spark):
         assert ids == [*tokenizer.encode(dict(rows)[doc_id] or "", add_special_tokens=False).ids, 1]
 
 
+def test_steps_are_filled_across_the_pools_of_a_task(spark):
+    session, packing = spark.newSession(), training_packing()
+    # A pool never spans two transfers, so small transfers make many pools.
+    session.conf.set(TRANSFER_SETTING, 20_000)
+    texts = [prose(number, words) for number, words in enumerate(random.Random(0).choices([40, 90, 250, 900], k=400))]
+    pieces = pack_documents(documents(session, texts).coalesce(1), packing).toPandas()
+    assert set(pieces.tier) == set(packing.tiers) and pieces.groupby("step_id").tier.nunique().max() == 1
+    for tier, own in pieces.groupby("tier"):
+        sequences = own.groupby(["step_id", "device"]).sequence_id.nunique().unstack(fill_value=0).to_numpy()
+        assert sequences.shape[1] == packing.devices and (sequences[:-1] == packing.tiers[-1] // tier).all()
+    restored = pieces.sort_values("start").groupby("doc_id").ids.agg(b"".join)
+    encodings = Tokenizer.from_file(packing.tokenizer_path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in restored] == [[*encoding.ids, 1] for encoding in encodings]
+
+
 def test_task_that_gets_its_rows_in_another_order_packs_them_alike(spark):
     rows = [(number, prose(number % 5, 90)) for number in range(40)]
     one, other = (pack_documents(documents(spark, own).coalesce(1), training_packing()) for own in (rows, rows[::-1]))
