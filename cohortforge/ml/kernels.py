@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 BLOCK_CELLS = 2**22
 # Variances of a Gaussian below this share of the mixture's largest are rounding noise.
 VARIANCE_FLOOR = 1e-12
+EPSILON = sys.float_info.epsilon
 
 # Tasks receive this module with their closures, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -103,6 +104,34 @@ def posteriors(points: np.ndarray, weights: np.ndarray, means: np.ndarray, covar
     return shares / shares.sum(axis=1, keepdims=True)
 
 
+def whitening(weights: np.ndarray, means: np.ndarray, covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per Gaussian, the matrix that takes ``(1, point)`` to standard scores, and the log of its weighted peak.
+
+    Axes along which a Gaussian does not vary are left out of both.
+    """
+    variances, axes = np.linalg.eigh(covariances)
+    width = means.shape[1]
+    varies = variances > EPSILON * width * np.maximum(variances[:, -1:], 0.0)
+    variances = np.where(varies, variances, 1.0)
+    scales = axes.transpose(0, 2, 1) * (varies / np.sqrt(variances))[:, :, None]
+    peaks = np.log(weights) - (width * np.log(2 * np.pi) + np.log(variances).sum(axis=1)) / 2
+    return np.concatenate([-scales @ means[:, :, None], scales], axis=2), peaks
+
+
+def expected_moments(whiteners: np.ndarray, peaks: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The log-likelihood of the columns ``(1, point)``, then their outer products summed by each Gaussian's share.
+
+    Every density is raised by `EPSILON`, so that no Gaussian is left without any weight.
+    """
+    scores = whiteners @ block
+    logs = peaks[:, None] - np.einsum("kip,kip->kp", scores, scores) / 2
+    largest = np.maximum(logs.max(axis=0), np.log(EPSILON))
+    densities = np.exp(logs - largest) + EPSILON * np.exp(-largest)
+    totals = densities.sum(axis=0)
+    moments = [(block * shares) @ block.T for shares in densities / totals]
+    return np.append((largest + np.log(totals)).sum(), moments)
+
+
 def to_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     """A column of equally long arrays as a matrix."""
     return arrays.flatten().to_numpy().reshape(len(arrays), width)

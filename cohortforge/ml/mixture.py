@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.ml.kernels import posteriors, to_arrays, to_matrix, to_structs
-from cohortforge.ml.settings import DEFAULTS, Settings
+from cohortforge.ml.kernels import expected_moments, posteriors, to_arrays, to_matrix, to_structs, whitening
+from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
 from cohortforge.sources.tables import small_table
 
 MIXTURE_SCHEMA = "cluster_id int, component int, other_component int, weight double, mean double, covariance double"
 SMALLEST_SCORE = 1e-10
+# Each Gaussian starts with the mean and variances of this many drawn points.
+STARTING_POINTS = 5
+# The arithmetic on so many points stays within a processor's cache.
+POINTS_PER_BLOCK = 2_500
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,16 +59,55 @@ class Mixture:
 def fit_mixture(points: DataFrame, settings: Settings = DEFAULTS) -> Mixture:
     """Fit the mixture to the ``point`` column by expectation-maximisation.
 
-    With few distinct patients, the last components hold nothing but rounding noise. Spark's
-    eigensolver can fail on the covariances of such scores, so they are set to 0.
+    The start, the steps and the stopping rule are those of Spark ML's mixture, which takes one point
+    at a time and has every task decompose the covariances. Here they are decomposed once per step,
+    and each task adds up the moments of its points in blocks and returns only those sums.
     """
-    estimator = GaussianMixture(
-        k=settings.clusters, maxIter=settings.mixture_iterations, tol=settings.mixture_tolerance, seed=settings.seed
-    )
-    denoised = F.transform("point", lambda score: F.when(F.abs(score) < SMALLEST_SCORE, 0.0).otherwise(score))
-    model = estimator.fit(points.select(array_to_vector(denoised).alias("features")))
-    return Mixture(
-        weights=np.array(model.weights),
-        means=np.array([gaussian.mean.toArray() for gaussian in model.gaussians]),
-        covariances=np.array([gaussian.cov.toArray() for gaussian in model.gaussians]),
-    )
+    mixture, likelihood = _starting_mixture(points, settings), -np.inf
+    clusters, width = mixture.means.shape
+    blocks = _blocks(points, width).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(settings.mixture_iterations):
+            gaussians = whitening(mixture.weights, mixture.means, mixture.covariances)
+            sums = blocks.map(partial(expected_moments, *gaussians)).reduce(np.add)
+            mixture = _from_moments(sums[1:].reshape(clusters, width + 1, width + 1))
+            if abs(sums[0] - likelihood) <= settings.mixture_tolerance:
+                break
+            likelihood = sums[0]
+    finally:
+        blocks.unpersist()
+    return mixture
+
+
+def _starting_mixture(points: DataFrame, settings: Settings) -> Mixture:
+    # The JVM's sampler draws the points that Spark ML draws for this seed, and passes no others to Python.
+    drawn = points.select("point")._jdf.javaRDD().takeSample(True, settings.clusters * STARTING_POINTS, settings.seed)
+    require_patients(len(drawn), 1)
+    groups = np.array([list(row.getList(0)) for row in drawn]).reshape(settings.clusters, STARTING_POINTS, -1)
+    groups[np.abs(groups) < SMALLEST_SCORE] = 0.0
+    covariances = np.array([np.diag(variances) for variances in groups.var(axis=1)])
+    return Mixture(np.full(settings.clusters, 1 / settings.clusters), groups.mean(axis=1), covariances)
+
+
+def _blocks(points: DataFrame, width: int) -> RDD:
+    """All points as the columns ``(1, point)`` of small matrices.
+
+    With few distinct patients, the last components hold nothing but rounding noise, which is set to 0.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = np.vstack([np.ones(len(batch)), to_matrix(batch["point"], width).T])
+            columns[np.abs(columns) < SMALLEST_SCORE] = 0.0
+            for first in range(0, len(batch), POINTS_PER_BLOCK):
+                yield pa.record_batch({"block": [columns[:, first : first + POINTS_PER_BLOCK].tobytes()]})
+
+    packed = points.select("point").mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(width + 1, -1))
+
+
+def _from_moments(moments: np.ndarray) -> Mixture:
+    sizes = moments[:, 0, 0]
+    averages = (moments + moments.transpose(0, 2, 1)) / (2 * sizes[:, None, None])
+    means = averages[:, 0, 1:]
+    return Mixture(sizes / sizes.sum(), means, averages[:, 1:, 1:] - means[:, :, None] * means[:, None, :])
