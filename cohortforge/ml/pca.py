@@ -56,7 +56,10 @@ class Projection:
             return [*(score * F.col("loadings")[place] for place in range(components)), score * score]
 
         table = self.features.table.select("feature", "mean", "std", "loadings")
-        sums = patient_sums(patients, table if self.features.copy is None else F.broadcast(table), terms)
+        if self.features.copy is not None:
+            # A patient's rows lie in many tasks, and their partial sums would be far wider than the rows.
+            patients, table = Patients(patients.rows.repartition("patient_id"), patients.facts), F.broadcast(table)
+        sums = patient_sums(patients, table, terms)
         length = F.sqrt(F.greatest(F.col("sums")[components], F.lit(0.0)))
         return sums.withColumns({"point": F.slice("sums", 1, components), "scaled_length": length}).drop("sums")
 

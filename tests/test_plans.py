@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.ml.correlation import correlations
+from cohortforge.ml.pca import fit_projection
 from cohortforge.ml.scaling import fit_scaling
 from cohortforge.operators import joins
 from cohortforge.operators.events import count_diagnoses
@@ -121,6 +122,12 @@ def test_correlations_read_the_patients_once(as_if_large, usual):
     assert plan_of(correlations(patients, fit_scaling(patients))).count("ReadSchema: struct<patient_id") == 1
 
 
+def test_scoring_shuffles_plain_rows_and_no_partial_sums(as_if_large, odd):
+    patients = Patients(features.patient_features(as_if_large, odd)).stored()
+    plan = plan_of(fit_projection(patients).apply(patients), "simple")
+    assert re.findall(r"Exchange hashpartitioning\(.*\), (\w+)", plan) == ["REPARTITION_BY_COL"]
+
+
 def test_top_features_are_not_shuffled_by_their_few_runs(as_if_large, usual):
     assert not re.search(r"hashpartitioning\(run_id#\w+, \d", plan_of(scoring.cluster_top_features(as_if_large, usual)))
 
