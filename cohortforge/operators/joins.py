@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 ALL_PARTITIONS = 2**31 - 1
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_SALT = 1_000
+# A sieve has a 64-bit word for every few keys. At its largest size, more keys only make it coarser.
+KEYS_PER_WORD, MAX_SIEVE_WORDS = 8, 2**21
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -33,6 +35,21 @@ def look_up_names(rows: DataFrame, names: DataFrame, on: str | list[str], how: s
     return rows.join(F.broadcast(names), on, how) if size <= MAX_BROADCAST_BYTES else look_up(rows, names, on, how)
 
 
+def sieve(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows with one of the keys, and for a few others. Runs a job when called.
+
+    The keys, which must be cheap to read, are broadcast as a Bloom filter of bounded size. Rows
+    that are not flagged can stay out of the shuffle of an exact join.
+    """
+    code = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    words = min(keys.agg(F.approx_count_distinct(code)).first()[0] // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    word = F.shiftrightunsigned("_code", 12) % words
+    bits = F.expr("shiftleft(1L, int(_code & 63)) | shiftleft(1L, int(shiftright(_code, 6) & 63))")
+    held = keys.select(code.alias("_code")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    met = rows.withColumn("_code", code).join(F.broadcast(held), word == F.col("_word"), "left")
+    return met.select(*rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias(flag))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner-join distinct rows to a lookup, spreading each key over tasks by its number of rows.
 

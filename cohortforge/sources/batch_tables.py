@@ -13,12 +13,13 @@ from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortforge.errors import BatchOrderError
+from cohortforge.operators.joins import sieve
 from cohortforge.sources import files
-from cohortforge.sources.storage import Store, cached, write_table
+from cohortforge.sources.storage import COMPACT, Store, cached, write_table
 from cohortforge.sources.tables import small_table
 
 BATCHES_PER_SNAPSHOT = 16
@@ -51,7 +52,7 @@ class AppendTable:
 
     def replace(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a batch in place of any earlier attempt, for batches that no one reads yet."""
-        write_table(rows, self.path, f"batch={batch}", partition_by)
+        write_table(rows, self.path, f"batch={batch}", partition_by, **COMPACT)
         files.touch(self.spark, f"{self.path}/_finished/{batch}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -88,6 +89,7 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, by: str):
         self.spark = spark
         self.path = path
+        self._by = by
         self._slot = F.pmod(F.xxhash64(by), SLOTS).cast("int").alias("slot")
         stored = f"{schema}, slot int, bucket int"
         self._tables = {kind: AppendTable(spark, f"{path}/{kind}", stored) for kind in ("changes", "snapshots")}
@@ -111,7 +113,7 @@ class BucketedTable:
 
     def rows(self, batches: Sequence[int], near: DataFrame | None = None) -> DataFrame:
         """The rows of all batches up to some one; with ``near``, at least those with its keys. Runs a job then."""
-        return self._read(self._parts(batches), near).drop("batch")
+        return self._read(self._parts(batches), None if near is None else near.select(self._by)).drop("batch")
 
     def compact(self, batches: Sequence[int], fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Snapshot the buckets that have changed often, as of the last of all batches so far."""
@@ -122,12 +124,13 @@ class BucketedTable:
             self._write("snapshots", batches[-1], fold(self._read(due)).drop("batch"))
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        rows = rows.select("*", self._slot).withColumn("bucket", F.col("slot") % self.buckets)
+        rows = rows.withColumn("bucket", self._slot % self.buckets)
         # Rebalancing also splits the bucket of a hot key, but stateful streams turn it off.
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         dealt = rows.hint("rebalance", "bucket") if adaptive else rows.repartition("bucket")
         self._listed.pop((kind, batch), None)
-        self._tables[kind].replace(batch, dealt.sortWithinPartitions("bucket", "slot"), partition_by=["bucket"])
+        ordered = dealt.select("*", self._slot).sortWithinPartitions("bucket", "slot")
+        self._tables[kind].replace(batch, ordered, partition_by=["bucket"])
 
     def _folders(self, kind: str, batch: int) -> list[_Part]:
         if (kind, batch) not in self._listed:
@@ -147,7 +150,7 @@ class BucketedTable:
         return {*newest.values(), *(part for part in changes if part.batch > covered[part.bucket])}
 
     def _read(self, parts: Collection[_Part], near: DataFrame | None = None) -> DataFrame:
-        wanted = "true"
+        wanted, slots = "true", ()
         if parts and near is not None:
             slots = near.select(self._slot).distinct().toArrow()["slot"].to_numpy()
             touched = set((slots % self.buckets).tolist())
@@ -160,7 +163,8 @@ class BucketedTable:
         rows = self._tables["changes"].read_folders(folders["changes"])
         if folders["snapshots"]:
             rows = rows.unionByName(self._tables["snapshots"].read_folders(folders["snapshots"]))
-        return rows.where(wanted).drop("slot", "bucket")
+        rows = rows.where(wanted).drop("slot", "bucket")
+        return sieve(rows, near, "_near").where("_near").drop("_near") if len(slots) > MAX_NAMED_SLOTS else rows
 
 
 class KeyedTable(BucketedTable):
@@ -198,18 +202,22 @@ class KeyedTable(BucketedTable):
             self.upsert(batch, combine(rows))
         elif self.accepts(batch):
             with cached(rows):
-                stored = self.read(matching=rows.select(*self.key)).select(*rows.columns)
-                self.upsert(batch, combine(rows.union(stored)))
+                self.upsert(batch, combine(self._with_stored(rows)))
 
     def merge_and_read(
         self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], store: Store
     ) -> DataFrame:
-        """`merge`, returning all rows that share the key's first column with a new one. One read serves both."""
+        """`merge`, returning all rows that share the key's first column with a new one.
+
+        Only the changed keys take part in the merge. The result is shuffled once, by that column,
+        and any grouping that includes the column can reuse this.
+        """
         rows = store(rows)
-        stored = self.read(as_of=batch - 1, matching=rows.select(self.key[0])).select(*rows.columns)
-        current = store(combine(rows.union(stored)))
-        self.upsert(batch, current.join(rows, self.key, "left_semi"))
-        return current
+        if self.accepts(batch):
+            self.upsert(batch, combine(self._with_stored(rows)))
+        touched = store(rows.select(self._by).distinct())
+        versions = self._read(self._parts(self.batches(batch)), near=touched)
+        return self._newest(versions.join(touched.hint("shuffle_hash"), self._by, "left_semi"))
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after batch ``as_of``.
@@ -229,6 +237,15 @@ class KeyedTable(BucketedTable):
         old = F.max_by(column, F.when(F.col("batch") <= as_of, F.col("batch")))
         return self._newest(versions, **{f"old_{column}": old})
 
+    def _with_stored(self, rows: DataFrame) -> DataFrame:
+        """New rows and the current rows of their keys, from one shuffle that a grouping by key can reuse."""
+        versions = self._read(self._parts(self.batches()), near=rows.select(*self.key))
+        both = rows.unionByName(versions.select(*rows.columns, "batch"), allowMissingColumns=True)
+        is_new, same_key = F.col("batch").isNull(), Window.partitionBy(*self.key)
+        is_current = F.col("batch") == F.max("batch").over(same_key)
+        wanted = is_new | (is_current & F.max(is_new).over(same_key))
+        return both.withColumn("_wanted", wanted).where("_wanted").select(*rows.columns)
+
     def _newest(self, versions: DataFrame, **extra: Column) -> DataFrame:
         columns = versions.drop("batch").columns
         values = {column: F.max_by(column, "batch") for column in columns if column not in self.key} | extra

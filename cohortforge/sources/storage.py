@@ -14,18 +14,20 @@ from cohortforge.errors import MissingInputError, NoSharedFolderError
 from cohortforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writer options for long tables that are mostly ids, which the default codec hardly shrinks.
+COMPACT = {"compression": "zstd"}
 
 Store = Callable[[DataFrame], DataFrame]
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Store rows as the Parquet table ``folder/name`` and return the stored table.
 
     The table replaces its earlier or unfinished version, so a job that is run again never
     doubles rows. Nothing else in ``folder`` is touched.
     """
     path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -37,12 +39,12 @@ def read_stored(spark: SparkSession, folder: str, name: str, schema: str | None
     return (spark.read.schema(schema) if schema else spark.read).parquet(f"{folder}/{name}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute rows once into a scratch table, for a result that several jobs read.
 
     Readers get column pruning, and the planner gets the table's true size.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "table"), "rows")
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"), "rows", **options)
 
 
 @contextmanager

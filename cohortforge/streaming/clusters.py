@@ -114,7 +114,7 @@ class OnlineKMeans:
 
     def _fit(self, past: Feeds) -> None:
         self.features.apply(0, past)
-        patients = Patients(merge_features(self.features.table.read(as_of=0))).stored()
+        patients = Patients(merge_features(self.features.table.read(as_of=0).repartition("patient_id"))).stored()
         if not ClusterModel.is_saved(self.spark, f"{self.folder}/model"):
             _save_kmeans_model(patients, f"{self.folder}/model", self.settings)
         model = ClusterModel.load(self.spark, f"{self.folder}/model")
