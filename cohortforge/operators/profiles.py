@@ -76,15 +76,25 @@ def paired_patients(
     """Labelled patients with all features and with the candidates only, stored by one pass."""
     marked = mark_candidates(events, candidates, families)
     everyone = _labelled(marked, criteria, value=F.lit(True), candidate_value=F.col("listed")).stored()
-    return everyone, replace(everyone, rows=everyone.rows.withColumn("value", F.col("candidate_value")))
+    needed = everyone.rows.where(F.col("candidate_value").isNotNull() | (F.col("flags") > 0))
+    return everyone, replace(everyone, rows=needed.withColumn("value", F.col("candidate_value")))
 
 
 def _labelled(events: DataFrame, criteria: Criteria, **values: Column) -> Patients:
     """Per patient and name: the evidence, and under each given name the value of the events that meet its condition."""
-    evidence = Evidence.of_columns().merged()
+    shown, merged = Evidence.of_event(criteria), Evidence.of_columns().merged()
+    # Every column takes eight bytes in a shuffle, so the flags travel as the bits of one number.
+    bits = {name: 1 << place for place, name in enumerate(shown.flags())}
+    flags = sum(flag.cast("int") * bits[name] for name, flag in shown.flags().items())
+    times = [name for name in Evidence._fields if name not in bits]
     rows = (
-        events.select("*", *Evidence.of_event(criteria).columns())
+        events.withColumns({"flags": flags, **{name: getattr(shown, name) for name in times}})
         .groupBy("patient_id", F.col("name").alias("feature"))
-        .agg(*evidence.columns(), *(feature_value(counts).alias(name) for name, counts in values.items()))
+        .agg(
+            F.bit_or("flags").alias("flags"),
+            *(getattr(merged, name).alias(name) for name in times),
+            *(feature_value(counts).alias(name) for name, counts in values.items()),
+        )
     )
+    evidence = merged._replace(**{name: F.bit_or("flags").bitwiseAND(bit) > 0 for name, bit in bits.items()})
     return Patients(rows, {"label": evidence.label()})
