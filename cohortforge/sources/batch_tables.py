@@ -233,9 +233,15 @@ class KeyedTable(BucketedTable):
 
     def read_with_old(self, column: str, as_of: int) -> DataFrame:
         """The current rows, with ``old_<column>`` as it was after an earlier batch; null for a newer key."""
-        versions = self._read(self._parts(self.batches()) | self._parts(self.batches(as_of)))
-        old = F.max_by(column, F.when(F.col("batch") <= as_of, F.col("batch")))
-        return self._newest(versions, **{f"old_{column}": old})
+        parts = self._parts(self.batches()) | self._parts(self.batches(as_of))
+        oldest = {part.bucket: part for part in sorted(parts, key=lambda part: (-part.batch, part.kind))}.values()
+        later = self._read(parts.difference(oldest))
+        # A key that is only in its bucket's oldest folder has one version, and needs no shuffle.
+        first = sieve(self._read(oldest), later.select(*self.key), "_again")
+        versions = first.where("_again").drop("_again").union(later)
+        is_old, old = F.col("batch") <= as_of, f"old_{column}"
+        unchanged = first.where("NOT _again").withColumn(old, F.when(is_old, F.col(column))).drop("batch", "_again")
+        return self._newest(versions, **{old: F.max_by(column, F.when(is_old, F.col("batch")))}).union(unchanged)
 
     def _with_stored(self, rows: DataFrame) -> DataFrame:
         """New rows and the current rows of their keys, from one shuffle that a grouping by key can reuse."""

@@ -49,3 +49,17 @@ def test_merge_returns_whole_owners_without_storing_them_again(spark, table, mon
         assert_same_rows(table.merge_and_read(3, new, added, store), expected.join(new, "owner", "left_semi"))
     assert_same_rows(table.read(), expected)
     assert max(stored_sizes) == table.changes(3).count() == new.count()
+
+
+def test_comparison_groups_only_the_keys_that_may_have_changed(spark, table, monkeypatch):
+    first, new, grouped, newest = table.read(), counts(spark, 30_000, 42_000, 7), [], table._newest
+    table.merge(2, new, added)
+
+    def watched(versions: DataFrame, **extra) -> DataFrame:
+        grouped.append(versions.count())
+        return newest(versions, **extra)
+
+    monkeypatch.setattr(table, "_newest", watched)
+    expected = added(first.union(new)).join(first.withColumnRenamed("count", "old_count"), KEY, "left")
+    assert_same_rows(table.read_with_old("count", as_of=1), expected)
+    assert sum(grouped) < OWNERS * ITEMS / 4
