@@ -18,7 +18,7 @@ from cohortforge.functions.times import parse_utc_time
 from cohortforge.session import run_together
 from cohortforge.sources import files
 from cohortforge.sources.csv_splits import DAMAGE, CsvFiles
-from cohortforge.sources.storage import scratch_folder, write_table
+from cohortforge.sources.storage import COMPACT, scratch_folder, write_table
 from cohortforge.sources.tables import SCHEMAS, read_table
 
 # The columns without which a feed cannot be loaded.
@@ -109,7 +109,7 @@ def parse_csv_feeds(
 
     def parse(feed: str) -> tuple[DataFrame, DataFrame]:
         rows = scan_csv_feed(spark, f"{source}/{layout.file_of(feed)}", feed, layout.line_end, whole)
-        stored, flaw = write_table(rows, copies, f"{feed}.parquet"), F.col(DAMAGE)
+        stored, flaw = write_table(rows, copies, f"{feed}.parquet", **COMPACT), F.col(DAMAGE)
         sound = stored.where(flaw["reason"].isNull() | (flaw["reason"] == UNREADABLE_TIME)).drop(DAMAGE)
         base_name = PurePosixPath(layout.file_of(feed)).name.partition(".")[0]
         sound.createOrReplaceTempView(f"`{base_name}`")
