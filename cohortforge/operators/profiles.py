@@ -14,7 +14,7 @@ from cohortforge.operators.events import FAMILIES
 from cohortforge.operators.features import feature_value, mark_candidates
 from cohortforge.operators.joins import by_patient
 from cohortforge.operators.phenotype import Evidence
-from cohortforge.sources.storage import materialize
+from cohortforge.sources.storage import COMPACT, materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,7 +39,7 @@ class Patients:
 
     def stored(self) -> Patients:
         """The same patients, computed once into a scratch table."""
-        return self if self.is_stored else replace(self, rows=materialize(self.rows), is_stored=True)
+        return self if self.is_stored else replace(self, rows=materialize(self.rows, **COMPACT), is_stored=True)
 
     def roster(self) -> DataFrame:
         """One row per patient, with the facts."""
@@ -50,7 +50,7 @@ class Patients:
         """The roster with each patient's ``entries``, in any order. Only for a vocabulary known to be small."""
         entry = F.when(F.col("value").isNotNull(), F.struct("feature", "value"))
         profiles = self.summarize(by_patient(self.rows), entries=F.collect_list(entry))
-        return materialize(profiles) if self.is_stored else profiles
+        return materialize(profiles, **COMPACT) if self.is_stored else profiles
 
     def summarize(self, groups: GroupedData, **aggregates: Column) -> DataFrame:
         """The facts and further aggregates of these rows, grouped by patient."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
+
 from cohortforge.operators.features import build_features
 from cohortforge.operators.phenotype import label_patients
-from cohortforge.operators.profiles import paired_patients
+from cohortforge.operators.profiles import Patients, paired_patients
 from cohortforge.queries.inputs import all_events
 from cohortforge.queries.outside_files import load_candidates
 from tests.compare import assert_same_rows
@@ -19,3 +21,10 @@ def test_candidate_set_keeps_its_labels_in_fewer_and_narrow_rows(spark, usual):
     assert_same_rows(filtered.roster(), labels.join(filtered.features, "patient_id", "left_semi"))
     assert filtered.rows.count() < everyone.rows.count()
     assert len(everyone.rows.columns) == 7
+
+
+def test_stored_rows_and_profiles_are_compact(spark, odd):
+    patients = Patients(build_features(all_events(spark, odd))).stored()
+    files = [*patients.rows.inputFiles(), *patients.profiles.inputFiles()]
+    footers = (pq.read_metadata(file.removeprefix("file://")) for file in files)
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
