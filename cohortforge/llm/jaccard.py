@@ -35,7 +35,7 @@ from cohortforge.llm.jaccard_tasks import (
     verify_pairs,
 )
 from cohortforge.operators.joins import look_up, look_up_names
-from cohortforge.sources.storage import Store, materialize, scratch_tables
+from cohortforge.sources.storage import Store, materialize, narrow_store, scratch_tables
 from cohortforge.sources.tables import small_table
 
 USUAL_SIMILARITY = Similarity()
@@ -62,12 +62,16 @@ class JaccardJoin(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """Every row with its node, the nodes of every block, and the count vectors and texts of those nodes."""
+    """Every row with its node, the nodes of every block, and the count vectors and texts of those nodes.
+
+    ``entries`` counts the rows and their rarest shingles, and sizes the tables that are made from them.
+    """
 
     rows: DataFrame
     members: DataFrame
     vectors: DataFrame
     texts: DataFrame
+    entries: int
 
 
 def find_near_duplicates(
@@ -104,10 +108,11 @@ def jaccard_join(
     """
     with scratch_tables(docs.sparkSession) as store:
         index = _build_index(docs, similarity, store)
-        members, blocks = _undecided(index.members, _no_roots(docs), 0, store)
+        narrow = narrow_store(store, index.entries)
+        members, blocks = _undecided(index.members, _no_roots(docs), 0, narrow)
         if not blocks.where(_is_swamped(cell_nodes)).isEmpty():
             index = _with_exact_rarity(index, blocks.where(_is_swamped(cell_nodes)), similarity, store)
-            members, blocks = _undecided(index.members, _no_roots(docs), 0, store)
+            members, blocks = _undecided(index.members, _no_roots(docs), 0, narrow)
         pairs = store(_propose(_all_tiles(members, blocks, cell_nodes), index.vectors, similarity, exhaustive=True))
         links = materialize(_verify(pairs, index.texts, _no_roots(docs), similarity, spanning=False))
     names = index.rows.groupBy("node").agg(F.min("row_key.doc_id").alias("set_id"))
@@ -127,7 +132,8 @@ def jaccard_join(
 def _verdicts(docs: DataFrame, similarity: Similarity, cell_nodes: int) -> DataFrame:
     with scratch_tables(docs.sparkSession) as store:
         index = _build_index(docs, similarity, store)
-        rows = materialize(_with_components(index.rows, _connect(index, similarity, cell_nodes, store)))
+        roots = _connect(index, similarity, cell_nodes, store)
+        rows = narrow_store(materialize, index.entries)(_with_components(index.rows, roots))
     doc_id = F.col("row_key.doc_id")
     place = F.struct(doc_id.isNull().alias("unnamed"), doc_id, "serial")
     return with_keepers(rows, "component", place, F.min).select(
@@ -147,23 +153,27 @@ def _build_index(docs: DataFrame, similarity: Similarity, store: Store) -> _Inde
         "size bigint, digest binary, counts binary, rarest array<bigint>",
     )
     keyed = docs.select(row_key(), "text")
-    # Rebalancing keeps the Parquet writer and its buffers out of the tasks that feed Python.
-    sets = keyed.select("row_key", described.alias("set")).hint("rebalance", "row_key")
+    # The shuffle keeps the Parquet writer and its buffers out of the tasks that feed Python.
+    # Repeats of one row are spread by the task that read them.
+    sets = keyed.select("row_key", described.alias("set")).repartition("row_key", F.spark_partition_id())
     sets = store(sets.select(F.monotonically_increasing_id().alias("serial"), "row_key", "set.*"))
     commonness.unpersist()
+    entries = sets.agg(F.count("*") + F.zeroifnull(F.sum(F.size("rarest")))).first()[0]
+    narrow = narrow_store(store, entries)
 
     equal = sets.where("size > 0").groupBy("digest").agg(F.min("serial").alias("node"), F.count("*").alias("rows"))
     rows = look_up(sets, equal.where("rows > 1"), "digest", "left")
-    rows = materialize(rows.select("serial", "row_key", "size", F.coalesce("node", "serial").alias("node")))
+    rows = rows.select("serial", "row_key", "size", F.coalesce("node", "serial").alias("node"))
+    rows = narrow_store(materialize, entries)(rows)
     copies = rows.where("serial != node").select("serial")
     nodes = look_up_names(sets, copies, "serial", "left_anti").withColumnRenamed("serial", "node")
 
     postings = nodes.select("node", "size", F.posexplode("rarest").alias("place", "block"))
     postings = postings.selectExpr("block", "node", "size", "size - place AS reach")
-    members = store(_needed_blocks(store(look_up(postings, _shared(postings).drop("count"), "block")), similarity))
-    vectors = store(sets.selectExpr("serial AS node", "row_key", "counts").join(members, "node", "left_semi"))
+    members = narrow(_needed_blocks(narrow(look_up(postings, _shared(postings).drop("count"), "block")), similarity))
+    vectors = narrow(sets.selectExpr("serial AS node", "row_key", "counts").join(members, "node", "left_semi"))
     texts = store(look_up_names(keyed, vectors.select("row_key", "node"), "row_key").select("node", "text"))
-    return _Index(rows, members, vectors.drop("row_key"), texts)
+    return _Index(rows, members, vectors.drop("row_key"), texts, entries)
 
 
 def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -229,7 +239,8 @@ def _with_exact_rarity(index: _Index, swamped: DataFrame, similarity: Similarity
     threshold = similarity.fraction
     rarest = ranked.where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
     others = index.members.join(swamped, "block", "left_anti")
-    return index._replace(members=store(others.unionByName(_needed_blocks(store(rarest), similarity))))
+    narrow = narrow_store(store, index.entries)
+    return index._replace(members=narrow(others.unionByName(_needed_blocks(narrow(rarest), similarity))))
 
 
 def _connect(index: _Index, similarity: Similarity, cell_nodes: int, store: Store) -> DataFrame:
@@ -239,17 +250,18 @@ def _connect(index: _Index, similarity: Similarity, cell_nodes: int, store: Stor
     rounds of linear cost link each node to a few neighbours, which melts a group of near copies into
     one component. A last round then examines every pair that is still undecided.
     """
+    narrow = narrow_store(store, index.entries)
 
     def linked(tiles: DataFrame, roots: DataFrame, exhaustive: bool) -> DataFrame:
-        pairs = store(_propose(tiles, index.vectors, similarity, exhaustive))
+        pairs = narrow(_propose(tiles, index.vectors, similarity, exhaustive))
         links = _verify(pairs, index.texts, roots, similarity, spanning=True)
-        return connected_components(links.select("component", "root").union(roots), store)
+        return connected_components(links.select("component", "root").union(roots), narrow)
 
     is_crowded = F.col("pairs") > F.col("members") * CROWDED_PAIRS_PER_MEMBER
     sizes = F.sum("members"), F.sum(F.when(is_crowded, F.col("pairs"))), F.bool_or(_is_swamped(cell_nodes))
     roots, crowded_before = _no_roots(index.rows), 0
     for attempt in count():
-        members, blocks = _undecided(index.members, roots, attempt, store)
+        members, blocks = _undecided(index.members, roots, attempt, narrow)
         undecided, crowded, swamped = blocks.agg(*sizes).first()
         # Another quick round is worth it only if the last one helped and many pairs remain.
         if not crowded or attempt > 0 and not undecided < crowded <= crowded_before / 2:
@@ -258,7 +270,7 @@ def _connect(index: _Index, similarity: Similarity, cell_nodes: int, store: Stor
         crowded_before = crowded
     if swamped:
         index = _with_exact_rarity(index, blocks.where(_is_swamped(cell_nodes)), similarity, store)
-        members, blocks = _undecided(index.members, roots, attempt, store)
+        members, blocks = _undecided(index.members, roots, attempt, narrow)
     return linked(_all_tiles(members, blocks, cell_nodes), roots, exhaustive=True) if undecided else roots
 
 

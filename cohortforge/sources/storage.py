@@ -16,6 +16,8 @@ from cohortforge.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Writer options for long tables that are mostly ids, which the default codec hardly shrinks.
 COMPACT = {"compression": "zstd"}
+# So many rows of a few numbers are worth a task and a file of their own.
+NARROW_ROWS_PER_FILE = 1_000_000
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -58,6 +60,20 @@ def scratch_tables(spark: SparkSession, keep: int | None = None) -> Iterator[Sto
         yield lambda rows: write_table(rows, folder, f"step-{next(numbers)}")
 
 
+def narrow_store(store: Store, expected_rows: int) -> Store:
+    """A store for tables of a few numbers per row, which writes a file per core unless they are long.
+
+    Shuffles are sized for the widest rows of a job. A file per partition would be nearly empty here,
+    and would cost its writer and every later reader more than the rows in it.
+    """
+
+    def store_narrow(rows: DataFrame) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return store(rows.coalesce(max(cores, expected_rows // NARROW_ROWS_PER_FILE + 1)))
+
+    return store_narrow
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, which keeps their partitions and order."""
     context = rows.sparkSession.sparkContext

@@ -15,6 +15,7 @@ from cohortforge.llm.jaccard import drop_near_duplicates, find_near_duplicates,
 from cohortforge.llm.jaccard_tasks import Similarity
 from cohortforge.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from cohortforge.llm.rtree import GROUPS, Points, candidate_pairs
+from cohortforge.sources import storage
 from cohortforge.sources.storage import materialize
 from cohortforge.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of
@@ -129,6 +130,25 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert rows_of(kept.select("doc_id", "text")) == dict.fromkeys([rows[place] for place in (1, 3, 5, 7, 8, 9)], 1)
 
 
+def test_many_shuffle_partitions_do_not_scatter_small_tables_over_files(spark, monkeypatch):
+    cores, session = spark.sparkContext.defaultParallelism, spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    file_counts, write_table = [], storage.write_table
+
+    def counted(*args, **options):
+        table = write_table(*args, **options)
+        file_counts.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(storage, "write_table", counted)
+    found = find_near_duplicates(documents(session, [f"{prose(number % 200, 60)} {number}" for number in range(400)]))
+    assert dict(found.select("doc_id", "component_id").collect()) == {number: number % 200 for number in range(400)}
+    assert max(file_counts) <= 3 * cores
+    assert sum(files > cores for files in file_counts) <= 2
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
