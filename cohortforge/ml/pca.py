@@ -19,9 +19,10 @@ from cohortforge.errors import FitError
 from cohortforge.ml.directions import random_directions, signed
 from cohortforge.ml.kernels import BLOCK_CELLS, ScaledBatch, to_arrays, to_matrix
 from cohortforge.ml.products import patient_sums
-from cohortforge.ml.scaling import FittedFeatures, fit_scaling
+from cohortforge.ml.scaling import FittedFeatures, fit_scaling, standard_score
 from cohortforge.ml.settings import DEFAULTS, Settings, require_patients
 from cohortforge.ml.sums import sum_matrix
+from cohortforge.operators.joins import look_up
 from cohortforge.operators.profiles import Patients
 
 MAX_DENSE_FEATURES = math.isqrt(BLOCK_CELLS)
@@ -36,6 +37,8 @@ OVERSAMPLING = 2
 KEPT_PASSES = 6
 # Directions that add less than this squared length to the others add only rounding noise.
 DEPENDENT = 1e-10
+# Taking a larger score out of a point would cancel the digits of the patient's other features.
+MAX_REMOVED_SCORE = 1e4
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,6 +66,28 @@ class Projection:
         length = F.sqrt(F.greatest(F.col("sums")[components], F.lit(0.0)))
         return sums.withColumns({"point": F.slice("sums", 1, components), "scaled_length": length}).drop("sums")
 
+    def move(self, old_points: DataFrame, changes: DataFrame) -> DataFrame:
+        """The new ``point`` of each patient with changed features, beside their columns in ``old_points``.
+
+        ``changes`` are long rows with a ``value`` and an ``old_value``. Projection is linear, so a patient's
+        ``old_point`` stands for all their other features, and one who has none is new. The point is null
+        where rounding would spoil it; `apply` must then project that patient from all their features.
+        """
+
+        def projected(score: Column) -> Column:
+            terms = (score * F.col("loadings")[place] for place in range(len(self.variances)))
+            return F.array(*(F.zeroifnull(F.sum(term)) for term in terms))
+
+        table = self.features.table.select("feature", "mean", "std", "loadings")
+        cells = look_up(changes, table if self.features.copy is None else F.broadcast(table), "feature", "left")
+        old, new = (standard_score(F.zeroifnull(column)) for column in ("old_value", "value"))
+        shifts = cells.groupBy("patient_id").agg(
+            F.when(F.max(F.abs(old)) <= MAX_REMOVED_SCORE, projected(new - old)).alias("shift")
+        )
+        featureless = table.agg(projected(standard_score(F.lit(0.0)))).scalar()
+        moves = shifts.join(old_points, "patient_id", "left").withColumn("start", F.coalesce("old_point", featureless))
+        return moves.withColumn("point", F.zip_with("start", "shift", lambda at, by: at + by)).drop("start", "shift")
+
     def fitted_points(self, patients: Patients) -> DataFrame:
         """The roster with the ``point`` of each patient that was fitted, reusing their profiles if the fit made any."""
         if self.features.copy is None:

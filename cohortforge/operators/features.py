@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.operators.events import DIAGNOSIS, FAMILIES, LAB, MEDICATION
 from cohortforge.operators.joins import look_up_names
+from cohortforge.sources.storage import COMPACT, materialize
 
 TALLY_KEY = ("patient_id", "family", "feature")
 SAMPLE_ID_DIGITS = 9
@@ -59,6 +60,18 @@ def merge_features(features: DataFrame) -> DataFrame:
     return features.groupBy("patient_id", "feature").agg(F.max("value").alias("value"))
 
 
+def merge_families(tallies: DataFrame) -> DataFrame:
+    """`merge_features` for stored tallies, with a result that is as cheap to read again. Runs jobs when called.
+
+    Only the rows of names that occur in several families are shuffled and copied.
+    """
+    names = tallies.groupBy("feature").agg((F.count_distinct("family") > 1).alias("is_shared"))
+    shared = materialize(names.where("is_shared"))
+    marked = look_up_names(tallies.select("patient_id", "feature", "value"), shared, "feature", "left")
+    merged = materialize(merge_features(marked.where("is_shared")), **COMPACT)
+    return merged.unionByName(marked.where("is_shared IS NULL").drop("is_shared"))
+
+
 def keep_candidates(events: DataFrame, candidates: DataFrame, families: Collection[str] = FAMILIES) -> DataFrame:
     """The stacked events whose name is, exactly, on the candidate list named after their family.
 

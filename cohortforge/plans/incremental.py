@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
+from cohortforge.functions.text import is_present
 from cohortforge.operators.events import (
     clean_labs,
     clean_medications,
@@ -23,9 +24,8 @@ from cohortforge.operators.events import (
 from cohortforge.operators.features import TALLY_KEY, merge_tallies, tally_events
 from cohortforge.operators.phenotype import Evidence, gather_evidence, merge_evidence, with_label
 from cohortforge.session import run_together
-from cohortforge.sources.batch_tables import BucketedTable, KeyedTable
+from cohortforge.sources.batch_tables import BucketedTable, Fold, KeyedTable
 from cohortforge.sources.feeds import Feeds
-from cohortforge.sources.storage import Store
 
 TALLY_SCHEMA = "family string, patient_id string, feature string, events bigint, total double, value double"
 
@@ -40,12 +40,20 @@ class FeatureTable:
         """Update the features that a delivery touches, and insert those that are new."""
         if self.table.accepts(delivery):
             events = delivered_events(feeds, self.table, delivery)
-            self.table.merge(delivery, tally_events(events), merge_tallies)
+            if self.table.batches():
+                self.table.merge(delivery, tally_events(events), merge_tallies)
+            else:
+                self.table.upsert(delivery, events, tally_events, keys=_members(feeds))
 
-    def apply_and_read(self, delivery: int, feeds: Feeds, store: Store) -> DataFrame:
-        """`apply`, returning all features of the patients whom the delivery touches."""
-        tallies = tally_events(delivered_events(feeds, self.table, delivery))
-        return self.table.merge_and_read(delivery, tallies, merge_tallies, store)
+    def changed_by(self, delivery: int) -> DataFrame:
+        """The long rows that an applied delivery touched, each with the ``old_value`` before it, if it had one.
+
+        Where a patient has a name in several families, the largest value counts.
+        """
+        names = ["patient_id", "feature"]
+        tallies = self.table.changes_with_old(delivery, "value", by=names).groupBy(*names)
+        merged = tallies.agg(*(F.max(column).alias(column) for column in ("value", "old_value", "changed")))
+        return merged.where("changed").drop("changed")
 
     def compared_with(self, delivery: int) -> DataFrame:
         """The current features, with the ``old_events`` that each had after an earlier delivery."""
@@ -96,17 +104,17 @@ def delivered_events(
     """
     earlier = table.batches(as_of=delivery - 1)
 
-    def log(name: str, rows: DataFrame) -> BucketedTable:
-        kept = BucketedTable(feeds.spark, f"{table.path}/{name}", rows.schema.toDDL(), by="encounter_id")
+    def log(name: str, rows: DataFrame, fold: Fold) -> BucketedTable:
+        kept = BucketedTable(feeds.spark, f"{table.path}/{name}", fold(rows).schema.toDDL(), by="encounter_id")
         if table.accepts(delivery):
             kept.compact(earlier)
-            kept.replace(delivery, rows)
+            kept.replace(delivery, rows, fold, keys=rows.where(is_present("encounter_id")))
         return kept
 
     visits, codes = run_together(
         feeds.spark,
-        lambda: log("visits", count_visits(feeds.encounters)),
-        lambda: log("codes", count_codes(feeds.encounter_dx, told_apart)),
+        lambda: log("visits", feeds.encounters, count_visits),
+        lambda: log("codes", feeds.encounter_dx, lambda rows: count_codes(rows, told_apart)),
     )
     new_visits, new_codes = visits.changes(delivery), codes.changes(delivery)
     old_visits, old_codes = run_together(
@@ -117,3 +125,10 @@ def delivered_events(
         medications=clean_medications(feeds.medication_orders),
         labs=clean_labs(feeds.lab_results),
     )
+
+
+def _members(feeds: Feeds) -> DataFrame:
+    """The ``patient_id`` of every feed row that names one."""
+    named = (feeds.encounters, feeds.lab_results, feeds.medication_orders)
+    visits, labs, orders = (rows.where(is_present("member_id")).select("member_id") for rows in named)
+    return visits.union(labs).union(orders).toDF("patient_id")

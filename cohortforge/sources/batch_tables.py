@@ -27,6 +27,12 @@ BATCHES_PER_SNAPSHOT = 16
 BUCKETS_SETTING = "spark.cohortforge.table.buckets"
 # Keys are hashed to slots, which are dealt to buckets. Up to so many slots are named to the Parquet reader.
 SLOTS, MAX_NAMED_SLOTS = 2**20, 1_000
+# Marks a table whose buckets use the hash of Spark's shuffles. Tables from before it keep theirs.
+SHUFFLE_HASH = ".murmur3"
+# The rows that a task groups and sorts in memory. One key in so many is drawn to estimate how many there are.
+ROWS_PER_TASK, KEYS_PER_DRAW = 500_000, 1_000
+
+Fold = Callable[[DataFrame], DataFrame]
 
 
 class AppendTable:
@@ -90,7 +96,6 @@ class BucketedTable:
         self.spark = spark
         self.path = path
         self._by = by
-        self._slot = F.pmod(F.xxhash64(by), SLOTS).cast("int").alias("slot")
         stored = f"{schema}, slot int, bucket int"
         self._tables = {kind: AppendTable(spark, f"{path}/{kind}", stored) for kind in ("changes", "snapshots")}
         self._listed: dict[tuple[str, int], list[_Part]] = {}
@@ -98,14 +103,25 @@ class BucketedTable:
     @cached_property
     def buckets(self) -> int:
         """The number of buckets, which the first use settles."""
-        if not files.list_names(self.spark, f"{self.path}/_buckets"):
-            buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-            files.touch(self.spark, f"{self.path}/_buckets/{int(buckets)}")
-        return int(files.list_names(self.spark, f"{self.path}/_buckets")[0])
+        return int(self._layout.removesuffix(SHUFFLE_HASH))
 
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch in place of any earlier attempt, for batches that no one reads yet."""
-        self._write("changes", batch, rows)
+    def replace(self, batch: int, rows: DataFrame, fold: Fold | None = None, keys: DataFrame | None = None) -> None:
+        """Store a batch in place of any earlier attempt, for batches that no one reads yet.
+
+        A ``fold`` that groups by ``by``, among other columns, is applied first and shares its shuffle with the
+        write. It needs ``keys``, which is cheap to read and has each value of ``by`` about as often as the rows.
+        """
+        if fold is None:
+            self._write("changes", batch, rows)
+            return
+        drawn = keys.select(self._by).sample(1 / KEYS_PER_DRAW, seed=0).groupBy(self._by).agg(F.count("*").alias("_n"))
+        total, most = drawn.agg(*(F.zeroifnull(size("_n")) * KEYS_PER_DRAW for size in (F.sum, F.max))).first()
+        if most > max(ROWS_PER_TASK, total / self.spark.sparkContext.defaultParallelism):
+            # A hot key has to shrink in a shuffle of its own, before it meets in one task.
+            self._write("changes", batch, fold(rows))
+        else:
+            tasks = self.buckets * (total // (self.buckets * ROWS_PER_TASK) + 1)
+            self._write("changes", batch, fold(rows.repartition(tasks, self._by)), is_dealt=True)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -123,13 +139,27 @@ class BucketedTable:
         if due:
             self._write("snapshots", batches[-1], fold(self._read(due)).drop("batch"))
 
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
+    @cached_property
+    def _layout(self) -> str:
+        if not files.list_names(self.spark, f"{self.path}/_buckets"):
+            buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+            files.touch(self.spark, f"{self.path}/_buckets/{int(buckets)}{SHUFFLE_HASH}")
+        return files.list_names(self.spark, f"{self.path}/_buckets")[0]
+
+    @cached_property
+    def _slot(self) -> Column:
+        if self._layout.endswith(SHUFFLE_HASH):
+            return F.pmod(F.hash(self._by), SLOTS - SLOTS % self.buckets).alias("slot")
+        return F.pmod(F.xxhash64(self._by), SLOTS).cast("int").alias("slot")
+
+    def _write(self, kind: str, batch: int, rows: DataFrame, is_dealt: bool = False) -> None:
         rows = rows.withColumn("bucket", self._slot % self.buckets)
-        # Rebalancing also splits the bucket of a hot key, but stateful streams turn it off.
-        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        dealt = rows.hint("rebalance", "bucket") if adaptive else rows.repartition("bucket")
+        if not is_dealt:
+            # Rebalancing also splits the bucket of a hot key, but stateful streams turn it off.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            rows = rows.hint("rebalance", "bucket") if adaptive else rows.repartition("bucket")
         self._listed.pop((kind, batch), None)
-        ordered = dealt.select("*", self._slot).sortWithinPartitions("bucket", "slot")
+        ordered = rows.select("*", self._slot).sortWithinPartitions("bucket", "slot")
         self._tables[kind].replace(batch, ordered, partition_by=["bucket"])
 
     def _folders(self, kind: str, batch: int) -> list[_Part]:
@@ -190,10 +220,10 @@ class KeyedTable(BucketedTable):
             raise BatchOrderError(f"Batch {batch} is new, but batch {applied[-1]} is applied already.")
         return True
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace one row per key. A batch that was applied before changes nothing."""
+    def upsert(self, batch: int, rows: DataFrame, fold: Fold | None = None, keys: DataFrame | None = None) -> None:
+        """Insert or replace one row per key, folded as in `replace`. A batch applied before changes nothing."""
         if self.accepts(batch):
-            self.replace(batch, rows)
+            self.replace(batch, rows, fold, keys)
             self.compact(self.batches(), self._newest)
 
     def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -202,7 +232,7 @@ class KeyedTable(BucketedTable):
             self.upsert(batch, combine(rows))
         elif self.accepts(batch):
             with cached(rows):
-                self.upsert(batch, combine(self._with_stored(rows)))
+                self._merge_stored(batch, rows, combine)
 
     def merge_and_read(
         self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], store: Store
@@ -214,7 +244,7 @@ class KeyedTable(BucketedTable):
         """
         rows = store(rows)
         if self.accepts(batch):
-            self.upsert(batch, combine(self._with_stored(rows)))
+            self._merge_stored(batch, rows, combine)
         touched = store(rows.select(self._by).distinct())
         versions = self._read(self._parts(self.batches(batch)), near=touched)
         return self._newest(versions.join(touched.hint("shuffle_hash"), self._by, "left_semi"))
@@ -243,14 +273,32 @@ class KeyedTable(BucketedTable):
         unchanged = first.where("NOT _again").withColumn(old, F.when(is_old, F.col(column))).drop("batch", "_again")
         return self._newest(versions, **{old: F.max_by(column, F.when(is_old, F.col("batch")))}).union(unchanged)
 
-    def _with_stored(self, rows: DataFrame) -> DataFrame:
-        """New rows and the current rows of their keys, from one shuffle that a grouping by key can reuse."""
+    def changes_with_old(self, batch: int, column: str, by: Sequence[str]) -> DataFrame:
+        """``column`` after a batch and ``old_<column>`` before it, for its keys and at least all that share ``by``.
+
+        ``changed`` marks the batch's own keys. The result is shuffled once, by the key's first column.
+        """
+        new = self._read(self._folders("changes", batch))
+        earlier = self._read(self._parts(self.batches(batch - 1)), near=new.select(*by))
+        versions = new.unionByName(earlier).select(*self.key, column, "batch").repartition(self._by)
+        return versions.groupBy(*self.key).agg(
+            F.max_by(column, "batch").alias(column),
+            F.max_by(column, F.when(F.col("batch") < batch, F.col("batch"))).alias(f"old_{column}"),
+            (F.max("batch") == batch).alias("changed"),
+        )
+
+    def _merge_stored(self, batch: int, rows: DataFrame, combine: Fold) -> None:
+        """Combine and upsert new rows that are cheap to read and the current rows of their keys, in one shuffle."""
         versions = self._read(self._parts(self.batches()), near=rows.select(*self.key))
         both = rows.unionByName(versions.select(*rows.columns, "batch"), allowMissingColumns=True)
         is_new, same_key = F.col("batch").isNull(), Window.partitionBy(*self.key)
         is_current = F.col("batch") == F.max("batch").over(same_key)
         wanted = is_new | (is_current & F.max(is_new).over(same_key))
-        return both.withColumn("_wanted", wanted).where("_wanted").select(*rows.columns)
+
+        def fold(dealt: DataFrame) -> DataFrame:
+            return combine(dealt.withColumn("_wanted", wanted).where("_wanted").select(*rows.columns))
+
+        self.upsert(batch, both, fold, keys=rows)
 
     def _newest(self, versions: DataFrame, **extra: Column) -> DataFrame:
         columns = versions.drop("batch").columns

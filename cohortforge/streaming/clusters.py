@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortforge.ml.kmeans import Centres, fit_centres, moved_centres
 from cohortforge.ml.model import ClusterModel, embed
 from cohortforge.ml.settings import DEFAULTS, Settings
-from cohortforge.operators.features import merge_features
+from cohortforge.operators.features import merge_families, merge_features
 from cohortforge.operators.profiles import Patients
 from cohortforge.plans.incremental import FeatureTable
 from cohortforge.sources.batch_tables import AppendTable, KeyedTable
 from cohortforge.sources.exports import parse_features
 from cohortforge.sources.feeds import NEEDED_COLUMNS, Feeds
-from cohortforge.sources.storage import scratch_tables
+from cohortforge.sources.storage import cached, scratch_tables
 from cohortforge.sources.tables import small_table
 from cohortforge.streaming.runner import batches_of, start
 
@@ -67,7 +67,7 @@ class OnlineKMeans:
     """Moves k-means centres along with the patients as their events arrive, without refitting.
 
     The vocabulary, scaling and components stay as first fitted, so that coordinates keep their
-    meaning. A batch projects the patients it touches again and puts each in the nearest cluster.
+    meaning. A batch moves its patients by the features it changes and puts each in the nearest cluster.
     Their old points are taken out of the centres and the new ones put in. Every centre is thus
     always the exact mean of its members, and a patient counts once however often they are seen.
 
@@ -114,25 +114,33 @@ class OnlineKMeans:
 
     def _fit(self, past: Feeds) -> None:
         self.features.apply(0, past)
-        patients = Patients(merge_features(self.features.table.read(as_of=0).repartition("patient_id"))).stored()
+        patients = Patients(merge_families(self.features.table.read(as_of=0)), is_stored=True)
         if not ClusterModel.is_saved(self.spark, f"{self.folder}/model"):
             _save_kmeans_model(patients, f"{self.folder}/model", self.settings)
         model = ClusterModel.load(self.spark, f"{self.folder}/model")
         empty = np.zeros(len(model.centres.coordinates), dtype=np.int64)
-        self._move(0, model.projection.fitted_points(patients), model.centres.coordinates, empty)
+        nobody = small_table(self.spark, [], PLACE_SCHEMA)
+        self._move(0, model.projection.fitted_points(patients), nobody, model.centres.coordinates, empty)
 
     def _follow(self, step: int, feeds: Feeds, model: ClusterModel) -> None:
         before = sorted(self.history.read([step - 1]).collect())
         centres, sizes = np.array([row.centre for row in before]), np.array([row.patients for row in before])
-        with scratch_tables(self.spark) as store:
-            touched = Patients(merge_features(self.features.apply_and_read(step, feeds, store)))
-            self._move(step, model.projection.apply(touched), centres, sizes)
-
-    def _move(self, step: int, points: DataFrame, centres: np.ndarray, sizes: np.ndarray) -> None:
-        """Put the points in their nearest clusters, and store the centres that result."""
+        self.features.apply(step, feeds)
+        touched = self.features.table.changes(step).select("patient_id").distinct()
+        places = self.places.read(as_of=step - 1, matching=touched).withColumnRenamed("point", "old_point")
+        with cached(model.projection.move(places, self.features.changed_by(step))) as moves:
+            points = moves.where("point IS NOT NULL").select("patient_id", "point")
+            outliers = moves.where("point IS NULL").select("patient_id")
+            if outliers.count():
+                whole = Patients(merge_features(self.features.table.read(as_of=step, matching=outliers)))
+                points = points.union(model.projection.apply(whole).select(*points.columns))
+            left = moves.where("old_point IS NOT NULL").selectExpr("patient_id", "cluster_id", "old_point AS point")
+            self._move(step, points, left, centres, sizes)
+
+    def _move(self, step: int, points: DataFrame, left: DataFrame, centres: np.ndarray, sizes: np.ndarray) -> None:
+        """Put the points in their nearest clusters, and store the centres without the places that they ``left``."""
         self.places.upsert(step, Centres(centres).assign(points).select("patient_id", "cluster_id", "point"))
         arrived = self.places.changes(step)
-        left = self.places.read(as_of=step - 1, matching=arrived.select("patient_id"))
         signed = arrived.withColumn("sign", F.lit(1)).union(left.withColumn("sign", F.lit(-1)))
         shifts = [F.sum(F.col("sign") * F.col("point")[component]) for component in range(centres.shape[1])]
 
