@@ -116,7 +116,7 @@ class Projection:
 
 def fit_projection(patients: Patients, settings: Settings = DEFAULTS) -> Projection:
     """Fit the scaling and the exact leading components of stored patients."""
-    fitted = fit_scaling(patients)
+    fitted = fit_scaling(patients, with_profiles=True)
     require_patients(fitted.patients, 2)
     if fitted.copy is None or fitted.width > MAX_DENSE_FEATURES:
         return search_projection(patients, fitted, settings, EXACT)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortforge.ml.kernels import Scaler, to_arrays
 from cohortforge.operators.joins import look_up_names
 from cohortforge.operators.profiles import Patients
-from cohortforge.session import run_together
 from cohortforge.sources.storage import materialize
 
 # A model's table is copied to every task while its names, and this allowance for the numbers
@@ -51,9 +50,8 @@ class FittedFeatures:
     @classmethod
     def measure(cls, table: DataFrame) -> FittedFeatures:
         """Take the measure of a stored table, and a copy of it if it is small."""
-        sizes = F.max("patients"), F.count("*"), F.count_if(F.col("std") > 0), F.sum(F.octet_length("feature"))
-        patients, width, varying, name_bytes = table.agg(*map(F.zeroifnull, sizes)).first()
-        is_small = name_bytes + width * BYTES_PER_FEATURE <= MAX_COPY_BYTES
+        sizes = F.max("patients"), F.count("*"), F.count_if(F.col("std") > 0)
+        patients, width, varying, is_small = table.agg(*map(F.zeroifnull, sizes), _is_small()).first()
         return cls(table, patients, width, varying, table.toArrow().sort_by("feature") if is_small else None)
 
     @property
@@ -67,6 +65,10 @@ class FittedFeatures:
         return replace(self, table=self.table.sparkSession.createDataFrame(copy), copy=copy)
 
 
+def _is_small() -> Column:
+    return F.zeroifnull(F.sum(F.octet_length("feature"))) + F.count("*") * BYTES_PER_FEATURE <= MAX_COPY_BYTES
+
+
 def standard_score(value: Column) -> Column:
     """A value centred by ``mean`` and divided by ``std``; 0 for a feature that does not vary."""
     return F.zeroifnull(F.try_divide(value - F.col("mean"), "std"))
@@ -111,14 +113,16 @@ def _pooled(held_moments: DataFrame, everyone: Column) -> DataFrame:
     ).withColumn("absent_score", standard_score(F.lit(0.0)))
 
 
-def fit_scaling(patients: Patients) -> FittedFeatures:
-    """Fit the vocabulary and scaling of stored patients."""
+def fit_scaling(patients: Patients, with_profiles: bool = False) -> FittedFeatures:
+    """Fit the vocabulary and scaling of stored patients.
+
+    A caller who goes on ``with_profiles`` if the vocabulary is small has the patients counted from those,
+    which saves a shuffle of the long rows.
+    """
     features = patients.features
-    held_moments, everyone = run_together(
-        features.sparkSession,
-        lambda: materialize(_held_moments(features)),
-        lambda: features.select("patient_id").distinct().count(),
-    )
+    held_moments = materialize(_held_moments(features))
+    has_profiles = with_profiles and held_moments.agg(_is_small()).first()[0]
+    everyone = (patients.profiles if has_profiles else features.select("patient_id").distinct()).count()
     return FittedFeatures.measure(_pooled(held_moments, F.lit(everyone).cast("bigint")).drop("absent_score"))
 
 
