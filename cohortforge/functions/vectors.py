@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SPARSE_TYPE_TAG = 0
+SPARSE_TYPE_TAG = 0
 
 
 def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
@@ -17,7 +17,7 @@ def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
     is the one built-in that produces sparse vectors, and doubles pass through it unchanged.
     """
     fields = F.struct(
-        F.lit(_SPARSE_TYPE_TAG).alias("type"),
+        F.lit(SPARSE_TYPE_TAG).alias("type"),
         size.alias("size"),
         indices.alias("indices"),
         values.alias("values"),

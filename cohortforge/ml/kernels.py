@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from cohortforge.functions.vectors import SPARSE_TYPE_TAG
+
 # The most cells, of eight bytes each, in any dense matrix that a task builds from its patients.
 BLOCK_CELLS = 2**22
 # Variances of a Gaussian below this share of the mixture's largest are rounding noise.
@@ -132,6 +134,36 @@ def expected_moments(whiteners: np.ndarray, peaks: np.ndarray, block: np.ndarray
     return np.append((largest + np.log(totals)).sum(), moments)
 
 
+def gather_vectors(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A sparse vector per patient from rows of ``(patient_id, idx, value)`` that are sorted by patient."""
+    unfinished = None
+    for batch in filter(len, batches):
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        patients = pc.dictionary_encode(rows["patient_id"], null_encoding="encode").indices.to_numpy()
+        cells = patients.astype(np.int64) << 32 | rows["idx"].to_numpy()
+        has_value = rows["value"].is_valid().to_numpy(zero_copy_only=False)
+        order = np.lexsort((rows["value"].fill_null(0.0).to_numpy(), has_value, cells))
+        largest = order[np.diff(cells[order], append=-1) != 0]
+        rows, starts = rows.take(largest), np.flatnonzero(np.diff(patients[largest], prepend=-1))
+        # The last patient may go on in the next batch.
+        unfinished = rows.slice(starts[-1])
+        if len(starts) > 1:
+            yield _to_vectors(size, rows, starts)
+    if unfinished is not None:
+        yield _to_vectors(size, unfinished, np.array([0, len(unfinished)]))
+
+
+def _to_vectors(size: int, rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    offsets = bounds.astype(np.int32)
+    vectors = to_structs(
+        type=np.full(len(bounds) - 1, SPARSE_TYPE_TAG, np.int8),
+        size=np.full(len(bounds) - 1, size, np.int32),
+        indices=pa.ListArray.from_arrays(offsets, rows["idx"].cast(pa.int32())),
+        values=pa.ListArray.from_arrays(offsets, rows["value"].fill_null(0.0)),
+    )
+    return pa.record_batch({"patient_id": rows["patient_id"].take(bounds[:-1]), "features": vectors})
+
+
 def to_matrix(arrays: pa.Array, width: int) -> np.ndarray:
     """A column of equally long arrays as a matrix."""
     return arrays.flatten().to_numpy().reshape(len(arrays), width)

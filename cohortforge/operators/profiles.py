@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortforge.criteria import DIABETES, Criteria
+from cohortforge.functions.building import constant
+from cohortforge.functions.vectors import sparse_parts
 from cohortforge.operators.events import FAMILIES
 from cohortforge.operators.features import feature_value, mark_candidates
 from cohortforge.operators.joins import by_patient
 from cohortforge.operators.phenotype import Evidence
+from cohortforge.operators.vectors import vector_features
 from cohortforge.sources.storage import COMPACT, materialize
 
 
@@ -59,6 +62,27 @@ class Patients:
         return summary.where(F.col("_values") > 0).drop("_values")
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class _VectorPatients(Patients):
+    """Patients whose rows are also stored as ``vectors`` over a ``vocabulary``."""
+
+    vectors: DataFrame
+    vocabulary: DataFrame
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """A vector holds a patient's entries already, so they only need their names and no shuffle."""
+        names = constant([name for _, name in sorted(self.vocabulary["idx", "feature"].collect())], "array<string>")
+        features = F.transform("parts.indices", lambda idx: F.get(names, idx))
+        entries = F.arrays_zip(features.alias("feature"), F.col("parts.values").alias("value"))
+        return self.vectors.withColumn("parts", sparse_parts("features")).select("patient_id", entries.alias("entries"))
+
+
+def vector_patients(vectors: DataFrame, vocabulary: DataFrame) -> Patients:
+    """The patients of the stored result of `build_vectors`."""
+    return _VectorPatients(vector_features(vectors, vocabulary), is_stored=True, vectors=vectors, vocabulary=vocabulary)
+
+
 def labelled_patients(events: DataFrame, criteria: Criteria = DIABETES) -> Patients:
     """Every patient's features together with their ``label``, from one pass over stacked events."""
     return _labelled(events, criteria, value=F.lit(True))

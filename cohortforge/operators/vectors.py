@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortforge.functions.vectors import sparse_parts, sparse_vector
-from cohortforge.operators.joins import by_patient, look_up_names
+from cohortforge.functions.vectors import sparse_parts
+from cohortforge.ml.kernels import gather_vectors
+from cohortforge.operators.joins import look_up_names
 from cohortforge.operators.numbering import number_rows
 
 
@@ -22,16 +27,10 @@ def build_vectors(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     The vector is as long as the vocabulary, and features outside it are left out. A value of 0
     stays an entry, and of a feature that comes twice the largest value counts.
     """
-    size = vocabulary.agg(F.count("*").cast("int")).scalar()
-    vector = sparse_vector(F.col("size"), F.col("entries.idx"), F.col("entries.value"))
-    return (
-        by_patient(look_up_names(features, vocabulary, "feature").select("patient_id", "idx", "value"), "idx")
-        .agg(F.max("value").alias("value"))
-        .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_list(F.struct("idx", "value"))).alias("entries"))
-        .withColumn("size", size)
-        .select("patient_id", vector.alias("features"))
-    )
+    entries = look_up_names(features, vocabulary, "feature").select("patient_id", "idx", F.col("value").cast("double"))
+    schema = StructType([features.schema["patient_id"]]).add("features", VectorUDT())
+    ordered = entries.repartition("patient_id").sortWithinPartitions("patient_id")
+    return ordered.mapInArrow(partial(gather_vectors, vocabulary.count()), schema)
 
 
 def vector_entries(vectors: DataFrame) -> DataFrame:

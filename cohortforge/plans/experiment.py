@@ -19,13 +19,12 @@ from cohortforge.operators.events import FAMILIES
 from cohortforge.operators.features import SAMPLE_ONE_IN, build_features, merge_features, sample_by_id
 from cohortforge.operators.joins import look_up
 from cohortforge.operators.phenotype import COHORTS
-from cohortforge.operators.profiles import Patients, labelled_patients, paired_patients
+from cohortforge.operators.profiles import Patients, labelled_patients, paired_patients, vector_patients
 from cohortforge.operators.purity import class_balance, count_cells, purity
 from cohortforge.plans.cohorts import stored_labels
-from cohortforge.plans.feature_store import stored_features
 from cohortforge.session import run_together
 from cohortforge.sources.exports import USUAL_NAMES, ExportNames, read_export
-from cohortforge.sources.storage import write_table
+from cohortforge.sources.storage import read_stored, write_table
 from cohortforge.sources.tables import small_table
 
 ALGORITHMS = ("kmeans", "gmm")
@@ -63,7 +62,8 @@ def cluster_stored(spark: SparkSession, source: str, output: str, settings: Sett
     ``purity_report``, which it returns.
     """
     labels = stored_labels(spark, source)
-    assigned, fitted = _cluster(Patients(stored_features(spark, source), is_stored=True), settings)
+    patients = vector_patients(read_stored(spark, source, "vectors"), read_stored(spark, source, "vocabulary"))
+    assigned, fitted = _cluster(patients, settings)
     placed = assigned.select("patient_id", "projected_length", *(f"{name}_cluster" for name in ALGORITHMS))
     clusters = write_table(placed.join(labels, "patient_id", "left"), output, "clusters")
     return write_table(_purities(clusters.where(F.col("label").isNotNull()), fitted), output, "purity_report")

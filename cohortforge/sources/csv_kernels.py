@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import sys
+import zlib
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -16,6 +18,8 @@ from pyspark import cloudpickle
 
 # A quote that stays open for longer than this is taken never to close.
 MAX_RECORD_BYTES = 2**20
+# The header of a gzip file is looked for in so many of its first bytes.
+HEADER_BYTES = 2**16
 
 # RFC 4180 fields. A quote is special only at the start of a field, so 5" needles do no harm.
 _INSIDE = r'(?:[^"]|"")*'
@@ -30,7 +34,6 @@ class Split(NamedTuple):
     """The part of a file that starts at some byte, and that one task reads line by line."""
 
     file_id: int
-    file_name: str
     start: int
 
 
@@ -88,6 +91,15 @@ def take_header(arrays: Iterator[pa.Array]) -> tuple[bytes | None, Iterator[pa.A
     return None, arrays
 
 
+def gzip_header(line_end: bytes, start: bytes) -> bytes | None:
+    """The first line that is not empty, if the first bytes of a gzip file hold all of it."""
+    try:
+        text = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(start, HEADER_BYTES)
+    except zlib.error:
+        return None
+    return next((line for line in text.removeprefix(BOM_UTF8).split(line_end)[:-1] if line.strip(b"\r")), None)
+
+
 def survey_splits(line_end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per split and way it may start: how it ends, its head and its tail. A file's first head is its header."""
     for split, arrays in by_split(batches):

@@ -4,6 +4,8 @@ Spark's own reader gives such a file to one task, and lets an unclosed quote swa
 it. Here files are split like any text. A first pass finds for each split whether it ends inside a
 quoted field, both if it starts inside one and if it does not. Chaining these two flags tells every
 task how its split really starts. Only the records that straddle two splits are shuffled.
+
+Gzip files are never split, so a folder of them needs no first pass, only a look at their headers.
 """
 
 from __future__ import annotations
@@ -13,11 +15,19 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.errors import InvalidRowsError
-from cohortforge.sources.csv_kernels import RecordJoiner, by_split, parse_records, survey_splits, take_header
+from cohortforge.sources.csv_kernels import (
+    HEADER_BYTES,
+    RecordJoiner,
+    by_split,
+    gzip_header,
+    parse_records,
+    survey_splits,
+    take_header,
+)
 from cohortforge.sources.storage import materialize
 from cohortforge.sources.tables import small_table
 
@@ -25,11 +35,10 @@ from cohortforge.sources.tables import small_table
 DAMAGE = "_damage"
 BYTE_ORDER_MARK = "\ufeff"
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# A task holds a gzip file in memory to look at its header. Larger ones are streamed through the first pass.
+MAX_HELD_FILE_BYTES = 2**26
 
-_SURVEY = (
-    "file_id bigint, file_name string, start bigint,"
-    " starts_inside boolean, ends_inside boolean, head binary, tail binary"
-)
+_SURVEY = "file_id bigint, start bigint, starts_inside boolean, ends_inside boolean, head binary, tail binary"
 
 
 class CsvFiles:
@@ -46,27 +55,34 @@ class CsvFiles:
             spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
         self._line_end = line_end.encode()
         self._lines = spark.read.text(path, lineSep=line_end).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("start"),
-            F.col("value").cast("binary").alias("line"),
+            _file_id(), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("line")
         )
-        self._survey = materialize(self._lines.mapInArrow(partial(survey_splits, self._line_end), _SURVEY))
-        header = F.when((F.col("start") == 0) & ~F.col("starts_inside"), F.col("head").cast("string"))
-        splits = self._survey.select("file_id", "start", "starts_inside", "ends_inside", "file_name", header).collect()
+        listing = spark.read.format("binaryFile").load(path).select(_file_id(), "_metadata.file_name", "*")
+        listed = listing.where("length > 0").select("file_id", "file_name", "length").collect()
+        self._file_names = {file.file_id: file.file_name for file in listed}
+        can_hold = all(file.file_name.endswith(".gz") and file.length <= MAX_HELD_FILE_BYTES for file in listed)
+        self._survey, splits = None, self._gzip_splits(listing) if can_hold else None
+        if splits is None:
+            self._survey = materialize(self._lines.mapInArrow(partial(survey_splits, self._line_end), _SURVEY))
+            header = F.when((F.col("start") == 0) & ~F.col("starts_inside"), F.col("head").cast("string"))
+            splits = self._survey.select("file_id", "start", "starts_inside", "ends_inside", header).collect()
 
         self.headers: dict[str, tuple[str, ...]] = {}
         self._header_by_id: dict[int, tuple[str, ...]] = {}
         self._starts_inside: dict[tuple[int, int], bool] = {}
         inside = False
-        for file_id, start, starts_inside, ends_inside, file_name, line in sorted(splits, key=lambda row: row[:3]):
+        for file_id, start, starts_inside, ends_inside, line in sorted(splits, key=lambda row: row[:3]):
             if line is not None:
+                file_name = self._file_names[file_id]
                 if "\r" in line.removesuffix("\r"):
                     raise InvalidRowsError(f"Lines of {file_name} end in bare carriage returns; say so in the layout.")
                 self.headers[file_name] = self._header_by_id[file_id] = _names(line)
             if (file_id, start) not in self._starts_inside and starts_inside == (inside and start > 0):
                 self._starts_inside[file_id, start], inside = starts_inside, ends_inside
-        self._has_open_ends = any(row.ends_inside and self._starts_inside[row[:2]] == row[2] for row in splits)
+        self._has_open_ends = any(
+            ends_inside and self._starts_inside[file_id, start] == starts_inside
+            for file_id, start, starts_inside, ends_inside, _ in splits
+        )
 
     def read(self, columns: Sequence[str]) -> DataFrame:
         """The named columns as text, null where empty or not in a file's header, and `DAMAGE`.
@@ -74,17 +90,23 @@ class CsvFiles:
         Every line that is not empty is part of exactly one row.
         """
         headers, starts_inside, line_end = self._header_by_id, self._starts_inside, self._line_end
+        file_names, is_unsplit = self._file_names, self._survey is None
+
+        def parse(records: pa.Array, file_id: int) -> Iterator[pa.RecordBatch]:
+            return parse_records(records, file_names[file_id], headers[file_id], columns, line_end)
 
         def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (file_id, file_name, start), arrays in by_split(batches):
+            for (file_id, start), arrays in by_split(batches):
                 joiner = RecordJoiner(starts_inside[file_id, start], line_end)
                 for lines in take_header(arrays)[1] if start == 0 else arrays:
-                    yield from parse_records(joiner.join(lines), file_name, headers[file_id], columns, line_end)
+                    yield from parse(joiner.join(lines), file_id)
+                if is_unsplit and joiner.tail is not None:
+                    yield from parse(pa.array([joiner.tail]), file_id)
 
         def read_straddlers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (file_id, file_name, _), arrays in by_split(batches):
+            for (file_id, _), arrays in by_split(batches):
                 for records in arrays:
-                    yield from parse_records(records, file_name, headers[file_id], columns, line_end)
+                    yield from parse(records, file_id)
 
         names = [f"field_{place}" for place in range(len(columns) + 3)]
         schema = ", ".join(f"{name} binary" for name in names)
@@ -96,6 +118,18 @@ class CsvFiles:
         damage = F.when(reason.isNotNull(), about)
         return rows.select(*(value.alias(name) for value, name in zip(values, columns)), damage.alias(DAMAGE))
 
+    def _gzip_splits(self, listing: DataFrame) -> list[tuple] | None:
+        """Each gzip file as one split that leaves nothing open, with its header; None unless all headers are found."""
+        header_of = partial(gzip_header, self._line_end)
+
+        @F.arrow_udf("binary")
+        def header(starts: pa.Array) -> pa.Array:
+            return pa.array([header_of(start.as_py()) for start in starts], pa.binary())
+
+        line = header(F.substring("content", 1, HEADER_BYTES)).cast("string")
+        found = dict(listing.where("length > 0").select("file_id", line).collect())
+        return None if None in found.values() else [(file_id, 0, False, False, text) for file_id, text in found.items()]
+
     def _straddlers(self) -> DataFrame:
         """The records that a split leaves open, completed by the splits after it and filed under its ``start``."""
         truths = [(*split, inside) for split, inside in self._starts_inside.items()]
@@ -105,14 +139,18 @@ class CsvFiles:
         # A head ends a record, so the heads so far number the records.
         heads = "count(head) OVER (PARTITION BY file_id ORDER BY start)"
         pieces = splits.selectExpr("*", f"{heads} AS heads").selectExpr(
-            "file_id", "file_name", "start", "stack(2, heads - 1, head, heads, tail) AS (record, piece)"
+            "file_id", "start", "stack(2, heads - 1, head, heads, tail) AS (record, piece)"
         )
         ordered = F.array_sort(F.collect_list(F.struct("start", F.col("piece").cast("string").alias("piece"))))
         line = F.array_join(ordered["piece"], self._line_end.decode()).cast("binary")
-        records = pieces.where("piece IS NOT NULL").groupBy("file_id", "file_name", "record")
+        records = pieces.where("piece IS NOT NULL").groupBy("file_id", "record")
         return records.agg(F.min("start").alias("start"), line.alias("line"))
 
 
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file_id")
+
+
 @lru_cache
 def _names(line: str) -> tuple[str, ...]:
     names = [name.lower() for name in next(csv.reader(line.removeprefix(BYTE_ORDER_MARK).splitlines()), [])]
