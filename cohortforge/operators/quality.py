@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.functions.text import is_present, strip
-from cohortforge.operators.events import clean_labs, clean_visits, feed_events, is_usable, row_conditions
-from cohortforge.operators.joins import ALL_PARTITIONS, look_up
+from cohortforge.operators.events import clean_codes, clean_labs, clean_visits, feed_events, is_usable, row_conditions
+from cohortforge.operators.joins import ALL_PARTITIONS, look_up, sieve
 from cohortforge.sources.feeds import Feeds
+from cohortforge.sources.storage import materialize
 
 ORPHAN = "orphan"
 
@@ -46,14 +47,16 @@ def invalid_rows(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def rejected_rows(feeds: Feeds) -> Feeds:
-    """For each feed, the rows that give no event, whole, with ``feed`` and ``reason``.
+    """For each feed, the rows that give no event, whole, with ``feed`` and ``reason``. Runs jobs when called.
 
     Besides failing a check of its own, a code row can be an orphan: no usable encounter has its id.
+    Such ids are found first, so that the many linked rows stay out of the shuffle.
     """
-    known = clean_visits(feeds.encounters).select(F.col("encounter_id").alias("_known_id")).distinct()
-    linked = (F.col("encounter_id") == F.col("_known_id")) & is_usable("encounter_dx")
+    orphans, invalid = materialize(_orphan_ids(feeds)), ~is_usable("encounter_dx")
+    suspects = sieve(feeds.encounter_dx, orphans, "_suspect").where(F.col("_suspect") | invalid)
+    marked = look_up(suspects, orphans.toDF("_orphan_id"), F.col("encounter_id") == F.col("_orphan_id"), "left")
     reason = F.coalesce(_first_failure("encounter_dx"), F.lit(ORPHAN))
-    unlinked = look_up(feeds.encounter_dx, known, linked, "left_anti")
+    unlinked = marked.where(F.col("_orphan_id").isNotNull() | invalid).drop("_suspect", "_orphan_id")
     return Feeds(
         encounters=invalid_rows(feeds.encounters, "encounters"),
         encounter_dx=unlinked.withColumns({"feed": F.lit("encounter_dx"), "reason": reason}),
@@ -143,5 +146,12 @@ def audit_lab_units(lab_results: DataFrame) -> DataFrame:
     return per_unit.withColumn("share", F.col("results") / F.sum("results").over(Window.partitionBy("result_name")))
 
 
+def _orphan_ids(feeds: Feeds) -> DataFrame:
+    codes = clean_codes(feeds.encounter_dx).select("encounter_id", F.lit(False).alias("known"))
+    visits = clean_visits(feeds.encounters).select("encounter_id", F.lit(True).alias("known"))
+    ids = codes.union(visits).groupBy("encounter_id").agg(F.max("known").alias("known"))
+    return ids.where(~F.col("known")).drop("known")
+
+
 def _first_failure(feed: str) -> Column:
     return F.coalesce(*(F.when(~passed, reason) for reason, passed in row_conditions(feed).items()))

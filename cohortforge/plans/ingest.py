@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cohortforge.operators.events import clean_labs, clean_medications, link_dia
 from cohortforge.operators.quality import ORPHAN, count_feed_rows, count_rejects, rejected_rows
 from cohortforge.session import run_together
 from cohortforge.sources.feeds import UNREADABLE_TIME, USUAL_LAYOUT, CsvLayout, Feeds, parse_csv_feeds
-from cohortforge.sources.storage import read_stored, write_table
+from cohortforge.sources.storage import COMPACT, compact_times, read_stored, write_table
 
 # A pending result and a code whose encounter has not arrived are normal, even in strict mode.
 ROUTINE_REASONS = ("no_result", ORPHAN)
@@ -28,18 +28,20 @@ def ingest_files(
     parsed or have an unreadable time; and an ``ingest_report`` with a row of counts per event table,
     which it returns. In strict mode no event table is touched if there are flaws or invalid rows.
     """
-    feeds, flaws = parse_csv_feeds(spark, source, layout, copies=f"{output}/feeds")
-    flaws, rejects = run_together(
-        spark, lambda: write_table(flaws, output, "flawed_lines"), lambda: quarantine(feeds, output, strict)
-    )
-    if strict:
-        _refuse(flaws.groupBy("feed", "reason").count(), f"{output}/flawed_lines")
-    diagnoses, labs, medications = run_together(
-        spark,
-        lambda: write_table(link_diagnoses(feeds.encounters, feeds.encounter_dx), output, "diagnoses"),
-        lambda: write_table(clean_labs(feeds.lab_results), output, "labs"),
-        lambda: write_table(clean_medications(feeds.medication_orders), output, "medications"),
-    )
+    store = partial(write_table, **COMPACT)
+    with compact_times(spark):
+        feeds, flaws = parse_csv_feeds(spark, source, layout, copies=f"{output}/feeds")
+        flaws, rejects = run_together(
+            spark, lambda: store(flaws, output, "flawed_lines"), lambda: quarantine(feeds, output, strict)
+        )
+        if strict:
+            _refuse(flaws.groupBy("feed", "reason").count(), f"{output}/flawed_lines")
+        diagnoses, labs, medications = run_together(
+            spark,
+            lambda: store(link_diagnoses(feeds.encounters, feeds.encounter_dx), output, "diagnoses"),
+            lambda: store(clean_labs(feeds.lab_results), output, "labs"),
+            lambda: store(clean_medications(feeds.medication_orders), output, "medications"),
+        )
     unparsed = flaws.where(F.col("reason") != UNREADABLE_TIME)
     tables = {
         "encounter_dx": ("diagnoses", diagnoses),
@@ -84,13 +86,17 @@ def _refuse(counts: DataFrame, place: str) -> None:
 def _describe(name: str, events: DataFrame, raw: DataFrame, rejects: DataFrame, unparsed: DataFrame) -> DataFrame:
     stored = events.agg(
         F.count("*").alias("loaded_rows"),
-        F.count_distinct("patient_id").alias("patients"),
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
     )
+    # Counted apart, the patients are shuffled as bare ids, without a count and two times each.
+    patients = events.agg(F.count_distinct("patient_id")).scalar()
     return stored.select(
         F.lit(name).alias("event_table"),
         raw.select().union(unparsed.select()).agg(F.count("*")).scalar().alias("raw_rows"),
         rejects.select().union(unparsed.select()).agg(F.count("*")).scalar().alias("rejected_rows"),
-        *stored.columns,
+        "loaded_rows",
+        patients.alias("patients"),
+        "first_ts",
+        "last_ts",
     )

@@ -14,6 +14,7 @@ from cohortforge.errors import MissingInputError, NoSharedFolderError
 from cohortforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TIME_TYPE_SETTING = "spark.sql.parquet.outputTimestampType"
 # Writer options for long tables that are mostly ids, which the default codec hardly shrinks.
 COMPACT = {"compression": "zstd"}
 # So many rows of a few numbers are worth a task and a file of their own.
@@ -34,6 +35,19 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+@contextmanager
+def compact_times(spark: SparkSession) -> Iterator[None]:
+    """Within the block the session writes times in 8 bytes, not Spark's default 12, unless it has chosen a type."""
+    if spark.conf.get(TIME_TYPE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(TIME_TYPE_SETTING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.unset(TIME_TYPE_SETTING)
+
+
 def read_stored(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """A table that an earlier job wrote to the end. A partitioned one needs its ``schema``, in case it is empty."""
     if not files.exists(spark, f"{folder}/{name}/_SUCCESS"):
